@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zoneload.config import REPORTING_PERIOD, STANDARD_MODEL, LoadModel, Period
+from zoneload.config import REPORTING_PERIOD, STANDARD_MODEL, LoadModel, Period, month_no_of
 from zoneload.functions.dates import month_from_no, month_no
 from zoneload.functions.scoring import severity
 from zoneload.operators.reuse import materialize
@@ -14,6 +16,7 @@ from zoneload.plans.feeds.records import read_records
 from zoneload.plans.scoring.scores import calendar_loads
 from zoneload.session import output_folder
 from zoneload.sources.exports import store
+from zoneload.sources.folders import Folder
 
 UNSCORED = "Unscored"
 
@@ -66,14 +69,23 @@ def tier_moves(snapshots: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def store_snapshots(snapshots: DataFrame, path: str, period: Period) -> DataFrame:
+    """Replace the stored snapshot of each month of the period, also where the new one has no rows."""
+    earlier = Folder(snapshots.sparkSession, path).names()
+    months = {date.fromisoformat(name.removeprefix("as_of=")) for name in earlier if name.startswith("as_of=")}
+    if replaced := {month for month in months if period.first_month <= month_no_of(month) <= period.last_month}:
+        for month in replaced.difference(snapshots.agg(F.collect_set("as_of")).first()[0]):
+            store(snapshots.drop("as_of").limit(0), f"{path}/as_of={month}")
+    stored = store(snapshots.hint("rebalance", "as_of"), path, "as_of", keep_other_partitions=True)
+    return stored.where(month_no(F.col("as_of")).between(period.first_month, period.last_month))
+
+
 def score_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
     """Store a snapshot of scores and tiers for each month of the period, leaving other months' snapshots alone."""
-    snapshots = read_snapshots(spark, data_dir, period).hint("rebalance", "as_of")
     path = f"{output_folder(spark, out_dir)}/score_snapshots"
-    stored = store(snapshots, path, "as_of", keep_other_partitions=True)
-    return stored.where(month_no(F.col("as_of")).between(period.first_month, period.last_month))
+    return store_snapshots(read_snapshots(spark, data_dir, period), path, period)
 
 
 def tier_transitions(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:

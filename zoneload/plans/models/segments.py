@@ -40,7 +40,9 @@ def assign_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=PROFILE, outputCol="features").transform(profiles)
-    attempts = (partial(KMeans(k=segments, seed=seed, predictionCol="segment").fit, vectors) for seed in _SEEDS)
+    # The block solver fails when there are fewer distinct profiles than segments.
+    estimators = (KMeans(k=segments, seed=seed, solver="row", predictionCol="segment") for seed in _SEEDS)
+    attempts = (partial(estimator.fit, vectors) for estimator in estimators)
     best = min(run_together(profiles.sparkSession, *attempts), key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("features")
 

@@ -161,3 +161,16 @@ def full_run(
     run = Run(spark, data_dir, output_folder(spark, out_dir), raw_dir, directory_csv, geojson)
     run.complete()
     return run.overview()
+
+
+def run_stage(
+    spark: SparkSession,
+    stage: str,
+    data_dir: str,
+    out_dir: str,
+    raw_dir: str | None = None,
+    directory_csv: str | None = None,
+    geojson: str | None = None,
+) -> None:
+    """Run one stage of the full run on what the stages before it have stored."""
+    Run(spark, data_dir, out_dir, raw_dir, directory_csv, geojson).run_stage(stage)

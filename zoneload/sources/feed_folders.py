@@ -1,16 +1,27 @@
-"""Raw CSV files on disk, in one folder per feed: ``Enrolment``, ``Biometric`` and ``Demographics``, in any case."""
+"""Raw Latin-1 CSV files in one folder per feed: ``Enrolment``, ``Biometric`` and ``Demographics``, in any case.
+
+Files from field offices are small and are judged one by one, so they are read whole, as *uploads*. Bulk
+*deliveries* may be of any size, so they are scanned in parallel splits and stored as the Parquet feed tables.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneload.config import FEEDS, Feed
-from zoneload.sources.csv_files import read_files
-from zoneload.sources.folders import Folder
-from zoneload.sources.tables import SCHEMAS, empty_table
+from zoneload.sources.csv_files import latin1, read_files
+from zoneload.sources.csv_tables import parse_header, scan_by_position
+from zoneload.sources.folders import Folder, literal_path
+from zoneload.sources.tables import FEED_TABLES, SCHEMAS, empty_table, table_path
+
+log = logging.getLogger(__name__)
 
 
 def feed_folders(spark: SparkSession, raw_dir: str) -> list[tuple[Feed, str]]:
@@ -23,14 +34,67 @@ def feed_folders(spark: SparkSession, raw_dir: str) -> list[tuple[Feed, str]]:
 
 def read_feed_folders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The folders' files in the layout of the upload log, so that every upload job can run on them."""
-    uploads = (
-        read_files(spark, [path]).select(
-            F.xxhash64("path", "modificationTime").alias("upload_id"),
-            F.lit(feed.name).alias("feed"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("uploaded_at"),
-            "content",
-        )
-        for feed, path in feed_folders(spark, raw_dir)
+    folders = feed_folders(spark, raw_dir)
+    uploads = (_read_folder(spark, path).withColumn("feed", F.lit(feed.name)) for feed, path in folders)
+    return reduce(DataFrame.unionByName, uploads, empty_table(spark, SCHEMAS["feed_files"]))
+
+
+def _read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Spark lists files without a single byte but does not scan them, so they are added from the listing."""
+    files = read_files(spark, [path])
+    scanned = files.select(
+        F.substring_index("path", "/", -1).alias("file_name"), F.col("modificationTime").alias("uploaded_at"), "content"
     )
-    return reduce(DataFrame.union, uploads, empty_table(spark, SCHEMAS["feed_files"]))
+    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
+    unscanned = (
+        spark.createDataFrame(pa.table({"file_name": names}))
+        .join(scanned, "file_name", "left_anti")
+        .select("file_name", F.timestamp_seconds(F.lit(0)), F.lit(b""))
+    )
+    return scanned.union(unscanned).withColumn("upload_id", F.xxhash64(F.lit(path), "file_name", "uploaded_at"))
+
+
+def read_csv_deliveries(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """A folder's ``.csv`` files in the layout of the feed's table, with their columns aligned by name.
+
+    Spark binds CSV columns by position, so files are grouped by header and each group is scanned once. The date
+    is the first column with ``date`` in its name. Absent columns are null and surplus fields are ignored.
+    """
+    scans = [empty_table(spark, SCHEMAS[f"{feed.name}_feed"]).drop("row_id")]
+    for header, paths in _paths_by_header(spark, folder).items():
+        date_column = next((name for name in header if "date" in name.lower()), "date")
+        wanted = (date_column, *feed.standard_header[1:])
+        if absent := [name for name in wanted if name not in header]:
+            log.warning("%d files such as %s lack the columns %s", len(paths), paths[0], ", ".join(absent))
+        cells = (F.col(f"cell_{header.index(name)}") if name in header else F.lit(None) for name in wanted)
+        origin = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        scan = scan_by_position(spark, paths, len(header), "ISO-8859-1")
+        scans.append(scan.select(origin, "_metadata.file_modification_time", *cells))
+    return reduce(DataFrame.union, scans).select(F.monotonically_increasing_id().alias("row_id"), "*")
+
+
+def _paths_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """Fetches one row per file, which is no more than the listing that any scan of the folder holds."""
+    first_lines = (
+        spark.read.text(folder, pathGlobFilter="*.csv")
+        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))
+        .groupBy("file_path")
+        .agg(latin1(F.min_by("value", "line_no").cast("binary")))
+    )
+    paths = defaultdict(list)
+    for uri, line in sorted(first_lines.toLocalIterator()):
+        paths[tuple(parse_header(line))].append(literal_path(unquote(uri)))
+    return paths
+
+
+def import_deliveries(spark: SparkSession, raw_dir: str, data_dir: str) -> None:
+    """Store the feed folders under ``raw_dir`` as the three feed tables of ``data_dir``, which must not have them yet."""
+    folders = {feed.name: path for feed, path in feed_folders(spark, raw_dir)}
+    for table, feed in FEED_TABLES.items():
+        if feed.name in folders:
+            rows = read_csv_deliveries(spark, folders[feed.name], feed)
+        else:
+            log.warning("%s has no %s folder", raw_dir, feed.name)
+            rows = empty_table(spark, SCHEMAS[table])
+        rows.write.parquet(table_path(data_dir, table))

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path with its wildcard characters escaped, since Spark reads every input path as a pattern."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 class Folder:
     """A path on any file system that the session can reach."""
 
