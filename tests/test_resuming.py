@@ -93,6 +93,12 @@ def test_a_micro_batch_that_is_replayed_after_it_was_stored(spark, awkward_dir,
     assert_matches_sql(JOBS[name](spark, data_dir, out_dir), data_dir, name)
 
 
+@pytest.mark.parametrize("name", ["stream_clean_feeds", "stream_dedup_records", "stream_monthly_load"])
+def test_one_file_at_a_time(spark, awkward_dir, out_dir, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir, out_dir, batches=3), awkward_dir, name)
+    assert len(list(Path(out_dir).glob("progress/*/commits/[0-9]*"))) == 3
+
+
 def test_tier_history_grows_with_the_period(spark, awkward_dir, out_dir):
     JOBS["tier_history"](spark, awkward_dir, out_dir, Period(date(2024, 1, 1), date(2025, 11, 30)), batches=1)
     assert_matches_sql(JOBS["tier_history"](spark, awkward_dir, out_dir), awkward_dir, "tier_history")

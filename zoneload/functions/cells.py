@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 # The ways in which exports write "no value".
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "None", "NaN", "nan")
 
-_SMALL_INTEGER = r"^\d{1,9}\z"
 _DECIMAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_SIX_DIGITS = r"^\d{6}\z"
 
 _DAY = r"(?<day>0?[1-9]|[12]\d|3[01])"
 _MONTH = r"(?<month>0?[1-9]|1[0-2])"
@@ -36,6 +34,14 @@ def text_or_null(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
 
+def _is_plain_integer(cell: Column, digits: int) -> Column:
+    """Whether the cell is that many digits with no leading zero. Most cells are, and this spares them a pattern match."""
+    if digits == 1:
+        return (F.octet_length(cell) == 1) & cell.between("0", "9")
+    lowest = 10 ** (digits - 1)
+    return (F.octet_length(cell) == digits) & cell.between(str(lowest), "9" * digits) & (cell.try_cast("int") >= lowest)
+
+
 def parse_number(cell: Column) -> Column:
     """The cell as a finite double, or null.
 
@@ -43,7 +49,7 @@ def parse_number(cell: Column) -> Column:
     """
     value = cell.try_cast("double")
     return (
-        F.when(cell.rlike(_SMALL_INTEGER), cell.try_cast("int").cast("double"))
+        F.when(_is_plain_integer(cell, 1) | _is_plain_integer(cell, 2), cell.try_cast("int").cast("double"))
         .when(cell.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
     )
 
@@ -76,7 +82,7 @@ def _whole_cell(date_layout: str) -> str:
 def feed_pincode(cell: Column) -> Column:
     """The digits before the first ``.`` if there are exactly six, as in ``417 209`` or ``417209.0``; else null."""
     digits = F.regexp_replace(F.substring_index(cell, ".", 1), r"\D++", "")
-    return F.when(cell.rlike(_SIX_DIGITS), cell).when(F.octet_length(digits) == 6, digits)
+    return F.when(_is_plain_integer(cell, 6), cell).when(F.octet_length(digits) == 6, digits)
 
 
 def directory_pincode(cell: Column) -> Column:

@@ -3,29 +3,18 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zoneload.config import CRITICAL, MONTH_NAMES, STANDARD_MODEL, TIERS, LoadModel, Tier
+from zoneload.functions.combine import add_up, first_case
 
 # A deviation this small beside the mean is summation noise, and scaling it up would invent outliers.
 NOISE_RATIO = 1e-12
 
 
-def add_up(terms: Iterable[Column]) -> Column:
-    """The sum of several columns, left to right."""
-    return reduce(operator.add, terms)
-
-
-def first_case(cases: Iterable[tuple[Column, object]]) -> Column:
-    """The value of the first (condition, value) pair that applies; ``otherwise`` may be added."""
-    (condition, value), *others = cases
-    return reduce(lambda chain, case: chain.when(*case), others, F.when(condition, value))
-
-
 def record_score(feed: Column, counts: Mapping[str, Column], model: LoadModel = STANDARD_MODEL) -> Column:
     """A record's people weighted by age. ``counts`` maps each age bucket to its typed count."""
     return first_case(

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneload.functions.scoring import add_up
+from zoneload.functions.combine import add_up
 from zoneload.operators.joins import broadcast_if_small
 
 _SPLITS_PER_AXIS = 4

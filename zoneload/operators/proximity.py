@@ -48,7 +48,7 @@ def sums_within(centres: DataFrame, points: DataFrame, radius_km: float, **measu
     sums = [F.sum(name).alias(name) for name in measures]
     sites = points.groupBy(*POSITION).agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
     levels = grid.levels(materialize(_as_items(sites, *measures)), *sums)
-    probes = in_space(centres.select(*POSITION).distinct())
+    probes = _as_probes(centres)
     return _boxes_within(probes, grid, levels, reach, [*POSITION, *measures]).groupBy(*POSITION).agg(*sums)
 
 
@@ -66,7 +66,7 @@ def nearest_within(centres: DataFrame, points: DataFrame, key: str, k: int, radi
     items = materialize(_as_items(eligible, *payload, "members"))
     *cells, items = grid.levels(items, F.sum("members").alias("members"))
 
-    probes = in_space(centres.select(*POSITION).distinct())
+    probes = _as_probes(centres)
     centre = Window.partitionBy(*POSITION)
     nearer_boxes = centre.orderBy("farthest").rowsBetween(Window.unboundedPreceding, 0)
     enough_at = F.min(F.when(F.col("members_so_far") >= k, F.col("farthest"))).over(centre)
@@ -101,11 +101,10 @@ def chain_clusters(points: DataFrame, key: str, radius_km: float) -> DataFrame:
     patches = placed.groupBy("patch_cell").agg(F.min(key).alias("patch"))
     placed = materialize(placed.join(patches, "patch_cell").drop("patch_cell"))
 
-    sites = placed.select(*POSITION, "patch").distinct()
-    targets = sites.withColumns({"lowest": F.col("patch"), "highest": F.col("patch")})
+    targets = placed.select(*POSITION, F.col("patch").alias("lowest"), F.col("patch").alias("highest")).distinct()
     patch_range = F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
     links = _boxes_within(
-        in_space(sites),
+        _as_probes(placed, "patch"),
         grid,
         grid.levels(materialize(_as_items(targets, "lowest", "highest")), *patch_range),
         reach,
@@ -118,6 +117,12 @@ def chain_clusters(points: DataFrame, key: str, radius_km: float) -> DataFrame:
     return placed.join(components, "patch", "left").select(*points.columns, cluster_id)
 
 
+def _as_probes(table: DataFrame, *payload: str) -> DataFrame:
+    """Distinct positions, dealt out over all cores: they take few bytes, by which Spark sizes tasks, but much work."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return in_space(table.select(*POSITION, *payload).distinct().repartition(cores, *POSITION))
+
+
 def _as_items(table: DataFrame, *payload: str) -> DataFrame:
     """Positions as boxes of no extent."""
     box = [F.col(axis).alias(f"{end}_{axis}") for end in ("low", "high") for axis in SPACE_AXES]

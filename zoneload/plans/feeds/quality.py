@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zoneload.config import AGE_BUCKETS, FEEDS
 from zoneload.functions.cells import parse_number
+from zoneload.functions.combine import add_up, first_case
 from zoneload.functions.dates import utc_day
 from zoneload.functions.names import (
     DISTRICT_ALIASES,
@@ -17,7 +18,6 @@ from zoneload.functions.names import (
     short_form,
     tidy_name,
 )
-from zoneload.functions.scoring import add_up, first_case
 from zoneload.operators.fuzzy import close_pairs
 from zoneload.operators.ranking import key_of_largest
 from zoneload.operators.reuse import evaluate_once, materialize

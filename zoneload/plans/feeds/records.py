@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from zoneload.config import AGE_BUCKETS, SERVICES, STANDARD_MODEL, LoadModel
 from zoneload.functions.cells import feed_pincode, is_missing, parse_count, parse_day
+from zoneload.functions.combine import add_up
 from zoneload.functions.dates import month_name
 from zoneload.functions.names import clean_district, clean_state
-from zoneload.functions.scoring import add_up, feed_weight, record_score
+from zoneload.functions.scoring import feed_weight, record_score
 from zoneload.operators.reuse import evaluate_once
 from zoneload.session import output_folder
 from zoneload.sources.exports import store

@@ -79,14 +79,14 @@ def raster_tiles(points: DataFrame, zooms: range = range(4, 9)) -> DataFrame:
         return pa.table({name: tile[name][:1] for name in _TILE_KEY} | summary)
 
     last_tile = F.pow(F.lit(2), "zoom") - 1
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = points.sparkSession.sparkContext.defaultParallelism
     return (
         _heat_per_pixel(points, zooms)
         .withColumn("tile_x", tiles_reached(F.col("x")))
         .withColumn("tile_y", tiles_reached(F.col("y")))
         .where(F.col("tile_x").between(0, last_tile) & F.col("tile_y").between(0, last_tile))
         .withColumns({"column": F.col("x") - F.col("tile_x") * size, "row": F.col("y") - F.col("tile_y") * size})
-        .repartition(tasks, *_TILE_KEY)
+        .repartition(cores, *_TILE_KEY)
         .groupBy(*_TILE_KEY)
         .applyInArrow(paint, _TILE_SCHEMA)
     )

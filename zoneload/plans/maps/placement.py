@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from zoneload.config import HIGH
@@ -40,7 +40,7 @@ def choose_sites(points: DataFrame, sites: int = 15, radius_km: float = 20.0) ->
         uncovered = demand.where(~is_within([(site.latitude, site.longitude) for site in chosen], radius_km))
         offers = _offers(candidates, uncovered, radius_km)
         if len(chosen) >= sites:
-            offers = offers.where(F.col("rounded_gain") >= chosen[sites - 1].rounded_gain)
+            offers = offers.where(_ranks_before(chosen[sites - 1]))
         offers = materialize(offers)
         settled = _unrivalled(offers, radius_km)[: sites if gains_only_fall else 1]
         if not settled:
@@ -58,6 +58,11 @@ def _offers(candidates: DataFrame, demand: DataFrame, radius_km: float) -> DataF
     return candidates.join(covered.where(F.col("gain") > 0), POSITION).withColumn("rounded_gain", F.round("gain", 4))
 
 
+def _ranks_before(site: Row) -> Column:
+    gain = F.col("rounded_gain")
+    return (gain > site.rounded_gain) | (gain == site.rounded_gain) & (F.col("pincode") < site.pincode)
+
+
 def _unrivalled(offers: DataFrame, radius_km: float) -> list[Row]:
     """Leading offers, best first, that share no demand with any better offer.
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneload.config import FEEDS, STANDARD_MODEL, LoadModel
-from zoneload.functions.scoring import NOISE_RATIO, add_up, damped_load
+from zoneload.functions.combine import add_up
+from zoneload.functions.scoring import NOISE_RATIO, damped_load
 from zoneload.operators.reuse import materialize
 from zoneload.plans.scoring.scores import monthly_load
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneload.config import REPORTING_PERIOD, Period
-from zoneload.functions.scoring import add_up
+from zoneload.functions.combine import add_up
 from zoneload.operators.reuse import materialize
 from zoneload.plans.feeds.records import read_records
 from zoneload.plans.models.linear import fit_linear

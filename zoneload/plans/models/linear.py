@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneload.functions.scoring import add_up
+from zoneload.functions.combine import add_up
 
 
 def fit_linear(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneload.config import SERVICES
-from zoneload.functions.scoring import add_up
+from zoneload.functions.combine import add_up
 from zoneload.operators.reuse import materialize
 from zoneload.plans.feeds.records import people_per_service, read_records
 from zoneload.session import output_folder, run_together

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneload.config import FEEDS, STANDARD_MODEL, LoadModel
+from zoneload.functions.combine import add_up
 from zoneload.functions.dates import month_name, month_no
-from zoneload.functions.scoring import add_up, damped_load, month_weight
+from zoneload.functions.scoring import damped_load, month_weight
 from zoneload.operators.reuse import materialize
 from zoneload.operators.standardise import standardise
 from zoneload.plans.feeds.records import read_records

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneload.config import FEEDS
-from zoneload.functions.scoring import first_case
+from zoneload.functions.combine import first_case
 from zoneload.plans.uploads.files import (
     FILE_KEY,
     clean_records,

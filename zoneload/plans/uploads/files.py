@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from zoneload.config import AGE_BUCKETS, SERVICES
 from zoneload.functions.cells import feed_pincode, parse_day
+from zoneload.functions.combine import first_case
 from zoneload.functions.dates import month_name
 from zoneload.functions.names import clean_district, clean_state
-from zoneload.functions.scoring import first_case
 from zoneload.operators.ranking import first_per_group
 from zoneload.operators.reuse import evaluate_once
 from zoneload.sources.csv_files import cell_at, column_position, latin1, parse_files
@@ -40,17 +40,25 @@ def latest_versions(uploads: DataFrame) -> DataFrame:
     return first_per_group(uploads, FILE_KEY, [F.desc("uploaded_at"), F.desc("upload_id")])
 
 
+def standard_name(field: str) -> Column:
+    """A field's column name in the file's feed; null for an age bucket that the feed does not report."""
+    if field not in AGE_BUCKETS:
+        return F.lit(field)
+    return first_case((F.col("feed") == feed, column) for feed, bucket, column in SERVICES if bucket == field)
+
+
+def is_date_name(name: Column) -> Column:
+    """Whether cleaning would take a column of this name for a date."""
+    return name.rlike("(?i)date")
+
+
 def locate_columns(files: DataFrame) -> DataFrame:
     """Add ``<column>_at``, the place of each standard column in a parsed file's header, or 0.
 
     The date is the first column with ``date`` anywhere in its name. All others must be named exactly.
     """
-    names = {name: F.lit(name) for name in ("Month", "state", "district", "pincode")} | {
-        bucket: first_case((F.col("feed") == feed, column) for feed, reported, column in SERVICES if reported == bucket)
-        for bucket in AGE_BUCKETS
-    }
-    date_at = F.array_position(F.transform("header", lambda name: name.rlike("(?i)date")), True).cast("int")
-    places = {f"{column}_at": F.coalesce(column_position(name), F.lit(0)) for column, name in names.items()}
+    date_at = F.array_position(F.transform("header", is_date_name), True).cast("int")
+    places = {f"{field}_at": F.coalesce(column_position(standard_name(field)), F.lit(0)) for field in CLEANED_COLUMNS}
     return files.withColumns({"date_at": date_at, **places})
 
 

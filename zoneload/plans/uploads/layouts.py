@@ -20,11 +20,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneload.config import AGE_BUCKETS, SERVICES
+from zoneload.config import AGE_BUCKETS, MONTH_NAMES
 from zoneload.functions.cells import embedded_pincode, feed_pincode, parse_day, parse_number, text_or_null
+from zoneload.functions.combine import first_case
 from zoneload.functions.dates import month_name
 from zoneload.functions.names import clean_district, clean_state, short_form
-from zoneload.functions.scoring import first_case
+from zoneload.operators.joins import lookup_join
 from zoneload.operators.ranking import first_per_group
 from zoneload.operators.reuse import evaluate_once, materialize
 from zoneload.plans.feeds.records import with_scores
@@ -32,8 +33,10 @@ from zoneload.plans.uploads.files import (
     CLEANED_COLUMNS,
     FILE_KEY,
     current_files,
+    is_date_name,
     is_readable,
     read_uploads,
+    standard_name,
     with_cells,
 )
 from zoneload.plans.uploads.recovery import file_cells
@@ -78,9 +81,12 @@ _DATE_FORMATS = {
 }
 _UNFAMILIAR_DATE_FORMATS = ("yyyy/M/d", "M-d-yyyy", "M/d/yyyy", "M/d/yy", "yyyyMMdd", _SPREADSHEET_SERIAL)
 
+_MONTH_LABELS = {name[:letters].lower(): name for name in MONTH_NAMES for letters in range(3, len(name) + 1)}
 
-def _date_pattern(date_format: str) -> str:
-    return rf"^ *+({_DATE_FORMATS[date_format]})(?:[ T]|\z)"
+
+def _date_pattern(*date_formats: str) -> str:
+    either = "|".join(_DATE_FORMATS[name] for name in date_formats)
+    return rf"^ *+({either})(?:[ T]|\z)"
 
 
 def _day_in_format(cell: Column, date_format: Column) -> Column:
@@ -97,10 +103,8 @@ def _day_in_format(cell: Column, date_format: Column) -> Column:
 
 
 def _month_of_label(cell: Column) -> Column:
-    """The full name of the month that a label like ``dec`` or ``Sept`` abbreviates, or null."""
-    label = F.regexp_extract(cell, r"^ *+([A-Za-z]{3,9})\.? *+\z", 1)
-    name = F.when(label != "", month_name(F.try_to_date(F.substring(label, 1, 3), "MMM")))
-    return F.when(F.lower(name).startswith(F.lower(label)), name)
+    """The full name of the month that a label like ``dec`` or ``Sept.`` abbreviates, or null."""
+    return F.create_map(*(F.lit(text) for pair in _MONTH_LABELS.items() for text in pair))[short_form(cell)]
 
 
 def _any_pincode(cell: Column) -> Column:
@@ -108,39 +112,41 @@ def _any_pincode(cell: Column) -> Column:
     return F.coalesce(F.when(~cell.rlike(r"\d{7}"), embedded_pincode(cell)), feed_pincode(cell))
 
 
+def _place_words(files: DataFrame) -> DataFrame:
+    """The short forms that occur in columns named ``state`` or ``district``, and in which of the two."""
+    spellings = (
+        with_cells(file_records(files, FILE_KEY), "state", "district")
+        .unpivot([], ["state", "district"], "field", "name")
+        .distinct()
+    )
+    return spellings.groupBy(short_form(F.col("name")).alias("word")).agg(
+        *(F.bool_or(F.col("field") == name).alias(f"is_{name}") for name in ("state", "district"))
+    )
+
+
 def profile_columns(files: DataFrame) -> DataFrame:
     """Per column of readable files, the share of its filled cells that fit each field, and its likeliest date format.
 
     What a state or district looks like is learned from the uploads that name these columns in the standard way.
     """
-    cell, weight = F.col("cell"), F.col("count")
-    values = materialize(
-        file_cells(files)
-        .groupBy(*FILE_KEY, "position", "column_name", text_or_null(cell).alias("cell"))
-        .count()
-        .withColumn("word", F.when(cell.rlike(r"\p{L}{3}"), short_form(cell)))
-    )
-    places = values.where(F.col("column_name").isin("state", "district")).groupBy("word").agg(
-        *(F.bool_or(F.col("column_name") == name).alias(f"is_{name}") for name in ("state", "district"))
-    )
-    is_word = F.col("word").isNotNull()
-    looked_up = values.where(is_word).join(places, "word", "left")
-    tested = evaluate_once(
-        looked_up.unionByName(values.where(~is_word), allowMissingColumns=True),
-        in_format=F.array(*(cell.rlike(_date_pattern(name)) for name in _DATE_FORMATS)),
+    cell, is_date = F.col("cell"), F.col("in_format").isNotNull()
+    in_format = F.array(*(cell.rlike(_date_pattern(name)) for name in _DATE_FORMATS))
+    cells = evaluate_once(
+        file_cells(files).withColumn("cell", text_or_null(cell)),
+        word=F.when(cell.rlike(r"^\D*\p{L}{3}"), short_form(cell)),
+        in_format=F.when(cell.rlike(_date_pattern(*_DATE_FORMATS)), in_format),
     )
 
     def share(fits: Column) -> Column:
-        filled = F.sum(F.when(cell.isNotNull(), weight))
-        return F.coalesce(F.sum(F.when(fits, weight)) / filled, F.lit(0.0))
+        return F.count_if(fits) / F.greatest(F.count(cell), F.lit(1))
 
-    is_date = F.array_contains("in_format", True)
-    profiles = tested.groupBy(*FILE_KEY, "position", "column_name").agg(
+    looked_up = lookup_join(cells, materialize(_place_words(files)), "word", F.struct(*FILE_KEY, "record_no"), "left")
+    profiles = looked_up.groupBy(*FILE_KEY, "position", "column_name").agg(
         share(is_date).alias("fit_date"),
-        share(F.when(is_word & F.col("is_state").isNull(), _month_of_label(cell)).isNotNull()).alias("fit_Month"),
+        share(F.col("word").isin(*_MONTH_LABELS)).alias("fit_Month"),
         share(F.col("is_state")).alias("fit_state"),
         share(F.col("is_district")).alias("fit_district"),
-        share(~is_date & _any_pincode(cell).isNotNull()).alias("fit_pincode"),
+        share(~is_date & (F.length(cell) >= 6) & _any_pincode(cell).isNotNull()).alias("fit_pincode"),
         share(parse_number(cell).isNotNull()).alias("fit_count"),
         F.array(*(share(F.col("in_format")[place]) for place in range(len(_DATE_FORMATS)))).alias("format_shares"),
     )
@@ -149,19 +155,12 @@ def profile_columns(files: DataFrame) -> DataFrame:
     return profiles.withColumn("date_format", date_format).drop("format_shares")
 
 
-def _standard_name(field: str) -> Column:
-    """A field's column name in the file's feed; null for an age bucket that the feed does not report."""
-    if field not in AGE_BUCKETS:
-        return F.lit(field)
-    return first_case((F.col("feed") == feed, column) for feed, bucket, column in SERVICES if bucket == field)
-
-
 def assign_fields(profiles: DataFrame) -> DataFrame:
     """Give each field to at most one column of a file: a column stakes its best claim, and the best claim wins."""
     options = F.array(*(
         F.struct(
             F.lit(field).alias("field"),
-            _standard_name(field).alias("standard_name"),
+            standard_name(field).alias("standard_name"),
             F.lit(_HINTS[field]).alias("hint"),
             F.col("fit_count" if field in AGE_BUCKETS else f"fit_{field}").alias("fit"),
         )
@@ -205,7 +204,7 @@ def unfamiliar_layouts(files: DataFrame) -> DataFrame:
     )
     is_unfamiliar = (
         (F.col("evidence") != "exact_name")
-        | (F.col("column_name").rlike("(?i)date") & ~is_date)
+        | (is_date_name(F.col("column_name")) & ~is_date)
         | F.col("date_format").isin(*_UNFAMILIAR_DATE_FORMATS)
     )
     return layouts.join(layouts.where(is_unfamiliar).select(*FILE_KEY), FILE_KEY, "left_semi")

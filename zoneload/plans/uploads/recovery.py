@@ -35,9 +35,10 @@ def judge_damaged_records(files: DataFrame) -> DataFrame:
 def file_cells(files: DataFrame) -> DataFrame:
     """One row per record and header column of parsed files: ``position`` from 1, ``column_name`` and ``cell``."""
     return (
-        evaluate_once(file_records(files, FILE_KEY), cells=F.col("cells"))
-        .select(*FILE_KEY, "cells", F.posexplode("header").alias("index", "column_name"))
-        .select(*FILE_KEY, (F.col("index") + 1).alias("position"), "column_name", F.get("cells", "index").alias("cell"))
+        file_records(files, FILE_KEY)
+        .select(*FILE_KEY, "record_no", "cells", F.posexplode("header").alias("index", "column_name"))
+        .withColumns({"position": F.col("index") + 1, "cell": F.get("cells", "index")})
+        .drop("cells", "index")
     )
 
 

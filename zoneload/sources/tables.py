@@ -5,12 +5,11 @@ Schemas are declared, which saves a Spark job per table and lets the feeds be re
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneload.config import AGE_BUCKETS, FEEDS, Feed
+from zoneload.config import AGE_BUCKETS, FEEDS, SERVICES, Feed
+from zoneload.functions.combine import first_case
 
 FEED_TABLES = {f"{feed.name}_feed": feed for feed in FEEDS}
 
@@ -50,15 +49,23 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three bulk feeds as one table of raw cells, with ``feed`` and one count column per age bucket."""
-    feeds = (common_layout(read_table(spark, data_dir, table), feed) for table, feed in FEED_TABLES.items())
-    return reduce(DataFrame.union, feeds)
-
-
-def common_layout(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Tag a feed's rows and name its count columns by age bucket. Buckets that it lacks are null."""
-    counts = (f"{feed.count_columns.get(bucket, 'CAST(NULL AS STRING)')} AS {bucket}" for bucket in AGE_BUCKETS)
-    return rows.selectExpr(f"'{feed.name}' AS feed", *DELIVERY_FIELDS, *counts)
+    """The three bulk feeds as one table of raw cells, with ``feed`` and one count column per age bucket.
+
+    One scan covers all three, so that reading, parsing and summing compile into a single loop.
+    """
+    paths = (table_path(data_dir, table) for table in FEED_TABLES)
+    return common_layout(spark.read.schema(feed_schema(*FEEDS)).parquet(*paths))
+
+
+def common_layout(scan: DataFrame) -> DataFrame:
+    """Tag the rows of a joint scan with their feed, and name the counts by age bucket. Unreported buckets are null."""
+    path = F.col("_metadata.file_path")
+    feed = first_case((path.contains(table_path("", table)), feed.name) for table, feed in FEED_TABLES.items())
+    counts = (
+        F.coalesce(*(column for _, reported, column in SERVICES if reported == bucket)).alias(bucket)
+        for bucket in AGE_BUCKETS
+    )
+    return scan.select(feed.alias("feed"), *DELIVERY_FIELDS, *counts)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -8,12 +8,15 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneload.config import AGE_BUCKETS, FEEDS, SERVICES
-from zoneload.functions.scoring import first_case
+from zoneload.config import FEEDS
+from zoneload.functions.combine import first_case
 from zoneload.sources.folders import Folder
-from zoneload.sources.tables import DELIVERY_FIELDS, FEED_TABLES, feed_schema, read_feed_rows, table_path
+from zoneload.sources.tables import FEED_TABLES, common_layout, feed_schema, read_feed_rows, table_path
 from zoneload.sources.versioned import batch_ends
 
+# A large backlog is committed in steps of this size, so that a stop does not lose all the work.
+_BYTES_PER_BATCH = 1 << 40
+
 
 def stream_feed_rows(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Follow the files of the three feed tables, in the layout of :func:`~zoneload.sources.tables.read_feed_rows`.
@@ -24,15 +27,9 @@ def stream_feed_rows(spark: SparkSession, data_dir: str, batches: int = 1) -> Da
     if batches > 1:
         files = len(read_feed_rows(spark, data_dir).inputFiles())
         reader = reader.option("maxFilesPerTrigger", max(files // batches, 1))
-    rows = reader.parquet(table_path(data_dir, "{" + ",".join(FEED_TABLES) + "}"))
-
-    path = F.col("_metadata.file_path")
-    feed = first_case((path.contains(table_path("", table)), feed.name) for table, feed in FEED_TABLES.items())
-    counts = (
-        F.coalesce(*(column for _, reported, column in SERVICES if reported == bucket)).alias(bucket)
-        for bucket in AGE_BUCKETS
-    )
-    return rows.select(feed.alias("feed"), *DELIVERY_FIELDS, *counts)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    return common_layout(reader.parquet(table_path(data_dir, "{" + ",".join(FEED_TABLES) + "}")))
 
 
 def replay_by_arrival(rows: DataFrame, landing_dir: str, batches: int) -> Iterator[DataFrame]:

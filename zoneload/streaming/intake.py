@@ -77,10 +77,10 @@ def start_deduplication(rows: DataFrame, out_dir: str, interval: str | None = No
     return start(writer, out_dir, "distinct_records", interval)
 
 
-def stream_clean_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_clean_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 1) -> DataFrame:
     """Clean new deliveries into a cleaned table and a quarantine, and count what both hold by month and outcome."""
     out_dir = output_folder(spark, out_dir)
-    finish(start_cleaning(stream_feed_rows(spark, data_dir), out_dir))
+    finish(start_cleaning(stream_feed_rows(spark, data_dir, batches), out_dir))
     return (
         read_intake(spark, out_dir, CLEANED, QUARANTINE)
         .fillna({"Month": "", "reason": "accepted"})
@@ -89,8 +89,8 @@ def stream_clean_feeds(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def stream_dedup_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_dedup_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 1) -> DataFrame:
     """Keep a table in which each record stands once, however often it is delivered."""
     out_dir = output_folder(spark, out_dir)
-    finish(start_deduplication(stream_feed_rows(spark, data_dir), out_dir))
+    finish(start_deduplication(stream_feed_rows(spark, data_dir, batches), out_dir))
     return distinct_records(spark, out_dir).read()

@@ -67,10 +67,10 @@ def start_priority_list(
     return start(totals.writeStream.outputMode("complete").foreachBatch(republish), out_dir, "live_priority", interval)
 
 
-def stream_monthly_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_monthly_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 1) -> DataFrame:
     """Fold new deliveries into a stored table of each pincode's load per calendar month."""
     out_dir = output_folder(spark, out_dir)
-    finish(start_monthly_load(stream_feed_rows(spark, data_dir), out_dir))
+    finish(start_monthly_load(stream_feed_rows(spark, data_dir, batches), out_dir))
     return loads_table(spark, out_dir).read()
 
 
