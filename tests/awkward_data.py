@@ -60,10 +60,11 @@ def feed_rows(count_columns: int, seed: int, rows: int = 1500) -> list[tuple]:
 def uploads() -> list[tuple]:
     header = "date,state,district,pincode,bio_age_5_17,bio_age_17_\n"
     good = "01-12-2025,orissa,tuticorin,110001,4,5\n"
+    quoted = '"date","pincode",remarks\n"3/4/25",751002,"two\nlines, ""quoted"""\n4/4/25,751003,5" pipe\n'
     files = [
         ("plain.csv", header + good + good + "\n\r\n02-11-2025,NONE, Éluru ,560 002,x\n,,,,,\n"),
         ("crlf (1).csv", (header + good + "31-02-2025,Delhi,Central,110002,1,1").replace("\n", "\r\n")),
-        ("50% a=b #1.csv", '"date","pincode",remarks\n"3/4/25",751002,"two\nlines, ""quoted"""\n4/4/25,751003,5" pipe\n'),
+        ("50% a=b #1.csv", quoted),
         ("_labels.csv", "pincode,Month,bio_age_17_\n110003,Dec,1\n110003,December,2\n110003,december,3\n110003,NA,4\n"),
         ("both.csv", "Month,last_update,date,pincode,pincode\nJan,05-05-2025,06-06-2025,110004,110005\n"),
         ("undated.csv", "state,pincode,bio_age_17_\nDelhi,110006,9\n"),
@@ -84,6 +85,7 @@ def uploads() -> list[tuple]:
         ("corrected.csv", header + good),
         ("broken later.csv", header + good.replace("\n", ",extra\n")),
         ("emptied.csv", header),
+        ("sent again.csv", (header + good).replace("\n", "\r\n")),
     ]
     rows = [
         (number, "biometric", name, at("2025-01-01") + timedelta(days=(number + 1) // 2), text.encode("latin-1"))
@@ -106,14 +108,15 @@ def directory_lines() -> list[tuple]:
         nearby = f"{rng.gauss(28.6, 0.25):.4f}", f"{rng.gauss(77.2, 0.25):.4f}"
         position = rng.choice([nearby, nearby, nearby, ("28.5", "77.25"), rng.choice(odd_positions)])
         district = rng.choice(["CENTRAL", "ÉLURU", ' "OLD", TOWN\\ ', "Y.S.R.\nKADAPA", "NOTE " * 900 + "X", "NA"])
-        lines.append((line_no, pincode, district, rng.choice(["DELHI", "Delhi", "ODISHA", "A/B é" * 80, None]), *position))
+        state = rng.choice(["DELHI", "Delhi", "ODISHA", "A/B é" * 80, None])
+        lines.append((line_no, pincode, district, state, *position))
     return lines
 
 
 def directory_issues() -> list[tuple]:
     header = "pincode,district,statename,latitude,longitude\n"
     issues = [
-        ("2025-03-01", "\N{ZERO WIDTH NO-BREAK SPACE}" + header.upper() + "110001,A,B,0,1\n110001,É,,2,3\n110001,C,D,4,5\n"),
+        ("2025-03-01", "\N{BYTE ORDER MARK}" + header.upper() + "110001,A,B,0,1\n110001,É,,2,3\n110001,C,D,4,5\n"),
         ("2025-01-01", ' Longitude,extra,PinCode ,District,StateName,Latitude\r\n7,"x,\ny",110001,OLDER,B,8\r\n'),
         ("2025-02-01", header + "999001,FIRST,B,1,2\n999002,SHORT\n"),
         ("2025-02-01", header + "999001, TIE ,B,1N,2\n"),

@@ -15,7 +15,7 @@ from zoneload.plans.feeds import volumes
 from zoneload.plans.feeds.records import read_records
 from zoneload.plans.history.snapshots import monthly_snapshots
 from zoneload.plans.models import anomalies, escalation, forecast, scaler, segments
-from zoneload.plans.scoring import outliers
+from zoneload.plans.scoring import outliers, sensitivity
 from zoneload.plans.scoring.scores import calendar_loads
 
 LOAD_SCHEMA = "pincode string, EMA_i double"
@@ -87,6 +87,19 @@ def test_clipping_takes_as_many_passes_as_it_needs(spark):
     assert result.agg(F.max("removed_in"), F.max("clipped_z")).first() == (25, 0.0)
 
 
+def test_the_standard_error_matches_the_spread_of_like_pincodes(spark):
+    rng = np.random.default_rng(4)
+    rows = [
+        (f"{pincode:06d}", date(2025, month, 1), demand)
+        for pincode in range(400)
+        for month in (11, 12)
+        for demand in rng.gamma(2, 20, rng.poisson(40)).tolist()
+    ]
+    scores = sensitivity.scores_with_margins(frame(spark, rows, "pincode string, txn_day date, demand double"))
+    estimated, observed = scores.agg(F.avg("ema_error"), F.stddev("EMA_i")).first()
+    assert estimated == pytest.approx(observed, rel=0.1)
+
+
 def test_robust_scores_are_null_without_spread(spark):
     result = outliers.standardise_by_median(loads_of(spark, [2.0, 2.0, 2.0, 9.0])).drop("pincode", "EMA_i")
     assert rows_of(result) == [(2.0, 0.0, None, None)] * 4
@@ -128,7 +141,7 @@ def test_the_forecast_beats_repeating_last_month(spark, data_dir, out_dir):
     assert np.isfinite(result.forecast).all() and (result.forecast >= 0).all()
     errors = [(result[name] - result.actual_load).abs().mean() for name in ("forecast", "last_load")]
     assert errors[0] < errors[1]
-    assert_same_rows(spark.read.parquet(f"{out_dir}/forecast_errors"), [(len(result), *errors)])
+    assert_same_rows(spark.read.parquet(f"{out_dir}/totals/forecast_errors"), [(len(result), *errors)])
 
 
 def test_the_forecast_does_not_see_its_month(spark, sample_dir):

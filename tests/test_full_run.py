@@ -58,8 +58,8 @@ def run(spark, tmp_path, out_dir) -> Run:
 
 
 def assert_overview(run: Run) -> None:
-    expected = [[pytest.approx(cell, rel=1e-5) if isinstance(cell, float) else cell for cell in row] for row in OVERVIEW]
-    assert sorted(map(list, run.overview().collect())) == expected
+    for row, expected in zip(sorted(run.overview().collect()), OVERVIEW, strict=True):
+        assert list(row) == [pytest.approx(cell, rel=1e-5) if isinstance(cell, float) else cell for cell in expected]
 
 
 def starts(run: Run) -> dict[str, int]:
@@ -78,11 +78,13 @@ def test_all_outputs(spark, run, out_dir):
     scores = [json.loads(line) for part in part_files(f"{out_dir}/scores") for line in part.read_text().splitlines()]
     assert [score["pincode"] for score in scores] == ["643001", "110001", "751001", "495668"]
     assert csv_rows(f"{out_dir}/severity_distribution") == [{"severity": "Moderate", "position": "4", "pincodes": "3"}]
+    assert rows_of(spark.read.parquet(f"{out_dir}/totals/scores")) == [(4, 3)]
     assert csv_rows(f"{out_dir}/top_states") == []
     assert [row["District"] for row in csv_rows(f"{out_dir}/top_districts")] == ["CENTRAL", "KHORDHA"]
     popups = rows_of(spark.read.parquet(f"{out_dir}/map_markers").select("popup"))
     assert popups == [("Well Served\nPIN: 495668",), ("Central\nWell Served\nPIN: 110001",)]
-    assert sorted(row[:2] for row in spark.read.parquet(f"{out_dir}/heat_points").collect()) == [(22, 82.6), (28.6, 77.2)]
+    heat_points = sorted(rows_of(spark.read.parquet(f"{out_dir}/heat_points")))
+    assert heat_points == [(22.0, 82.6, scores[3]["z_score"]), (28.6, 77.2, scores[1]["z_score"])]
 
 
 def test_a_restart_keeps_finished_stages_and_ignores_half_written_output(run, out_dir, monkeypatch):

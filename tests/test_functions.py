@@ -22,7 +22,8 @@ def check(spark, function, expected: dict, kind: str = "string") -> None:
 
 
 def test_numbers(spark):
-    numbers = {"007": 7, "-2": -2, "+4": 4, "2.5": 2.5, ".5": 0.5, "5.": 5, "1E3": 1000, " 8 ": 8, "12345678901": 12345678901}
+    numbers = {"007": 7, "-2": -2, "+4": 4, "2.5": 2.5, ".5": 0.5, "5.": 5, "1E3": 1000, " 8 ": 8}
+    numbers["12345678901"] = 12345678901
     others = ["x", "12f", "1d", "inf", "NaN", "1,200", "28.6N", "1e999", "0x10", "3\n", "\t3", "٣", ".", "-", "", None]
     check(spark, cells.parse_number, numbers | dict.fromkeys(others))
     check(spark, cells.parse_count, numbers | dict.fromkeys(others, 0))
@@ -87,7 +88,7 @@ def test_very_long_cells_are_processed_whole(spark):
     check(spark, names.tidy_name, {note + "End": note + "End", note + "END": note + "End"})
     check(spark, cells.parse_number, {"1" * 200_000 + "x": None})
     field = 'say "so",\n' * 100_000
-    assert evaluate(spark, lambda cell: csv_text.split_fields(csv_text.join_fields(F.array(cell))), [field]) == [[field]]
+    check(spark, lambda cell: csv_text.split_fields(csv_text.join_fields(F.array(cell))), {field: [field]})
 
 
 def split_text(text):

@@ -6,11 +6,22 @@ import itertools
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import TABLES, add_rows, assert_matches_sql, assert_same_rows, by_sql, csv_rows, rows_of, write_tables
+from tests.support import (
+    TABLES,
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    by_sql,
+    csv_rows,
+    rows_of,
+    write_tables,
+)
 from zoneload.catalog import JOBS
 from zoneload.config import Period
 from zoneload.operators import joins
@@ -29,22 +40,19 @@ BATCHED_JOBS = [
 ]
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
-# The column by which each growing table's rows arrive.
-ARRIVAL = {"feed_files": "uploaded_at", "directory_files": "issue_id"} | {
-    table: "received_at" for table in TABLES if table.endswith("_feed")
+# For each growing table, the column by which its rows arrive and the last value that counts as early.
+ARRIVAL = {"feed_files": ("uploaded_at", at("2025-01-10")), "directory_files": ("issue_id", 2)} | {
+    table: ("received_at", at("2025-03-10")) for table in TABLES if table.endswith("_feed")
 }
 
 
 def split_by_arrival(data_dir: str) -> tuple[dict, dict]:
-    early, late = {}, {}
-    for name in TABLES:
-        table = pq.read_table(f"{data_dir}/{name}.parquet")
-        arrivals = table[ARRIVAL[name]].to_pylist() if name in ARRIVAL else [0] * len(table)
-        middle = sorted(arrivals)[len(arrivals) * 3 // 4]
-        if ARRIVAL.get(name) == "received_at":
-            middle = middle.replace(2025, 3, 10, 0, 0, 0)
-        early[name] = [row for row, arrival in zip(rows_of(table), arrivals) if arrival <= middle]
-        late[name] = [row for row, arrival in zip(rows_of(table), arrivals) if arrival > middle]
+    tables = {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in TABLES}
+    early = {name: rows_of(table) for name, table in tables.items()}
+    late = {}
+    for name, (column, last_early) in ARRIVAL.items():
+        early[name] = rows_of(tables[name].filter(pc.field(column) <= last_early))
+        late[name] = rows_of(tables[name].filter(pc.field(column) > last_early))
     return early, late
 
 
@@ -124,7 +132,7 @@ def test_district_windows_with_a_master_too_large_to_broadcast(spark, awkward_di
 
     records = by_sql(awkward_dir, "valid_records").to_pylist()
     delays = {(row["feed"], row["row_id"]): (row["received_day"] - row["txn_day"]).days for row in records}
-    untimely = [(*key, "late" if delay > 0 else "future_dated") for key, delay in delays.items() if not 0 <= delay <= 14]
+    untimely = [(*key, "late" if days > 0 else "future_dated") for key, days in delays.items() if not 0 <= days <= 14]
     assert_same_rows(spark.read.parquet(f"{out_dir}/untimely_records").select("feed", "row_id", "reason"), untimely)
 
 

@@ -7,8 +7,8 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, box, csv_rows, feature, frame, rows_of
 from zoneload.errors import MissingColumnsError
@@ -33,19 +33,20 @@ def write(path: Path, text: str, encoding: str = "utf-8") -> str:
 @pytest.mark.parametrize("alphabet", ['aé ,"\\#\t', 'aé ,"\\\n', 'a,"\r\n'])
 def test_csv_tables_keep_any_text(spark, out_dir, alphabet):
     rng = random.Random(1)
-    rows = [tuple("".join(rng.choices(alphabet, k=rng.randrange(6))) or None for _ in "ab") + ("k",) for _ in range(500)]
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(6))) or None for _ in range(1000)]
+    rows = [(a, b, "k") for a, b in zip(texts[::2], texts[1::2])]
     write_csv(frame(spark, rows, "a string, b string, c string").repartition(3), out_dir)
     assert_same_rows(read_csv(spark, out_dir, ["a", "b", "c"]).drop("line_no"), rows)
 
 
 def test_a_directory_csv_counts_in_line_order_across_splits(spark, tmp_path, out_dir, caplog):
     lines = "".join(f"office {n},{n % 50},D{n},S,{int(n >= 1000)},77,ignored\r\n" for n in range(3000))
-    header = "\N{ZERO WIDTH NO-BREAK SPACE}Office, PinCode ,District,StateName,LATITUDE,Longitude,pincode\r\n"
+    header = "\N{BYTE ORDER MARK}Office, PinCode ,District,StateName,LATITUDE,Longitude,pincode\r\n"
     path = write(tmp_path / "directory.csv", header + lines)
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "7000"), caplog.at_level("INFO", "zoneload"):
         master = build_geo_master(spark, "unused", out_dir, directory_csv=path)
     assert_same_rows(master, [(str(n % 50), f"D{n}", "S", 1.0, 77.0) for n in range(1000, 1050)])
-    assert "3000 directory lines gave 50 pincodes" in caplog.text
+    assert "directory_rows=3000, master_rows=50" in caplog.text
 
 
 def test_absent_columns_are_named(spark, tmp_path):
@@ -101,6 +102,7 @@ def test_bulk_deliveries_are_aligned_by_name_and_split(spark, tmp_path):
     header = "date,state,district,pincode,bio_age_5_17,bio_age_17_\n"
     write(raw / "Biometric/large.csv", header + "".join(f"1-1-2025,É,D,{n},1,2\n" for n in range(2000)), "latin-1")
     write(raw / "Biometric/a+b [1].csv", 'bio_age_17_,pincode,Report Date,state\n7,9,2-2-2025,"é\nx"\n', "latin-1")
+    write(raw / "Biometric/shifted.csv", header + "3-3-2025,S,D,110001,1,200,3\n")
     write(raw / "Biometric/notes.txt", header + "ignored\n")
     (raw / "enrolment").mkdir()
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "9000"):
@@ -109,6 +111,7 @@ def test_bulk_deliveries_are_aligned_by_name_and_split(spark, tmp_path):
     rows = read_feed_rows(spark, data_dir)
     expected = [("biometric", "large.csv", "1-1-2025", "É", "D", str(n), None, "1", "2") for n in range(2000)]
     expected.append(("biometric", "a+b [1].csv", "2-2-2025", "é\nx", None, "9", None, None, "7"))
+    expected.append(("biometric", "shifted.csv", "3-3-2025", "S", "D", None, None, "1", "200"))
     assert_same_rows(rows.drop("row_id", "received_at"), expected)
     assert rows.select("row_id").distinct().count() == len(expected)
     assert len(list(Path(data_dir, "biometric_feed.parquet").glob("part-*"))) > 4

@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, box, by_sql, distance_km, feature, f
 from zoneload.operators import joins
 from zoneload.operators.polygons import Outlines, edge_distances
 from zoneload.operators.proximity import chain_clusters, nearest_within, sums_within
+from zoneload.plans.maps.markers import read_boundary
 from zoneload.plans.maps.placement import centre_placement, choose_sites
+from zoneload.plans.maps.repairs import position_repairs, repaired_positions
 from zoneload.sources.geojson import feature_edges
 
 POINT_SCHEMA = "pincode string, latitude double, longitude double, EMA_i double, z_score double"
@@ -60,6 +62,36 @@ def test_without_a_boundary_every_position_is_inside(spark):
     assert_same_rows(Outlines.of(edges).flag_inside(places), [(1.0, 2.0, True), (None, 2.0, False)])
 
 
+def test_corrupted_positions_are_restored(spark):
+    # Made-up offices. All that can be repaired stand at 28.5 N, 77.25 E.
+    lines = [
+        ("1", "28.5", "77.25"), ("1", "77.25", "28.5"),
+        ("2", "77.25", "28.5"), ("2", "28.5N", "77.25E"), ("2.0", "28.5", "77.25"), ("2", "20", "80"),
+        ("3", "28,5", "77,25"),
+        ("4", "28°30'0\"", "77° 15' 0.0\" E"),
+        ("5", "77.25", "28.5N"),
+        ("6", "28.5S", "77.25"), ("6", "NA", None), ("6", "0", "0"), (None, "28,5", "77,25"),
+    ]
+    schema = "line_no long, pincode string, latitude string, longitude string, district string, statename string"
+    directory = frame(spark, [(n, *line, "D", "S") for n, line in enumerate(lines)], schema)
+    repairs = [("2", 4, "other_office"), ("3", 6, "notation"), ("4", 7, "notation"), ("5", 8, "swapped")]
+    result = position_repairs(directory, Outlines.of(edges_of(spark, [box(70, 10, 90, 35)])))
+    assert_same_rows(result, [(*repair, 28.5, 77.25) for repair in repairs])
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_repairs_cover_every_unmapped_pincode_with_a_good_office(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    inside = {row[0] for row in rows_of(by_sql(data_dir, "offices_within_boundary")) if row[-1]}
+    expected = {}
+    for line_no, pincode, _, kept_line_no in sorted(rows_of(by_sql(data_dir, "directory_row_audit"))):
+        if pincode and line_no in inside and kept_line_no not in inside:
+            expected.setdefault(pincode, line_no)
+    repairs = read_boundary(spark, data_dir).flag_inside(repaired_positions(spark, data_dir)).collect()
+    assert expected and {row.pincode: row.line_no for row in repairs if row.repair == "other_office"} == expected
+    assert all(row.is_inside for row in repairs)
+
+
 def test_other_geometries_are_refused(spark):
     point = '{"geometry": {"type": "Point", "coordinates": [1, 2]}}'
     with pytest.raises(PySparkException, match="found Point"):
@@ -113,7 +145,8 @@ def test_chain_clusters(spark, points):
         lowest = min(unvisited)
         members = [(lowest, unvisited.pop(lowest))]
         for _, place in members:
-            members += [(key, unvisited.pop(key)) for key in list(unvisited) if distance_km(place, unvisited[key]) <= 20]
+            linked = [key for key, other in unvisited.items() if distance_km(place, other) <= 20]
+            members += [(key, unvisited.pop(key)) for key in linked]
         expected += [(key, lowest) for key, _ in members]
     clusters = chain_clusters(frame(spark, points, POINT_SCHEMA), "pincode", 20.0)
     assert_same_rows(clusters.select("pincode", "cluster_id"), expected)

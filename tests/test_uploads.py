@@ -19,7 +19,7 @@ HEADER = "date,state,district,pincode,bio_age_5_17,bio_age_17_\n"
 
 
 def upload_log(folder: Path, files: dict[str, str]) -> str:
-    rows = [(n, "biometric", name, at("2025-01-01"), text.encode("latin-1")) for n, (name, text) in enumerate(files.items())]
+    rows = [(n, "biometric", name, at("2025-01-01"), files[name].encode("latin-1")) for n, name in enumerate(files)]
     return write_tables(folder, feed_files=rows)
 
 
@@ -140,7 +140,11 @@ UNFAMILIAR = {
         lambda day, n: f"{day:%d/%m/%Y},Odisha,Puri,7510{n:02d},{n},{2 * n}",
         "d/M/yyyy",
     ),
-    "month first.csv": (HEADER.strip(), lambda day, n: f"{day:%m/%d/%Y},Odisha,Puri,7510{n:02d},{n},{2 * n}", "M/d/yyyy"),
+    "month first.csv": (
+        HEADER.strip(),
+        lambda day, n: f"{day:%m/%d/%Y},Odisha,Puri,7510{n:02d},{n},{2 * n}",
+        "M/d/yyyy",
+    ),
     "opaque.csv": (
         "adults,c2,c3,c4,c5,children",
         lambda day, n: f"{2 * n},PURI,7510{n:02d},odisha,{day:%Y%m%d},{n}",

@@ -6,7 +6,7 @@ from zoneload.plans.directory import issues, master, provenance
 from zoneload.plans.feeds import quality, records, volumes
 from zoneload.plans.history import activity, snapshots
 from zoneload.plans.incremental import master_updates, monthly_totals, reuploads, tier_periods
-from zoneload.plans.maps import boundary, heat, markers, neighbours, placement
+from zoneload.plans.maps import boundary, heat, markers, neighbours, placement, repairs
 from zoneload.plans.models import anomalies, escalation, forecast, scaler, segments
 from zoneload.plans.reports import priority, rankings, summaries
 from zoneload.plans.runs import stages
@@ -30,6 +30,7 @@ JOBS = {
         volumes.approx_busiest_pincodes,
         audit.feed_file_audit,
         audit.header_drift,
+        audit.copied_uploads,
         cleaning.clean_feed_files,
         cleaning.score_feed_files,
         layouts.infer_feed_layouts,
@@ -48,6 +49,7 @@ JOBS = {
         sensitivity.duplicate_impact,
         sensitivity.load_contributions,
         sensitivity.weight_scenarios,
+        sensitivity.tier_confidence,
         priority.priority_report,
         rankings.criticality_ranking,
         rankings.state_priority_lists,
@@ -79,6 +81,7 @@ JOBS = {
         neighbours.neighbourhood_stress,
         neighbours.hotspot_clusters,
         placement.centre_placement,
+        repairs.repaired_positions,
         anomalies.multivariate_anomalies,
         escalation.escalation_risk,
         forecast.load_forecast,

@@ -45,7 +45,7 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("zoneload", description="Find the pincodes where service demand is unusually high.")
+    parser = argparse.ArgumentParser("zoneload", description="Find pincodes with unusually high service demand.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, command in _COMMANDS.items():
         summary = inspect.getdoc(command).splitlines()[0]

@@ -35,7 +35,7 @@ def text_or_null(cell: Column) -> Column:
 
 
 def _is_plain_integer(cell: Column, digits: int) -> Column:
-    """Whether the cell is that many digits with no leading zero. Most cells are, and this spares them a pattern match."""
+    """Whether the cell is that many digits with no leading zero. This spares most cells a pattern match."""
     if digits == 1:
         return (F.octet_length(cell) == 1) & cell.between("0", "9")
     lowest = 10 ** (digits - 1)

@@ -29,8 +29,9 @@ def close_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text: s
         .withColumn("growth", _each(F.col("shift") - spare, F.col("shift") + spare)),
         right_text,
     )
+    # Spark's size estimate misses how many keys a text gives, and could lead it to broadcast them.
     return (
-        left_keys.join(right_keys, "key")
+        left_keys.join(right_keys.hint("merge"), "key")
         .select(left_text, right_text)
         .distinct()
         .withColumn("distance", F.levenshtein(left_text, right_text, MAX_DISTANCE))

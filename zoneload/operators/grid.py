@@ -18,6 +18,7 @@ from zoneload.operators.joins import broadcast_if_small
 
 _SPLITS_PER_AXIS = 4
 _ITEMS_PER_CELL = 32
+# Sixteen million cells along an edge. Items closer than one such cell are simply compared one by one.
 _DEEPEST_LEVEL = 12
 _BYTES_PER_ITEM = 160
 

@@ -25,7 +25,8 @@ class Outlines:
     """Polygon edges grouped by feature and latitude band, so that a point meets only the edges at its height.
 
     A point is inside a feature if a ray from it crosses an odd number of the feature's edges and it lies on
-    none. That covers holes, islands and islands in holes, whichever way the rings run.
+    none. That covers holes, islands and islands in holes, whichever way the rings run. A band holds part of one
+    feature, so it is never larger than the single GeoJSON cell that it came from.
     """
 
     bands: DataFrame

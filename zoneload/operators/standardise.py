@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneload.functions.scoring import z_score
 
 
-def standardise(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add a population z-score for each ``{value column: new column}``.
+def norms_of(table: DataFrame, columns: Iterable[str]) -> list[tuple[Column, Column]]:
+    """The mean and population deviation of each column, as literals. This reads the table, so materialise it first."""
+    norms = table.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
+    return [(F.lit(mean).cast("double"), F.lit(deviation).cast("double")) for mean, deviation in norms]
+
 
-    The table is read once for its means and deviations, so pass one that is materialised.
-    """
-    norms = table.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in columns)).first()
+def standardise(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add a population z-score to a materialised table for each ``{value column: new column}``."""
     return table.withColumns({
-        name: z_score(F.col(value), F.lit(mean).cast("double"), F.lit(deviation).cast("double"))
-        for (value, name), (mean, deviation) in zip(columns.items(), norms)
+        name: z_score(F.col(value), *norm) for (value, name), norm in zip(columns.items(), norms_of(table, columns))
     })
 
 

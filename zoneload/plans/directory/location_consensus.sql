@@ -8,7 +8,8 @@ WITH medians AS (
 SELECT pincode, coalesce(usable, 0) AS offices, median_latitude, median_longitude,
        CASE WHEN abs(latitude) <= 90 AND abs(longitude) <= 180 THEN 2 * 6371 * asin(sqrt(
            sin(radians(median_latitude - latitude) / 2) ** 2
-           + cos(radians(latitude)) * cos(radians(median_latitude)) * sin(radians(median_longitude - longitude) / 2) ** 2
+           + cos(radians(latitude)) * cos(radians(median_latitude))
+           * sin(radians(median_longitude - longitude) / 2) ** 2
        )) END AS offset_km,
        coalesce(offset_km > 25, true) AS suspect
 FROM build_geo_master LEFT JOIN medians USING (pincode)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +9,11 @@ from pyspark.sql import functions as F
 
 from zoneload.functions.cells import directory_pincode, is_missing, parse_number, text_or_null
 from zoneload.operators.reuse import evaluate_once, materialize
-from zoneload.session import output_folder
+from zoneload.session import output_folder, run_together
 from zoneload.sources.csv_tables import read_csv, select_required, write_csv
+from zoneload.sources.exports import report_totals
 from zoneload.sources.tables import table_path
 
-log = logging.getLogger(__name__)
-
 PLACE_COLUMNS = ("district", "statename", "latitude", "longitude")
 MASTER_COLUMNS = ("pincode", *PLACE_COLUMNS)
 
@@ -71,18 +69,26 @@ def read_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_master(directory: DataFrame, out_dir: str) -> DataFrame:
-    """Write the master as CSV to ``geo_master``, and log how many lines went in and came out."""
+    """Write the master as CSV to ``geo_master``, and report how many rows went in and came out."""
     master = materialize(geo_master(directory))
-    write_csv(master, f"{out_dir}/geo_master")
-    if log.isEnabledFor(logging.INFO):
-        log.info("geo master: %d directory lines gave %d pincodes", directory.count(), master.count())
+    totals = master.agg(F.count("*").alias("master_rows")).select(
+        directory.agg(F.count("*")).scalar().alias("directory_rows"), "master_rows"
+    )
+    run_together(
+        master.sparkSession,
+        lambda: write_csv(master, f"{out_dir}/geo_master"),
+        lambda: report_totals(totals, out_dir, "geo_master"),
+    )
     return master
 
 
-def load_master(spark: SparkSession, path: str) -> DataFrame:
+def load_master(spark: SparkSession, path: str, with_positions: bool = True) -> DataFrame:
     """Read a stored master. Its state column may be called ``statename`` or ``state``."""
-    stored = read_csv(spark, path, MASTER_COLUMNS, aliases={"state": "statename"})
-    return type_offices(stored.drop("line_no")).select(*MASTER_COLUMNS)
+    readers = {"pincode": directory_pincode, "district": text_or_null, "statename": text_or_null}
+    if with_positions:
+        readers |= {"latitude": parse_number, "longitude": parse_number}
+    stored = read_csv(spark, path, list(readers), aliases={"state": "statename"})
+    return stored.select(*(read(F.col(name)).alias(name) for name, read in readers.items()))
 
 
 def build_geo_master(

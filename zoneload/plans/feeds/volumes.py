@@ -78,9 +78,9 @@ def busiest_pincodes(records: DataFrame, lowest_share: float = 0.0045) -> DataFr
     and ``estimated_records`` is in fact exact.
     """
     counts = materialize(records.groupBy("feed", "pincode").agg(F.count("*").alias("estimated_records")))
-    totals = counts.groupBy("feed").agg(F.sum("estimated_records").alias("feed_records"))
+    per_feed = counts.groupBy("feed").agg(F.sum("estimated_records").alias("feed_records"))
     return (
-        counts.join(totals, "feed")
+        counts.join(F.broadcast(per_feed), "feed")
         .where(F.col("estimated_records") >= F.col("feed_records") * lowest_share)
         .select("feed", "pincode", "feed_records", "estimated_records")
     )

@@ -108,14 +108,14 @@ def _heat_per_pixel(points: DataFrame, zooms: range) -> DataFrame:
         )
         .agg(F.count("*").alias("points"), F.sum("z_score").alias("z_sum"))
     )
-    scales = (
+    per_zoom = (
         pixels.groupBy("zoom", F.floor(F.col("x") / painting.REACH), F.floor(F.col("y") / painting.REACH))
         .agg(F.sum("z_sum").alias("block_sum"))
         .groupBy("zoom")
         .agg(F.greatest(F.max("block_sum"), F.lit(EXTREME.lowest_z)).alias("full_heat"))
     )
     heat = F.col("z_sum") / F.col("full_heat")
-    return pixels.join(scales, "zoom").select("zoom", "x", "y", "points", heat.alias("heat"))
+    return pixels.join(F.broadcast(per_zoom), "zoom").select("zoom", "x", "y", "points", heat.alias("heat"))
 
 
 def heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:

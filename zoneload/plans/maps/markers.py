@@ -61,7 +61,8 @@ def publish_map_layers(spark: SparkSession, out_dir: str, boundary: Outlines) ->
 
     Markers are stored calmest first, so that a map which draws them in order has the worst on top.
     """
-    markers = materialize(style_markers(map_points(*load_scores_and_master(spark, out_dir), boundary)))
+    scores, master = load_scores_and_master(spark, out_dir, with_positions=True)
+    markers = materialize(style_markers(map_points(scores, master, boundary)))
     run_together(
         spark,
         lambda: store(markers.orderBy("z_score", "pincode"), f"{out_dir}/map_markers"),

@@ -21,6 +21,7 @@ from zoneload.operators.ranking import first_per_group
 from zoneload.operators.reuse import materialize
 from zoneload.plans.maps.markers import read_map_points
 
+# Offers further down are not lost: they wait for a later pass.
 _LEADERS_PER_PASS = 500
 
 

@@ -7,8 +7,6 @@ giant months would dominate an ordinary fit.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +18,7 @@ from zoneload.plans.feeds.records import read_records
 from zoneload.plans.models.linear import fit_linear
 from zoneload.plans.scoring.scores import calendar_loads
 from zoneload.session import output_folder
-from zoneload.sources.exports import store
-
-log = logging.getLogger(__name__)
+from zoneload.sources.exports import report_totals
 
 _LOOKBACK_MONTHS = 12
 _TRAINING_MONTHS = 11
@@ -92,8 +88,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 def load_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
-    """Forecast the period's last month without looking at it, and store how far off the forecast was."""
+    """Forecast the period's last month without looking at it, and report how far off the forecast was."""
     forecasts = forecast_month(calendar_loads(read_records(spark, data_dir)), period.last_month)
-    errors = store(forecast_errors(forecasts), f"{output_folder(spark, out_dir)}/forecast_errors")
-    log.info("%d pincodes: the forecast is off by %s on average, repeating last month by %s", *errors.first())
+    report_totals(forecast_errors(forecasts), output_folder(spark, out_dir), "forecast_errors")
     return forecasts

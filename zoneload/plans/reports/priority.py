@@ -47,12 +47,12 @@ def store_scores_and_master(spark: SparkSession, data_dir: str, out_dir: str) ->
     )
 
 
-def load_scores_and_master(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def load_scores_and_master(spark: SparkSession, out_dir: str, with_positions: bool) -> tuple[DataFrame, DataFrame]:
     """Read both exports back. It is an error if one is absent or the master lacks a column."""
     scores, master = run_together(
         spark,
         lambda: read_scores(spark, f"{out_dir}/scores"),
-        lambda: load_master(spark, f"{out_dir}/geo_master"),
+        lambda: load_master(spark, f"{out_dir}/geo_master", with_positions),
     )
     return scores, master
 
@@ -79,7 +79,7 @@ def read_matched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_matched(spark: SparkSession, out_dir: str) -> DataFrame:
     """The graded, matched pincodes of stored exports. It is an error if there are none."""
-    matched = materialize(locate(*load_scores_and_master(spark, out_dir)))
+    matched = materialize(locate(*load_scores_and_master(spark, out_dir, with_positions=False)))
     count = matched.count()
     if not count:
         raise NoMatchError(f"no scored pincode is in the geo master in {out_dir}; check the directory's pincodes")

@@ -87,7 +87,11 @@ class Run:
         """A hash of the names, sizes and times of the input files, taken without opening them."""
         if not tables:
             return ""
-        replaced = {"feed_files": self.raw_dir, "postal_directory": self.directory_csv, "boundary_features": self.geojson}
+        replaced = {
+            "feed_files": self.raw_dir,
+            "postal_directory": self.directory_csv,
+            "boundary_features": self.geojson,
+        }
         paths = [replaced.get(table) or table_path(self.data_dir, table) for table in tables]
         files = read_files(self.spark, paths, recursiveFileLookup="true")
         return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])

@@ -1,7 +1,8 @@
 -- uses: valid_records, monthly_load, score_pincodes
 WITH services AS (
     SELECT pincode, EMA_i,
-           unnest(['enrolment', 'enrolment', 'enrolment', 'biometric', 'biometric', 'demographics', 'demographics']) AS feed,
+           unnest(['enrolment', 'enrolment', 'enrolment',
+                   'biometric', 'biometric', 'demographics', 'demographics']) AS feed,
            unnest(['infant', 'child', 'adult', 'child', 'adult', 'child', 'adult']) AS bucket,
            unnest([1.5, 1.2, 1.0, 1.5 * 1.5, 1.5 * 1.2, 1.2 * 1.5, 1.2 * 1.2]) AS effort
     FROM score_pincodes

@@ -7,8 +7,6 @@ six digits limit to a million.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +17,8 @@ from zoneload.functions.scoring import damped_load, month_weight
 from zoneload.operators.reuse import materialize
 from zoneload.operators.standardise import standardise
 from zoneload.plans.feeds.records import read_records
-from zoneload.session import output_folder
-from zoneload.sources.exports import write_scores
-
-log = logging.getLogger(__name__)
+from zoneload.session import output_folder, run_together
+from zoneload.sources.exports import report_totals, write_scores
 
 
 def feed_totals(records: DataFrame, *keys: Column | str) -> DataFrame:
@@ -96,12 +92,14 @@ def score_records(records: DataFrame, model: LoadModel = STANDARD_MODEL) -> Data
 
 
 def store_scores(labelled: DataFrame, out_dir: str) -> DataFrame:
-    """Score records that have a ``Month`` label, export the result to ``scores`` and log its size."""
+    """Score records that have a ``Month`` label, export the result to ``scores`` and report its size."""
     scores = score_months(monthly_loads(labelled))
-    write_scores(scores, f"{out_dir}/scores")
-    if log.isEnabledFor(logging.INFO):
-        pincodes, max_nt = scores.agg(F.count("*"), F.max("max_nt")).first()
-        log.info("scored %d pincodes; the most records of one pincode in one month: %s", pincodes, max_nt)
+    totals = scores.agg(F.count("*").alias("pincodes"), F.max("max_nt").alias("max_nt"))
+    run_together(
+        scores.sparkSession,
+        lambda: write_scores(scores, f"{out_dir}/scores"),
+        lambda: report_totals(totals, out_dir, "scores"),
+    )
     return scores
 
 

@@ -1,4 +1,4 @@
-"""What the scores are made of, and how much they owe to repeats and to the choice of weights."""
+"""What the scores are made of, and how much they owe to repeats, to chance and to the choice of weights."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneload.config import AGE_BUCKETS, FEED_WEIGHTS, MONTH_NAMES, SERVICES, STANDARD_MODEL, LoadModel
-from zoneload.functions.scoring import damped_load, month_weight, severity
+from zoneload.functions.scoring import damped_load, month_weight, severity, z_score
 from zoneload.operators.reuse import materialize
-from zoneload.operators.standardise import standardise
+from zoneload.operators.standardise import norms_of, standardise
 from zoneload.plans.feeds.records import people_per_service, read_records
 from zoneload.plans.scoring.scores import feed_totals, load_of_totals, with_month
 
@@ -71,6 +71,35 @@ def scores_by_scenario(records: DataFrame, scenarios: Mapping[str, LoadModel] =
     )
 
 
+def scores_with_margins(records: DataFrame, errors: float = 2.0, model: LoadModel = STANDARD_MODEL) -> DataFrame:
+    """Each pincode's score with its standard error, and the tiers that lie ``errors`` of those below and above it.
+
+    Records are taken to arrive independently. One more record moves a month's load by its demand less the load
+    that it damps away, over the divisor, and the variance is the sum of these moves squared. That is what
+    resampling the records would estimate, from one scan. The national mean and deviation count as known.
+    """
+    load = damped_load(F.sum("demand"), F.count("*"), model)
+    squared_moves = F.count("*") * (F.var_pop("demand") + F.pow(F.avg("demand") - load / model.damping_records, 2))
+    monthly = with_month(records).groupBy("pincode", "Month").agg(
+        load.alias("load"), damped_load(F.sqrt(squared_moves), F.count("*"), model).alias("load_error")
+    )
+    weight = month_weight(F.col("Month"), model)
+    loads = materialize(
+        monthly.groupBy("pincode").agg(
+            F.sum(F.col("load") * weight).alias("EMA_i"),
+            F.sqrt(F.sum(F.pow(F.col("load_error") * weight, 2))).alias("ema_error"),
+        )
+    )
+    (norm,) = norms_of(loads, ["EMA_i"])
+    z, lowest, highest = (z_score(F.col("EMA_i") + F.col("ema_error") * step, *norm) for step in (0, -errors, errors))
+    return loads.withColumns({
+        "z_score": z,
+        "severity": severity(z),
+        "severity_at_least": severity(lowest),
+        "severity_at_most": severity(highest),
+    })
+
+
 def contributions(records: DataFrame, model: LoadModel = STANDARD_MODEL) -> DataFrame:
     """Split each pincode's ``EMA_i`` into what each feed and age bucket adds to it. The parts sum to the whole."""
 
@@ -109,6 +138,11 @@ def weight_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores_by_scenario(read_records(spark, data_dir))
 
 
+def tier_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell tiers that rest on many records from tiers that one or two large records could have produced."""
+    return scores_with_margins(read_records(spark, data_dir))
+
+
 def load_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each pincode's load down by service and age, to tell which kind of capacity it lacks."""
     return contributions(read_records(spark, data_dir))

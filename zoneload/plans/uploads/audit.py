@@ -1,4 +1,4 @@
-"""Which uploads reach the scores, and how their headers drift from the standard."""
+"""Which uploads reach the scores, which reach them twice, and how their headers drift from the standard."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from zoneload.config import FEEDS
 from zoneload.functions.combine import first_case
+from zoneload.operators.joins import lookup_join
+from zoneload.operators.reuse import materialize
 from zoneload.plans.uploads.files import (
     FILE_KEY,
     clean_records,
@@ -69,6 +71,26 @@ def header_layouts(files: DataFrame) -> DataFrame:
     )
 
 
+def copies_among(files: DataFrame) -> DataFrame:
+    """The readable files whose header and record lines equal those of an earlier file of the same feed."""
+    fingerprint = F.sha2(F.to_json(F.struct("feed", "header", "lines")), 256).alias("fingerprint")
+    filled = materialize(
+        files.where(is_readable() & (F.size("lines") > 0)).select(
+            *FILE_KEY, "upload_id", "uploaded_at", F.size("lines").cast("long").alias("records"), fingerprint
+        )
+    )
+    originals = (
+        filled.groupBy("fingerprint")
+        .agg(F.min_by("file_name", F.struct("uploaded_at", "upload_id")).alias("copy_of"), F.count("*").alias("files"))
+        .where(F.col("files") > 1)
+    )
+    return (
+        lookup_join(filled, materialize(originals), "fingerprint", spread_by=F.col("upload_id"))
+        .where(F.col("file_name") != F.col("copy_of"))
+        .select(*FILE_KEY, "upload_id", "copy_of", "records")
+    )
+
+
 def feed_file_audit(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Say for every file in the feed folders whether its records are scored, and if not, what stops them."""
     return file_verdicts(read_uploads(spark, data_dir, raw_dir))
@@ -77,3 +99,8 @@ def feed_file_audit(spark: SparkSession, data_dir: str, raw_dir: str | None = No
 def header_drift(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Inventory the header layouts that field offices use, to see which templates need correcting."""
     return header_layouts(current_files(read_uploads(spark, data_dir, raw_dir)))
+
+
+def copied_uploads(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
+    """Find files that were uploaded again under another name, and whose records therefore count twice."""
+    return copies_among(current_files(read_uploads(spark, data_dir, raw_dir)))

@@ -2,7 +2,9 @@
 -- uses: parsed_uploads, csv_records
 SELECT upload_id, feed, file_name, record_no, cells,
        is_csv AND is_current AND damage IS NULL AS is_cleaned,
-       CASE WHEN is_open THEN 'open_quote' WHEN len(cells) > len(header) THEN 'surplus_fields' ELSE 'kept' END AS status,
+       CASE WHEN is_open THEN 'open_quote'
+            WHEN len(cells) > len(header) THEN 'surplus_fields'
+            ELSE 'kept' END AS status,
        cells[date_at] AS txn_date,
        CASE WHEN date_at IS NULL THEN cells[list_position(header, 'Month')] END AS month_label,
        cells[list_position(header, 'state')] AS state,

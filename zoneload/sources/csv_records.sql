@@ -19,7 +19,7 @@ WITH texts AS (
 ), written AS (
     SELECT *, regexp_extract_all(',' || line, ',((?:"(?:""|[^"])*"?)?[^,]*)', 1) AS quoted FROM records
 ), unquoted AS (
-    SELECT kind, file_id, record_no, regexp_full_match(quoted[-1], '"(?:""|[^"])*') AS is_open,
+    SELECT kind, file_id, record_no, line, regexp_full_match(quoted[-1], '"(?:""|[^"])*') AS is_open,
            list_transform(quoted, lambda field:
                CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END) AS fields
     FROM written

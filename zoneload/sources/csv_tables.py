@@ -53,7 +53,7 @@ def scan_by_position(spark: SparkSession, paths: Sequence[str], width: int, enco
 
 def parse_header(line: str) -> list[str]:
     """The column names in a header line."""
-    return next(csv.reader([line.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")]), [])
+    return next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]), [])
 
 
 def select_required(table: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:

@@ -33,6 +33,12 @@ def report(findings: DataFrame, out_dir: str, name: str) -> None:
         log.warning("%s: %d, listed in %s", name.replace("_", " "), count, path)
 
 
+def report_totals(totals: DataFrame, out_dir: str, name: str) -> None:
+    """Store one row of figures in ``<out_dir>/totals/<name>``, and log it."""
+    figures = store(totals, f"{out_dir}/totals/{name}").first().asDict()
+    log.info("%s: %s", name, ", ".join(f"{figure}={value}" for figure, value in figures.items()))
+
+
 def write_scores(scores: DataFrame, path: str) -> None:
     """Write scores as JSON lines, highest z-score first, replacing earlier output."""
     ordered = scores.select("pincode", "EMA_i", "z_score").orderBy(F.desc("z_score"), "pincode")
@@ -42,11 +48,13 @@ def write_scores(scores: DataFrame, path: str) -> None:
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """Read scores from JSON lines or a JSON array. A malformed record is an error.
 
-    Pincodes may be text or numbers; leading zeros that a number has lost are put back.
+    Pincodes may be text or numbers; leading zeros that a number has lost are put back. A record without a
+    z-score can be neither ranked nor drawn, and is left out.
     """
     first_line = spark.read.text(path).where(F.col("value").rlike(r"\S"))
     start = first_line.select(F.col("value").rlike(r"^\s*\[").alias("opens_array")).first()
     is_array = start is not None and start.opens_array
     scores = spark.read.schema(_SCORE_SCHEMA).json(path, multiLine=is_array, mode="FAILFAST")
     digits = directory_pincode(F.col("pincode"))
-    return scores.withColumn("pincode", F.lpad(digits, F.greatest(F.length(digits), F.lit(6)), "0"))
+    pincode = F.lpad(digits, F.greatest(F.length(digits), F.lit(6)), "0")
+    return scores.withColumn("pincode", pincode).dropna(subset="z_score")

@@ -19,7 +19,7 @@ from zoneload.config import FEEDS, Feed
 from zoneload.sources.csv_files import latin1, read_files
 from zoneload.sources.csv_tables import parse_header, scan_by_position
 from zoneload.sources.folders import Folder, literal_path
-from zoneload.sources.tables import FEED_TABLES, SCHEMAS, empty_table, table_path
+from zoneload.sources.tables import FEED_TABLES, SCHEMAS, empty_table, feed_schema, table_path
 
 log = logging.getLogger(__name__)
 
@@ -57,20 +57,27 @@ def _read_folder(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_deliveries(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """A folder's ``.csv`` files in the layout of the feed's table, with their columns aligned by name.
 
-    Spark binds CSV columns by position, so files are grouped by header and each group is scanned once. The date
-    is the first column with ``date`` in its name. Absent columns are null and surplus fields are ignored.
+    Spark binds CSV columns by position, so files are grouped by header and each group is scanned once.
     """
-    scans = [empty_table(spark, SCHEMAS[f"{feed.name}_feed"]).drop("row_id")]
-    for header, paths in _paths_by_header(spark, folder).items():
-        date_column = next((name for name in header if "date" in name.lower()), "date")
-        wanted = (date_column, *feed.standard_header[1:])
-        if absent := [name for name in wanted if name not in header]:
-            log.warning("%d files such as %s lack the columns %s", len(paths), paths[0], ", ".join(absent))
-        cells = (F.col(f"cell_{header.index(name)}") if name in header else F.lit(None) for name in wanted)
-        origin = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        scan = scan_by_position(spark, paths, len(header), "ISO-8859-1")
-        scans.append(scan.select(origin, "_metadata.file_modification_time", *cells))
-    return reduce(DataFrame.union, scans).select(F.monotonically_increasing_id().alias("row_id"), "*")
+    scans = (_scan_deliveries(spark, paths, header, feed) for header, paths in _paths_by_header(spark, folder).items())
+    rows = reduce(DataFrame.union, scans, empty_table(spark, feed_schema(feed)).drop("row_id"))
+    return rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
+
+
+def _scan_deliveries(spark: SparkSession, paths: list[str], header: tuple[str, ...], feed: Feed) -> DataFrame:
+    """The date is the first column with ``date`` in its name, and absent columns are null.
+
+    The cells of a record with surplus fields may have shifted. It loses its pincode, so that it is quarantined
+    instead of being scored.
+    """
+    wanted = (next((name for name in header if "date" in name.lower()), "date"), *feed.standard_header[1:])
+    if absent := [name for name in wanted if name not in header]:
+        log.warning("%d files such as %s lack the columns %s", len(paths), paths[0], ", ".join(absent))
+    cells = {name: F.col(f"cell_{header.index(name)}") if name in header else F.lit(None) for name in wanted}
+    cells["pincode"] = F.when(F.col(f"cell_{len(header)}").isNull(), cells["pincode"])
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    scan = scan_by_position(spark, paths, len(header) + 1, "ISO-8859-1")
+    return scan.select(file_name, "_metadata.file_modification_time", *cells.values())
 
 
 def _paths_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
@@ -89,7 +96,7 @@ def _paths_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...],
 
 
 def import_deliveries(spark: SparkSession, raw_dir: str, data_dir: str) -> None:
-    """Store the feed folders under ``raw_dir`` as the three feed tables of ``data_dir``, which must not have them yet."""
+    """Store folders of bulk CSV deliveries as the three feed tables of a data folder that has none yet."""
     folders = {feed.name: path for feed, path in feed_folders(spark, raw_dir)}
     for table, feed in FEED_TABLES.items():
         if feed.name in folders:
