@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from zoneload.errors import MissingColumnsError
 from zoneload.functions.csv_text import has_open_quote
@@ -36,19 +37,24 @@ def read_csv(
     header = parse_header(first_line.value if first_line else "")
     places = _find_columns(header, columns, aliases or {}, path)
     line_no = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return scan_by_position(spark, [path], len(header)).select(
+    return scan_by_position(spark, [path], header).select(
         line_no.alias("line_no"), *(F.col(f"cell_{place}").alias(name) for name, place in places.items())
     )
 
 
-def scan_by_position(spark: SparkSession, paths: Sequence[str], width: int, encoding: str = "UTF-8") -> DataFrame:
-    """The first ``width`` cells of every record, as ``cell_0`` and so on.
+def scan_by_position(
+    spark: SparkSession, paths: list[str], header: Sequence[str], encoding: str = "UTF-8"
+) -> DataFrame:
+    """The cells under ``header`` as ``cell_0`` and so on, since its own names may be empty or repeated.
 
     Spark cannot split a file whose records may span lines, so that mode is used only if some record does.
     """
-    spans_lines = not spark.read.text(list(paths)).where(has_open_quote(F.col("value"))).isEmpty()
-    schema = ", ".join(f"cell_{place} string" for place in range(width))
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=spans_lines, encoding=encoding).csv(list(paths))
+    spans_lines = not spark.read.text(paths).where(has_open_quote(F.col("value"))).isEmpty()
+    numbered = [f"cell_{place}" for place in range(len(header))]
+    is_unambiguous = len({name.lower() for name in header if name}) == len(header)
+    schema = StructType([StructField(name, StringType()) for name in (header if is_unambiguous else numbered)])
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=spans_lines, encoding=encoding)
+    return reader.csv(paths).toDF(*numbered)
 
 
 def parse_header(line: str) -> list[str]:

@@ -76,7 +76,7 @@ def _scan_deliveries(spark: SparkSession, paths: list[str], header: tuple[str, .
     cells = {name: F.col(f"cell_{header.index(name)}") if name in header else F.lit(None) for name in wanted}
     cells["pincode"] = F.when(F.col(f"cell_{len(header)}").isNull(), cells["pincode"])
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    scan = scan_by_position(spark, paths, len(header) + 1, "ISO-8859-1")
+    scan = scan_by_position(spark, paths, (*header, "surplus_field"), "ISO-8859-1")
     return scan.select(file_name, "_metadata.file_modification_time", *cells.values())
 
 
