@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 from types import SimpleNamespace
 
@@ -33,12 +34,15 @@ def plans_of(spark, small_dir, monkeypatch):
     monkeypatch.setattr(kind, "collect", recording(kind.collect))
     monkeypatch.setattr(kind, "write", property(recording(kind.write.fget)))
 
-    def run(name: str) -> list[str]:
+    def run(name: str, with_code: bool = False) -> list[str]:
         tables.append(JOBS[name](spark, small_dir))
-        printed = io.StringIO()
-        with session_setting(spark, "spark.sql.maxMetadataStringLength", "2000"), redirect_stdout(printed):
+        with (
+            session_setting(spark, "spark.sql.maxMetadataStringLength", "2000"),
+            session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+            redirect_stdout(io.StringIO()) as printed,
+        ):
             for table in tables:
-                table.select("*").explain()
+                table.select("*").explain("codegen" if with_code else "simple")
         return printed.getvalue().splitlines()
 
     return run
@@ -53,8 +57,17 @@ def test_no_cross_joins_no_row_udfs_and_one_pass_over_the_feeds(plans_of, name):
         assert sum("FileScan" in step and "txn_date" in step and "file_path" in step for step in steps) <= 1
 
 
+@pytest.mark.parametrize(
+    "name", [name for name, job in JOBS.items() if job.__module__.split(".")[-2] in ("feeds", "uploads", "scoring")]
+)
+def test_row_loops_are_short_enough_for_the_jvm_to_compile(plans_of, name):
+    """The JVM interprets methods of more than 8,000 bytes, which makes them many times slower."""
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", "".join(plans_of(name, with_code=True)))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_scoring_reads_no_place_names(plans_of):
-    (scan,) = (step for step in plans_of("score_pincodes") if "FileScan" in step)
+    (scan,) = (step for step in plans_of("score_pincodes") if "FileScan" in step and "_feed.parquet" in step)
     assert "txn_date" in scan and "file_path" in scan and "district" not in scan
 
 

@@ -30,6 +30,7 @@ DISTRICT_ALIASES = {
     "Thiruvallur": "Tiruvallur",
     "The Nilgiris": "Nilgiris",
 }
+ALIASES = {"state": STATE_ALIASES, "district": DISTRICT_ALIASES}
 
 # The characters with Unicode's White_Space property.
 _WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))

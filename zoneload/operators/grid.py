@@ -1,13 +1,13 @@
 """Nested grid summaries, so that distance joins stay cheap where the data is dense.
 
 With one grid, a crowded cell makes every point meet every item in it. Here items are also aggregated into
-ever finer cells, each with the tight box around its items. A distance join goes down these levels with one
-equi-join each, and stops at a box that is wholly too far away or wholly close enough.
+ever finer cells, each with a ball around its items. A distance join goes down these levels with one
+equi-join each, and stops at a ball that is wholly too far away or wholly close enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,8 @@ _BYTES_PER_ITEM = 160
 class Grid:
     """Cubes (or squares) of edge ``side`` over the coordinate columns ``axes``.
 
-    Items and cells carry their box as ``low_<axis>`` and ``high_<axis>``; points carry ``<axis>`` itself.
+    Items and cells carry their ball as ``centre_<axis>`` and ``radius``; points carry ``<axis>`` itself. Balls
+    are a little looser than boxes, but their tests are short enough for the JVM to compile a chain of joins.
     """
 
     axes: tuple[str, ...]
@@ -47,24 +48,24 @@ class Grid:
         Each row's ``parent`` is a ``node`` of the table before; in the first table it is a top-level cell.
         Cells carry the ``summaries`` of their items. There are only as many levels as crowding calls for.
         """
-        corner = [f"low_{axis}" for axis in self.axes]
-        depth, item_count = self._measure(items, corner)
-        box = [F.min(name).alias(name) for name in corner]
-        box += [F.max(f"high_{axis}").alias(f"high_{axis}") for axis in self.axes]
+        centre = [f"centre_{axis}" for axis in self.axes]
+        depth, item_count = self._measure(items, centre)
+        middle = [((F.min(name) + F.max(name)) / 2).alias(name) for name in centre]
+        radius = _length(F.max(name) - F.min(name) for name in centre) / 2 + F.max("radius")
         tables = [
-            items.groupBy(self.cell(corner, level).alias("parent"), self.cell(corner, level + 1).alias("node"))
-            .agg(*box, *summaries)
+            items.groupBy(self.cell(centre, level).alias("parent"), self.cell(centre, level + 1).alias("node"))
+            .agg(*middle, radius.alias("radius"), *summaries)
             for level in range(depth)
         ]
-        tables.append(items.withColumn("parent", self.cell(corner, depth)))
+        tables.append(items.withColumn("parent", self.cell(centre, depth)))
         return [broadcast_if_small(table, item_count * _BYTES_PER_ITEM) for table in tables]
 
-    def _measure(self, items: DataFrame, corner: Sequence[str]) -> tuple[int, int]:
+    def _measure(self, items: DataFrame, centre: Sequence[str]) -> tuple[int, int]:
         """The first level without a crowded cell, and the number of items."""
         level, size = F.col("level"), F.col("count")
         depth, item_count = (
             items.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_DEEPEST_LEVEL - 1))))
-            .groupBy(level, self.cell(corner, level))
+            .groupBy(level, self.cell(centre, level))
             .count()
             .agg(F.max(F.when(size > _ITEMS_PER_CELL, level + 1)), F.sum(F.when(level == 0, size)))
             .first()
@@ -81,18 +82,16 @@ class Grid:
         return spread.select(*points.columns, parent.alias("parent"))
 
     def nearest(self) -> Column:
-        """The distance from a point to its row's box: no item inside is closer."""
-        return self._length([
-            F.greatest(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}"), F.lit(0.0))
-            for axis in self.axes
-        ])
+        """A distance from a point that no item in its row's ball falls short of."""
+        return self._to_centre() - F.col("radius")
 
     def farthest(self) -> Column:
-        """The distance from a point to the far corner of its row's box: no item inside is farther."""
-        return self._length([
-            F.greatest(F.col(axis) - F.col(f"low_{axis}"), F.col(f"high_{axis}") - F.col(axis)) for axis in self.axes
-        ])
-
-    @staticmethod
-    def _length(offsets: Sequence[Column]) -> Column:
-        return F.sqrt(add_up(offset * offset for offset in offsets))
+        """A distance from a point that no item in its row's ball exceeds."""
+        return self._to_centre() + F.col("radius")
+
+    def _to_centre(self) -> Column:
+        return _length(F.col(axis) - F.col(f"centre_{axis}") for axis in self.axes)
+
+
+def _length(offsets: Iterable[Column]) -> Column:
+    return F.sqrt(add_up(F.pow(offset, 2) for offset in offsets))

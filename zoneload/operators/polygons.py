@@ -84,14 +84,11 @@ def _is_inside(x: Column, y: Column) -> Column:
 def edge_distances(points: DataFrame, edges: DataFrame) -> DataFrame:
     """The ``distance`` from each distinct position of ``points`` to the nearest edge, however far that is.
 
-    At each grid level a point drops the cells that begin beyond the far corner of another.
+    At each grid level a point drops the cells that begin beyond the far side of another.
     """
-    items = edges.select(
-        *_ENDS,
-        *(F.least(f"{axis}1", f"{axis}2").alias(f"low_{axis}") for axis in "xy"),
-        *(F.greatest(f"{axis}1", f"{axis}2").alias(f"high_{axis}") for axis in "xy"),
-    )
-    extent = items.agg(F.greatest(*(F.max(f"high_{axis}") - F.min(f"low_{axis}") for axis in "xy"))).first()[0]
+    middle = {f"centre_{axis}": (F.col(f"{axis}1") + F.col(f"{axis}2")) / 2 for axis in "xy"}
+    items = edges.withColumns({**middle, "radius": F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")) / 2})
+    extent = items.agg(F.greatest(*(F.max(name) - F.min(name) for name in middle))).first()[0]
     grid = Grid(("x", "y"), extent or 1.0)
     *cells, items = levels = grid.levels(items)
     # A top-level cell is as wide as all edges together, so they fall into at most four.

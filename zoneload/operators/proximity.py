@@ -47,9 +47,8 @@ def sums_within(centres: DataFrame, points: DataFrame, radius_km: float, **measu
     grid = Grid(SPACE_AXES, 2 * reach)
     sums = [F.sum(name).alias(name) for name in measures]
     sites = points.groupBy(*POSITION).agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
-    levels = grid.levels(materialize(_as_items(sites, *measures)), *sums)
-    probes = _as_probes(centres)
-    return _boxes_within(probes, grid, levels, reach, [*POSITION, *measures]).groupBy(*POSITION).agg(*sums)
+    probes, levels = _as_probes(centres, grid, reach), grid.levels(_as_items(sites, *measures), *sums)
+    return _balls_within(probes, grid, levels, reach, [*POSITION, *measures]).groupBy(*POSITION).agg(*sums)
 
 
 def nearest_within(centres: DataFrame, points: DataFrame, key: str, k: int, radius_km: float) -> DataFrame:
@@ -63,26 +62,24 @@ def nearest_within(centres: DataFrame, points: DataFrame, key: str, k: int, radi
     # At one position only the k lowest keys can ever be chosen.
     eligible = top_per_group(points, POSITION, [key], k).withColumn("members", F.lit(1))
     payload = [name for name in points.columns if name not in POSITION]
-    items = materialize(_as_items(eligible, *payload, "members"))
-    *cells, items = grid.levels(items, F.sum("members").alias("members"))
+    *cells, items = grid.levels(_as_items(eligible, *payload, "members"), F.sum("members").alias("members"))
 
-    probes = _as_probes(centres)
+    probes = _as_probes(centres, grid, reach)
     centre = Window.partitionBy(*POSITION)
-    nearer_boxes = centre.orderBy("farthest").rowsBetween(Window.unboundedPreceding, 0)
+    nearer_cells = centre.orderBy("farthest").rowsBetween(Window.unboundedPreceding, 0)
     enough_at = F.min(F.when(F.col("members_so_far") >= k, F.col("farthest"))).over(centre)
-    open_cells = grid.cells_in_reach(probes, reach)
     for level in cells:
         open_cells = (
-            open_cells.join(level, "parent")
-            .where(grid.nearest() <= reach)
+            probes.join(level, "parent")
             .withColumns({"nearest": grid.nearest(), "farthest": grid.farthest()})
-            .withColumn("members_so_far", F.sum("members").over(nearer_boxes))
+            .where(F.col("nearest") <= reach)
+            .withColumn("members_so_far", F.sum("members").over(nearer_cells))
             .withColumn("bound", F.coalesce(enough_at, F.lit(reach)) + 2 * 10.0**-_RANKED_DECIMALS)
             .where(F.col("nearest") <= F.col("bound"))
-            .select(*probes.columns, F.col("node").alias("parent"))
         )
+        probes = _descend(probes, open_cells)
     found = (
-        open_cells.join(items, "parent")
+        probes.join(items, "parent")
         .where(grid.nearest() <= reach)
         .select(*POSITION, *payload, arc_km(grid.nearest()).alias("distance_km"))
     )
@@ -103,10 +100,10 @@ def chain_clusters(points: DataFrame, key: str, radius_km: float) -> DataFrame:
 
     targets = placed.select(*POSITION, F.col("patch").alias("lowest"), F.col("patch").alias("highest")).distinct()
     patch_range = F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
-    links = _boxes_within(
-        _as_probes(placed, "patch"),
+    links = _balls_within(
+        _as_probes(placed, grid, reach, "patch"),
         grid,
-        grid.levels(materialize(_as_items(targets, "lowest", "highest")), *patch_range),
+        grid.levels(_as_items(targets, "lowest", "highest"), *patch_range),
         reach,
         ["patch", "lowest"],
         is_relevant=F.col("lowest") < F.col("patch"),
@@ -117,19 +114,28 @@ def chain_clusters(points: DataFrame, key: str, radius_km: float) -> DataFrame:
     return placed.join(components, "patch", "left").select(*points.columns, cluster_id)
 
 
-def _as_probes(table: DataFrame, *payload: str) -> DataFrame:
-    """Distinct positions, dealt out over all cores: they take few bytes, by which Spark sizes tasks, but much work."""
+def _as_probes(table: DataFrame, grid: Grid, reach: float, *payload: str) -> DataFrame:
+    """Distinct positions with the top-level cells in their reach.
+
+    They are dealt out over all cores, because Spark sizes tasks by bytes and a probe is few bytes but much work.
+    """
+    positions = in_space(table.select(*POSITION, *payload)).distinct()
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return in_space(table.select(*POSITION, *payload).distinct().repartition(cores, *POSITION))
+    return grid.cells_in_reach(positions, reach).repartition(cores, *POSITION)
 
 
 def _as_items(table: DataFrame, *payload: str) -> DataFrame:
-    """Positions as boxes of no extent."""
-    box = [F.col(axis).alias(f"{end}_{axis}") for end in ("low", "high") for axis in SPACE_AXES]
-    return in_space(table).select(*box, *payload)
+    """Positions as balls of no extent, materialised."""
+    centre = (F.col(axis).alias(f"centre_{axis}") for axis in SPACE_AXES)
+    return materialize(in_space(table).select(*centre, F.lit(0.0).alias("radius"), *payload))
+
+
+def _descend(probes: DataFrame, open_cells: DataFrame) -> DataFrame:
+    """The probes for the next level: each cell that is still open becomes a parent."""
+    return open_cells.withColumn("parent", F.col("node")).select(*probes.columns)
 
 
-def _boxes_within(
+def _balls_within(
     probes: DataFrame,
     grid: Grid,
     levels: Sequence[DataFrame],
@@ -146,10 +152,10 @@ def _boxes_within(
     *cells, items = levels
     touches = (grid.nearest() <= reach) & is_relevant
     settled = (grid.farthest() <= reach) & is_uniform
-    open_cells, found = grid.cells_in_reach(probes, reach), []
+    found = []
     for level in cells:
-        touched = open_cells.join(level, "parent").where(touches)
+        touched = probes.join(level, "parent").where(touches)
         found.append(touched.where(settled).select(*columns))
-        open_cells = touched.where(~settled).select(*probes.columns, F.col("node").alias("parent"))
-    found.append(open_cells.join(items, "parent").where(touches).select(*columns))
+        probes = _descend(probes, touched.where(~settled))
+    found.append(probes.join(items, "parent").where(touches).select(*columns))
     return reduce(DataFrame.union, found)

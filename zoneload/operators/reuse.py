@@ -21,5 +21,4 @@ def evaluate_once(table: DataFrame, **columns: Column) -> DataFrame:
     parsed once for the filter and again for the result. Filters are not pushed through a generator.
     """
     kept = [name for name in table.columns if name not in columns]
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return table.select(*kept, F.inline(F.array(row)))
+    return table.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))

@@ -9,20 +9,12 @@ from zoneload.config import AGE_BUCKETS, FEEDS
 from zoneload.functions.cells import parse_number
 from zoneload.functions.combine import add_up, first_case
 from zoneload.functions.dates import utc_day
-from zoneload.functions.names import (
-    DISTRICT_ALIASES,
-    STATE_ALIASES,
-    clean_district,
-    clean_state,
-    replace_aliases,
-    short_form,
-    tidy_name,
-)
+from zoneload.functions.names import ALIASES, clean_state, replace_aliases, short_form, tidy_name
 from zoneload.operators.fuzzy import close_pairs
 from zoneload.operators.ranking import key_of_largest
-from zoneload.operators.reuse import evaluate_once, materialize
+from zoneload.operators.reuse import materialize
 from zoneload.plans.directory.master import read_master
-from zoneload.plans.feeds.records import check_rows, is_valid, read_records
+from zoneload.plans.feeds.records import check_rows, is_valid, read_records, with_clean_names
 from zoneload.session import run_together
 from zoneload.sources.tables import read_feed_rows
 
@@ -59,10 +51,7 @@ def spelling_variants(rows: DataFrame) -> DataFrame:
         )
     )
     raw, tidy, clean = F.col("raw_name"), F.col("tidy_name"), F.col("clean_name")
-    replaced = (
-        F.when(F.col("field") == "state", replace_aliases(tidy, STATE_ALIASES))
-        .otherwise(replace_aliases(tidy, DISTRICT_ALIASES))
-    )
+    replaced = first_case((F.col("field") == field, replace_aliases(tidy, ALIASES[field])) for field in ALIASES)
     treatment = (
         F.when(clean.isNull(), "nulled")
         .when(clean != tidy, "replaced")
@@ -82,7 +71,7 @@ def alias_candidates(rows: DataFrame, master: DataFrame) -> DataFrame:
     Names are compared by their letters and digits alone, and no ``suggestion`` is made beyond two edits.
     """
     known = master.select(F.col("district").alias("suggestion")).dropna().distinct()
-    typed = evaluate_once(rows.groupBy("district").count(), district=clean_district(F.col("district")))
+    typed = with_clean_names(rows.groupBy("district").count(), "district")
     reported = typed.dropna().groupBy("district").agg(F.sum("count").alias("total_rows"))
     known, reported = run_together(
         rows.sparkSession,
@@ -103,9 +92,9 @@ def conflicting_states(records: DataFrame, master: DataFrame) -> DataFrame:
     """The pincodes whose most reported state is not the master's, both in lower case."""
     as_typed = records.groupBy("pincode", "state").count()
     majority = (
-        evaluate_once(as_typed, feed_state=F.lower(clean_state(F.col("state"))))
-        .where(F.col("feed_state").isNotNull())
-        .groupBy("pincode", "feed_state")
+        with_clean_names(as_typed, "state")
+        .where(F.col("state").isNotNull())
+        .groupBy("pincode", F.lower("state").alias("feed_state"))
         .agg(F.sum("count").alias("votes"))
         .groupBy("pincode")
         .agg(

@@ -9,7 +9,7 @@ from zoneload.config import AGE_BUCKETS, SERVICES, STANDARD_MODEL, LoadModel
 from zoneload.functions.cells import feed_pincode, is_missing, parse_count, parse_day
 from zoneload.functions.combine import add_up
 from zoneload.functions.dates import month_name
-from zoneload.functions.names import clean_district, clean_state
+from zoneload.functions.names import ALIASES, clean_district, clean_state, replace_aliases, tidy_name
 from zoneload.functions.scoring import feed_weight, record_score
 from zoneload.operators.reuse import evaluate_once
 from zoneload.session import output_folder
@@ -30,6 +30,12 @@ def clean_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_clean_names(totals: DataFrame, *fields: str) -> DataFrame:
+    """Clean ``state``, ``district`` or both in totals by spelling, which costs far less than cleaning every row."""
+    tidy = evaluate_once(totals, **{field: tidy_name(F.col(field)) for field in fields})
+    return tidy.withColumns({field: replace_aliases(F.col(field), ALIASES[field]) for field in fields})
+
+
 def check_rows(rows: DataFrame) -> DataFrame:
     """Add ``valid_pincode`` and ``txn_day`` beside the raw cells. A row counts only if it has both."""
     return evaluate_once(rows, valid_pincode=feed_pincode(F.col("pincode")), txn_day=parse_day(F.col("txn_date")))
@@ -82,12 +88,9 @@ def people_per_service() -> list[Column]:
 
 def rejected_rows(rows: DataFrame, model: LoadModel = STANDARD_MODEL) -> DataFrame:
     """The rows that are no records, with all raw cells, the ``reason`` and the score that they would have had."""
-    counts = {bucket: parse_count(F.col(bucket)) for bucket in AGE_BUCKETS}
-    return check_rows(rows).where(~is_valid()).select(
-        *rows.columns,
-        rejection_reason().alias("reason"),
-        record_score(F.col("feed"), counts, model).alias("lost_score"),
-    )
+    rejected = check_rows(rows).where(~is_valid()).withColumn("raw", F.struct(*rows.columns))
+    lost_score = F.col("score").alias("lost_score")
+    return with_scores(rejected, model).select("raw.*", rejection_reason().alias("reason"), lost_score)
 
 
 def store_cleaned_rows(rows: DataFrame, out_dir: str) -> DataFrame:

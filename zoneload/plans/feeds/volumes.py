@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from zoneload.config import AGE_BUCKETS
 from zoneload.functions.dates import month_start
-from zoneload.functions.names import clean_district, clean_state
-from zoneload.operators.reuse import evaluate_once, materialize
-from zoneload.plans.feeds.records import people_per_service, read_records
+from zoneload.operators.reuse import materialize
+from zoneload.plans.feeds.records import people_per_service, read_records, with_clean_names
 from zoneload.session import output_folder
 from zoneload.sources.exports import store
 
@@ -23,13 +22,13 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def people_by_service(records: DataFrame) -> DataFrame:
     """People per reported state, district and month, in one column per feed and age bucket.
 
-    An unusable name becomes ``''``. Records are totalled by spelling first, so each is cleaned once a month.
+    An unusable name becomes ``''``.
     """
     as_typed = records.groupBy("feed", "state", "district", month_start(F.col("txn_day")).alias("month_start")).agg(
         F.count("*").alias("records"), *(F.sum(bucket).alias(bucket) for bucket in AGE_BUCKETS)
     )
     return (
-        evaluate_once(as_typed, state=clean_state(F.col("state")), district=clean_district(F.col("district")))
+        with_clean_names(as_typed, "state", "district")
         .fillna("", ["state", "district"])
         .groupBy("state", "district", "month_start")
         .agg(F.sum("records").alias("records"), *people_per_service())
@@ -40,7 +39,7 @@ def pincode_sketches(records: DataFrame) -> DataFrame:
     """Per reported state and month, the number of records and a HyperLogLog ``sketch`` of their pincodes."""
     as_typed = records.groupBy("state", month_start(F.col("txn_day")).alias("month_start"), "pincode").count()
     return (
-        evaluate_once(as_typed, state=clean_state(F.col("state")))
+        with_clean_names(as_typed, "state")
         .fillna("", ["state"])
         .groupBy("state", "month_start")
         .agg(F.sum("count").alias("records"), F.hll_sketch_agg("pincode", _SKETCH_BITS).alias("sketch"))
