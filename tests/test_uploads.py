@@ -68,6 +68,12 @@ def test_a_rerun_replaces_only_the_files_it_has(spark, tmp_path, out_dir):
     assert cleaned_parts(out_dir, "a.csv") + cleaned_parts(out_dir, "b.csv") == ["pincode\n4\n", "pincode\n3\n"]
 
 
+def test_scores_owe_nothing_to_files_of_an_earlier_run(spark, tmp_path, out_dir):
+    for run, pincode in enumerate(("110001", "110002")):
+        data_dir = upload_log(tmp_path / str(run), {f"{run}.csv": f"pincode,Month\n{pincode},Dec\n"})
+        assert rows_of(score_feed_files(spark, data_dir, out_dir).select("pincode")) == [(pincode,)]
+
+
 @pytest.mark.parametrize("records", [200, 203])
 def test_a_long_file_is_written_in_parts_that_each_have_the_header(spark, tmp_path, out_dir, monkeypatch, records):
     monkeypatch.setattr(csv_files, "RECORDS_PER_PIECE", 10)

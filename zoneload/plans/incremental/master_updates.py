@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from zoneload.plans.directory.issues import issue_lines, parse_issues, rejected_issues
 from zoneload.plans.directory.master import MASTER_COLUMNS, PLACE_COLUMNS, first_offices, read_master, type_offices
 from zoneload.session import output_folder, run_together
+from zoneload.sources.cursors import Cursor
 from zoneload.sources.exports import report
 from zoneload.sources.tables import read_table
-from zoneload.sources.versioned import VersionedTable, batch_ends
+from zoneload.sources.versioned import VersionedTable
 
+_FILING = Cursor("issue_id")
 _SCHEMA = (
     "pincode string, district string, statename string, latitude double, longitude double, "
     "in_base boolean, issued_at timestamp, issue_id bigint"
@@ -29,7 +31,7 @@ def apply_issues(master: VersionedTable, parsed_issues: DataFrame, through: int)
     A pincode's row is that of its most recently issued source, whatever the order in which issues are filed.
     Rows of the starting master have no issue date, so any issue replaces them.
     """
-    lines = issue_lines(parsed_issues.where(master.is_pending("issue_id", through)))
+    lines = issue_lines(_FILING.rows_between(parsed_issues, master.mark(), through))
     offices = first_offices(type_offices(lines), order="record_no", within=["issue_id", "issued_at"])
     newest = F.max(F.struct("issued_at", "issue_id", *PLACE_COLUMNS))
     master.update(
@@ -48,7 +50,7 @@ def geo_master_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     parsed = parse_issues(issues)
     ends, *_ = run_together(
         spark,
-        lambda: batch_ends(issues, F.col("issue_id"), batches),
+        lambda: _FILING.batch_ends(issues, master.mark(), batches),
         lambda: master.initialise(read_master(spark, data_dir).withColumn("in_base", F.lit(True))),
         lambda: report(rejected_issues(parsed), out_dir, "rejected_issues"),
     )

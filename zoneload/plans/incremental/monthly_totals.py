@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from zoneload.plans.feeds.records import to_records
 from zoneload.plans.scoring.scores import with_month
 from zoneload.session import output_folder
+from zoneload.sources.cursors import ARRIVAL
 from zoneload.sources.tables import read_feed_rows
-from zoneload.sources.versioned import VersionedTable, batch_ends
+from zoneload.sources.versioned import VersionedTable
 
 _KEY = ("feed", "pincode", "Month")
 _SCHEMA = "feed string, pincode string, Month string, score double, txn_count bigint, last_received timestamp"
@@ -21,11 +22,8 @@ def totals_table(spark: SparkSession, out_dir: str) -> VersionedTable:
 
 
 def merge_deliveries(totals: VersionedTable, rows: DataFrame, through: int) -> None:
-    """Add the feed rows that were received after the last merge and no later than ``through``.
-
-    Rows that were merged before are ignored, and the scan skips files and row groups that hold only those.
-    """
-    batch = with_month(to_records(rows.where(totals.is_pending("received_at", through, F.timestamp_micros))))
+    """Add the feed rows that were received after the last merge and no later than ``through``."""
+    batch = with_month(to_records(ARRIVAL.rows_between(rows, totals.mark(), through)))
     additions = batch.select(*_KEY, "score", F.lit(1).alias("txn_count"), F.col("received_at").alias("last_received"))
     totals.update(
         through,
@@ -40,6 +38,6 @@ def merge_deliveries(totals: VersionedTable, rows: DataFrame, through: int) -> N
 def monthly_totals_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Bring the stored monthly totals up to date with the feeds, in batches that each commit on their own."""
     rows, totals = read_feed_rows(spark, data_dir), totals_table(spark, output_folder(spark, out_dir))
-    for through in batch_ends(rows, F.unix_micros("received_at"), batches):
+    for through in ARRIVAL.batch_ends(rows, totals.mark(), batches):
         merge_deliveries(totals, rows, through)
     return totals.read()

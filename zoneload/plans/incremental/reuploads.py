@@ -17,42 +17,44 @@ from zoneload.plans.uploads.files import (
     read_uploads,
 )
 from zoneload.session import output_folder
+from zoneload.sources.cursors import Cursor
 from zoneload.sources.exports import report
 from zoneload.sources.folders import Folder
-from zoneload.sources.versioned import AppendTable, batch_ends
+from zoneload.sources.versioned import AppendTable
 
+_UPLOAD_TIME = Cursor("uploaded_at", F.unix_micros, F.timestamp_micros)
 _LEDGER_SCHEMA = "upload_id bigint, feed string, file_name string, uploaded_at timestamp, damage string"
 
 
-def upload_ledger(spark: SparkSession, out_dir: str) -> AppendTable:
+def upload_ledger(spark: SparkSession, store_dir: str) -> AppendTable:
     """The uploads that have been applied. The mark is the upload time, in microseconds, that has been reached."""
-    return AppendTable(spark, f"{out_dir}/upload_ledger", _LEDGER_SCHEMA)
+    return AppendTable(spark, f"{store_dir}/upload_ledger", _LEDGER_SCHEMA)
 
 
-def apply_uploads(uploads: DataFrame, out_dir: str, through: int) -> None:
+def apply_uploads(uploads: DataFrame, store_dir: str, through: int) -> None:
     """Let each file's last readable upload since the previous batch, up to ``through``, replace its cleaned output.
 
     The ledger is written last. If the job stops before that, the same files are simply written again.
     """
-    ledger = upload_ledger(uploads.sparkSession, out_dir)
+    ledger = upload_ledger(uploads.sparkSession, store_dir)
     if ledger.has_applied(through):
         return
-    batch = parse_uploads(uploads.where(is_csv() & ledger.is_pending("uploaded_at", through, F.timestamp_micros)))
-    write_cleaned_files(latest_versions(batch.where(is_readable())), out_dir)
+    batch = parse_uploads(_UPLOAD_TIME.rows_between(uploads.where(is_csv()), ledger.mark(), through))
+    write_cleaned_files(latest_versions(batch.where(is_readable())), store_dir, keep_others=True)
     ledger.append(through, batch.select("upload_id", *FILE_KEY, "uploaded_at", "damage").distinct())
 
 
-def files_in_force(spark: SparkSession, out_dir: str) -> DataFrame:
+def files_in_force(spark: SparkSession, store_dir: str) -> DataFrame:
     """For each stored file: the upload it came from, its records and score, and whether a later upload failed."""
     version = F.struct("uploaded_at", "upload_id")
     in_force = (
-        upload_ledger(spark, out_dir)
+        upload_ledger(spark, store_dir)
         .read()
         .groupBy(*FILE_KEY)
         .agg(F.max(F.when(is_readable(), version)).alias("in_force"), F.max(version).alias("latest"))
         .where(F.col("in_force").isNotNull())
     )
-    contents = with_scores(cleaned_file_rows(read_cleaned_files(spark, out_dir))).groupBy(*FILE_KEY).agg(
+    contents = with_scores(cleaned_file_rows(read_cleaned_files(spark, store_dir))).groupBy(*FILE_KEY).agg(
         F.count("*").alias("records"), F.sum(F.when(is_counted(), F.col("score"))).alias("score")
     )
     stale = F.col("latest") > F.col("in_force")
@@ -66,8 +68,10 @@ def files_in_force(spark: SparkSession, out_dir: str) -> DataFrame:
 def reupload_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Apply the upload log to the cleaned folders, so that a correction replaces a file and a damaged one does not."""
     uploads, out_dir = read_uploads(spark, data_dir), output_folder(spark, out_dir)
-    Folder(spark, f"{out_dir}/cleaned_files").create()
-    for through in batch_ends(uploads, F.unix_micros("uploaded_at"), batches):
-        apply_uploads(uploads, out_dir, through)
-    report(upload_ledger(spark, out_dir).read().where(~is_readable()), out_dir, "unreadable_uploads")
-    return files_in_force(spark, out_dir)
+    store_dir = f"{out_dir}/uploads_in_force"
+    Folder(spark, f"{store_dir}/cleaned_files").create()
+    ledger = upload_ledger(spark, store_dir)
+    for through in _UPLOAD_TIME.batch_ends(uploads, ledger.mark(), batches):
+        apply_uploads(uploads, store_dir, through)
+    report(ledger.read().where(~is_readable()), out_dir, "unreadable_uploads")
+    return files_in_force(spark, store_dir)

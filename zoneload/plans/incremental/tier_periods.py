@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneload.config import REPORTING_PERIOD, Period
-from zoneload.functions.dates import month_from_no
+from zoneload.functions.dates import month_from_no, month_no
 from zoneload.plans.history.snapshots import read_snapshots
 from zoneload.session import output_folder
-from zoneload.sources.versioned import VersionedTable, span_ends
+from zoneload.sources.cursors import Cursor, span_ends
+from zoneload.sources.versioned import VersionedTable
 
+_MONTHS = Cursor("as_of", month_no, month_from_no)
 _SCHEMA = "pincode string, valid_from date, valid_to date, severity string, run_months int, peak_z double"
 
 
@@ -48,7 +50,7 @@ def extend_periods(history: DataFrame, snapshots: DataFrame, last_month: int) ->
 
 def apply_snapshots(history: VersionedTable, snapshots: DataFrame, through: int) -> None:
     """Merge the snapshots after the last applied month, up to the month numbered ``through``."""
-    batch = snapshots.where(history.is_pending("as_of", through, month_from_no))
+    batch = _MONTHS.rows_between(snapshots, history.mark(), through)
     history.update(through, lambda stored: extend_periods(stored, batch, through))
 
 

@@ -34,10 +34,11 @@ from zoneload.sources.exports import report
 SCORING_COLUMNS = ("Month", "pincode", *AGE_BUCKETS)
 
 
-def write_cleaned_files(files: DataFrame, out_dir: str) -> None:
-    """Write readable, parsed files in cleaned form, replacing the earlier output of these files and of no others.
+def write_cleaned_files(files: DataFrame, out_dir: str, keep_others: bool) -> None:
+    """Write readable, parsed files in cleaned form over their earlier output.
 
-    ``Month`` comes first and the date column goes. All other columns stay, known or not.
+    ``Month`` comes first and the date column goes. All other columns stay, known or not. The output of
+    files that are not among ``files`` stays only with ``keep_others``.
     """
     date_at, month_at = F.col("date_at"), F.col("Month_at")
     places = F.array_except(F.sequence(F.lit(1), F.size("header")), F.array(date_at, month_at))
@@ -67,7 +68,8 @@ def write_cleaned_files(files: DataFrame, out_dir: str) -> None:
         .sortWithinPartitions(*FILE_KEY, record_no)
         .drop(record_no)
         .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=csv_files.RECORDS_PER_PIECE)
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        .option("maxRecordsPerFile", csv_files.RECORDS_PER_PIECE)
         .partitionBy(*FILE_KEY)
         .text(f"{out_dir}/cleaned_files")
     )
@@ -82,13 +84,13 @@ def skipped_uploads(uploads: DataFrame, files: DataFrame) -> DataFrame:
     return unreadable.unionByName(empty_folders, allowMissingColumns=True)
 
 
-def clean_uploads(uploads: DataFrame, out_dir: str) -> DataFrame:
+def clean_uploads(uploads: DataFrame, out_dir: str, keep_others: bool = False) -> DataFrame:
     """Write the cleaned folders, report what was skipped, and return the readable files."""
     files = current_files(uploads)
     readable = files.where(is_readable())
     run_together(
         uploads.sparkSession,
-        lambda: write_cleaned_files(readable, out_dir),
+        lambda: write_cleaned_files(readable, out_dir, keep_others),
         lambda: report(skipped_uploads(uploads, files), out_dir, "skipped_uploads"),
     )
     return readable
@@ -129,7 +131,7 @@ def clean_feed_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None
 ) -> DataFrame:
     """Write a cleaned CSV for each readable feed file, with month names for dates and standard place names."""
-    files = clean_uploads(read_uploads(spark, data_dir, raw_dir), output_folder(spark, out_dir))
+    files = clean_uploads(read_uploads(spark, data_dir, raw_dir), output_folder(spark, out_dir), keep_others=True)
     return clean_records(file_records(files, FILE_KEY)).select(*FILE_KEY, *CLEANED_COLUMNS)
 
 

@@ -1,0 +1,45 @@
+"""Cutting a growing table into batches along a column that rises as rows arrive."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Cursor:
+    """A column whose values convert to and from *marks*, the whole numbers by which stored tables note progress."""
+
+    column: str
+    to_mark: Callable[[Column], Column] = F.lit
+    from_mark: Callable[[Column], Column] = F.lit
+
+    def rows_between(self, rows: DataFrame, after: int | None, through: int | None = None) -> DataFrame:
+        """The rows past one mark and up to another, either of which may be open.
+
+        The column is compared bare, so the scan skips the files and row groups outside the range.
+        """
+        if after is not None:
+            rows = rows.where(F.col(self.column) > self.from_mark(F.lit(after)))
+        if through is not None:
+            rows = rows.where(F.col(self.column) <= self.from_mark(F.lit(through)))
+        return rows
+
+    def batch_ends(self, rows: DataFrame, after: int | None, batches: int) -> list[int]:
+        """:func:`span_ends` for the rows past the mark ``after``; none if there are no such rows."""
+        mark = self.to_mark(F.col(self.column))
+        first, last = self.rows_between(rows, after).agg(F.min(mark), F.max(mark)).first()
+        return [] if first is None else span_ends(first, last, batches)
+
+
+ARRIVAL = Cursor("received_at", F.unix_micros, F.timestamp_micros)
+
+
+def span_ends(first: int, last: int, batches: int) -> list[int]:
+    """Cut a range of marks into equal spans, and give the last mark of each."""
+    if batches < 1:
+        raise ValueError(f"at least one batch is needed, not {batches}")
+    return sorted({first + (last - first) * (batch + 1) // batches for batch in range(batches)})

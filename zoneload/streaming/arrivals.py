@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from zoneload.config import FEEDS
 from zoneload.functions.combine import first_case
+from zoneload.sources.cursors import ARRIVAL
 from zoneload.sources.folders import Folder
 from zoneload.sources.tables import FEED_TABLES, common_layout, feed_schema, read_feed_rows, table_path
-from zoneload.sources.versioned import batch_ends
 
 # A large backlog is committed in steps of this size, so that a stop does not lose all the work.
 _BYTES_PER_BATCH = 1 << 40
@@ -42,15 +42,15 @@ def replay_by_arrival(rows: DataFrame, landing_dir: str, batches: int) -> Iterat
     released = Folder(spark, f"{landing_dir}/released")
     released.create()
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(released.path)
-    if marks := [int(name) for name in released.names()]:
-        rows = rows.where(F.col("received_at") > F.timestamp_micros(F.lit(max(marks))))
+    reached = max(map(int, released.names()), default=None)
+    if reached is not None:
         yield stream
 
-    arrival = F.unix_micros("received_at")
-    if ends := batch_ends(rows, arrival, batches):
+    if ends := ARRIVAL.batch_ends(rows, reached, batches):
         staged = Folder(spark, f"{landing_dir}/staged-{uuid.uuid4().hex}")
-        batch_end = first_case((arrival <= end, end) for end in ends)
-        rows.withColumn("through", batch_end).write.partitionBy("through").parquet(staged.path)
+        batch_end = first_case((F.unix_micros("received_at") <= end, end) for end in ends)
+        waiting = ARRIVAL.rows_between(rows, reached)
+        waiting.withColumn("through", batch_end).write.partitionBy("through").parquet(staged.path)
         for end in ends:
             batch = staged.child(f"through={end}")
             if batch.exists():
