@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
-from zoneload.operators import joins
+from zoneload.operators import fuzzy, joins
 from zoneload.operators.components import connected_components
 from zoneload.operators.fuzzy import close_pairs
 from zoneload.operators.ranking import exact_medians, running_totals, top_list, top_per_group
@@ -106,7 +106,10 @@ def edit_distance(a: str, b: str) -> int:
     return previous[-1]
 
 
-def test_the_fuzzy_join_finds_exactly_the_close_pairs(spark):
+@pytest.mark.parametrize("split_every_bucket", [False, True])
+def test_the_fuzzy_join_finds_exactly_the_close_pairs(spark, monkeypatch, split_every_bucket):
+    if split_every_bucket:
+        monkeypatch.setattr(fuzzy, "_KEYS_PER_TEXT", 0)
     rng = random.Random(3)
 
     def edited(text: str) -> str:
@@ -120,3 +123,14 @@ def test_the_fuzzy_join_finds_exactly_the_close_pairs(spark):
     result = close_pairs(frame(spark, zip(typed), "a string"), "a", frame(spark, zip(known), "b string"), "b")
     pairs = [(a, b, edit_distance(a, b)) for a in typed for b in known if a and b and abs(len(a) - len(b)) <= 2]
     assert_same_rows(result, [pair for pair in pairs if pair[2] <= 2])
+
+
+def test_names_with_a_long_common_start_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(4)
+    names = sorted({"northern" * 5 + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(600)})
+    compared, candidates = [], fuzzy._candidates
+    monkeypatch.setattr(fuzzy, "_candidates", lambda *sides: compared.append(candidates(*sides)) or compared[0])
+
+    typed, known = frame(spark, [(name + "s",) for name in names], "a string"), frame(spark, zip(names), "b string")
+    assert_same_rows(close_pairs(typed, "a", known, "b"), [(name + "s", name, 1) for name in names])
+    assert compared[0].count() < 2 * len(names)

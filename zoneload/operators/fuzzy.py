@@ -3,17 +3,28 @@
 A name is cut into a fixed number of segments. Two edits can spoil at most two of them, so a close name
 holds all the others unchanged, shifted by at most two places. Hashing "everything but two segments" gives
 join keys whose number does not depend on the length of the name. This is the partition filter of Pass-Join
-(Li, Deng, Wang and Feng, 2011), with longer keys so that a common prefix does not make a large bucket.
+(Li, Deng, Wang and Feng, 2011), with longer keys.
+
+Many names can still share a key, if they differ only in their endings for example. Within such a bucket it is
+the two left-out segments that must be close, so the bucket is split by cutting up those in the same way.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zoneload.operators.reuse import materialize
+
 MAX_DISTANCE = 2
 
 _SEGMENTS = 8
+_KEYS_PER_TEXT = math.comb(_SEGMENTS, 2)
+# The ways in which two edits can lengthen or shorten two segments.
+_ALIGNMENTS = 13
 
 
 def close_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
@@ -21,55 +32,80 @@ def close_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text: s
 
     ``right`` gets thirteen times as many keys per text as ``left``, so pass the smaller vocabulary there.
     """
-    left_keys = _with_keys(_vocabulary(left, left_text).withColumns({"shift": F.lit(0), "growth": F.lit(0)}), left_text)
-    spare = MAX_DISTANCE - F.abs("shift")
-    right_keys = _with_keys(
-        _vocabulary(right, right_text)
-        .withColumn("shift", _each(F.lit(-MAX_DISTANCE), F.lit(MAX_DISTANCE)))
-        .withColumn("growth", _each(F.col("shift") - spare, F.col("shift") + spare)),
-        right_text,
+    left, right = _vocabulary(left, left_text, "left_id"), _vocabulary(right, right_text, "right_id")
+    candidates = _candidates(
+        left.select("left_id", F.lit(0).alias("key"), F.col(left_text).alias("rest")),
+        right.select("right_id", F.lit(0).alias("key"), F.col(right_text).alias("rest")),
     )
-    # Spark's size estimate misses how many keys a text gives, and could lead it to broadcast them.
+    distance = F.levenshtein(left_text, right_text, MAX_DISTANCE).alias("distance")
     return (
-        left_keys.join(right_keys.hint("merge"), "key")
-        .select(left_text, right_text)
-        .distinct()
-        .withColumn("distance", F.levenshtein(left_text, right_text, MAX_DISTANCE))
+        candidates.join(left, "left_id")
+        .join(right, "right_id")
+        .select(left_text, right_text, distance)
         .where(F.col("distance") >= 0)
     )
 
 
-def _vocabulary(table: DataFrame, text: str) -> DataFrame:
-    return table.select(text).where(F.col(text) != "").distinct()
+def _vocabulary(table: DataFrame, text: str, id_name: str) -> DataFrame:
+    """Keys travel with a hash in place of their text. A collision would only add a pair to be checked."""
+    return table.select(text).where(F.col(text) != "").distinct().withColumn(id_name, F.xxhash64(text))
 
 
-def _each(first: Column, last: Column) -> Column:
-    return F.explode(F.sequence(first, last))
+def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The ids that share a bucket once no bucket is crowded. Each pass shortens ``rest`` to about a quarter."""
+    found = []
+    while True:
+        left, right = _split_buckets(left, edits=0), _split_buckets(right, edits=MAX_DISTANCE)
+        crowded = materialize(_crowded_keys(left, right))
+        # Spark's size estimate misses how many keys a text gives, and could lead it to broadcast them.
+        pairs = left.join(crowded, "key", "left_anti").join(right.hint("merge"), "key")
+        found.append(pairs.select("left_id", "right_id"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, found).distinct()
+        left, right = (materialize(side.join(crowded, "key", "left_semi").distinct()) for side in (left, right))
 
 
-def _with_keys(texts: DataFrame, text: str) -> DataFrame:
-    """One key per pair of left-out segments.
+def _crowded_keys(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The buckets that can be split, and that hold more pairs than splitting them would make keys."""
+    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    return (
+        left.where(F.length("rest") > MAX_DISTANCE)
+        .select("key", F.lit(True).alias("is_left"))
+        .union(right.select("key", F.lit(False)))
+        .groupBy("key")
+        .agg((lefts * rights > (lefts + rights * _ALIGNMENTS) * _KEYS_PER_TEXT).alias("is_crowded"))
+        .where("is_crowded")
+        .select("key")
+    )
+
 
-    The text is taken for an edited form of one that is ``growth`` characters shorter, of which ``shift``
-    were gained in the first left-out segment.
+def _split_buckets(texts: DataFrame, edits: int) -> DataFrame:
+    """For each pair of segments of ``rest``, hash the other segments into ``key`` and keep the pair as ``rest``.
+
+    With ``edits``, the text is also taken for an edited form of one that is ``growth`` characters shorter, of
+    which ``shift`` were gained in the first of the pair.
     """
-    length = F.length(text) - F.col("growth")
-    first, second = F.col("first_gap"), F.col("second_gap")
-
-    def segments(start: Column, end: Column, offset: Column) -> Column:
-        begin, stop = (F.floor(length * bound / _SEGMENTS).cast("int") for bound in (start, end))
-        return F.substring(text, begin + offset + 1, stop - begin)
-
-    key = F.xxhash64(
-        length,
-        first,
-        second,
-        segments(F.lit(0), first, F.lit(0)),
-        segments(first + 1, second, F.col("shift")),
-        segments(second + 1, F.lit(_SEGMENTS), F.col("growth")),
-    )
+    first, second, shift, growth = map(F.col, ("first", "second", "shift", "growth"))
+    length, spare_edits = F.length("rest") - growth, edits - F.abs(shift)
+
+    def each(lowest: Column | int, highest: Column | int) -> Column:
+        return F.explode(F.sequence(F.lit(lowest), F.lit(highest)))
+
+    def start_of(segment: Column) -> Column:
+        return F.floor(length / _SEGMENTS * segment).cast("int")
+
+    cuts = [F.lit(0), start_of(first), start_of(first + 1) + shift]
+    cuts += [start_of(second) + shift, start_of(second + 1) + growth, length + growth]
+    head, first_gap, middle, second_gap, tail = (F.substring("rest", a + 1, b - a) for a, b in zip(cuts, cuts[1:]))
     return (
-        texts.withColumn("first_gap", _each(F.lit(0), F.lit(_SEGMENTS - 2)))
-        .withColumn("second_gap", _each(first + 1, F.lit(_SEGMENTS - 1)))
-        .select(text, key.alias("key"))
+        texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, *texts.columns)
+        .withColumn("shift", each(-edits, edits))
+        .withColumn("growth", each(shift - spare_edits, shift + spare_edits))
+        .withColumn("first", each(0, _SEGMENTS - 2))
+        .withColumn("second", each(first + 1, _SEGMENTS - 1))
+        .withColumns({
+            "key": F.xxhash64("key", length, first, second, head, middle, tail),
+            "rest": F.concat(first_gap, second_gap),
+        })
+        .select(*texts.columns)
     )
