@@ -149,3 +149,17 @@ def write_awkward_tables(folder: Path) -> str:
         directory_files=directory_issues(),
         boundary_features=features(),
     )
+
+
+def write_flat_tables(folder: Path) -> str:
+    """Nothing but ties: 250 pincodes with one equal record each, in one feed and one delivery, and no boundary."""
+    pincodes = random.Random(8).sample(range(110_000, 110_250), 250)
+    positions = [("28.5", "77"), ("-33", "-179.99"), ("-33", "179.99"), ("89.99", "10"), ("2861", "772")]
+    return write_tables(
+        folder,
+        biometric_feed=[
+            (n, "one.csv", at("2025-12-02"), "01-12-2025", "S", "D", str(pincode), "8", "0")
+            for n, pincode in enumerate(pincodes)
+        ],
+        postal_directory=[(key, str(key), f"D{key % 25}", f"S{key % 5}", *positions[key % 5]) for key in pincodes],
+    )

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.awkward_data import write_awkward_tables
+from tests.awkward_data import write_awkward_tables, write_flat_tables
 from tests.support import write_tables
 from zoneload.session import build_session
 
@@ -37,6 +37,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def flat_dir(tmp_path_factory) -> str:
+    return write_flat_tables(tmp_path_factory.mktemp("flat"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -10,6 +12,7 @@ from zoneload.catalog import JOBS
 from zoneload.errors import NoMatchError
 
 STATED_JOBS = sorted(set(JOBS) & set(plain_sql.names()))
+RANKING_PACKAGES = ("scoring", "reports", "maps", "models")
 JOBS_THAT_NEED_A_MATCH = ("priority_report", "full_run")
 
 
@@ -23,6 +26,17 @@ def test_awkward_tables_spread_over_many_tasks(spark, awkward_dir, many_tasks, n
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)
 
 
+@pytest.mark.parametrize(
+    "name", [name for name, job in JOBS.items() if job.__module__.split(".")[-2] in RANKING_PACKAGES]
+)
+def test_nothing_but_ties_and_no_boundary(spark, flat_dir, name):
+    result = JOBS[name](spark, flat_dir)
+    if name in STATED_JOBS:
+        assert_matches_sql(result, flat_dir, name)
+    else:
+        assert all(math.isfinite(cell) for row in result.collect() for cell in row if isinstance(cell, float))
+
+
 @pytest.mark.parametrize("name", sorted(set(JOBS) - {"run_metrics", *JOBS_THAT_NEED_A_MATCH}))
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

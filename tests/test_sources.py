@@ -30,7 +30,7 @@ def write(path: Path, text: str, encoding: str = "utf-8") -> str:
     return str(path)
 
 
-@pytest.mark.parametrize("alphabet", ['aé ,"\\#\t', 'aé ,"\\\n', 'a,"\r\n'])
+@pytest.mark.parametrize("alphabet", ['aé ,"\\#\t', 'aé ,"\\\n', 'a,"\r\n', "a\r", "a\0\x1a\x85\N{BYTE ORDER MARK}"])
 def test_csv_tables_keep_any_text(spark, out_dir, alphabet):
     rng = random.Random(1)
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(6))) or None for _ in range(1000)]

@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, csv_rows, part_files, rows_of, write_tables
 from zoneload.plans.directory.issues import read_directory_files
+from zoneload.plans.incremental.reuploads import reupload_upsert
 from zoneload.plans.uploads.audit import feed_file_audit
 from zoneload.plans.uploads.cleaning import clean_feed_files, scorable_file_rows, score_feed_files
 from zoneload.plans.uploads.layouts import infer_feed_layouts, load_inferred_uploads
@@ -68,6 +69,14 @@ def test_a_rerun_replaces_only_the_files_it_has(spark, tmp_path, out_dir):
     assert cleaned_parts(out_dir, "a.csv") + cleaned_parts(out_dir, "b.csv") == ["pincode\n4\n", "pincode\n3\n"]
 
 
+def test_any_file_name_and_any_byte_survive_the_cleaned_folders(spark, tmp_path):
+    names = [".csv", "_a.csv", "A.csv", "a.csv", "é:[1]{2}*?\\'\"+%20.csv", " a/..\n.csv"]
+    labels = "".join(f'110001,"x{chr(byte) * 2}"\n' for byte in range(256))
+    data_dir = upload_log(tmp_path, dict.fromkeys(names, "pincode,Month\n" + labels))
+    assert rows_of(score_feed_files(spark, data_dir).select("records")) == [(256 * len(names),)]
+    assert_same_rows(reupload_upsert(spark, data_dir).select("file_name", "records"), [(name, 256) for name in names])
+
+
 def test_scores_owe_nothing_to_files_of_an_earlier_run(spark, tmp_path, out_dir):
     for run, pincode in enumerate(("110001", "110002")):
         data_dir = upload_log(tmp_path / str(run), {f"{run}.csv": f"pincode,Month\n{pincode},Dec\n"})

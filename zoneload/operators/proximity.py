@@ -6,7 +6,6 @@ summaries of :mod:`zoneload.operators.grid`, so neither ever yields all pairs.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from functools import reduce
@@ -36,7 +35,7 @@ def in_space(table: DataFrame) -> DataFrame:
 def is_within(places: Sequence[tuple[float, float]], radius_km: float) -> Column:
     """Whether a row is in reach of any of a few fixed (latitude, longitude) places."""
     return F.exists(
-        F.from_json(F.lit(json.dumps(list(places))), "array<array<double>>"),
+        F.lit([list(place) for place in places]).cast("array<array<double>>"),
         lambda place: great_circle_km(place[0], place[1], *map(F.col, POSITION)) <= radius_km + _ROUNDING_KM,
     )
 
