@@ -10,8 +10,9 @@ import pytest
 
 from tests.support import box, csv_rows, feature, part_files, rows_of, write_tables
 from zoneload import cli
-from zoneload.errors import MissingColumnsError, NoMatchError, StageNotReadyError
+from zoneload.errors import MissingColumnsError, NoMatchError, StageNotReadyError, ZoneloadError
 from zoneload.plans.runs.stages import STAGES, Run
+from zoneload.sources.feed_folders import import_deliveries
 
 # Made-up input. The highest scorer, 643001, has no position, so it shapes the z-scores but not the index.
 FILES = {
@@ -54,7 +55,7 @@ def run(spark, tmp_path, out_dir) -> Run:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
     files = (str(tmp_path / name) for name in ("raw", "directory.csv", "boundary.geojson"))
-    return Run(spark, write_tables(tmp_path / "tables"), out_dir, *files)
+    return Run(spark, str(tmp_path), out_dir, *files)
 
 
 def assert_overview(run: Run) -> None:
@@ -87,12 +88,27 @@ def test_all_outputs(spark, run, out_dir):
     assert heat_points == [(22.0, 82.6, scores[3]["z_score"]), (28.6, 77.2, scores[1]["z_score"])]
 
 
+def test_the_same_files_imported_as_bulk_deliveries(spark, run):
+    import_deliveries(spark, run.raw_dir, run.data_dir)
+    run = replace(run, raw_dir=None)
+    run.complete()
+    assert_overview(run)
+
+
+def test_a_run_needs_some_source_of_records(run):
+    with pytest.raises(FileNotFoundError):
+        replace(run, raw_dir=f"{run.raw_dir}-mistyped").complete()
+    with pytest.raises(ZoneloadError, match="neither feed tables nor uploads"):
+        replace(run, raw_dir=None).complete()
+
+
 def test_a_restart_keeps_finished_stages_and_ignores_half_written_output(run, out_dir, monkeypatch):
     def stop_halfway(run: Run) -> None:
         Path(out_dir, "scores").mkdir()
         Path(out_dir, "scores/part-0.json").write_text('{"pincode": "110001", "EMA_i": 1, "z_score": 9}\n')
         raise InterruptedError
 
+    write_tables(Path(run.data_dir))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setitem(STAGES, "scores", replace(STAGES["scores"], action=stop_halfway))
         run.complete()
@@ -108,6 +124,7 @@ def test_a_restart_keeps_finished_stages_and_ignores_half_written_output(run, ou
 
 
 def test_changed_input_redoes_only_the_stages_that_depend_on_it(run):
+    write_tables(Path(run.data_dir))
     run.complete()
     Path(run.directory_csv).write_text(FILES["directory.csv"].replace("NA,NA", "11.4,76.7"))
     run.complete()

@@ -3,6 +3,8 @@
 A stage notes in its journal when it starts and when it has finished, the latter with a digest of what it read.
 It is up to date if that note is its last and the digest still holds. So a restart skips finished work, redoes
 a stage that was cut off or whose inputs changed, and never reads half-written output.
+
+Records may come from bulk deliveries, from uploads or from both; a source that does not exist at all is left out.
 """
 
 from __future__ import annotations
@@ -11,12 +13,12 @@ import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneload.errors import StageNotReadyError
+from zoneload.errors import StageNotReadyError, ZoneloadError
 from zoneload.plans.directory.master import read_directory, store_master
 from zoneload.plans.feeds.records import read_cleaned_rows, store_cleaned_rows
 from zoneload.plans.maps.markers import publish_map_layers, read_boundary
@@ -28,12 +30,13 @@ from zoneload.plans.uploads.files import read_uploads
 from zoneload.session import output_folder, run_together
 from zoneload.sources.csv_files import read_files
 from zoneload.sources.exports import store
-from zoneload.sources.folders import Journal
+from zoneload.sources.folders import Folder, Journal
 from zoneload.sources.tables import FEED_TABLES, read_feed_rows, table_path
 
 log = logging.getLogger(__name__)
 
 _FINISHED = "finished_"
+_WITHOUT_INPUT = _FINISHED + "without_input"
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,12 @@ class Run:
     def run_stage(self, name: str, redo: bool = True) -> None:
         """Run one stage from the stored output of the stages before it, which must have finished."""
         stage, journal = STAGES[name], self._journal(name)
-        read = [self._finish_note(earlier) for earlier in stage.after] + [self._describe_files(stage.tables)]
+        paths = self._input_paths(stage.tables)
+        if stage.is_optional and not any(Folder(self.spark, path).exists() for path in paths):
+            log.warning("stage %s is left out, since there is no %s", name, " or ".join(paths))
+            journal.append(_WITHOUT_INPUT)
+            return
+        read = [self._finish_note(earlier) for earlier in stage.after] + [self._describe_files(paths)]
         finished = _FINISHED + hashlib.sha256(" ".join(read).encode()).hexdigest()[:16]
         if not redo and journal.notes()[-1:] == [finished]:
             log.info("stage %s is up to date", name)
@@ -74,6 +82,10 @@ class Run:
         markers = self.spark.read.schema("pincode string").parquet(f"{self.out_dir}/map_markers")
         return _flag(self.spark.read.parquet(f"{self.out_dir}/matched_pincodes"), markers, "on_map")
 
+    def had_input(self, name: str) -> bool:
+        """Whether a finished stage had anything to read, and so has output."""
+        return self._finish_note(name) != _WITHOUT_INPUT
+
     def _journal(self, name: str) -> Journal:
         return Journal(self.spark, f"{self.out_dir}/_stages/{name}")
 
@@ -83,16 +95,17 @@ class Run:
             raise StageNotReadyError(f"stage {name} has not finished in {self.out_dir}")
         return notes[-1]
 
-    def _describe_files(self, tables: tuple[str, ...]) -> str:
+    def _input_paths(self, tables: tuple[str, ...]) -> list[str]:
+        plain = {"feed_files": self.raw_dir, "postal_directory": self.directory_csv, "boundary_features": self.geojson}
+        for table in tables:
+            if plain.get(table) and not Folder(self.spark, plain[table]).exists():
+                raise FileNotFoundError(plain[table])
+        return [plain.get(table) or table_path(self.data_dir, table) for table in tables]
+
+    def _describe_files(self, paths: list[str]) -> str:
         """A hash of the names, sizes and times of the input files, taken without opening them."""
-        if not tables:
+        if not paths:
             return ""
-        replaced = {
-            "feed_files": self.raw_dir,
-            "postal_directory": self.directory_csv,
-            "boundary_features": self.geojson,
-        }
-        paths = [replaced.get(table) or table_path(self.data_dir, table) for table in tables]
         files = read_files(self.spark, paths, recursiveFileLookup="true")
         return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
@@ -115,8 +128,11 @@ def _build_master(run: Run) -> None:
 
 
 def _score(run: Run) -> None:
-    pooled = read_cleaned_rows(run.spark, run.out_dir).unionByName(scorable_file_rows(run.spark, run.out_dir))
-    store_scores(labelled_records(pooled), run.out_dir)
+    readers = {"deliveries": read_cleaned_rows, "uploads": scorable_file_rows}
+    sources = [read(run.spark, run.out_dir) for stage, read in readers.items() if run.had_input(stage)]
+    if not sources:
+        raise ZoneloadError(f"there are neither feed tables nor uploads in {run.data_dir}")
+    store_scores(labelled_records(reduce(DataFrame.unionByName, sources)), run.out_dir)
 
 
 def _publish_map(run: Run) -> None:
@@ -141,11 +157,12 @@ class Stage:
     action: Callable[[Run], None]
     tables: tuple[str, ...] = ()
     after: tuple[str, ...] = ()
+    is_optional: bool = False
 
 
 STAGES = {
-    "deliveries": Stage(_clean_deliveries, tables=tuple(FEED_TABLES)),
-    "uploads": Stage(_clean_uploads, tables=("feed_files",)),
+    "deliveries": Stage(_clean_deliveries, tables=tuple(FEED_TABLES), is_optional=True),
+    "uploads": Stage(_clean_uploads, tables=("feed_files",), is_optional=True),
     "master": Stage(_build_master, tables=("postal_directory",)),
     "scores": Stage(_score, after=("deliveries", "uploads")),
     "map": Stage(_publish_map, tables=("boundary_features",), after=("scores", "master")),
