@@ -14,6 +14,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE_END = r"(?:\r?\n|\z)"
 _CLOSED_RECORD = rf"{_FIELD}(?:,{_FIELD})*+(?={_LINE_END})"
+_RECORD = rf"(?s)(?!{_LINE_END})(?:{_CLOSED_RECORD}|.++)"
 _QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"(.*)'
 
 
@@ -22,7 +23,12 @@ def split_records(text: Column) -> Column:
 
     A record in which a quote is never closed runs to the end of the text.
     """
-    return F.regexp_extract_all(text, F.lit(rf"(?s)(?!{_LINE_END})(?:{_CLOSED_RECORD}|.++)"), 0)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def first_record(text: Column) -> Column:
+    """The first of :func:`split_records`, or null, without looking at the rest."""
+    return F.regexp_substr(text, F.lit(_RECORD))
 
 
 def has_open_quote(record: Column) -> Column:

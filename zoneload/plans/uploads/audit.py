@@ -12,7 +12,6 @@ from zoneload.operators.reuse import materialize
 from zoneload.plans.uploads.files import (
     FILE_KEY,
     clean_records,
-    current_files,
     is_counted,
     is_csv,
     is_readable,
@@ -20,7 +19,7 @@ from zoneload.plans.uploads.files import (
     parse_uploads,
     read_uploads,
 )
-from zoneload.sources.csv_files import file_records
+from zoneload.sources.csv_files import file_records, latin1, parse_headers
 
 
 def file_verdicts(uploads: DataFrame) -> DataFrame:
@@ -48,12 +47,13 @@ def file_verdicts(uploads: DataFrame) -> DataFrame:
     )
 
 
-def header_layouts(files: DataFrame) -> DataFrame:
+def header_layouts(uploads: DataFrame) -> DataFrame:
     """Each header in use per feed, with the standard names it lacks, those it adds and whether it is reordered."""
     standard = first_case((F.col("feed") == feed.name, F.lit(list(feed.standard_header))) for feed in FEEDS)
     names = F.col("names")
     return (
-        files.where(F.col("header").isNotNull())
+        latest_versions(parse_headers(uploads.where(is_csv()), latin1(F.col("content"))).drop("text"))
+        .where(F.col("header").isNotNull())
         .withColumnRenamed("header", "names")
         .groupBy("feed", F.array_join(names, "|").alias("header"))
         .agg(
@@ -71,13 +71,16 @@ def header_layouts(files: DataFrame) -> DataFrame:
     )
 
 
-def copies_among(files: DataFrame) -> DataFrame:
-    """The readable files whose header and record lines equal those of an earlier file of the same feed."""
-    fingerprint = F.sha2(F.to_json(F.struct("feed", "header", "lines")), 256).alias("fingerprint")
+def copies_among(uploads: DataFrame) -> DataFrame:
+    """The current, readable files whose header and record lines equal those of an earlier file of the same feed."""
+    summaries = parse_uploads(uploads.where(is_csv())).withColumns({
+        "records": F.size("lines").cast("long"),
+        "fingerprint": F.sha2(F.to_json(F.struct("feed", "header", "lines")), 256),
+    })
     filled = materialize(
-        files.where(is_readable() & (F.size("lines") > 0)).select(
-            *FILE_KEY, "upload_id", "uploaded_at", F.size("lines").cast("long").alias("records"), fingerprint
-        )
+        latest_versions(summaries)
+        .where(is_readable() & (F.col("records") > 0))
+        .select(*FILE_KEY, "upload_id", "uploaded_at", "records", "fingerprint")
     )
     originals = (
         filled.groupBy("fingerprint")
@@ -98,9 +101,9 @@ def feed_file_audit(spark: SparkSession, data_dir: str, raw_dir: str | None = No
 
 def header_drift(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Inventory the header layouts that field offices use, to see which templates need correcting."""
-    return header_layouts(current_files(read_uploads(spark, data_dir, raw_dir)))
+    return header_layouts(read_uploads(spark, data_dir, raw_dir))
 
 
 def copied_uploads(spark: SparkSession, data_dir: str, raw_dir: str | None = None) -> DataFrame:
     """Find files that were uploaded again under another name, and whose records therefore count twice."""
-    return copies_among(current_files(read_uploads(spark, data_dir, raw_dir)))
+    return copies_among(read_uploads(spark, data_dir, raw_dir))

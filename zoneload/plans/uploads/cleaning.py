@@ -22,7 +22,9 @@ from zoneload.plans.uploads.files import (
     current_files,
     is_csv,
     is_readable,
+    latest_versions,
     locate_columns,
+    parse_uploads,
     read_uploads,
     with_cells,
 )
@@ -75,23 +77,24 @@ def write_cleaned_files(files: DataFrame, out_dir: str, keep_others: bool) -> No
     )
 
 
-def skipped_uploads(uploads: DataFrame, files: DataFrame) -> DataFrame:
-    """The unreadable ones among parsed ``files``, and the feeds that have no CSV file at all."""
+def skipped_uploads(uploads: DataFrame) -> DataFrame:
+    """The current files that are unreadable, and the feeds that have no CSV file at all."""
     feeds = uploads.sparkSession.range(1).select(F.explode(F.lit([feed.name for feed in FEEDS])).alias("feed"))
     in_use = uploads.where(is_csv()).select("feed").distinct()
     empty_folders = feeds.join(in_use, "feed", "left_anti").withColumn("reason", F.lit("empty_folder"))
-    unreadable = files.where(~is_readable()).select(*FILE_KEY, F.col("damage").alias("reason"))
+    # Judging every version before choosing the latest keeps the files' content out of the shuffle.
+    verdicts = latest_versions(parse_uploads(uploads.where(is_csv())))
+    unreadable = verdicts.where(~is_readable()).select(*FILE_KEY, F.col("damage").alias("reason"))
     return unreadable.unionByName(empty_folders, allowMissingColumns=True)
 
 
 def clean_uploads(uploads: DataFrame, out_dir: str, keep_others: bool = False) -> DataFrame:
     """Write the cleaned folders, report what was skipped, and return the readable files."""
-    files = current_files(uploads)
-    readable = files.where(is_readable())
+    readable = current_files(uploads).where(is_readable())
     run_together(
         uploads.sparkSession,
         lambda: write_cleaned_files(readable, out_dir, keep_others),
-        lambda: report(skipped_uploads(uploads, files), out_dir, "skipped_uploads"),
+        lambda: report(skipped_uploads(uploads), out_dir, "skipped_uploads"),
     )
     return readable
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneload.functions.cells import text_or_null
-from zoneload.functions.csv_text import fits_width, has_open_quote, split_fields, split_records
+from zoneload.functions.csv_text import first_record, fits_width, has_open_quote, split_fields, split_records
 from zoneload.operators.reuse import evaluate_once
 from zoneload.session import session_setting
 
@@ -38,22 +38,36 @@ def utf8(content: Column) -> Column:
     return F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"^\x{FEFF}", "")
 
 
+def parse_headers(files: DataFrame, text: Column) -> DataFrame:
+    """Replace each file's ``content`` by its decoded ``text`` and its ``header``: the column names, if complete."""
+    first = F.col("first_record")
+    return (
+        files.withColumn("text", text)
+        .withColumn("first_record", first_record(F.col("text")))
+        .transform(evaluate_once, header=F.when(~has_open_quote(first), split_fields(first)))
+        .drop("content", "first_record")
+    )
+
+
 def parse_files(files: DataFrame, text: Column) -> DataFrame:
-    """Replace each file's ``content``, decoded by ``text``, with three columns.
+    """Replace each file's ``content``, decoded by ``text``, with its ``header`` and two more columns.
 
-    ``header`` holds the column names, or null without a complete header. ``lines`` holds the text of each
-    record after it. ``damage`` is ``empty``, ``open_quote`` or ``surplus_fields``, or null for a readable file.
+    ``lines`` holds the text of each record after the header. ``damage`` is ``empty``, ``open_quote`` or
+    ``surplus_fields``, or null for a readable file.
     """
     lines = F.col("lines")
-    first, last = F.get(lines, 0), F.try_element_at(lines, F.lit(-1))
-    split = evaluate_once(files.withColumn("text", text).drop("content"), lines=split_records(F.col("text")))
-    with_header = evaluate_once(split, header=F.when(~has_open_quote(first), split_fields(first)))
     damage = (
         F.when(F.size(lines) == 0, "empty")
-        .when(has_open_quote(last), "open_quote")
+        .when(has_open_quote(F.try_element_at(lines, F.lit(-1))), "open_quote")
         .when(~fits_width(F.col("text"), F.size("header")), "surplus_fields")
     )
-    return evaluate_once(with_header, damage=damage).withColumn("lines", F.slice(lines, 2, F.size(lines))).drop("text")
+    return (
+        parse_headers(files, text)
+        .transform(evaluate_once, lines=split_records(F.col("text")))
+        .transform(evaluate_once, damage=damage)
+        .withColumn("lines", F.slice(lines, 2, F.size(lines)))
+        .drop("text")
+    )
 
 
 def file_records(
