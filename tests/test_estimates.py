@@ -168,10 +168,14 @@ def test_escalation_outcomes(spark, data_dir):
     assert all(0 <= row.risk <= 1 for row in result.collect())
 
 
+def area_under_curve(risks: pd.DataFrame) -> float:
+    margins = np.subtract.outer(*(risks.risk[risks.escalated == outcome].to_numpy() for outcome in (True, False)))
+    return (np.sign(margins).mean() + 1) / 2
+
+
 def test_escalation_risk_ranks_and_is_calibrated(spark, sample_dir):
     result = escalation.escalation_risk(spark, sample_dir).toPandas()
-    margins = np.subtract.outer(*(result.risk[result.escalated == outcome].to_numpy() for outcome in (True, False)))
-    assert (np.sign(margins).mean() + 1) / 2 >= 0.8
+    assert area_under_curve(result) >= 0.8
     assert ((result.risk - result.escalated) ** 2).mean() < result.escalated.var(ddof=0)
 
 
@@ -184,6 +188,37 @@ def test_escalation_risk_does_not_see_the_future(spark, sample_dir):
     assert_same_rows(risks(records), risks(records.where("txn_day < '2025-10-01'")))
 
 
+def test_pincodes_that_keep_flaring_up_get_the_highest_risk(spark):
+    """One in ten has a large load every sixth month. Others are steady, negative, silent for long or brand new."""
+    rng = np.random.default_rng(9)
+    september = REPORTING_PERIOD.last_month - 3
+    rows = [
+        (f"{n:06d}", month, 50 + rng.normal(0, 20) + 200 * (n % 10 == 0 and (month - n // 10) % 6 == 0))
+        for n in range(600)
+        for month in range(REPORTING_PERIOD.first_month, REPORTING_PERIOD.last_month + 1)
+    ]
+    rows += [(f"9000{n:02d}", month, 250.0) for n in range(30) for month in range(september - 20, september + 4)]
+    rows += [("999997", september - 11, 5.0), ("999998", september, -40.0), ("999999", september + 1, 900.0)]
+    snapshots = monthly_snapshots(frame(spark, rows, "pincode string, month_no int, load double"), REPORTING_PERIOD)
+    result = escalation.risks_as_of(snapshots, september).toPandas()
+    assert set(result.pincode[result.pincode > "9"]) == {"999997", "999998"}
+    assert result.escalated.sum() >= 10 and area_under_curve(result) >= 0.8
+
+
+def test_planted_segments_are_recovered(spark):
+    rng = np.random.default_rng(10)
+    kinds = [("enrolment", 9, 1, 1), ("enrolment", 1, 1, 9), ("biometric", 0, 9, 1), ("biometric", 0, 1, 9)]
+    kinds.append(("demographics", 0, 5, -1))
+    rows = [
+        (f"{kind}{n:05d}", feed, *(10.0 ** (n % 5) * count * rng.uniform(0.9, 1.1) for count in counts))
+        for kind, (feed, *counts) in enumerate(kinds)
+        for n in range(300 if kind == 0 else 15)
+    ]
+    records = frame(spark, rows, "pincode string, feed string, infant double, child double, adult double")
+    assigned = segments.assign_segments(segments.service_profiles(records)).collect()
+    assert len({(row.pincode[0], row.segment) for row in assigned}) == len({row.segment for row in assigned}) == 5
+
+
 def test_segments_are_compact_and_stable(spark, sample_dir, out_dir):
     result = segments.demand_segments(spark, sample_dir, out_dir).toPandas().set_index("pincode").sort_index()
     parts = by_sql(sample_dir, "load_contributions").to_pandas()

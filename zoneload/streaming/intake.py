@@ -69,6 +69,7 @@ def start_deduplication(rows: DataFrame, out_dir: str, interval: str | None = No
         fresh = batch.distinct()
         if table.exists():
             fresh = materialize(fresh)
+            # The calendar bounds this list, however many records there are.
             days = fresh.agg(F.collect_set("txn_day")).first()[0]
             fresh = fresh.join(table.read().where(F.col("txn_day").isin(days)), list(RECORD_IDENTITY), "left_anti")
         table.append(batch_id, fresh.withColumn("score", score).sortWithinPartitions("txn_day"))
