@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # The ways in which exports write "no value".
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "None", "NaN", "nan")
 
+_SURELY_FINITE = r"^-?\d{1,99}(?:\.\d++)?\z"
 _DECIMAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 _DAY = r"(?<day>0?[1-9]|[12]\d|3[01])"
@@ -50,7 +51,7 @@ def parse_number(cell: Column) -> Column:
     value = cell.try_cast("double")
     return (
         F.when(_is_plain_integer(cell, 1) | _is_plain_integer(cell, 2), cell.try_cast("int").cast("double"))
-        .when(cell.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+        .when(cell.rlike(_SURELY_FINITE) | cell.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
     )
 
 

@@ -11,6 +11,8 @@ from zoneload.operators.reuse import materialize
 
 Ordering = Sequence[Column | str]
 
+_SLICE = ["group_key", "slice_no"]
+
 
 def top_per_group(table: DataFrame, by: Sequence[str], order: Ordering, k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
@@ -47,35 +49,46 @@ def running_totals(table: DataFrame, by: Sequence[str], order: Ordering, **measu
 
     A measure of 1 gives ranks and group sizes. A plain window would sort each group, or with no ``by`` the
     whole table, in a single task. Here the rows are cut into ordered slices that are summed side by side,
-    and only one row per group and slice is needed to chain them. ``order`` must leave no ties.
+    and then chained by their subtotals. ``order`` must leave no ties.
     """
-    amounts = {name: f"amount_{name}" for name in measures}
     # Range boundaries come from sampling, so the slices are fixed before they are read twice.
     sliced = materialize(
-        table.withColumns({amounts[name]: measure for name, measure in measures.items()})
+        table.withColumns({f"amount_{name}": measure for name, measure in measures.items()})
         .repartitionByRange(*by, *order)
         .withColumns({"group_key": F.struct(*by) if by else F.lit(0), "slice_no": F.spark_partition_id()})
     )
+    in_slice = Window.partitionBy(*_SLICE).orderBy(*order)
+    so_far, whole = (in_slice.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    running = (F.coalesce(f"before_{name}", F.lit(0)) + F.sum(f"amount_{name}").over(so_far) for name in measures)
+    totals = (F.coalesce(f"all_{name}", F.sum(f"amount_{name}").over(whole)) for name in measures)
+    return (
+        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "slice_no")
+        .join(F.broadcast(_carried_over(sliced, list(measures))), _SLICE, "left")
+        .select(
+            *table.columns,
+            *(value.alias(f"running_{name}") for value, name in zip(running, measures)),
+            *(value.alias(f"total_{name}") for value, name in zip(totals, measures)),
+        )
+    )
+
+
+def _carried_over(sliced: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """For groups that span slices: the sums ``before`` each slice and over ``all`` of them.
+
+    Only a slice's first and last group can reach beyond it, so there are at most two rows per slice.
+    """
     group = Window.partitionBy("group_key")
     earlier_slices = group.orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy("group_key", "slice_no")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts.values()))
+    return (
+        sliced.groupBy(*_SLICE)
+        .agg(*(F.sum(f"amount_{name}").alias(name) for name in measures))
         .select(
-            "group_key",
-            "slice_no",
-            *(F.sum(amount).over(earlier_slices).alias(f"before_{name}") for name, amount in amounts.items()),
-            *(F.sum(amount).over(group).alias(f"total_{name}") for name, amount in amounts.items()),
+            *_SLICE,
+            *(F.sum(name).over(earlier_slices).alias(f"before_{name}") for name in measures),
+            *(F.sum(name).over(group).alias(f"all_{name}") for name in measures),
+            F.count("*").over(group).alias("slices_spanned"),
         )
-    )
-    so_far = Window.partitionBy("group_key", "slice_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(carried, ["group_key", "slice_no"]).select(
-        *table.columns,
-        *(
-            (F.coalesce(f"before_{name}", F.lit(0)) + F.sum(amount).over(so_far)).alias(f"running_{name}")
-            for name, amount in amounts.items()
-        ),
-        *(f"total_{name}" for name in measures),
+        .where(F.col("slices_spanned") > 1)
     )
 
 
