@@ -1,7 +1,7 @@
 """Working out the layout of unfamiliar uploads from their headers and their content.
 
-Each column is profiled over all its cells, and then competes for the fields of the standard schema. Its
-claim to a field rests on the first kind of ``evidence`` that applies:
+Dates and columns of unknown name are profiled over all their cells. Then each column competes for the fields
+of the standard schema. Its claim to a field rests on the first kind of ``evidence`` that applies:
 
 ``exact_name``
     It has the standard name.
@@ -128,17 +128,19 @@ def profile_columns(files: DataFrame) -> DataFrame:
     """Per column of readable files, the share of its filled cells that fit each field, and its likeliest date format.
 
     What a state or district looks like is learned from the uploads that name these columns in the standard way.
+    Apart from the date, a column with a standard name needs no examining, and its shares are null.
     """
+    is_known = F.coalesce(F.col("column_name").isin(*map(standard_name, CLEANED_COLUMNS)), F.lit(False))
     cell, is_date = F.col("cell"), F.col("in_format").isNotNull()
     in_format = F.array(*(cell.rlike(_date_pattern(name)) for name in _DATE_FORMATS))
     cells = evaluate_once(
-        file_cells(files).withColumn("cell", text_or_null(cell)),
+        file_cells(files).withColumn("cell", F.when(~is_known, text_or_null(cell))),
         word=F.when(cell.rlike(r"^\D*\p{L}{3}"), short_form(cell)),
         in_format=F.when(cell.rlike(_date_pattern(*_DATE_FORMATS)), in_format),
     )
 
     def share(fits: Column) -> Column:
-        return F.count_if(fits) / F.greatest(F.count(cell), F.lit(1))
+        return F.try_divide(F.count_if(fits), F.count(cell))
 
     looked_up = lookup_join(cells, materialize(_place_words(files)), "word", F.struct(*FILE_KEY, "record_no"), "left")
     profiles = looked_up.groupBy(*FILE_KEY, "position", "column_name").agg(
