@@ -49,7 +49,7 @@ def advance(standing: DataFrame, records: DataFrame, limit: float) -> DataFrame:
         .fillna({"demand": 0.0, "records": 0, "alerted": False})
         .groupBy(*_KEY)
         .agg(
-            F.max(F.col("demand") + F.col("total_demand")).alias("demand"),
+            (F.max("demand") + F.sum("new_demand")).alias("demand"),
             F.max(count).alias("records"),
             F.bool_or(F.col("alerted") | reaches_limit).alias("alerted"),
             F.min(F.when(~F.col("alerted") & reaches_limit, alert)).alias("alert"),
