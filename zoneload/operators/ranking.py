@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneload.operators.reuse import materialize
+from zoneload.session import shuffle_partitions
 
 Ordering = Sequence[Column | str]
 
@@ -62,7 +63,7 @@ def running_totals(table: DataFrame, by: Sequence[str], order: Ordering, **measu
     running = (F.coalesce(f"before_{name}", F.lit(0)) + F.sum(f"amount_{name}").over(so_far) for name in measures)
     totals = (F.coalesce(f"all_{name}", F.sum(f"amount_{name}").over(whole)) for name in measures)
     return (
-        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "slice_no")
+        sliced.repartitionById(shuffle_partitions(table.sparkSession), "slice_no")
         .join(F.broadcast(_carried_over(sliced, list(measures))), _SLICE, "left")
         .select(
             *table.columns,

@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneload.session import shared_folder
+from zoneload.session import session_setting, shared_folder
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table now and keep it in the shared folder, where it outlives any executor."""
+    """Compute a table now and keep it in the shared folder, where it outlives any executor.
+
+    Nothing needs the shuffles that led to it afterwards, so Spark is told to release their disk space at once.
+    """
     shared_folder(table.sparkSession)
+    with session_setting(table.sparkSession, _RELEASE_SHUFFLES, "true"):
+        table = table.select("*")
     return table.checkpoint()
 
 

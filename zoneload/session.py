@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from zoneload.errors import ZoneloadError
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SETTING_LOCK = threading.RLock()
+_SETTING_LOCKS: dict[str, threading.RLock] = {}
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -63,10 +63,15 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark).rstrip('/')}/zoneload-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one SQL setting for the length of a block."""
-    with _SETTING_LOCK:
+    with _SETTING_LOCKS.setdefault(key, threading.RLock()):
         before = spark.conf.get(key)
         spark.conf.set(key, value)
         try:
