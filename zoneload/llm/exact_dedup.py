@@ -104,7 +104,7 @@ def _group_tablefuls(records: DataFrame, table_bytes: int) -> DataFrame:
 
 
 def _table_schema(records: DataFrame) -> StructType:
-    row = records.schema["row"].dataType.toNullable()
+    row = records.schema["row"].dataType
     verdicts = StructType().add("entry", "long").add("row", row).add("keep_id", row["doc_id"].dataType)
     return verdicts.add("group_size", "long").add("kept", "boolean")
 
