@@ -3,30 +3,47 @@
 from __future__ import annotations
 
 import re
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from zoneload.session import session_setting
+
 
 def literal_path(path: str) -> str:
     """A path with its wildcard characters escaped, since Spark reads every input path as a pattern."""
     return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Left alone, Spark starts one listing task per folder, which takes longer than reading small files."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
 class Folder:
     """A path on any file system that the session can reach."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_system=None):
         self._spark = spark
         self.path = path
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._file_system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._file_system = file_system or self._location.getFileSystem(
+            spark._jsparkSession.sessionState().newHadoopConf()
+        )
 
     def child(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path}/{name}")
+        return Folder(self._spark, f"{self.path}/{name}", self._file_system)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._location).isFile()
+
+    def size_bytes(self) -> int:
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The sorted names directly inside; none if the folder does not exist."""
         if not self.exists():
@@ -45,6 +62,13 @@ class Folder:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def copy_to(self, target: Folder) -> None:
+        """Copy a file with its modification time."""
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        here, there = self._file_system, target._file_system
+        copy(here, self._location, there, target._location, False, there.getConf())
+        there.setTimes(target._location, here.getFileStatus(self._location).getModificationTime(), -1)
+
 
 class Journal:
     """An append-only list of short notes, kept as the names of marker files. It expects one writer at a time."""
