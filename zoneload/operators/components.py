@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneload.operators.reuse import materialize
+from zoneload.operators.skew import salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,9 +39,9 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 
 
 def _link_higher_neighbours(links: DataFrame) -> DataFrame:
-    """Hand each node's higher neighbours on to its lowest neighbour."""
+    """Hand each node's higher neighbours on to its lowest neighbour. The centre of a large star is a hot key here."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return salted_join(links, lowest, ["low"], ["high"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _link_lower_neighbours(links: DataFrame) -> DataFrame:
