@@ -1,13 +1,16 @@
 """A forecast of each pincode's load one month ahead.
 
 One linear model serves all pincodes, so those with little history borrow from the rest. It blends recent and
-longer-run levels, and is fitted for the smallest absolute error by reweighted least squares, because a few
-giant months would dominate an ordinary fit.
+longer-run levels, and is fitted to all earlier months for a small absolute error by reweighted least squares,
+because a few giant months would dominate an ordinary fit. A penalty draws it towards the mean of the last three
+months, which matters less the more examples there are.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,37 +18,42 @@ from zoneload.config import REPORTING_PERIOD, Period
 from zoneload.functions.combine import add_up
 from zoneload.operators.reuse import materialize
 from zoneload.plans.feeds.records import read_records
-from zoneload.plans.models.linear import fit_linear
 from zoneload.plans.scoring.scores import calendar_loads
 from zoneload.session import output_folder
 from zoneload.sources.exports import report_totals
 
 _LOOKBACK_MONTHS = 12
-_TRAINING_MONTHS = 11
-_REWEIGHTINGS = 2
-_FEWEST_EXAMPLES = 50
 _FEATURES = ("last_load", "mean_of_3", "mean_of_6", "mean_of_12", "median_of_5", "level_if_reporting")
+_PRIOR = np.array([float(name == "mean_of_3") for name in _FEATURES])
+# Both in typical errors of the prior: what a unit step away from it costs, and up to where errors count squared.
+_PENALTY, _SMALL_ERROR = 10.0, 0.5
+# The fit has converged once a pass lowers its cost by no more than this share.
+_TOLERANCE = 1e-5
 
 
 def forecast_examples(loads: DataFrame, month: int) -> DataFrame:
-    """Per pincode and target month: the ``actual_load``, and features from the year before it.
+    """Per pincode and ``target`` month up to ``month``: the ``actual_load``, and features of the year before it.
 
-    ``months_back`` is 0 for the month numbered ``month`` and counts up through the training months. A pincode has
-    examples only for months after its first record.
+    Every pincode with an earlier record has a row for ``month``. Training months after a year of silence need none: all
+    their features are 0, so they cannot affect a model without an intercept.
     """
-
-    def load_in(months_back: int) -> Column:
-        return F.sum(F.when(F.col("month_no") == month - months_back, F.col("load")).otherwise(0.0))
-
-    series = loads.groupBy("pincode").agg(
-        F.min("month_no").alias("first_month"),
-        F.array(*map(load_in, range(_TRAINING_MONTHS + _LOOKBACK_MONTHS + 1))).alias("series"),
-    )
-    actual, *earlier = (F.col("series")[F.col("months_back") + lag] for lag in range(_LOOKBACK_MONTHS + 1))
+    known = loads.where(F.col("month_no") <= month)
+    following = F.sequence(F.col("month_no"), F.least(F.col("month_no") + _LOOKBACK_MONTHS, F.lit(month)))
+    lag = F.col("target") - F.col("month_no")
+    actual, *earlier = (F.col(f"lag_{months}") for months in range(_LOOKBACK_MONTHS + 1))
     means = {f"mean_of_{months}": add_up(earlier[:months]) / months for months in (3, 6, 12)}
     return (
-        series.withColumn("months_back", F.explode(F.lit(list(range(_TRAINING_MONTHS + 1)))))
-        .where(F.col("first_month") < month - F.col("months_back"))
+        known.repartition("pincode")
+        .withColumn("target", F.explode(F.array_union(following, F.array(F.lit(month)))))
+        .groupBy("pincode", "target")
+        .agg(
+            F.bool_or(lag > 0).alias("has_history"),
+            *(
+                F.sum(F.when(lag == months, F.col("load")).otherwise(0.0)).alias(f"lag_{months}")
+                for months in range(_LOOKBACK_MONTHS + 1)
+            ),
+        )
+        .where("has_history")
         .withColumns({
             "actual_load": actual,
             "last_load": earlier[0],
@@ -53,27 +61,44 @@ def forecast_examples(loads: DataFrame, month: int) -> DataFrame:
             "median_of_5": F.sort_array(F.array(*earlier[:5]))[2],
             "level_if_reporting": F.when(earlier[0] != 0, means["mean_of_12"]).otherwise(0.0),
         })
-        .drop("series", "first_month")
+        .select("pincode", "target", "actual_load", *_FEATURES)
     )
 
 
+def _blend(weights: np.ndarray) -> Column:
+    return add_up(F.col(name) * float(weight) for name, weight in zip(_FEATURES, weights))
+
+
 def fit_forecast(training: DataFrame) -> Column:
-    """The forecast as an expression over the features. With too few examples it is the mean of three months."""
-    forecast = F.col("mean_of_3")
-    count, typical_error = training.agg(F.count("*"), F.avg(F.abs(F.col("actual_load") - forecast))).first()
-    if count >= _FEWEST_EXAMPLES and typical_error > 0:
-        regression = LinearRegression(labelCol="actual_load", weightCol="weight", solver="normal", regParam=1e-6)
-        for _ in range(_REWEIGHTINGS):
-            weight = 1 / F.greatest(F.abs(F.col("actual_load") - forecast) / typical_error, F.lit(0.5))
-            forecast = fit_linear(regression, training.withColumn("weight", weight), _FEATURES)
-    return F.greatest(forecast, F.lit(0.0))
+    """The forecast as an expression over the features: a Huber regression with a ridge penalty, run until it converges.
+
+    In each pass Spark sums the weighted products of the features, and only these few sums are fetched. No pass can
+    raise the cost, which is convex, so the passes end at its minimum.
+    """
+    actual, n_features = F.col("actual_load"), len(_FEATURES)
+    unit = training.agg(F.avg(F.abs(actual - _blend(_PRIOR)))).first()[0] or 1.0
+    scaled = [F.col(name) / unit for name in (*_FEATURES, "actual_load")]
+    weights, cost = _PRIOR, np.inf
+    while True:
+        error = F.abs(actual - _blend(weights)) / unit
+        floored = F.greatest(error, F.lit(_SMALL_ERROR))
+        weighed = training.withColumns({"weight": 1 / floored, "loss": (error * error / floored + floored) / 2})
+        products = (F.sum(F.col("weight") * one * other) for one, other in combinations_with_replacement(scaled, 2))
+        loss, *sums = (value or 0.0 for value in weighed.agg(F.sum("loss"), *products).first())
+        moments = np.zeros((n_features + 1, n_features + 1))
+        moments[np.triu_indices_from(moments)] = moments.T[np.triu_indices_from(moments)] = sums
+        previous, cost = cost, loss + _PENALTY / 2 * np.sum((weights - _PRIOR) ** 2)
+        penalised = moments[:-1, :-1] + _PENALTY * np.eye(n_features)
+        weights = np.linalg.solve(penalised, moments[-1, :-1] + _PENALTY * _PRIOR)
+        if not previous - cost > _TOLERANCE * cost:
+            return F.greatest(_blend(weights), F.lit(0.0))
 
 
 def forecast_month(loads: DataFrame, month: int) -> DataFrame:
     """Forecast the month numbered ``month`` from earlier calendar loads alone, beside what it turned out to be."""
     examples = materialize(forecast_examples(loads, month))
-    forecast = fit_forecast(examples.where(F.col("months_back") > 0)).alias("forecast")
-    return examples.where(F.col("months_back") == 0).select("pincode", "last_load", "actual_load", forecast)
+    forecast = fit_forecast(examples.where(F.col("target") < month)).alias("forecast")
+    return examples.where(F.col("target") == month).select("pincode", "last_load", "actual_load", forecast)
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
