@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 AGE_BUCKETS = ("infant", "child", "adult")
 
@@ -109,6 +109,12 @@ class Period:
         if self.first_day > self.last_day:
             raise ValueError(f"the period ends on {self.last_day}, before it starts on {self.first_day}")
 
+    @classmethod
+    def of_months(cls, first: int, last: int) -> Period:
+        """The whole months from the one numbered ``first`` to that numbered ``last``."""
+        start, end = (date(month // 12, month % 12 + 1, 1) for month in (first, last + 1))
+        return cls(start, end - timedelta(days=1))
+
     @property
     def first_month(self) -> int:
         return month_no_of(self.first_day)

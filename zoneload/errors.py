@@ -17,6 +17,14 @@ class MissingColumnsError(ZoneloadError):
         self.columns = tuple(columns)
 
 
+class DamagedFileError(ZoneloadError):
+    """A file that the job needs in full has a record whose cells cannot be told apart."""
+
+
+class InputChangedError(ZoneloadError):
+    """A file that an incremental job has applied was rewritten, so what is new in it cannot be told."""
+
+
 class NoMatchError(ZoneloadError):
     """No scored pincode is in the geo master, which points at a wrong or broken directory."""
 

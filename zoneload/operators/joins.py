@@ -9,7 +9,6 @@ BROADCAST_LIMIT_BYTES = 64 << 20
 
 ROWS_PER_SALT = 2_000_000
 _SALTED_KEYS = 10_000
-_STREAM_SALTS = 128
 
 
 def broadcast_if_small(table: DataFrame, size_bytes: int) -> DataFrame:
@@ -26,14 +25,11 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: Column
     size_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size_bytes <= BROADCAST_LIMIT_BYTES:
         return facts.join(F.broadcast(lookup), key, how)
-    if facts.isStreaming:
-        facts, lookup = (side.withColumn("salts", F.lit(_STREAM_SALTS)) for side in (facts, lookup))
-    else:
-        hot = F.broadcast(_salts_of_hot_keys(facts, key))
-        facts, lookup = (
-            side.join(hot, F.col(key).eqNullSafe(F.col("hot_key")), "left").drop("hot_key").fillna({"salts": 1})
-            for side in (facts, lookup)
-        )
+    hot = F.broadcast(_salts_of_hot_keys(facts, key))
+    facts, lookup = (
+        side.join(hot, F.col(key).eqNullSafe(F.col("hot_key")), "left").drop("hot_key").fillna({"salts": 1})
+        for side in (facts, lookup)
+    )
     facts = facts.withColumn("salt", F.pmod(F.hash(spread_by), F.col("salts"))).drop("salts")
     lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
     return facts.join(lookup, [key, "salt"], how).drop("salt")

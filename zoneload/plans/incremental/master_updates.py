@@ -5,37 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneload.operators.reuse import materialize
 from zoneload.plans.directory.issues import issue_lines, parse_issues, rejected_issues
 from zoneload.plans.directory.master import MASTER_COLUMNS, PLACE_COLUMNS, first_offices, read_master, type_offices
 from zoneload.session import output_folder, run_together
-from zoneload.sources.cursors import Cursor
+from zoneload.sources.backlog import unapplied_batches
 from zoneload.sources.exports import report
 from zoneload.sources.tables import read_table
-from zoneload.sources.versioned import VersionedTable
+from zoneload.sources.versioned import AppendTable, VersionedTable
 
-_FILING = Cursor("issue_id")
 _SCHEMA = (
     "pincode string, district string, statename string, latitude double, longitude double, "
     "in_base boolean, issued_at timestamp, issue_id bigint"
 )
+_LEDGER_SCHEMA = "issue_id bigint, file_name string, reason string, absent_columns string"
 
 
 def master_table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """The stored master with each row's source. Its mark is the highest ``issue_id`` that has been applied."""
+    """The stored master with each row's source."""
     return VersionedTable(spark, f"{out_dir}/current_geo_master", _SCHEMA)
 
 
-def apply_issues(master: VersionedTable, parsed_issues: DataFrame, through: int) -> None:
-    """Upsert the issues after the last applied one, up to the id ``through``.
+def issue_ledger(spark: SparkSession, out_dir: str) -> AppendTable:
+    """The issues that have been applied or rejected."""
+    return AppendTable(spark, f"{out_dir}/issue_ledger", _LEDGER_SCHEMA)
+
+
+def apply_issues(master: VersionedTable, parsed_issues: DataFrame) -> None:
+    """Upsert issues. Applying one again changes nothing, so they may enter the ledger afterwards.
 
     A pincode's row is that of its most recently issued source, whatever the order in which issues are filed.
     Rows of the starting master have no issue date, so any issue replaces them.
     """
-    lines = issue_lines(_FILING.rows_between(parsed_issues, master.mark(), through))
+    lines = issue_lines(parsed_issues)
     offices = first_offices(type_offices(lines), order="record_no", within=["issue_id", "issued_at"])
     newest = F.max(F.struct("issued_at", "issue_id", *PLACE_COLUMNS))
     master.update(
-        through,
+        None,
         lambda stored: stored.unionByName(offices.withColumn("in_base", F.lit(False)))
         .groupBy("pincode")
         .agg(newest.alias("newest"), F.bool_or("in_base").alias("in_base"))
@@ -46,15 +52,17 @@ def apply_issues(master: VersionedTable, parsed_issues: DataFrame, through: int)
 def geo_master_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Keep a stored geo master at each pincode's newest position and names, and say where each row came from."""
     out_dir = output_folder(spark, out_dir)
-    master, issues = master_table(spark, out_dir), read_table(spark, data_dir, "directory_files")
-    parsed = parse_issues(issues)
-    ends, *_ = run_together(
+    master, ledger = master_table(spark, out_dir), issue_ledger(spark, out_dir)
+    issues = read_table(spark, data_dir, "directory_files")
+    waiting, _ = run_together(
         spark,
-        lambda: _FILING.batch_ends(issues, master.mark(), batches),
+        lambda: unapplied_batches(issues, ledger, "issue_id", F.col("issue_id"), batches),
         lambda: master.initialise(read_master(spark, data_dir).withColumn("in_base", F.lit(True))),
-        lambda: report(rejected_issues(parsed), out_dir, "rejected_issues"),
     )
-    for through in ends:
-        apply_issues(master, parsed, through)
+    for batch in waiting:
+        parsed = materialize(parse_issues(batch))
+        apply_issues(master, parsed)
+        ledger.append(None, parsed)
+    report(rejected_issues(ledger.read()), out_dir, "rejected_issues")
     origin = F.when(F.col("issue_id").isNull(), "base").when(F.col("in_base"), "updated").otherwise("inserted")
     return master.read().select(*MASTER_COLUMNS, origin.alias("origin"), "issue_id")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from zoneload.plans.feeds.records import to_records
 from zoneload.plans.scoring.scores import with_month
 from zoneload.session import output_folder
-from zoneload.sources.cursors import ARRIVAL
-from zoneload.sources.tables import read_feed_rows
+from zoneload.sources.backlog import DeliveryBacklog
 from zoneload.sources.versioned import VersionedTable
 
 _KEY = ("feed", "pincode", "Month")
@@ -17,27 +16,21 @@ _SCHEMA = "feed string, pincode string, Month string, score double, txn_count bi
 
 
 def totals_table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """The stored totals. Their mark is the time, in microseconds, up to which deliveries have been merged."""
-    return VersionedTable(spark, f"{out_dir}/monthly_totals", _SCHEMA)
+    """The stored totals, by month. Their mark is the number of the last batch of deliveries that was merged."""
+    return VersionedTable(spark, f"{out_dir}/monthly_totals", _SCHEMA, F.col("Month"))
 
 
-def merge_deliveries(totals: VersionedTable, rows: DataFrame, through: int) -> None:
-    """Add the feed rows that were received after the last merge and no later than ``through``."""
-    batch = with_month(to_records(ARRIVAL.rows_between(rows, totals.mark(), through)))
-    additions = batch.select(*_KEY, "score", F.lit(1).alias("txn_count"), F.col("received_at").alias("last_received"))
-    totals.update(
-        through,
-        lambda stored: stored.unionByName(additions).groupBy(*_KEY).agg(
-            F.sum("score").alias("score"),
-            F.sum("txn_count").alias("txn_count"),
-            F.max("last_received").alias("last_received"),
-        ),
-    )
+def merge_deliveries(totals: VersionedTable, rows: DataFrame, batch_no: int) -> None:
+    """Add a batch of feed rows to the months that it touches, unless that has been done."""
+    records = with_month(to_records(rows)).withColumns({"txn_count": F.lit(1), "last_received": F.col("received_at")})
+    totals.merge(batch_no, records, _KEY, score=F.sum, txn_count=F.sum, last_received=F.max)
 
 
 def monthly_totals_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Bring the stored monthly totals up to date with the feeds, in batches that each commit on their own."""
-    rows, totals = read_feed_rows(spark, data_dir), totals_table(spark, output_folder(spark, out_dir))
-    for through in ARRIVAL.batch_ends(rows, totals.mark(), batches):
-        merge_deliveries(totals, rows, through)
+    out_dir = output_folder(spark, out_dir)
+    totals = totals_table(spark, out_dir)
+    backlog = DeliveryBacklog(spark, data_dir, f"{out_dir}/progress/monthly_totals")
+    for batch_no, rows in backlog.batches_after(totals.mark(), batches):
+        merge_deliveries(totals, rows, batch_no)
     return totals.read()

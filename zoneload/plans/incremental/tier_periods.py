@@ -1,24 +1,48 @@
-"""Each pincode's severity tiers as periods of validity, extended as monthly snapshots come in."""
+"""Each pincode's severity tiers as periods of validity, kept current as deliveries come in.
+
+New deliveries are added to stored totals per calendar month. The history is then wound back to before the
+earliest month that changed, and extended with the snapshots from there on. A month that was still filling, or had
+no data yet, is therefore put right by the next run, and old deliveries are never read again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zoneload.config import REPORTING_PERIOD, Period
+from zoneload.config import MONTH_WEIGHTS, REPORTING_PERIOD, Period
 from zoneload.functions.dates import month_from_no, month_no
-from zoneload.plans.history.snapshots import read_snapshots
+from zoneload.functions.scoring import damped_load
+from zoneload.plans.feeds.records import to_records
+from zoneload.plans.history.snapshots import monthly_snapshots
 from zoneload.session import output_folder
-from zoneload.sources.cursors import Cursor, span_ends
+from zoneload.sources.backlog import DeliveryBacklog, spans
 from zoneload.sources.versioned import VersionedTable
 
-_MONTHS = Cursor("as_of", month_no, month_from_no)
-_SCHEMA = "pincode string, valid_from date, valid_to date, severity string, run_months int, peak_z double"
+_TOTALS_SCHEMA = "pincode string, month_no int, demand double, records bigint"
+_SCHEMA = "pincode string, valid_from date, valid_to date, severity string, z_scores array<double>"
+_OPEN = "open"
+_EARLIER_MONTHS = len(MONTH_WEIGHTS) - 1
+# More than there are month numbers, so that one mark can hold both a batch and a month.
+_MARKS_PER_BATCH = 1_000_000
 
 
 def history_table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """The stored periods. The mark is the number of the last month that has been applied."""
-    return VersionedTable(spark, f"{out_dir}/tier_history", _SCHEMA)
+    """The stored periods with the z-score of each of their months, by the month with which they were closed.
+
+    The mark says on which batch of deliveries the history rests, and up to which month it runs.
+    """
+    closed_with = F.coalesce(month_no(F.col("valid_to")).cast("string"), F.lit(_OPEN))
+    return VersionedTable(spark, f"{out_dir}/tier_history", _SCHEMA, closed_with)
+
+
+def rewind(history: DataFrame, month: int) -> DataFrame:
+    """The history as it stood before the month numbered ``month`` was applied."""
+    months_before = month - month_no(F.col("valid_from"))
+    return history.where(months_before > 0).withColumns({
+        "valid_to": F.when(month_no(F.col("valid_to")) < month, F.col("valid_to")),
+        "z_scores": F.slice("z_scores", 1, months_before),
+    })
 
 
 def extend_periods(history: DataFrame, snapshots: DataFrame, last_month: int) -> DataFrame:
@@ -28,37 +52,54 @@ def extend_periods(history: DataFrame, snapshots: DataFrame, last_month: int) ->
     it includes the last month. Closed periods pass through untouched.
     """
     is_open = F.col("valid_to").isNull()
-    new_months = snapshots.select("pincode", "as_of", "severity", F.lit(1), "z_score")
-    spans = history.where(is_open).drop("valid_to").union(new_months)
+    new_months = snapshots.select("pincode", "as_of", "severity", F.array("z_score"))
+    runs = history.where(is_open).drop("valid_to").union(new_months)
 
     in_order = Window.partitionBy("pincode").orderBy("valid_from")
-    end = F.add_months("valid_from", F.col("run_months"))
+    end = F.add_months("valid_from", F.size("z_scores"))
     continues = F.lag(F.struct(end, "severity")).over(in_order).eqNullSafe(F.struct("valid_from", "severity"))
     periods = (
-        spans.withColumn("starts_period", ~continues)
+        runs.withColumn("starts_period", ~continues)
         .withColumn("period_no", F.count_if("starts_period").over(in_order))
         .groupBy("pincode", "period_no", "severity")
         .agg(
             F.min("valid_from").alias("valid_from"),
             F.nullif(F.max(end), month_from_no(F.lit(last_month + 1))).alias("valid_to"),
-            F.sum("run_months").cast("int").alias("run_months"),
-            F.max("peak_z").alias("peak_z"),
+            F.flatten(F.sort_array(F.collect_list(F.struct("valid_from", "z_scores")))["z_scores"]).alias("z_scores"),
         )
     )
     return history.where(~is_open).unionByName(periods.drop("period_no"))
 
 
-def apply_snapshots(history: VersionedTable, snapshots: DataFrame, through: int) -> None:
-    """Merge the snapshots after the last applied month, up to the month numbered ``through``."""
-    batch = _MONTHS.rows_between(snapshots, history.mark(), through)
-    history.update(through, lambda stored: extend_periods(stored, batch, through))
+def apply_months(history: VersionedTable, totals: VersionedTable, first: int, last: int) -> None:
+    """Redo the history from the month numbered ``first``, and let it end with ``last``."""
+    stored = totals.read([str(month) for month in range(first - _EARLIER_MONTHS, last + 1)])
+    loads = stored.withColumn("load", damped_load(F.col("demand"), F.col("records")))
+    snapshots = monthly_snapshots(loads, Period.of_months(first, last))
+    reached = (history.mark() or 0) % _MARKS_PER_BATCH
+    history.update(
+        (totals.mark() or 0) * _MARKS_PER_BATCH + last,
+        lambda periods: extend_periods(rewind(periods, first), snapshots, last),
+        [_OPEN, *map(str, range(first, max(last, reached) + 1))],
+    )
 
 
 def tier_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = REPORTING_PERIOD, batches: int = 2
 ) -> DataFrame:
     """Keep a stored history of which tier each pincode was in from when to when, to see how long hot spots last."""
-    history, snapshots = history_table(spark, output_folder(spark, out_dir)), read_snapshots(spark, data_dir, period)
-    for through in span_ends(period.first_month, period.last_month, batches):
-        apply_snapshots(history, snapshots, through)
-    return history.read()
+    out_dir = output_folder(spark, out_dir)
+    totals = VersionedTable(spark, f"{out_dir}/calendar_totals", _TOTALS_SCHEMA, F.col("month_no"))
+    backlog = DeliveryBacklog(spark, data_dir, f"{out_dir}/progress/calendar_totals")
+    for batch_no, rows in backlog.batches_after(totals.mark(), 1):
+        records = to_records(rows).withColumns({"month_no": month_no(F.col("txn_day")), "records": F.lit(1)})
+        totals.merge(batch_no, records, ["pincode", "month_no"], demand=F.sum, records=F.sum)
+
+    history = history_table(spark, out_dir)
+    seen_batch, reached = divmod(history.mark() or 0, _MARKS_PER_BATCH)
+    earliest_used = period.first_month - _EARLIER_MONTHS
+    changed = (month for month in map(int, totals.changed_since(seen_batch)) if month >= earliest_used)
+    for span in spans(max(min([reached + 1, *changed]), period.first_month), period.last_month, batches):
+        apply_months(history, totals, *span)
+    periods = rewind(history.read(), period.last_month + 1)
+    return periods.withColumns({"run_months": F.size("z_scores"), "peak_z": F.array_max("z_scores")}).drop("z_scores")

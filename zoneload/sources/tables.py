@@ -5,6 +5,8 @@ Schemas are declared, which saves a Spark job per table and lets the feeds be re
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +55,22 @@ def read_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One scan covers all three, so that reading, parsing and summing compile into a single loop.
     """
-    paths = (table_path(data_dir, table) for table in FEED_TABLES)
+    return read_feed_files(spark, [table_path(data_dir, table) for table in FEED_TABLES])
+
+
+def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like :func:`read_feed_rows`, for some files or folders of the feed tables."""
     return common_layout(spark.read.schema(feed_schema(*FEEDS)).parquet(*paths))
 
 
+def list_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``file`` of the feed tables, as a URI relative to the data folder, and its ``length``. None is opened."""
+    paths = [table_path(data_dir, table) for table in FEED_TABLES]
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    relative = F.regexp_extract("_metadata.file_path", rf".*/((?:{'|'.join(FEED_TABLES)})\.parquet(?:/.*)?)", 1)
+    return files.select(relative.alias("file"), "length")
+
+
 def common_layout(scan: DataFrame) -> DataFrame:
     """Tag the rows of a joint scan with their feed, and name the counts by age bucket. Unreported buckets are null."""
     path = F.col("_metadata.file_path")

@@ -5,22 +5,34 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneload.sources.folders import Journal
+from zoneload.operators.reuse import materialize
+from zoneload.sources.folders import Folder, Journal, few_listing_tasks
 from zoneload.sources.tables import empty_table
 
+Partitions = Sequence[str] | None
+
+
+def _mark_of(commit: str) -> int | None:
+    mark = commit.partition("_")[2]
+    return int(mark) if mark else None
+
 
 class _CommittedFolders:
-    """Each write goes to a folder of its own, and counts only once a marker names it.
+    """Each write goes to folders of its own, and counts only once a marker names it.
+
+    So readers never see a half-written batch, and nothing is overwritten or removed. A commit may carry a
+    *mark*, a rising number such as a batch id, by which a replayed batch is recognised.
 
-    So readers never see a half-written batch, and nothing is overwritten or removed. Every commit carries a
-    *mark*, a rising number such as a batch id or a time, by which a replayed batch is recognised.
+    A table with a ``partition``, such as a day or month that is never null, has the folders ``part=…/commit=…``. A
+    batch then lists, reads and writes only the partitions that it names.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._path, self._schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None):
+        self._spark, self._folder, self._schema = spark, Folder(spark, path), schema
+        self._partition = None if partition is None else partition.cast("string")
         self._journal = Journal(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
@@ -28,61 +40,99 @@ class _CommittedFolders:
 
     def mark(self) -> int | None:
         """The mark of the last batch, or None before the first."""
-        notes = self._journal.notes()
-        mark = notes[-1].partition("_")[2] if notes else ""
-        return int(mark) if mark else None
-
-    def has_applied(self, mark: int) -> bool:
-        reached = self.mark()
-        return reached is not None and mark <= reached
-
-    def _commit(self, rows: DataFrame, mark: int | None) -> None:
-        name = uuid.uuid4().hex if mark is None else f"{uuid.uuid4().hex}_{mark}"
-        rows.to(self._read([]).schema).write.parquet(f"{self._path}/{name}")
-        self._journal.append(name)
-
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        if not names:
+        commits = self._journal.notes()
+        return _mark_of(commits[-1]) if commits else None
+
+    def has_applied(self, mark: int | None) -> bool:
+        return mark is not None and (reached := self.mark()) is not None and mark <= reached
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions into which rows fall. The calendar bounds their number, however many rows there are."""
+        return rows.agg(F.collect_set(self._partition)).first()[0]
+
+    def _commit(self, rows: DataFrame, mark: int | None, replaced: Partitions = None) -> None:
+        commit = uuid.uuid4().hex if mark is None else f"{uuid.uuid4().hex}_{mark}"
+        rows = rows.to(self._read([]).schema)
+        if self._partition is None:
+            rows.write.parquet(f"{self._folder.path}/commit={commit}")
+        else:
+            labelled = rows.withColumns({"part": self._partition, "commit": F.lit(commit)}).hint("rebalance", "part")
+            labelled.write.mode("append").partitionBy("part", "commit").parquet(self._folder.path)
+        # A partition that is left without rows needs a new version too.
+        for partition in replaced or ():
+            self._folder.child(f"part={partition}/commit={commit}").create()
+        self._journal.append(commit)
+
+    def _commits(self, partitions: Partitions) -> dict[str, list[str]]:
+        """For each partition that has any, the complete commits that wrote to it, oldest first."""
+        order = {commit: position for position, commit in enumerate(self._journal.notes())}
+        if not order or self._partition is None:
+            return {"": list(order)} if order else {}
+        if partitions is None:
+            partitions = [name.removeprefix("part=") for name in self._folder.names() if name.startswith("part=")]
+        found = {}
+        for partition in partitions:
+            written = (name.removeprefix("commit=") for name in self._folder.child(f"part={partition}").names())
+            if complete := order.keys() & written:
+                found[partition] = sorted(complete, key=order.get)
+        return found
+
+    def _read(self, versions: Sequence[tuple[str, str]]) -> DataFrame:
+        if not versions:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{name}" for name in names))
+        paths = (f"{self._folder.path}{part and f'/part={part}'}/commit={commit}" for part, commit in versions)
+        with few_listing_tasks(self._spark):
+            return self._spark.read.schema(self._schema).parquet(*paths)
 
 
 class VersionedTable(_CommittedFolders):
-    """A table of aggregates whose every batch writes a complete new version."""
+    """A table of aggregates whose every batch writes a new version of the partitions that it changes."""
 
-    def read(self) -> DataFrame:
-        """The last complete version."""
-        return self._read(self._journal.notes()[-1:])
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """The last complete version of the given partitions, or of all."""
+        return self._read([(partition, commits[-1]) for partition, commits in self._commits(partitions).items()])
+
+    def changed_since(self, mark: int) -> list[str]:
+        """The partitions that a batch with a later mark has written."""
+        return [partition for partition, commits in self._commits(None).items() if _mark_of(commits[-1]) > mark]
 
     def initialise(self, rows: DataFrame) -> None:
         """Store the starting content, unless the table already exists."""
         if not self.exists():
             self._commit(rows, None)
 
-    def update(self, mark: int, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the content by ``change(content)``, unless this batch has been applied."""
+    def update(self, mark: int | None, change: Callable[[DataFrame], DataFrame], partitions: Partitions = None) -> None:
+        """Replace the partitions' content by ``change(content)``, unless a batch of this mark has been applied."""
         if not self.has_applied(mark):
-            self._commit(change(self.read()), mark)
+            self._commit(change(self.read(partitions)), mark, partitions)
 
-    def upsert(self, mark: int, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows``, replacing stored rows with the same keys. ``rows`` is read once."""
+    def merge(self, mark: int, rows: DataFrame, keys: Sequence[str], **combine: Callable[[str], Column]) -> None:
+        """Fold ``rows``, which are read once, into the stored ones of a partitioned table.
+
+        ``combine`` names for each other column the aggregate, such as a sum, that also combines its own results.
+        """
 
-        def merge(stored: DataFrame) -> DataFrame:
-            both = stored.select("*", F.lit(False).alias("is_new")).union(rows.select(*stored.columns, F.lit(True)))
-            newest = (F.max_by(name, "is_new").alias(name) for name in stored.columns if name not in keys)
-            return both.groupBy(*keys).agg(*newest)
+        def totals(table: DataFrame) -> DataFrame:
+            return table.groupBy(*keys).agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
 
-        self.update(mark, merge)
+        if not self.has_applied(mark):
+            additions = materialize(totals(rows))
+            self.update(mark, lambda stored: totals(stored.unionByName(additions)), self.partitions_of(additions))
+
+    def upsert(self, mark: int, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert materialised ``rows`` into a partitioned table, replacing stored rows with the same keys."""
+        changed = self.partitions_of(rows)
+        self.update(mark, lambda stored: stored.join(rows, list(keys), "anti").unionByName(rows), changed)
 
 
 class AppendTable(_CommittedFolders):
     """A table to which every batch adds its rows exactly once."""
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return self._read(self._journal.notes())
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """The rows of all complete batches in the given partitions, or in all."""
+        return self._read([(part, commit) for part, commits in self._commits(partitions).items() for commit in commits])
 
-    def append(self, mark: int, rows: DataFrame) -> None:
-        """Add ``rows``, unless this batch has been applied."""
+    def append(self, mark: int | None, rows: DataFrame) -> None:
+        """Add ``rows``, unless a batch of this mark has been applied."""
         if not self.has_applied(mark):
             self._commit(rows, mark)

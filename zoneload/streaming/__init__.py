@@ -1,6 +1,6 @@
 """Jobs that follow the feeds as deliveries arrive.
 
-Each ``start_*`` function takes a stream of raw feed rows and returns running queries. By default these stop
+Each ``start_*`` function takes a stream of raw feed rows and returns a running query. By default these stop
 once everything that has arrived is processed; give an ``interval`` such as ``"1 hour"`` to keep them running.
 Started again with the same ``out_dir`` they go on where they stopped, and no row is lost or counted twice.
 """

@@ -8,80 +8,75 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zoneload.functions.dates import month_start
 from zoneload.functions.scoring import damped_load
-from zoneload.operators.ranking import running_totals
+from zoneload.operators.ranking import first_per_group, running_totals
 from zoneload.operators.reuse import materialize
 from zoneload.plans.feeds.records import to_records
 from zoneload.session import output_folder
-from zoneload.sources.tables import read_feed_rows
 from zoneload.sources.versioned import AppendTable, VersionedTable
-from zoneload.streaming.arrivals import replay_by_arrival
+from zoneload.streaming.arrivals import stream_feed_rows
 from zoneload.streaming.queries import finish, start
 
 SURGE_LOAD = 300.0
 
 _KEY = ["pincode", "month_start"]
 _ALERT_SCHEMA = "pincode string, month_start date, alerted_at timestamp, records bigint, running_load double"
-_STANDING_SCHEMA = "pincode string, month_start date, demand double, records bigint, alerted boolean"
+_SUMS_SCHEMA = "pincode string, month_start date, received_at timestamp, demand double, records bigint"
 
 
-def alerts_table(spark: SparkSession, out_dir: str) -> AppendTable:
-    """The alerts that have been raised."""
-    return AppendTable(spark, f"{out_dir}/surge_alerts", _ALERT_SCHEMA)
+def alerts_table(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """The alerts that have been raised, by month."""
+    return VersionedTable(spark, f"{out_dir}/surge_alerts", _ALERT_SCHEMA, F.col("month_start"))
 
 
-def advance(standing: DataFrame, records: DataFrame, limit: float) -> DataFrame:
-    """The new standing of each pincode and month that ``records`` touch, with the ``alert`` they raise, if any.
+def _per_instant(rows: DataFrame) -> DataFrame:
+    """Sum before the shuffle. Per-key state functions cannot, and would pass a busy pincode through one task."""
+    sums = (F.sum(name).alias(name) for name in ("demand", "records"))
+    return materialize(rows.groupBy(*_KEY, "received_at").agg(*sums))
 
-    The load is checked after every delivery instant, not just at the end of the batch, since more records can
-    lower it again. Records are summed per instant before they are shuffled, which per-key state functions
-    cannot do: they would pass all rows of a busy pincode through one task.
+
+def first_surges(instants: DataFrame, limit: float) -> DataFrame:
+    """For each pincode and month, the first instant in order of ``received_at`` at which its load reaches the limit.
+
+    The load is checked after every instant, since more records can lower it again.
     """
-    deliveries = records.groupBy("pincode", month_start(F.col("txn_day")).alias("month_start"), "received_at").agg(
-        F.sum("demand").alias("new_demand"), F.count("*").alias("new_records")
-    )
-    steps = running_totals(deliveries, _KEY, ["received_at"], demand=F.col("new_demand"), records=F.col("new_records"))
-    count = F.col("records") + F.col("running_records")
-    load = damped_load(F.col("demand") + F.col("running_demand"), count)
-    reaches_limit = F.round(load, 6) >= limit
-    alert = F.struct(F.col("received_at").alias("alerted_at"), count.alias("records"), load.alias("running_load"))
-    return (
-        steps.join(standing, _KEY, "left")
-        .fillna({"demand": 0.0, "records": 0, "alerted": False})
-        .groupBy(*_KEY)
-        .agg(
-            (F.max("demand") + F.sum("new_demand")).alias("demand"),
-            F.max(count).alias("records"),
-            F.bool_or(F.col("alerted") | reaches_limit).alias("alerted"),
-            F.min(F.when(~F.col("alerted") & reaches_limit, alert)).alias("alert"),
-        )
-    )
+    steps = running_totals(instants, _KEY, ["received_at"], demand=F.col("demand"), records=F.col("records"))
+    count = F.col("running_records")
+    load = damped_load(F.col("running_demand"), count)
+    first = first_per_group(steps.where(F.round(load, 6) >= limit), _KEY, ["received_at"])
+    alerted_at = F.col("received_at").alias("alerted_at")
+    return first.select(*_KEY, alerted_at, count.alias("records"), load.alias("running_load"))
 
 
 def start_surge_alerts(
     rows: DataFrame, out_dir: str, limit: float = SURGE_LOAD, interval: str | None = None
 ) -> StreamingQuery:
-    """Append new alerts to :func:`alerts_table`. Rows must come in order of ``received_at``, whole instants at a time.
+    """Add new alerts to :func:`alerts_table`, each of them once.
 
-    Alerts are committed before the standing. After a stop between the two, the batch is worked out again from
-    the old standing and only the standing is written.
+    Sums per pincode, month and instant are kept, and the keys that a micro-batch touches are judged from these in order
+    of ``received_at``. While files come in that order, an alert never changes. A file that is loaded out of order still
+    counts: it corrects the alerts that its rows precede.
+
+    Alerts are committed before the sums. After a stop between the two, only the sums are written.
     """
     alerts = alerts_table(rows.sparkSession, out_dir)
-    standing = VersionedTable(rows.sparkSession, f"{out_dir}/running_loads", _STANDING_SCHEMA)
+    sums = AppendTable(rows.sparkSession, f"{out_dir}/loads_by_instant", _SUMS_SCHEMA, F.col("month_start"))
 
     def raise_alerts(records: DataFrame, batch_id: int) -> None:
-        if not standing.has_applied(batch_id):
-            changed = materialize(advance(standing.read(), records, limit))
-            alerts.append(batch_id, changed.where(F.col("alert").isNotNull()).select(*_KEY, "alert.*"))
-            standing.upsert(batch_id, changed.drop("alert"), _KEY)
-
-    records = to_records(rows).select("pincode", "txn_day", "received_at", "demand")
+        if sums.has_applied(batch_id):
+            return
+        new = _per_instant(records)
+        months, touched = sums.partitions_of(new), new.select(*_KEY).distinct()
+        raised = first_surges(_per_instant(sums.read(months).join(touched, _KEY, "semi").unionByName(new)), limit)
+        alerts.update(batch_id, lambda stored: stored.join(touched, _KEY, "anti").unionByName(raised), months)
+        sums.append(batch_id, new)
+
+    dated = to_records(rows).withColumn("month_start", month_start(F.col("txn_day")))
+    records = dated.select(*_KEY, "received_at", "demand", F.lit(1).alias("records"))
     return start(records.writeStream.foreachBatch(raise_alerts), out_dir, "surge_alerts", interval)
 
 
-def stream_surge_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
+def stream_surge_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 1) -> DataFrame:
     """Warn of a surge while its month is still running: alert once when a pincode's load so far reaches 300."""
     out_dir = output_folder(spark, out_dir)
-    rows = read_feed_rows(spark, data_dir).drop("row_id", "source_file", "state", "district")
-    for arrived in replay_by_arrival(rows, f"{out_dir}/landing/surge_alerts", batches):
-        finish(start_surge_alerts(arrived, out_dir))
+    finish(start_surge_alerts(stream_feed_rows(spark, data_dir, batches), out_dir))
     return alerts_table(spark, out_dir).read()

@@ -1,58 +1,27 @@
-"""The feed tables as a stream of raw rows: file by file as they appear, or replayed in order of arrival."""
+"""The feed tables as a stream of raw rows, file by file as they appear."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneload.config import FEEDS
-from zoneload.functions.combine import first_case
-from zoneload.sources.cursors import ARRIVAL
-from zoneload.sources.folders import Folder
-from zoneload.sources.tables import FEED_TABLES, common_layout, feed_schema, read_feed_rows, table_path
+from zoneload.sources.tables import FEED_TABLES, common_layout, feed_schema, list_feed_files, table_path
 
 # A large backlog is committed in steps of this size, so that a stop does not lose all the work.
-_BYTES_PER_BATCH = 1 << 40
+BYTES_PER_BATCH = 1 << 40
 
 
 def stream_feed_rows(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Follow the files of the three feed tables, in the layout of :func:`~zoneload.sources.tables.read_feed_rows`.
 
-    The files that are there at the start are taken in at least ``batches`` micro-batches, if there are as many.
+    A micro-batch has at most :data:`BYTES_PER_BATCH`. Files that are there at the start and come to less than that are
+    taken in at least ``batches`` micro-batches, if there are as many.
     """
-    reader = spark.readStream.schema(feed_schema(*FEEDS)).option("maxFileAge", "36500d")
+    limit = {"maxBytesPerTrigger": BYTES_PER_BATCH}
     if batches > 1:
-        files = len(read_feed_rows(spark, data_dir).inputFiles())
-        reader = reader.option("maxFilesPerTrigger", max(files // batches, 1))
-    else:
-        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+        n_files, n_bytes = list_feed_files(spark, data_dir).agg(F.count("*"), F.sum("length")).first()
+        if n_files and n_bytes <= BYTES_PER_BATCH:
+            limit = {"maxFilesPerTrigger": max(n_files // batches, 1)}
+    reader = spark.readStream.schema(feed_schema(*FEEDS)).options(maxFileAge="36500d", **limit)
     return common_layout(reader.parquet(table_path(data_dir, "{" + ",".join(FEED_TABLES) + "}")))
-
-
-def replay_by_arrival(rows: DataFrame, landing_dir: str, batches: int) -> Iterator[DataFrame]:
-    """Release stored rows into a landing folder in order of ``received_at``, never splitting an instant.
-
-    Yields the stream over that folder after each release; process it to the end before asking for more. Rows
-    that an earlier call released are not released again. Batches are written aside and moved in whole.
-    """
-    spark = rows.sparkSession
-    released = Folder(spark, f"{landing_dir}/released")
-    released.create()
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(released.path)
-    reached = max(map(int, released.names()), default=None)
-    if reached is not None:
-        yield stream
-
-    if ends := ARRIVAL.batch_ends(rows, reached, batches):
-        staged = Folder(spark, f"{landing_dir}/staged-{uuid.uuid4().hex}")
-        batch_end = first_case((F.unix_micros("received_at") <= end, end) for end in ends)
-        waiting = ARRIVAL.rows_between(rows, reached)
-        waiting.withColumn("through", batch_end).write.partitionBy("through").parquet(staged.path)
-        for end in ends:
-            batch = staged.child(f"through={end}")
-            if batch.exists():
-                batch.move_to(released.child(str(end)))
-                yield stream

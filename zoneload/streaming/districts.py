@@ -1,35 +1,44 @@
-"""Each district's demand over sliding four-week windows."""
+"""Each district's demand over sliding four-week windows.
 
-from __future__ import annotations
+Whether a record is timely depends on its own ``received_at``, not on when its file is loaded. A watermark would drop
+the timely records of a feed that is loaded late, so the window totals are kept in a stored table instead.
+"""
 
-from functools import partial
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zoneload.functions.dates import utc_day, utc_midnight
-from zoneload.operators.joins import lookup_join
+from zoneload.functions.dates import month_start, utc_day
 from zoneload.operators.reuse import materialize
 from zoneload.plans.directory.master import read_master
 from zoneload.plans.feeds.records import to_records
-from zoneload.session import output_folder, session_setting
-from zoneload.sources.tables import read_feed_rows
-from zoneload.sources.versioned import VersionedTable
-from zoneload.streaming.arrivals import replay_by_arrival
-from zoneload.streaming.queries import finish, start, upsert_batch
+from zoneload.session import output_folder
+from zoneload.sources.versioned import AppendTable, VersionedTable
+from zoneload.streaming.arrivals import stream_feed_rows
+from zoneload.streaming.queries import finish, start
 
 TIMELY_DAYS = 14
+WINDOW_WEEKS = 4
 
 _KEY = ["window_start", "state", "district"]
+_SUMS = ("records", "people", "demand")
 _SCHEMA = "window_start date, state string, district string, records bigint, people double, demand double"
-# Spark counts windows from Thursday 1 January 1970; four days on, they start on Mondays.
-_WINDOW = {"windowDuration": "28 days", "slideDuration": "7 days", "startTime": "4 days"}
+_UNTIMELY_SCHEMA = (
+    "feed string, row_id bigint, source_file string, received_at timestamp, pincode string, txn_day date, "
+    "infant double, child double, adult double, people double, score double, demand double, reason string"
+)
 
 
 def windows_table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """The stored totals of every window, closed or still open."""
-    return VersionedTable(spark, f"{out_dir}/district_windows", _SCHEMA)
+    """The stored totals of every window, closed or still open, by the month in which it starts."""
+    return VersionedTable(spark, f"{out_dir}/district_windows", _SCHEMA, month_start(F.col("window_start")))
+
+
+def untimely_table(spark: SparkSession, out_dir: str) -> AppendTable:
+    """The records that came too late or are dated in the future, with that ``reason``."""
+    return AppendTable(spark, f"{out_dir}/untimely_records", _UNTIMELY_SCHEMA)
 
 
 def district_lookup(master: DataFrame) -> DataFrame:
@@ -38,53 +47,48 @@ def district_lookup(master: DataFrame) -> DataFrame:
     return materialize(six_digits.select("pincode", F.col("statename").alias("state"), "district").dropna())
 
 
-def _delay_days() -> Column:
-    return F.datediff(utc_day(F.col("received_at")), "txn_day")
+def weekly_sums(records: DataFrame) -> DataFrame:
+    """Timely records summed per pincode and ``week``, and each other one as an ``untimely`` struct in a row of its own.
 
-
-def window_totals(records: DataFrame, districts: DataFrame) -> DataFrame:
-    """Records, people and demand per window and district, from the timely records.
-
-    If records come in order of ``received_at``, a timely one is never more than :data:`TIMELY_DAYS` behind the
-    newest day seen. The watermark therefore frees closed windows without ever dropping a record, and a day far
-    in the future cannot move it.
+    One aggregate does both, so the records are typed once and only the untimely ones are ever copied.
     """
-    timely = records.where(_delay_days().between(0, TIMELY_DAYS)).drop("state", "district")
+    delay = F.datediff(utc_day(F.col("received_at")), "txn_day")
+    reason = F.when(delay < 0, "future_dated").when(delay > TIMELY_DAYS, "late")
+    untimely = F.when(reason.isNotNull(), F.struct(*records.columns, reason.alias("reason")))
+    monday = F.date_sub("txn_day", F.weekday("txn_day"))
     return (
-        lookup_join(timely, districts, "pincode", spread_by=F.col("row_id"))
-        .withColumn("served_at", utc_midnight(F.col("txn_day")))
-        .withWatermark("served_at", f"{TIMELY_DAYS + 1} days")
-        .groupBy(F.window("served_at", **_WINDOW), "state", "district")
-        .agg(F.count("*").alias("records"), F.sum("people").alias("people"), F.sum("demand").alias("demand"))
-        .withColumn("window_start", utc_day(F.col("window.start")))
-        .drop("window")
+        records.withColumn("records", F.lit(1))
+        .groupBy("pincode", monday.alias("week"), untimely.alias("untimely"))
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )
 
 
 def start_district_windows(
     rows: DataFrame, districts: DataFrame, out_dir: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Upsert changed windows into :func:`windows_table`, and append all other records to ``untimely_records``."""
-    spark, records = rows.sparkSession, to_records(rows)
-    upsert = partial(upsert_batch, windows_table(spark, out_dir), _KEY)
-    windows = window_totals(records, districts).writeStream.outputMode("update").foreachBatch(upsert)
-    reason = F.when(_delay_days() < 0, "future_dated").when(_delay_days() > TIMELY_DAYS, "late")
-    untimely = records.withColumn("reason", reason).dropna(subset="reason").writeStream.format("parquet")
-    # A micro-batch without data changes no total, and would only store the same table again.
-    with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-        return [
-            start(windows, out_dir, "district_windows", interval),
-            start(untimely.option("path", f"{out_dir}/untimely_records"), out_dir, "untimely_records", interval),
-        ]
+) -> StreamingQuery:
+    """Add timely records to :func:`windows_table`, and append all others to :func:`untimely_table`."""
+    windows, set_aside = windows_table(rows.sparkSession, out_dir), untimely_table(rows.sparkSession, out_dir)
+    is_timely = F.col("untimely").isNull()
+    window_starts = F.explode(F.array(*(F.date_sub("week", 7 * weeks) for weeks in range(WINDOW_WEEKS))))
+
+    def add_batch(records: DataFrame, batch_id: int) -> None:
+        if windows.has_applied(batch_id):
+            return
+        weeks = materialize(weekly_sums(records))
+        copies = F.array_repeat("untimely", F.col("records").cast("int"))
+        set_aside.append(batch_id, weeks.where(~is_timely).select(F.inline(copies)))
+        located = weeks.where(is_timely).join(districts, "pincode").withColumn("window_start", window_starts)
+        windows.merge(batch_id, located, _KEY, **dict.fromkeys(_SUMS, F.sum))
+
+    writer = to_records(rows).drop("state", "district").writeStream.foreachBatch(add_batch)
+    return start(writer, out_dir, "district_windows", interval)
 
 
 def stream_district_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
     """Follow each district's four-week demand, and set aside records that come over two weeks late or too early."""
     out_dir = output_folder(spark, out_dir)
     districts = district_lookup(read_master(spark, data_dir))
-    rows = read_feed_rows(spark, data_dir).drop("state", "district")
-    for arrived in replay_by_arrival(rows, f"{out_dir}/landing/district_windows", batches):
-        finish(*start_district_windows(arrived, districts, out_dir))
+    finish(start_district_windows(stream_feed_rows(spark, data_dir, batches), districts, out_dir))
     return windows_table(spark, out_dir).read()

@@ -10,6 +10,7 @@ from zoneload.config import AGE_BUCKETS
 from zoneload.functions.dates import month_name
 from zoneload.functions.names import clean_district, clean_state
 from zoneload.functions.scoring import record_score
+from zoneload.operators.joins import BROADCAST_LIMIT_BYTES
 from zoneload.operators.reuse import materialize
 from zoneload.plans.feeds.records import check_rows, is_valid, rejection_reason, to_records
 from zoneload.plans.scoring.sensitivity import RECORD_IDENTITY
@@ -26,6 +27,8 @@ _INTAKE_SCHEMA = (
     "destination string"
 )
 _DISTINCT_SCHEMA = "feed string, pincode string, txn_day date, infant double, child double, adult double, score double"
+# A feed name, six digits, a day and three counts.
+_IDENTITY_BYTES = 80
 
 
 def start_cleaning(rows: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -51,8 +54,8 @@ def read_intake(spark: SparkSession, out_dir: str, *destinations: str) -> DataFr
 
 
 def distinct_records(spark: SparkSession, out_dir: str) -> AppendTable:
-    """The stored records, each of them once."""
-    return AppendTable(spark, f"{out_dir}/distinct_records", _DISTINCT_SCHEMA)
+    """The stored records, each of them once, by day of service."""
+    return AppendTable(spark, f"{out_dir}/distinct_records", _DISTINCT_SCHEMA, F.col("txn_day"))
 
 
 def start_deduplication(rows: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -60,7 +63,8 @@ def start_deduplication(rows: DataFrame, out_dir: str, interval: str | None = No
 
     With no time limit, ``dropDuplicates`` would keep every record ever seen in executor state, and would send
     all copies of a record to one task. Instead a batch is made distinct, which starts before the shuffle, and
-    checked against the output table itself. That is sorted by day, so only the batch's own days are read.
+    checked against the output table itself. Only the batch's own days of that are opened, and a batch that is small
+    enough filters them at the scan, so a few late records do not bring months of history into a shuffle.
     """
     table = distinct_records(rows.sparkSession, out_dir)
     score = record_score(F.col("feed"), {bucket: F.col(bucket) for bucket in AGE_BUCKETS})
@@ -69,10 +73,12 @@ def start_deduplication(rows: DataFrame, out_dir: str, interval: str | None = No
         fresh = batch.distinct()
         if table.exists():
             fresh = materialize(fresh)
-            # The calendar bounds this list, however many records there are.
-            days = fresh.agg(F.collect_set("txn_day")).first()[0]
-            fresh = fresh.join(table.read().where(F.col("txn_day").isin(days)), list(RECORD_IDENTITY), "left_anti")
-        table.append(batch_id, fresh.withColumn("score", score).sortWithinPartitions("txn_day"))
+            size_bytes = _IDENTITY_BYTES * fresh.count()
+            seen = table.read(table.partitions_of(fresh))
+            if size_bytes <= BROADCAST_LIMIT_BYTES:
+                seen = seen.join(F.broadcast(fresh), list(RECORD_IDENTITY), "semi")
+            fresh = fresh.join(seen, list(RECORD_IDENTITY), "anti")
+        table.append(batch_id, fresh.withColumn("score", score))
 
     writer = to_records(rows).select(*RECORD_IDENTITY).writeStream.foreachBatch(append_new)
     return start(writer, out_dir, "distinct_records", interval)

@@ -31,9 +31,9 @@ _LIST_SCHEMA = (
 
 
 def loads_table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """The stored load of each pincode and calendar month."""
+    """The stored load of each pincode and calendar month, by month."""
     schema = f"pincode string, month_start date, {_TOTALS}, raw_load_t double"
-    return VersionedTable(spark, f"{out_dir}/live_monthly_load", schema)
+    return VersionedTable(spark, f"{out_dir}/live_monthly_load", schema, F.col("month_start"))
 
 
 def start_monthly_load(rows: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:

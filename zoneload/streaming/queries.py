@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from zoneload.operators.reuse import materialize
 from zoneload.sources.versioned import VersionedTable
 
 
@@ -28,8 +29,5 @@ def finish(*queries: StreamingQuery) -> None:
 
 def upsert_batch(table: VersionedTable, keys: Sequence[str], changed: DataFrame, batch_id: int) -> None:
     """Upsert the changed rows of a streaming aggregate, once per micro-batch."""
-    if table.has_applied(batch_id):
-        # Spark saves an aggregate's state only while its output is read, so a replayed batch is read regardless.
-        changed.write.format("noop").mode("overwrite").save()
-    else:
-        table.upsert(batch_id, changed, keys)
+    # Spark saves an aggregate's state only while its output is read, so even a replayed batch is read.
+    table.upsert(batch_id, materialize(changed), keys)
