@@ -115,7 +115,7 @@ def test_a_scaler_without_spread_or_without_data(spark):
 
 
 def test_mahalanobis_distances(spark, data_dir):
-    parts = by_sql(data_dir, "load_contributions").to_pandas()
+    parts = by_sql(data_dir, "load_drivers").to_pandas()
     loads = parts.pivot_table("contribution", "pincode", "feed", "sum")[["enrolment", "biometric", "demographics"]]
     centred = (loads - loads.mean()).to_numpy()
     loads["distance"] = np.sqrt((centred @ np.linalg.inv(np.cov(centred.T, ddof=0)) * centred).sum(axis=1))
@@ -155,7 +155,16 @@ def test_the_forecast_does_not_see_its_month(spark, sample_dir):
 
 def test_a_forecast_from_next_to_no_history(spark):
     loads = frame(spark, [("110001", 99, 30.0), ("110002", 3, -5.0)], "pincode string, month_no int, load double")
-    assert_same_rows(forecast.forecast_month(loads, 100), [("110001", 30.0, 0.0, 10.0), ("110002", 0.0, 0.0, 0.0)])
+    recent, silent = sorted(forecast.forecast_month(loads, 100).collect())
+    assert (recent[:3], silent) == (("110001", 30.0, 0.0), ("110002", 0.0, 0.0, 0.0)) and 0 <= recent.forecast <= 30
+
+
+def test_the_forecast_learns_from_months_long_past(spark):
+    """Years ago loads halved from month to month, and nothing else is known."""
+    halving = [(f"{key:06d}", 10 + month, 64 / 2**month) for key in range(200) for month in range(12)]
+    loads = frame(spark, [*halving, ("110001", 99, 30.0)], "pincode string, month_no int, load double")
+    (row,) = forecast.forecast_month(loads, 100).where("pincode = '110001'").collect()
+    assert row.forecast == pytest.approx(15, rel=0.05)
 
 
 def test_escalation_outcomes(spark, data_dir):
@@ -221,7 +230,7 @@ def test_planted_segments_are_recovered(spark):
 
 def test_segments_are_compact_and_stable(spark, sample_dir, out_dir):
     result = segments.demand_segments(spark, sample_dir, out_dir).toPandas().set_index("pincode").sort_index()
-    parts = by_sql(sample_dir, "load_contributions").to_pandas()
+    parts = by_sql(sample_dir, "load_drivers").to_pandas()
     people = parts.pivot(index="pincode", columns=["feed", "bucket"], values="people").clip(lower=0)
     people = people[people.sum(axis=1) > 0]
     assert result.people.to_dict() == pytest.approx(people.sum(axis=1).to_dict())

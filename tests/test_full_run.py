@@ -11,8 +11,8 @@ import pytest
 from tests.support import box, csv_rows, feature, part_files, rows_of, write_tables
 from zoneload import cli
 from zoneload.errors import MissingColumnsError, NoMatchError, StageNotReadyError, ZoneloadError
+from zoneload.plans.incremental.deliveries import import_deliveries
 from zoneload.plans.runs.stages import STAGES, Run
-from zoneload.sources.feed_folders import import_deliveries
 
 # Made-up input. The highest scorer, 643001, has no position, so it shapes the z-scores but not the index.
 FILES = {

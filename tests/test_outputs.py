@@ -105,6 +105,6 @@ def test_every_occupied_tile_is_rendered(spark, request, out_dir, folder):
     data_dir = request.getfixturevalue(folder)
     occupied = heat_raster_tiles(spark, data_dir, out_dir).where(F.col("points") > 0)
     columns = ["zoom", "tile_x", "tile_y", "points"]
-    expected = [row.values() for row in by_sql(data_dir, "map_tiles").select(columns).to_pylist() if row["zoom"] <= 8]
+    expected = [row.values() for row in by_sql(data_dir, "map_tiles").select(columns).to_pylist()]
     assert_same_rows(occupied.select(columns), expected)
     assert all(decode_png(tile.png)[..., 3].max() >= 51 for tile in occupied.collect())

@@ -74,7 +74,13 @@ def test_scoring_reads_no_place_names(plans_of):
 def test_each_merge_asks_the_scan_for_its_own_deliveries_only(plans_of):
     scans = [step for step in plans_of("monthly_totals_merge") if "FileScan" in step and "txn_date" in step]
     assert len(scans) == 3
-    assert all("GreaterThan(received_at" in scan for scan in scans[1:])
+    assert all("GreaterThanOrEqual(received_at" in scan and "LessThanOrEqual(received_at" in scan for scan in scans)
+
+
+def test_uploads_are_parsed_once_and_their_content_is_shuffled_once(plans_of):
+    steps = plans_of("clean_feed_files")
+    (plan,) = (plan for plan in "\n".join(steps).split("== Physical Plan ==") if "content:binary" in plan)
+    assert plan.count("content:binary") == plan.count("Exchange hashpartitioning") == 1
 
 
 def test_offices_are_tested_against_the_boundary_without_being_shuffled(plans_of):

@@ -24,9 +24,9 @@ from tests.support import (
 )
 from zoneload.catalog import JOBS
 from zoneload.config import Period
-from zoneload.operators import joins
+from zoneload.errors import InputChangedError
 from zoneload.sources.folders import Journal
-from zoneload.streaming import intake, loads
+from zoneload.streaming import arrivals, districts, intake, loads
 from zoneload.streaming.arrivals import stream_feed_rows
 
 BATCHED_JOBS = [
@@ -56,7 +56,7 @@ def split_by_arrival(data_dir: str) -> tuple[dict, dict]:
     return early, late
 
 
-@pytest.mark.parametrize("name", sorted({*BATCHED_JOBS, *STREAMS} - {"tier_history"}))
+@pytest.mark.parametrize("name", sorted({*BATCHED_JOBS, *STREAMS}))
 def test_a_second_run_takes_in_only_what_is_new(spark, awkward_dir, tmp_path, out_dir, name):
     early, late = split_by_arrival(awkward_dir)
     data_dir = write_tables(tmp_path / "data", **early)
@@ -70,6 +70,93 @@ def test_a_second_run_takes_in_only_what_is_new(spark, awkward_dir, tmp_path, ou
         assert_matches_sql(JOBS[name](spark, data_dir, out_dir), data_dir, name)
 
 
+def delivered(row_id: int, received: str, day: str, pincode: str, *counts: int) -> tuple:
+    return row_id, "d.csv", at(received), day, "S", "D", pincode, *map(str, counts)
+
+
+def three_months(folder: Path) -> str:
+    """Enrolments from January to March, the last of them received on 11 March."""
+    served = enumerate(itertools.product((1, 2, 3), ("110001", "110002", "110003")))
+    rows = [delivered(n, f"2025-0{month}-11", f"10-{month}-2025", key, 0, 0, 1000 + n) for n, (month, key) in served]
+    return write_tables(folder, enrolment_feed=rows, postal_directory=[(1, "110001", "D", "S", "1", "1")])
+
+
+@pytest.mark.parametrize(
+    "name", ["monthly_totals_merge", "tier_history", "stream_district_windows", "stream_surge_alerts"]
+)
+def test_rows_at_the_last_instant_a_lagging_feed_and_a_new_month(spark, tmp_path, out_dir, name):
+    data_dir = three_months(tmp_path / "data")
+    JOBS[name](spark, data_dir, out_dir)
+    add_rows(data_dir, "biometric_feed", [delivered(1, "2025-03-11", "10-3-2025", "110001", 900, 900)])
+    lagging = [delivered(n, "2025-03-10", "9-3-2025", "110002", 0, 0) for n in range(9)]
+    add_rows(data_dir, "demographics_feed", [*lagging, delivered(9, "2025-03-10", "9-3-2025", "110001", 900, 900)])
+    assert_matches_sql(JOBS[name](spark, data_dir, out_dir), data_dir, name)
+
+    add_rows(data_dir, "enrolment_feed", [delivered(99, "2025-04-02", "1-4-2025", "110002", 0, 0, 50_000)])
+    expected = by_sql(data_dir, name)
+    spoil(Path(data_dir).glob("*_feed.parquet/part-0.parquet"))
+    assert_same_rows(JOBS[name](spark, data_dir, out_dir), expected)
+
+
+def spoil(files) -> None:
+    """Corrupt files on purpose, keeping their length, so that any attempt to read them fails."""
+    for path in files:
+        path.write_bytes(b"?" * path.stat().st_size)
+
+
+@pytest.mark.parametrize(
+    "name", ["monthly_totals_merge", *sorted(set(STREAMS) - {"stream_clean_feeds", "stream_priority_list"})]
+)
+def test_a_batch_neither_reads_nor_writes_other_partitions(spark, tmp_path, out_dir, name):
+    data_dir = three_months(tmp_path / "data")
+    JOBS[name](spark, data_dir, out_dir)
+    earlier = set(Path(out_dir).glob("*/part=*/commit=*"))
+    spoil(part for version in earlier for part in version.glob("*.parquet"))
+    add_rows(data_dir, "enrolment_feed", [delivered(99, "2025-06-30", "30-6-2025", "110001", 0, 0, 5000)])
+    JOBS[name](spark, data_dir, out_dir)
+    written = {version.parent.name for version in set(Path(out_dir).glob("*/part=*/commit=*")) - earlier}
+    assert earlier and written in ({"part=June"}, {"part=2025-06-01"}, {"part=2025-06-30"})
+
+
+def test_a_rewritten_table_file_stops_the_merge(spark, tmp_path, out_dir):
+    data_dir = three_months(tmp_path / "data")
+    JOBS["monthly_totals_merge"](spark, data_dir, out_dir, batches=1)
+    part = f"{data_dir}/enrolment_feed.parquet/part-0.parquet"
+    pq.write_table(pq.read_table(part).slice(4), part)
+    with pytest.raises(InputChangedError, match="enrolment_feed"):
+        JOBS["monthly_totals_merge"](spark, data_dir, out_dir)
+
+
+def test_uploads_and_issues_count_whenever_they_are_loaded(spark, tmp_path, out_dir):
+    def upload(upload_id: int, name: str, day: int) -> tuple:
+        return upload_id, "biometric", name, at(f"2025-01-0{day}"), f"Month,pincode\nDec,11000{upload_id}\n".encode()
+
+    def issue(issue_id: int, day: int) -> tuple:
+        text = f"pincode,district,statename,latitude,longitude\n110001,D{issue_id},S,1,2\n"
+        return issue_id, "i.csv", at(f"2025-01-0{day}"), text.encode()
+
+    data_dir = write_tables(tmp_path / "data")
+    loads_in_turn = [
+        ([upload(5, "a.csv", 5), upload(6, "b.csv", 5)], [issue(5, 1)]),
+        ([upload(7, "a.csv", 5), upload(1, "b.csv", 1), upload(2, "c.csv", 1)], [issue(2, 9)]),
+    ]
+    for uploads, issues in loads_in_turn:
+        add_rows(data_dir, "feed_files", uploads)
+        add_rows(data_dir, "directory_files", issues)
+        for name in ("reupload_upsert", "geo_master_upsert"):
+            assert_matches_sql(JOBS[name](spark, data_dir, out_dir), data_dir, name)
+    folder = f"{out_dir}/uploads_in_force/cleaned_files/feed=biometric"
+    stored = (csv_rows(f"{folder}/file_name={name}.csv") for name in "abc")
+    assert [row["pincode"] for rows in stored for row in rows] == ["110007", "110006", "110002"]
+
+
+def test_micro_batches_are_bounded_by_bytes(spark, awkward_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(arrivals, "BYTES_PER_BATCH", 1000)
+    for name in ("stream_district_windows", "stream_surge_alerts"):
+        assert_matches_sql(JOBS[name](spark, awkward_dir, out_dir), awkward_dir, name)
+    assert len(list(Path(out_dir).glob("progress/*/commits/[0-9]*"))) == 6
+
+
 @pytest.mark.parametrize("name", BATCHED_JOBS)
 def test_a_stop_between_writing_and_committing(spark, awkward_dir, out_dir, monkeypatch, name):
     commits, commit = itertools.count(1), Journal.append
@@ -125,15 +212,14 @@ def test_the_stream_quarantines_the_rows_that_the_batch_job_rejects(spark, awkwa
     assert_same_rows(intake.read_intake(spark, out_dir, intake.QUARANTINE).select(rejected.column_names), rejected)
 
 
-def test_district_windows_with_a_master_too_large_to_broadcast(spark, awkward_dir, out_dir, many_tasks, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+def test_district_windows_with_a_master_too_large_to_broadcast(spark, awkward_dir, out_dir, many_tasks):
     windows = JOBS["stream_district_windows"](spark, awkward_dir, out_dir)
     assert_matches_sql(windows, awkward_dir, "stream_district_windows")
 
     records = by_sql(awkward_dir, "valid_records").to_pylist()
     delays = {(row["feed"], row["row_id"]): (row["received_day"] - row["txn_day"]).days for row in records}
     untimely = [(*key, "late" if days > 0 else "future_dated") for key, days in delays.items() if not 0 <= days <= 14]
-    assert_same_rows(spark.read.parquet(f"{out_dir}/untimely_records").select("feed", "row_id", "reason"), untimely)
+    assert_same_rows(districts.untimely_table(spark, out_dir).read().select("feed", "row_id", "reason"), untimely)
 
 
 def test_a_stream_that_keeps_running(spark, awkward_dir, tmp_path, out_dir):

@@ -11,14 +11,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, box, csv_rows, feature, frame, rows_of
-from zoneload.errors import MissingColumnsError
+from zoneload.errors import DamagedFileError, MissingColumnsError
 from zoneload.plans.directory.master import build_geo_master, load_master, store_master
 from zoneload.plans.maps.boundary import boundary_edges
 from zoneload.session import session_setting
 from zoneload.sources.csv_tables import read_csv, select_required, write_csv
 from zoneload.sources.exports import read_scores, write_scores
-from zoneload.sources.feed_folders import import_deliveries
-from zoneload.sources.tables import read_feed_rows
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 DIRECTORY_SCHEMA = "line_no long, pincode string, district string, statename string, latitude string, longitude string"
@@ -97,21 +95,20 @@ def test_features_from_a_geojson_file(spark, tmp_path):
         boundary_edges(spark, "unused", write(tmp_path / "one.geojson", shapes[0])).collect()
 
 
-def test_bulk_deliveries_are_aligned_by_name_and_split(spark, tmp_path):
-    raw, data_dir = tmp_path / "raw", str(tmp_path / "data")
-    header = "date,state,district,pincode,bio_age_5_17,bio_age_17_\n"
-    write(raw / "Biometric/large.csv", header + "".join(f"1-1-2025,É,D,{n},1,2\n" for n in range(2000)), "latin-1")
-    write(raw / "Biometric/a+b [1].csv", 'bio_age_17_,pincode,Report Date,state\n7,9,2-2-2025,"é\nx"\n', "latin-1")
-    write(raw / "Biometric/shifted.csv", header + "3-3-2025,S,D,110001,1,200,3\n")
-    write(raw / "Biometric/notes.txt", header + "ignored\n")
-    (raw / "enrolment").mkdir()
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "9000"):
-        import_deliveries(spark, str(raw), data_dir)
-
-    rows = read_feed_rows(spark, data_dir)
-    expected = [("biometric", "large.csv", "1-1-2025", "É", "D", str(n), None, "1", "2") for n in range(2000)]
-    expected.append(("biometric", "a+b [1].csv", "2-2-2025", "é\nx", None, "9", None, None, "7"))
-    expected.append(("biometric", "shifted.csv", "3-3-2025", "S", "D", None, None, "1", "200"))
-    assert_same_rows(rows.drop("row_id", "received_at"), expected)
-    assert rows.select("row_id").distinct().count() == len(expected)
-    assert len(list(Path(data_dir, "biometric_feed.parquet").glob("part-*"))) > 4
+@pytest.mark.parametrize(
+    ("line", "fault"), [('110010,"D,S,1,2\n', "never closed"), ("110010,NORTH,EAST,S,28.6,77\n", "more fields")]
+)
+def test_a_damaged_directory_stops_the_load(spark, tmp_path, line, fault):
+    lines = [f"{110000 + n},D,S,1,2\n" for n in range(1000)]
+    text = "".join(["pincode,district,statename,latitude,longitude\n", *lines[:10], line, *lines[10:]])
+    with pytest.raises(DamagedFileError, match=f"{fault}.*110010"):
+        build_geo_master(spark, "unused", directory_csv=write(tmp_path / "directory.csv", text))
+
+
+def test_only_the_file_with_a_line_break_in_a_cell_is_read_unsplit(spark, tmp_path):
+    write(tmp_path / "parts/plain.csv", "a,b\n" + "1,2\n" * 5000)
+    write(tmp_path / "parts/with a break.csv", 'a,b\n"x\ny",3\n')
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):
+        rows = read_csv(spark, str(tmp_path / "parts"), ["a"]).collect()
+    assert [row.a for row in sorted(rows)] == ["1"] * 5000 + ["x\ny"]
+    assert len({row.line_no.file_block_start for row in rows}) >= 4

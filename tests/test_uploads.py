@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, at, csv_rows, part_files, rows_of, w
 from zoneload.plans.directory.issues import read_directory_files
 from zoneload.plans.incremental.reuploads import reupload_upsert
 from zoneload.plans.uploads.audit import feed_file_audit
-from zoneload.plans.uploads.cleaning import clean_feed_files, scorable_file_rows, score_feed_files
+from zoneload.plans.uploads.cleaning import clean_feed_files, read_cleaned_files, scorable_file_rows, score_feed_files
 from zoneload.plans.uploads.layouts import infer_feed_layouts, load_inferred_uploads
 from zoneload.plans.uploads.recovery import detect_pincode_columns, ingest_unmapped_files, salvage_feed_files
 from zoneload.sources import csv_files
@@ -26,6 +26,7 @@ def upload_log(folder: Path, files: dict[str, str]) -> str:
 
 def cleaned_parts(out_dir: str, name: str) -> list[str]:
     parts = part_files(f"{out_dir}/cleaned_files/feed=biometric/file_name={name}")
+    assert {part.suffix for part in parts} == {".csv"}
     return [part.read_text(encoding="utf-8") for part in parts]
 
 
@@ -71,16 +72,18 @@ def test_a_rerun_replaces_only_the_files_it_has(spark, tmp_path, out_dir):
 
 def test_any_file_name_and_any_byte_survive_the_cleaned_folders(spark, tmp_path):
     names = [".csv", "_a.csv", "A.csv", "a.csv", "é:[1]{2}*?\\'\"+%20.csv", " a/..\n.csv"]
+    names += [f"{stem}.csv" for stem in ("x" * 246, "x" * 245 + "y", "#" * 90, "é" * 123)]
     labels = "".join(f'110001,"x{chr(byte) * 2}"\n' for byte in range(256))
     data_dir = upload_log(tmp_path, dict.fromkeys(names, "pincode,Month\n" + labels))
     assert rows_of(score_feed_files(spark, data_dir).select("records")) == [(256 * len(names),)]
     assert_same_rows(reupload_upsert(spark, data_dir).select("file_name", "records"), [(name, 256) for name in names])
 
 
-def test_scores_owe_nothing_to_files_of_an_earlier_run(spark, tmp_path, out_dir):
+def test_scoring_neither_counts_nor_erases_the_files_of_an_earlier_run(spark, tmp_path, out_dir):
     for run, pincode in enumerate(("110001", "110002")):
         data_dir = upload_log(tmp_path / str(run), {f"{run}.csv": f"pincode,Month\n{pincode},Dec\n"})
         assert rows_of(score_feed_files(spark, data_dir, out_dir).select("pincode")) == [(pincode,)]
+    assert cleaned_parts(out_dir, "0.csv") == ["Month,pincode\nDec,110001\n"]
 
 
 @pytest.mark.parametrize("records", [200, 203])
@@ -100,23 +103,29 @@ def test_feed_folders_on_disk(spark, tmp_path, out_dir):
     (raw / "Biometric/march (1).csv").write_bytes((HEADER + "1-3-2025,ORISSA,éluru,751001,1\n").encode("latin-1"))
     (raw / "Biometric/notes.txt").write_text("not a feed file")
     (raw / "Biometric/no bytes.csv").touch()
+    (raw / "Biometric/_b.csv").write_text("Month,pincode\nDec,110001\n")
 
     cleaned = clean_feed_files(spark, "unused", out_dir, raw_dir=str(raw))
-    assert rows_of(cleaned) == [("biometric", "march (1).csv", "March", "Odisha", "Éluru", "751001", None, "1", None)]
+    assert_same_rows(cleaned, [
+        ("biometric", "march (1).csv", "March", "Odisha", "Éluru", "751001", None, "1", None),
+        ("biometric", "_b.csv", "Dec", None, None, "110001", None, None, None),
+    ])
     assert findings(out_dir, "skipped_uploads", "feed", "reason") == {
         ("biometric", "empty"),
         ("enrolment", "empty_folder"),
         ("demographics", "empty_folder"),
     }
     verdicts = feed_file_audit(spark, "unused", str(raw)).select("file_name", "status")
-    assert dict(verdicts.collect()) == {"march (1).csv": "ok", "notes.txt": "not_csv", "no bytes.csv": "empty"}
+    expected = {"march (1).csv": "ok", "_b.csv": "ok", "notes.txt": "not_csv", "no bytes.csv": "empty"}
+    assert dict(verdicts.collect()) == expected
 
 
 def test_a_cleaned_line_with_too_many_fields_is_skipped_alone(spark, out_dir):
     folder = Path(out_dir, "cleaned_files/feed=biometric/file_name=edited.csv")
     folder.mkdir(parents=True)
     (folder / "part-0").write_text("pincode,Month,bio_age_17_\n110001,Dec\n110002,Dec,1,\n110003,Dec,2\n")
-    assert_same_rows(scorable_file_rows(spark, out_dir).select("pincode", "adult"), [("110001", None), ("110003", "2")])
+    rows = scorable_file_rows(read_cleaned_files(spark, f"{out_dir}/cleaned_files"), out_dir)
+    assert_same_rows(rows.select("pincode", "adult"), [("110001", None), ("110003", "2")])
 
 
 def test_salvage_stores_good_records_and_quarantines_bad_lines(spark, awkward_dir, out_dir):

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from zoneload.plans.directory import issues, master, provenance
-from zoneload.plans.feeds import quality, records, volumes
+from zoneload.plans.feeds import corrections, quality, records, volumes
 from zoneload.plans.history import activity, snapshots
-from zoneload.plans.incremental import master_updates, monthly_totals, reuploads, tier_periods
+from zoneload.plans.incremental import deliveries, master_updates, monthly_totals, reuploads, tier_periods
 from zoneload.plans.maps import boundary, heat, markers, neighbours, placement, repairs
 from zoneload.plans.models import anomalies, escalation, forecast, scaler, segments
 from zoneload.plans.reports import priority, rankings, summaries
-from zoneload.plans.runs import stages
+from zoneload.plans.runs import republishing, stages
 from zoneload.plans.scoring import outliers, scores, sensitivity
 from zoneload.plans.uploads import audit, cleaning, layouts, recovery
 from zoneload.streaming import alerts, districts, intake, loads
@@ -24,6 +24,8 @@ JOBS = {
         records.clean_feed_rows,
         records.record_scores,
         records.rejected_records,
+        corrections.apply_name_fixes,
+        corrections.recover_rejected_pincodes,
         volumes.age_mix,
         volumes.approx_active_pincodes,
         volumes.approx_score_quantiles,
@@ -47,7 +49,7 @@ JOBS = {
         scores.score_pincodes,
         scores.monthly_load,
         sensitivity.duplicate_impact,
-        sensitivity.load_contributions,
+        sensitivity.load_drivers,
         sensitivity.weight_scenarios,
         sensitivity.tier_confidence,
         priority.priority_report,
@@ -87,11 +89,13 @@ JOBS = {
         forecast.load_forecast,
         scaler.frozen_scaler,
         segments.demand_segments,
+        deliveries.append_deliveries,
         master_updates.geo_master_upsert,
         monthly_totals.monthly_totals_merge,
         reuploads.reupload_upsert,
         tier_periods.tier_history,
         stages.full_run,
+        republishing.republish_from_exports,
         alerts.stream_surge_alerts,
         districts.stream_district_windows,
         intake.stream_clean_feeds,

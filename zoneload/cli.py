@@ -11,9 +11,9 @@ from datetime import date
 from zoneload.catalog import JOBS
 from zoneload.config import Period
 from zoneload.errors import ZoneloadError
+from zoneload.plans.incremental.deliveries import import_deliveries
 from zoneload.plans.runs.stages import STAGES, run_stage
 from zoneload.session import build_session
-from zoneload.sources.feed_folders import import_deliveries
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +24,11 @@ def _period(text: str) -> Period:
     return Period(*map(date.fromisoformat, text.split("..")))
 
 
+def _zooms(text: str) -> range:
+    first, last = map(int, text.split(".."))
+    return range(first, last + 1)
+
+
 # How each parameter that a command may have is given on the command line.
 _PARAMETERS = {
     "data_dir": {"help": "folder with the input tables"},
@@ -31,6 +36,13 @@ _PARAMETERS = {
     "raw_dir": {"help": "folder with one subfolder of CSV files per feed"},
     "directory_csv": {"help": "CSV file to read in place of the postal_directory table"},
     "geojson": {"help": "GeoJSON file to read in place of the boundary_features table"},
+    "cleaned_dir": {"help": "folder of already cleaned CSV files to score as they are"},
+    "scores_json": {"help": "stored scores to publish, as a JSON array or JSON lines, in place of scoring the feeds"},
+    "master_csv": {"help": "stored geo master to publish under, in place of building one"},
+    "old_master_csv": {"help": "stored geo master to compare with"},
+    "settings": {"help": "JSON file with weights and name replacements that differ from the standard ones"},
+    "fixes_csv": {"help": "CSV file with the columns district and suggestion"},
+    "zooms": {"type": _zooms, "help": "zoom levels, as in 4..10"},
     "period": {"type": _period, "help": "reporting period, as in 2024-01-01..2025-12-31"},
     "batches": {"type": int, "help": "number of batches in which waiting input is applied"},
     "stage": {"choices": list(STAGES), "help": "the stage to run"},

@@ -31,6 +31,7 @@ DISTRICT_ALIASES = {
     "The Nilgiris": "Nilgiris",
 }
 ALIASES = {"state": STATE_ALIASES, "district": DISTRICT_ALIASES}
+Aliases = Mapping[str, Mapping[str, str | None]]
 
 # The characters with Unicode's White_Space property.
 _WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
@@ -71,14 +72,14 @@ def replace_aliases(name: Column, aliases: Mapping[str, str | None]) -> Column:
     return F.when(name.isin(*aliases), replacements[name]).otherwise(name)
 
 
-def clean_state(cell: Column) -> Column:
+def clean_state(cell: Column, aliases: Aliases = ALIASES) -> Column:
     """A typed state name in its standard spelling."""
-    return replace_aliases(tidy_name(cell), STATE_ALIASES)
+    return replace_aliases(tidy_name(cell), aliases["state"])
 
 
-def clean_district(cell: Column) -> Column:
+def clean_district(cell: Column, aliases: Aliases = ALIASES) -> Column:
     """A typed district name in its standard spelling."""
-    return replace_aliases(tidy_name(cell), DISTRICT_ALIASES)
+    return replace_aliases(tidy_name(cell), aliases["district"])
 
 
 def short_form(name: Column) -> Column:

@@ -9,31 +9,32 @@ from zoneload.config import AGE_BUCKETS, SERVICES, STANDARD_MODEL, LoadModel
 from zoneload.functions.cells import feed_pincode, is_missing, parse_count, parse_day
 from zoneload.functions.combine import add_up
 from zoneload.functions.dates import month_name
-from zoneload.functions.names import ALIASES, clean_district, clean_state, replace_aliases, tidy_name
+from zoneload.functions.names import ALIASES, Aliases, clean_district, clean_state, replace_aliases, tidy_name
 from zoneload.functions.scoring import feed_weight, record_score
 from zoneload.operators.reuse import evaluate_once
 from zoneload.session import output_folder
+from zoneload.settings import load_settings
 from zoneload.sources.exports import store
 from zoneload.sources.tables import read_feed_rows
 
 
-def clean_rows(rows: DataFrame) -> DataFrame:
+def clean_rows(rows: DataFrame, aliases: Aliases = ALIASES) -> DataFrame:
     """Give feed rows a ``Month`` name in place of their date, and standard place names. No row is dropped."""
     return evaluate_once(rows, txn_day=parse_day(F.col("txn_date"))).select(
         "feed",
         "row_id",
         month_name(F.col("txn_day")).alias("Month"),
-        clean_state(F.col("state")).alias("state"),
-        clean_district(F.col("district")).alias("district"),
+        clean_state(F.col("state"), aliases).alias("state"),
+        clean_district(F.col("district"), aliases).alias("district"),
         "pincode",
         *AGE_BUCKETS,
     )
 
 
-def with_clean_names(totals: DataFrame, *fields: str) -> DataFrame:
+def with_clean_names(totals: DataFrame, *fields: str, aliases: Aliases = ALIASES) -> DataFrame:
     """Clean ``state``, ``district`` or both in totals by spelling, which costs far less than cleaning every row."""
     tidy = evaluate_once(totals, **{field: tidy_name(F.col(field)) for field in fields})
-    return tidy.withColumns({field: replace_aliases(F.col(field), ALIASES[field]) for field in fields})
+    return tidy.withColumns({field: replace_aliases(F.col(field), aliases[field]) for field in fields})
 
 
 def check_rows(rows: DataFrame) -> DataFrame:
@@ -73,9 +74,9 @@ def to_records(rows: DataFrame, model: LoadModel = STANDARD_MODEL) -> DataFrame:
     return with_scores(valid.withColumnRenamed("valid_pincode", "pincode"), model)
 
 
-def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_records(spark: SparkSession, data_dir: str, model: LoadModel = STANDARD_MODEL) -> DataFrame:
     """The records of the three bulk feeds."""
-    return to_records(read_feed_rows(spark, data_dir))
+    return to_records(read_feed_rows(spark, data_dir), model)
 
 
 def people_per_service() -> list[Column]:
@@ -93,9 +94,9 @@ def rejected_rows(rows: DataFrame, model: LoadModel = STANDARD_MODEL) -> DataFra
     return with_scores(rejected, model).select("raw.*", rejection_reason().alias("reason"), lost_score)
 
 
-def store_cleaned_rows(rows: DataFrame, out_dir: str) -> DataFrame:
+def store_cleaned_rows(rows: DataFrame, out_dir: str, aliases: Aliases = ALIASES) -> DataFrame:
     """Write the cleaned rows with their counts to ``cleaned_rows``, one subfolder per feed."""
-    return store(clean_rows(rows), f"{out_dir}/cleaned_rows", "feed")
+    return store(clean_rows(rows, aliases), f"{out_dir}/cleaned_rows", "feed")
 
 
 def read_cleaned_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -104,9 +105,12 @@ def read_cleaned_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out_dir}/cleaned_rows")
 
 
-def clean_feed_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_feed_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: str | None = None
+) -> DataFrame:
     """Store the bulk feeds as one table with standard month and place names."""
-    return store_cleaned_rows(read_feed_rows(spark, data_dir), output_folder(spark, out_dir)).drop(*AGE_BUCKETS)
+    rows, aliases = read_feed_rows(spark, data_dir), load_settings(spark, settings).aliases
+    return store_cleaned_rows(rows, output_folder(spark, out_dir), aliases).drop(*AGE_BUCKETS)
 
 
 def record_scores(spark: SparkSession, data_dir: str) -> DataFrame:

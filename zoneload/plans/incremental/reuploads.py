@@ -2,76 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneload.operators.joins import broadcast_if_small
+from zoneload.operators.reuse import materialize
 from zoneload.plans.feeds.records import with_scores
-from zoneload.plans.uploads.cleaning import cleaned_file_rows, read_cleaned_files, write_cleaned_files
-from zoneload.plans.uploads.files import (
-    FILE_KEY,
-    is_counted,
-    is_csv,
-    is_readable,
-    latest_versions,
-    parse_uploads,
-    read_uploads,
-)
+from zoneload.plans.uploads.cleaning import clean_files, write_cleaned_files
+from zoneload.plans.uploads.files import FILE_KEY, is_counted, is_csv, is_readable, latest_versions, read_uploads
 from zoneload.session import output_folder
-from zoneload.sources.cursors import Cursor
+from zoneload.sources.backlog import unapplied_batches
 from zoneload.sources.exports import report
-from zoneload.sources.folders import Folder
 from zoneload.sources.versioned import AppendTable
 
-_UPLOAD_TIME = Cursor("uploaded_at", F.unix_micros, F.timestamp_micros)
-_LEDGER_SCHEMA = "upload_id bigint, feed string, file_name string, uploaded_at timestamp, damage string"
+_UPLOAD = ("upload_id", *FILE_KEY, "uploaded_at", "damage")
+_LEDGER_SCHEMA = (
+    "upload_id bigint, feed string, file_name string, uploaded_at timestamp, damage string, "
+    "records bigint, score double"
+)
 
 
 def upload_ledger(spark: SparkSession, store_dir: str) -> AppendTable:
-    """The uploads that have been applied. The mark is the upload time, in microseconds, that has been reached."""
+    """The uploads that have been applied, with what each held."""
     return AppendTable(spark, f"{store_dir}/upload_ledger", _LEDGER_SCHEMA)
 
 
-def apply_uploads(uploads: DataFrame, store_dir: str, through: int) -> None:
-    """Let each file's last readable upload since the previous batch, up to ``through``, replace its cleaned output.
+def apply_uploads(uploads: DataFrame, store_dir: str) -> None:
+    """Let each readable upload replace its file's cleaned output, unless a later one is in force or among them.
 
     The ledger is written last. If the job stops before that, the same files are simply written again.
     """
-    ledger = upload_ledger(uploads.sparkSession, store_dir)
-    if ledger.has_applied(through):
-        return
-    batch = parse_uploads(_UPLOAD_TIME.rows_between(uploads.where(is_csv()), ledger.mark(), through))
-    write_cleaned_files(latest_versions(batch.where(is_readable())), store_dir, keep_others=True)
-    ledger.append(through, batch.select("upload_id", *FILE_KEY, "uploaded_at", "damage").distinct())
+    ledger, cleaned = upload_ledger(uploads.sparkSession, store_dir), clean_files(uploads)
+    score = F.sum(F.when(is_counted(), F.col("score")).otherwise(0.0))
+    totals = (F.count("record_no").alias("records"), score.alias("score"))
+    entries = materialize(with_scores(cleaned).groupBy(*_UPLOAD).agg(*totals))
+    in_force = latest_versions(ledger.read().unionByName(entries).where(is_readable()))
+    winners = materialize(entries.join(in_force, "upload_id", "semi").select("upload_id"))
+    chosen = cleaned.join(broadcast_if_small(winners, 8 * winners.count()), "upload_id", "semi")
+    write_cleaned_files(chosen, store_dir, keep_others=True)
+    ledger.append(None, entries)
 
 
-def files_in_force(spark: SparkSession, store_dir: str) -> DataFrame:
+def files_in_force(ledger: DataFrame) -> DataFrame:
     """For each stored file: the upload it came from, its records and score, and whether a later upload failed."""
-    version = F.struct("uploaded_at", "upload_id")
-    in_force = (
-        upload_ledger(spark, store_dir)
-        .read()
-        .groupBy(*FILE_KEY)
-        .agg(F.max(F.when(is_readable(), version)).alias("in_force"), F.max(version).alias("latest"))
-        .where(F.col("in_force").isNotNull())
-    )
-    contents = with_scores(cleaned_file_rows(read_cleaned_files(spark, store_dir))).groupBy(*FILE_KEY).agg(
-        F.count("*").alias("records"), F.sum(F.when(is_counted(), F.col("score"))).alias("score")
-    )
-    stale = F.col("latest") > F.col("in_force")
+
+    def latest(condition: Column) -> Column:
+        return F.max(F.when(condition, F.struct("uploaded_at", "upload_id", "records", "score")))
+
+    stale = F.coalesce(F.col("failed") > F.col("in_force"), F.lit(False))
     return (
-        in_force.join(contents, FILE_KEY, "left")
-        .select(*FILE_KEY, "in_force.upload_id", "records", "score", stale.alias("stale"))
-        .fillna(0, ["records", "score"])
+        ledger.groupBy(*FILE_KEY)
+        .agg(latest(is_readable()).alias("in_force"), latest(~is_readable()).alias("failed"))
+        .where(F.col("in_force").isNotNull())
+        .select(*FILE_KEY, "in_force.upload_id", "in_force.records", "in_force.score", stale.alias("stale"))
     )
 
 
 def reupload_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Apply the upload log to the cleaned folders, so that a correction replaces a file and a damaged one does not."""
-    uploads, out_dir = read_uploads(spark, data_dir), output_folder(spark, out_dir)
+    uploads, out_dir = read_uploads(spark, data_dir).where(is_csv()), output_folder(spark, out_dir)
     store_dir = f"{out_dir}/uploads_in_force"
-    Folder(spark, f"{store_dir}/cleaned_files").create()
     ledger = upload_ledger(spark, store_dir)
-    for through in _UPLOAD_TIME.batch_ends(uploads, ledger.mark(), batches):
-        apply_uploads(uploads, store_dir, through)
-    report(ledger.read().where(~is_readable()), out_dir, "unreadable_uploads")
-    return files_in_force(spark, store_dir)
+    for batch in unapplied_batches(uploads, ledger, "upload_id", F.unix_micros("uploaded_at"), batches):
+        apply_uploads(batch, store_dir)
+    report(ledger.read().where(~is_readable()).select(*_UPLOAD), out_dir, "unreadable_uploads")
+    return files_in_force(ledger.read())

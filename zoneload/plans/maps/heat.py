@@ -11,7 +11,7 @@ from zoneload.config import EXTREME
 from zoneload.functions.geometry import mercator_x, mercator_y
 from zoneload.operators.reuse import materialize
 from zoneload.plans.maps import painting
-from zoneload.plans.maps.markers import WEB_MAP_LATITUDE_LIMIT, read_map_points
+from zoneload.plans.maps.markers import MAP_ZOOMS, WEB_MAP_LATITUDE_LIMIT, read_map_points
 from zoneload.session import output_folder
 from zoneload.sources.exports import store
 
@@ -58,7 +58,7 @@ def smooth_surface(
     )
 
 
-def raster_tiles(points: DataFrame, zooms: range = range(4, 9)) -> DataFrame:
+def raster_tiles(points: DataFrame, zooms: range = MAP_ZOOMS) -> DataFrame:
     """The blurred, colour-graded heat layer as 256-pixel Web Mercator tiles in PNG.
 
     Points are summed per pixel first, so a tile's input is bounded by its area. A pixel also goes to the
@@ -128,6 +128,9 @@ def heat_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     return smooth_surface(read_map_points(spark, data_dir))
 
 
-def heat_raster_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def heat_raster_tiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, zooms: range = MAP_ZOOMS
+) -> DataFrame:
     """Render and store the heat layer as image tiles by zoom level, so that a browser need not draw any point."""
-    return store(raster_tiles(read_map_points(spark, data_dir)), f"{output_folder(spark, out_dir)}/heat_tiles", "zoom")
+    tiles = raster_tiles(read_map_points(spark, data_dir), zooms)
+    return store(tiles, f"{output_folder(spark, out_dir)}/heat_tiles", "zoom")

@@ -16,11 +16,12 @@ from zoneload.operators.ranking import key_of_largest
 from zoneload.operators.reuse import materialize
 from zoneload.plans.directory.master import read_directory
 from zoneload.plans.maps.boundary import national_edges, read_geography
-from zoneload.plans.reports.priority import load_scores_and_master, locate, scores_and_master, store_scores_and_master
+from zoneload.plans.reports.priority import export_paths, load_exports, locate, scores_and_master
 from zoneload.session import output_folder, run_together
 from zoneload.sources.exports import store
 
 WEB_MAP_LATITUDE_LIMIT = 85
+MAP_ZOOMS = range(4, 11)
 
 _POSTAL_AREA_DIGITS = 3
 
@@ -56,22 +57,21 @@ def style_markers(points: DataFrame) -> DataFrame:
     return points.select("pincode", *POSITION, "EMA_i", "z_score", district, *style).withColumn("popup", popup)
 
 
-def publish_map_layers(spark: SparkSession, out_dir: str, boundary: Outlines) -> DataFrame:
-    """From the stored scores and master, write ``map_markers`` and ``heat_points``, and return the markers.
+def publish_map_layers(scores: DataFrame, master: DataFrame, boundary: Outlines, out_dir: str) -> DataFrame:
+    """Write ``map_markers`` and ``heat_points``, and return the markers.
 
     Markers are stored calmest first, so that a map which draws them in order has the worst on top.
     """
-    scores, master = load_scores_and_master(spark, out_dir, with_positions=True)
     markers = materialize(style_markers(map_points(scores, master, boundary)))
     run_together(
-        spark,
+        markers.sparkSession,
         lambda: store(markers.orderBy("z_score", "pincode"), f"{out_dir}/map_markers"),
         lambda: store(markers.select(*POSITION, "z_score"), f"{out_dir}/heat_points"),
     )
     return markers
 
 
-def tile_summaries(points: DataFrame, zooms: range = range(4, 11)) -> DataFrame:
+def tile_summaries(points: DataFrame, zooms: range = MAP_ZOOMS) -> DataFrame:
     """The points, the underserved ones and the worst pincode in each occupied Web Mercator tile."""
     tiles_across = F.pow(F.lit(2), "zoom")
     return (
@@ -133,16 +133,21 @@ def estimate_positions(scores: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def map_markers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, geojson: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    geojson: str | None = None,
+    scores_json: str | None = None,
+    master_csv: str | None = None,
 ) -> DataFrame:
     """Publish the coverage map's two layers: a styled marker and a heat point for each pincode in the country."""
     out_dir = output_folder(spark, out_dir)
-    _, boundary = run_together(
+    paths, boundary = run_together(
         spark,
-        lambda: store_scores_and_master(spark, data_dir, out_dir),
+        lambda: export_paths(spark, data_dir, out_dir, scores_json, master_csv),
         lambda: read_boundary(spark, data_dir, geojson),
     )
-    return publish_map_layers(spark, out_dir, boundary)
+    return publish_map_layers(*load_exports(spark, *paths, with_positions=True), boundary, out_dir)
 
 
 def map_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,9 +15,9 @@ from zoneload.errors import NoMatchError
 from zoneload.functions.scoring import criticality_index, round_index, severity
 from zoneload.operators.ranking import top_list
 from zoneload.operators.reuse import materialize
-from zoneload.plans.directory.master import load_master, read_directory, read_master, store_master
+from zoneload.plans.directory.master import build_geo_master, load_master, read_master
 from zoneload.plans.feeds.records import read_records
-from zoneload.plans.scoring.scores import score_records, store_scores, with_month
+from zoneload.plans.scoring.scores import score_pincodes, score_records
 from zoneload.session import output_folder, run_together
 from zoneload.sources.csv_tables import write_csv
 from zoneload.sources.exports import read_scores
@@ -38,21 +38,24 @@ def scores_and_master(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return scores, master
 
 
-def store_scores_and_master(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Export the scores of the bulk feeds and the geo master, from which lists and maps are published."""
+def export_paths(
+    spark: SparkSession, data_dir: str, out_dir: str, scores_json: str | None, master_csv: str | None
+) -> tuple[str, str]:
+    """Where the scores and the geo master are. One that is not named is exported from the data folder first."""
     run_together(
         spark,
-        lambda: store_scores(with_month(read_records(spark, data_dir)), out_dir),
-        lambda: store_master(read_directory(spark, data_dir), out_dir),
+        lambda: scores_json or score_pincodes(spark, data_dir, out_dir),
+        lambda: master_csv or build_geo_master(spark, data_dir, out_dir),
     )
+    return scores_json or f"{out_dir}/scores", master_csv or f"{out_dir}/geo_master"
 
 
-def load_scores_and_master(spark: SparkSession, out_dir: str, with_positions: bool) -> tuple[DataFrame, DataFrame]:
-    """Read both exports back. It is an error if one is absent or the master lacks a column."""
+def load_exports(
+    spark: SparkSession, scores_json: str, master_csv: str, with_positions: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Read stored scores and a stored master. It is an error if one is absent or the master lacks a column."""
     scores, master = run_together(
-        spark,
-        lambda: read_scores(spark, f"{out_dir}/scores"),
-        lambda: load_master(spark, f"{out_dir}/geo_master", with_positions),
+        spark, lambda: read_scores(spark, scores_json), lambda: load_master(spark, master_csv, with_positions)
     )
     return scores, master
 
@@ -77,16 +80,22 @@ def read_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade(locate(*scores_and_master(spark, data_dir)))
 
 
-def load_matched(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The graded, matched pincodes of stored exports. It is an error if there are none."""
-    matched = materialize(locate(*load_scores_and_master(spark, out_dir, with_positions=False)))
+def require_matches(scores: DataFrame, master: DataFrame) -> DataFrame:
+    """The graded, matched pincodes. It is an error if there are none."""
+    matched = materialize(locate(scores, master))
     count = matched.count()
     if not count:
-        raise NoMatchError(f"no scored pincode is in the geo master in {out_dir}; check the directory's pincodes")
+        raise NoMatchError("no scored pincode is in the geo master; check the directory's pincodes")
     log.info("%d scored pincodes are in the geo master", count)
     return grade(matched)
 
 
+def with_flag(pincodes: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    """Add a column that says whether each pincode is among the ``members``."""
+    marked = members.select("pincode", F.lit(True).alias(name))
+    return pincodes.join(marked, "pincode", "left").fillna(False, [name])
+
+
 def priority_list(matched: DataFrame, length: int = PRIORITY_LIST_LENGTH) -> DataFrame:
     """The graded pincodes with the highest z-scores, with their ``position`` and the index rounded.
 
@@ -108,8 +117,14 @@ def publish_priority_list(matched: DataFrame, out_dir: str) -> DataFrame:
     return publish(priority_list(matched), f"{out_dir}/priority_list", PUBLISHED_COLUMNS)
 
 
-def priority_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def priority_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scores_json: str | None = None,
+    master_csv: str | None = None,
+) -> DataFrame:
     """Publish the 200 pincodes whose services are under the most stress."""
     out_dir = output_folder(spark, out_dir)
-    store_scores_and_master(spark, data_dir, out_dir)
-    return publish_priority_list(load_matched(spark, out_dir), out_dir)
+    paths = export_paths(spark, data_dir, out_dir, scores_json, master_csv)
+    return publish_priority_list(require_matches(*load_exports(spark, *paths, with_positions=False)), out_dir)

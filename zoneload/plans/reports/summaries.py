@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from zoneload.functions.scoring import is_high_impact, severity_position
 from zoneload.operators.ranking import key_of_largest, running_totals, top_list
 from zoneload.plans.directory.master import geo_master, read_directory
 from zoneload.plans.feeds.records import to_records
-from zoneload.plans.reports.priority import publish, read_matched
+from zoneload.plans.reports.priority import publish, publish_priority_list, read_matched
 from zoneload.plans.scoring.scores import feed_totals, with_month
-from zoneload.session import output_folder
+from zoneload.session import output_folder, run_together
 from zoneload.sources.tables import read_feed_rows
 
 
@@ -62,6 +64,12 @@ def publish_chart(matched: DataFrame, out_dir: str, chart: str) -> DataFrame:
     return publish(CHARTS[chart](matched), f"{out_dir}/{chart}")
 
 
+def publish_reports(matched: DataFrame, out_dir: str) -> DataFrame:
+    """Write the priority list and all charts' tables side by side, and return the list."""
+    charts = (partial(publish_chart, matched, out_dir, chart) for chart in CHARTS)
+    return run_together(matched.sparkSession, partial(publish_priority_list, matched, out_dir), *charts)[0]
+
+
 def area_totals(matched: DataFrame) -> DataFrame:
     """Totals for every district, every state and the nation. A nameless pincode counts at the levels above."""
     level = F.when(F.grouping("state") == 1, "nation").when(F.grouping("district") == 1, "state").otherwise("district")

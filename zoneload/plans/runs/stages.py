@@ -22,12 +22,13 @@ from zoneload.errors import StageNotReadyError, ZoneloadError
 from zoneload.plans.directory.master import read_directory, store_master
 from zoneload.plans.feeds.records import read_cleaned_rows, store_cleaned_rows
 from zoneload.plans.maps.markers import publish_map_layers, read_boundary
-from zoneload.plans.reports.priority import load_matched, publish_priority_list
-from zoneload.plans.reports.summaries import CHARTS, publish_chart
+from zoneload.plans.reports.priority import load_exports, require_matches, with_flag
+from zoneload.plans.reports.summaries import publish_reports
 from zoneload.plans.scoring.scores import store_scores
-from zoneload.plans.uploads.cleaning import clean_uploads, labelled_records, scorable_file_rows
+from zoneload.plans.uploads.cleaning import clean_uploads, labelled_records, read_cleaned_files, scorable_file_rows
 from zoneload.plans.uploads.files import read_uploads
 from zoneload.session import output_folder, run_together
+from zoneload.settings import load_settings
 from zoneload.sources.csv_files import read_files
 from zoneload.sources.exports import store
 from zoneload.sources.folders import Folder, Journal
@@ -41,7 +42,7 @@ _WITHOUT_INPUT = _FINISHED + "without_input"
 
 @dataclass(frozen=True)
 class Run:
-    """Where a run reads and writes. Each of the last three replaces a table of ``data_dir`` with plain files."""
+    """Where a run reads and writes. ``raw_dir``, ``directory_csv`` and ``geojson`` each stand in for a table."""
 
     spark: SparkSession
     data_dir: str
@@ -49,6 +50,7 @@ class Run:
     raw_dir: str | None = None
     directory_csv: str | None = None
     geojson: str | None = None
+    settings: str | None = None
 
     def complete(self) -> None:
         """Run every stage that is not up to date, independent ones side by side."""
@@ -66,6 +68,8 @@ class Run:
             journal.append(_WITHOUT_INPUT)
             return
         read = [self._finish_note(earlier) for earlier in stage.after] + [self._describe_files(paths)]
+        if stage.setting:
+            read.append(repr(getattr(load_settings(self.spark, self.settings), stage.setting)))
         finished = _FINISHED + hashlib.sha256(" ".join(read).encode()).hexdigest()[:16]
         if not redo and journal.notes()[-1:] == [finished]:
             log.info("stage %s is up to date", name)
@@ -80,7 +84,7 @@ class Run:
         for name in ("map", "reports"):
             self._finish_note(name)
         markers = self.spark.read.schema("pincode string").parquet(f"{self.out_dir}/map_markers")
-        return _flag(self.spark.read.parquet(f"{self.out_dir}/matched_pincodes"), markers, "on_map")
+        return with_flag(self.spark.read.parquet(f"{self.out_dir}/matched_pincodes"), markers, "on_map")
 
     def had_input(self, name: str) -> bool:
         """Whether a finished stage had anything to read, and so has output."""
@@ -110,61 +114,69 @@ class Run:
         return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
-def _flag(pincodes: DataFrame, members: DataFrame, name: str) -> DataFrame:
-    marked = members.select("pincode", F.lit(True).alias(name))
-    return pincodes.join(marked, "pincode", "left").fillna(False, [name])
-
-
 def _clean_deliveries(run: Run) -> None:
-    store_cleaned_rows(read_feed_rows(run.spark, run.data_dir), run.out_dir)
+    aliases = load_settings(run.spark, run.settings).aliases
+    store_cleaned_rows(read_feed_rows(run.spark, run.data_dir), run.out_dir, aliases)
 
 
 def _clean_uploads(run: Run) -> None:
-    clean_uploads(read_uploads(run.spark, run.data_dir, run.raw_dir), run.out_dir)
+    aliases = load_settings(run.spark, run.settings).aliases
+    clean_uploads(read_uploads(run.spark, run.data_dir, run.raw_dir), run.out_dir, keep_others=False, aliases=aliases)
 
 
 def _build_master(run: Run) -> None:
     store_master(read_directory(run.spark, run.data_dir, run.directory_csv), run.out_dir)
 
 
+def _read_upload_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    return scorable_file_rows(read_cleaned_files(spark, f"{out_dir}/cleaned_files"), out_dir)
+
+
 def _score(run: Run) -> None:
-    readers = {"deliveries": read_cleaned_rows, "uploads": scorable_file_rows}
+    readers = {"deliveries": read_cleaned_rows, "uploads": _read_upload_rows}
     sources = [read(run.spark, run.out_dir) for stage, read in readers.items() if run.had_input(stage)]
     if not sources:
         raise ZoneloadError(f"there are neither feed tables nor uploads in {run.data_dir}")
-    store_scores(labelled_records(reduce(DataFrame.unionByName, sources)), run.out_dir)
+    model = load_settings(run.spark, run.settings).model
+    store_scores(labelled_records(reduce(DataFrame.unionByName, sources), model), run.out_dir, model)
 
 
-def _publish_map(run: Run) -> None:
-    publish_map_layers(run.spark, run.out_dir, read_boundary(run.spark, run.data_dir, run.geojson))
+def _exports(run: Run, with_positions: bool) -> tuple[DataFrame, DataFrame]:
+    return load_exports(run.spark, f"{run.out_dir}/scores", f"{run.out_dir}/geo_master", with_positions)
 
 
-def _publish_reports(run: Run) -> None:
-    matched = load_matched(run.spark, run.out_dir)
-    listed, *_ = run_together(
+def _publish_map(run: Run) -> None:
+    exports, boundary = run_together(
         run.spark,
-        partial(publish_priority_list, matched, run.out_dir),
-        *(partial(publish_chart, matched, run.out_dir, chart) for chart in CHARTS),
+        partial(_exports, run, with_positions=True),
+        partial(read_boundary, run.spark, run.data_dir, run.geojson),
     )
+    publish_map_layers(*exports, boundary, run.out_dir)
+
+
+def _publish_reports(run: Run) -> None:
+    matched = require_matches(*_exports(run, with_positions=False))
     graded = matched.select("pincode", "district", "state", "EMA_i", "z_score", "severity", "Criticality_Index")
-    store(_flag(graded, listed, "in_priority_list"), f"{run.out_dir}/matched_pincodes")
+    listed = publish_reports(matched, run.out_dir)
+    store(with_flag(graded, listed, "in_priority_list"), f"{run.out_dir}/matched_pincodes")
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A step of the run, the input ``tables`` that it reads and the stages that it comes ``after``."""
+    """A step of the run, the ``tables`` and the ``setting`` that it reads, and the stages that it comes ``after``."""
 
     action: Callable[[Run], None]
     tables: tuple[str, ...] = ()
     after: tuple[str, ...] = ()
     is_optional: bool = False
+    setting: str | None = None
 
 
 STAGES = {
-    "deliveries": Stage(_clean_deliveries, tables=tuple(FEED_TABLES), is_optional=True),
-    "uploads": Stage(_clean_uploads, tables=("feed_files",), is_optional=True),
+    "deliveries": Stage(_clean_deliveries, tables=tuple(FEED_TABLES), is_optional=True, setting="aliases"),
+    "uploads": Stage(_clean_uploads, tables=("feed_files",), is_optional=True, setting="aliases"),
     "master": Stage(_build_master, tables=("postal_directory",)),
-    "scores": Stage(_score, after=("deliveries", "uploads")),
+    "scores": Stage(_score, after=("deliveries", "uploads"), setting="model"),
     "map": Stage(_publish_map, tables=("boundary_features",), after=("scores", "master")),
     "reports": Stage(_publish_reports, after=("scores", "master")),
 }
@@ -177,9 +189,10 @@ def full_run(
     raw_dir: str | None = None,
     directory_csv: str | None = None,
     geojson: str | None = None,
+    settings: str | None = None,
 ) -> DataFrame:
     """Score deliveries and uploads together and publish the map layers and all reports, resuming an earlier run."""
-    run = Run(spark, data_dir, output_folder(spark, out_dir), raw_dir, directory_csv, geojson)
+    run = Run(spark, data_dir, output_folder(spark, out_dir), raw_dir, directory_csv, geojson, settings)
     run.complete()
     return run.overview()
 
@@ -192,6 +205,7 @@ def run_stage(
     raw_dir: str | None = None,
     directory_csv: str | None = None,
     geojson: str | None = None,
+    settings: str | None = None,
 ) -> None:
     """Run one stage of the full run on what the stages before it have stored."""
-    Run(spark, data_dir, out_dir, raw_dir, directory_csv, geojson).run_stage(stage)
+    Run(spark, data_dir, out_dir, raw_dir, directory_csv, geojson, settings).run_stage(stage)

@@ -18,6 +18,7 @@ from zoneload.operators.reuse import materialize
 from zoneload.operators.standardise import standardise
 from zoneload.plans.feeds.records import read_records
 from zoneload.session import output_folder, run_together
+from zoneload.settings import load_settings
 from zoneload.sources.exports import report_totals, write_scores
 
 
@@ -91,9 +92,9 @@ def score_records(records: DataFrame, model: LoadModel = STANDARD_MODEL) -> Data
     return score_months(monthly_loads(with_month(records), model)).select("pincode", "EMA_i", "z_score")
 
 
-def store_scores(labelled: DataFrame, out_dir: str) -> DataFrame:
+def store_scores(labelled: DataFrame, out_dir: str, model: LoadModel = STANDARD_MODEL) -> DataFrame:
     """Score records that have a ``Month`` label, export the result to ``scores`` and report its size."""
-    scores = score_months(monthly_loads(labelled))
+    scores = score_months(monthly_loads(labelled, model))
     totals = scores.agg(F.count("*").alias("pincodes"), F.max("max_nt").alias("max_nt"))
     run_together(
         scores.sparkSession,
@@ -103,12 +104,16 @@ def store_scores(labelled: DataFrame, out_dir: str) -> DataFrame:
     return scores
 
 
-def monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_load(spark: SparkSession, data_dir: str, settings: str | None = None) -> DataFrame:
     """Show the working behind the scores: the three feeds, the load and the weight per pincode and month."""
-    return monthly_loads(with_month(read_records(spark, data_dir)))
+    model = load_settings(spark, settings).model
+    return monthly_loads(with_month(read_records(spark, data_dir, model)), model)
 
 
-def score_pincodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_pincodes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: str | None = None
+) -> DataFrame:
     """Give every pincode in the bulk feeds its recency-weighted load and z-score, and export them as JSON."""
-    scores = store_scores(with_month(read_records(spark, data_dir)), output_folder(spark, out_dir))
+    model = load_settings(spark, settings).model
+    scores = store_scores(with_month(read_records(spark, data_dir, model)), output_folder(spark, out_dir), model)
     return scores.select("pincode", "EMA_i", "z_score")

@@ -143,6 +143,6 @@ def tier_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores_with_margins(read_records(spark, data_dir))
 
 
-def load_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each pincode's load down by service and age, to tell which kind of capacity it lacks."""
     return contributions(read_records(spark, data_dir))

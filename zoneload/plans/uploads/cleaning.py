@@ -1,148 +1,219 @@
 """The cleaned folders: one CSV output per uploaded file, and the scores that follow from them.
 
 An upload's output is the folder ``cleaned_files/feed=<feed>/file_name=<name>``. It holds UTF-8 CSV text in
-one part file, or for a very long upload in several, each with the header.
+one part file, or for a very long upload in several, each with the header. A name that is too long for a folder
+is shortened and given a hash.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneload.config import AGE_BUCKETS, FEEDS
+from zoneload.config import AGE_BUCKETS, FEEDS, STANDARD_MODEL, LoadModel
 from zoneload.functions.cells import feed_pincode
 from zoneload.functions.csv_text import join_fields
-from zoneload.operators.reuse import evaluate_once
+from zoneload.functions.names import ALIASES, Aliases, folder_name
+from zoneload.operators.joins import lookup_join
+from zoneload.operators.reuse import evaluate_once, materialize
 from zoneload.plans.feeds.records import with_scores
 from zoneload.plans.scoring.scores import store_scores
 from zoneload.plans.uploads.files import (
     CLEANED_COLUMNS,
     FILE_KEY,
     clean_records,
-    current_files,
     is_csv,
     is_readable,
-    latest_versions,
     locate_columns,
     parse_uploads,
     read_uploads,
     with_cells,
+    without_superseded,
 )
-from zoneload.session import output_folder, run_together
+from zoneload.session import output_folder, run_together, shuffle_partitions
+from zoneload.settings import load_settings
 from zoneload.sources import csv_files
 from zoneload.sources.csv_files import cell_at, file_records, parse_files, read_files, utf8
+from zoneload.sources.csv_tables import CSV_CELLS, CSV_LINES
 from zoneload.sources.exports import report
+from zoneload.sources.feed_folders import read_feed_folders
+from zoneload.sources.folders import Folder
 
 SCORING_COLUMNS = ("Month", "pincode", *AGE_BUCKETS)
 
+# File systems allow 255 bytes, of which "file_name=" takes ten.
+_LONGEST_FOLDER_NAME = 245
 
-def write_cleaned_files(files: DataFrame, out_dir: str, keep_others: bool) -> None:
-    """Write readable, parsed files in cleaned form over their earlier output.
 
-    ``Month`` comes first and the date column goes. All other columns stay, known or not. The output of
-    files that are not among ``files`` stays only with ``keep_others``.
+def upload_records(uploads: DataFrame) -> DataFrame:
+    """The records of uploads, parsed and shuffled once. One that is unreadable or has none gives a row of nulls."""
+    files = parse_uploads(uploads).withColumn("lines", F.when(is_readable(), F.col("lines")))
+    # Opening a file costs more than filling it, so all tasks are used however little text there is.
+    return file_records(files, ["upload_id"], keep_empty=True, tasks=shuffle_partitions(uploads.sparkSession))
+
+
+def with_cleaned_fields(records: DataFrame, aliases: Aliases = ALIASES) -> DataFrame:
+    """Add the :data:`CLEANED_COLUMNS`, the cleaned file's ``fields``, and where a part begins its header's ``names``.
+
+    ``Month`` comes first and the date column goes. All other columns stay, known or not.
     """
-    date_at, month_at = F.col("date_at"), F.col("Month_at")
+    date_at, month_at, record_no = F.col("date_at"), F.col("Month_at"), F.col("record_no")
     places = F.array_except(F.sequence(F.lit(1), F.size("header")), F.array(date_at, month_at))
     # Place 0, which no header has, stands for the month.
     places = F.when(date_at + month_at > 0, F.array_prepend(places, 0)).otherwise(places)
     names = F.transform("places", lambda place: F.coalesce(F.get("header", place - 1), F.lit("Month")))
-    laid_out = files.withColumn("places", places).withColumn("header_line", join_fields(names))
-
-    # Opening a file costs more than filling it, so all tasks are used however little text there is.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    records = clean_records(file_records(laid_out, FILE_KEY, keep_empty=True, tasks=tasks))
-    cleaned_cells = F.transform(
+    fields = F.transform(
         "places",
         lambda place: F.when(place == 0, F.col("Month"))
         .when(place == F.col("state_at"), F.col("state"))
         .when(place == F.col("district_at"), F.col("district"))
         .otherwise(cell_at(place)),
     )
-    record_no = F.col("record_no")
     opens_part = record_no.isNull() | ((record_no - 1) % csv_files.RECORDS_PER_PIECE == 0)
-    text = F.concat_ws(
-        "\n", F.when(opens_part, F.col("header_line")), F.when(record_no.isNotNull(), join_fields(cleaned_cells))
-    )
-    (
-        evaluate_once(records, **{name: F.col(name) for name in ("Month", "state", "district")})
-        .select(*FILE_KEY, record_no, text.alias("text"))
-        .sortWithinPartitions(*FILE_KEY, record_no)
-        .drop(record_no)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .option("maxRecordsPerFile", csv_files.RECORDS_PER_PIECE)
-        .partitionBy(*FILE_KEY)
-        .text(f"{out_dir}/cleaned_files")
+    costly = {name: F.col(name) for name in ("Month", "state", "district")}
+    return evaluate_once(clean_records(records, aliases), places=places, **costly).withColumns(
+        {"names": F.when(opens_part, names), "fields": F.when(record_no.isNotNull(), fields)}
     )
 
 
-def skipped_uploads(uploads: DataFrame) -> DataFrame:
-    """The current files that are unreadable, and the feeds that have no CSV file at all."""
-    feeds = uploads.sparkSession.range(1).select(F.explode(F.lit([feed.name for feed in FEEDS])).alias("feed"))
-    in_use = uploads.where(is_csv()).select("feed").distinct()
-    empty_folders = feeds.join(in_use, "feed", "left_anti").withColumn("reason", F.lit("empty_folder"))
-    # Judging every version before choosing the latest keeps the files' content out of the shuffle.
-    verdicts = latest_versions(parse_uploads(uploads.where(is_csv())))
-    unreadable = verdicts.where(~is_readable()).select(*FILE_KEY, F.col("damage").alias("reason"))
+def clean_files(uploads: DataFrame, aliases: Aliases = ALIASES) -> DataFrame:
+    """The cleaned :func:`upload_records`, materialised so that files, reports and results all come from one pass."""
+    cleaned = with_cleaned_fields(upload_records(uploads), aliases)
+    about_file = ("upload_id", *FILE_KEY, "uploaded_at", "damage")
+    return materialize(cleaned.select(*about_file, "record_no", "names", "fields", *CLEANED_COLUMNS))
+
+
+def is_first_row() -> Column:
+    """True for exactly one of the rows of each cleaned file."""
+    return F.coalesce("record_no", F.lit(1)) == 1
+
+
+def output_name() -> Column:
+    """The name under which a file's output is stored. In a path, an escaped character takes three bytes."""
+    name = F.col("file_name")
+    path_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""))
+    return F.when(path_bytes <= _LONGEST_FOLDER_NAME, name).otherwise(folder_name(name))
+
+
+def write_cleaned_files(cleaned: DataFrame, out_dir: str, keep_others: bool) -> None:
+    """Write materialised, readable files over their earlier output. Other files stay only with ``keep_others``.
+
+    Files of every width share one write, as ready-made lines. Spark would quote a line that holds a line break, so
+    the rare files with one in a cell are written as cells, in one write per width.
+    """
+    path, cells = f"{out_dir}/cleaned_files", F.col("cells")
+    is_broken = F.concat_ws("", "names", "fields").rlike(r"[\r\n]")
+    width = F.size(F.coalesce("names", "fields"))
+    widths = cleaned.where(is_broken).agg(F.collect_set(width)).first()[0]
+    header_and_record = F.posexplode(F.array("names", "fields")).alias("kind", "cells")
+    rows = cleaned.select("feed", output_name().alias("file_name"), "record_no", header_and_record)
+    rows = rows.where(cells.isNotNull())
+    layouts = [(~F.size(cells).isin(widths), [join_fields(cells).alias("line")], CSV_LINES)]
+    layouts += [(F.size(cells) == n_cells, _as_columns(cells, n_cells), CSV_CELLS) for n_cells in widths]
+    # Replacing single folders has them renamed one by one, so it is done only where there is something to keep.
+    keep_others = keep_others and Folder(cleaned.sparkSession, path).exists()
+    for number, (chosen, columns, dialect) in enumerate(layouts):
+        (
+            rows.where(chosen)
+            .sortWithinPartitions(*FILE_KEY, "record_no", "kind")
+            .select(*FILE_KEY, *columns)
+            .write.mode("overwrite")
+            .options(**dialect, maxRecordsPerFile=csv_files.RECORDS_PER_PIECE + 1)
+            .option("partitionOverwriteMode", "dynamic" if keep_others or number else "static")
+            .partitionBy(*FILE_KEY)
+            .csv(path)
+        )
+
+
+def _as_columns(cells: Column, n_cells: int) -> list[Column]:
+    """A lone missing cell is written as an empty text, since an empty line would be no record."""
+    missing = F.lit("" if n_cells == 1 else None)
+    return [F.coalesce(cells[place], missing).alias(f"cell_{place}") for place in range(n_cells)]
+
+
+def skipped_uploads(files: DataFrame) -> DataFrame:
+    """The files that are unreadable, and the feeds that have no file at all."""
+    feeds = files.sparkSession.range(1).select(F.explode(F.lit([feed.name for feed in FEEDS])).alias("feed"))
+    in_use = files.select("feed").distinct()
+    empty_folders = feeds.join(in_use, "feed", "anti").withColumn("reason", F.lit("empty_folder"))
+    unreadable = files.where(~is_readable()).select(*FILE_KEY, F.col("damage").alias("reason"))
     return unreadable.unionByName(empty_folders, allowMissingColumns=True)
 
 
-def clean_uploads(uploads: DataFrame, out_dir: str, keep_others: bool = False) -> DataFrame:
-    """Write the cleaned folders, report what was skipped, and return the readable files."""
-    readable = current_files(uploads).where(is_readable())
+def clean_uploads(uploads: DataFrame, out_dir: str, keep_others: bool, aliases: Aliases = ALIASES) -> DataFrame:
+    """Write the cleaned folders, report what was skipped, and return the rows of the readable files."""
+    cleaned = clean_files(without_superseded(uploads.where(is_csv())), aliases)
+    readable = cleaned.where(is_readable())
     run_together(
         uploads.sparkSession,
         lambda: write_cleaned_files(readable, out_dir, keep_others),
-        lambda: report(skipped_uploads(uploads), out_dir, "skipped_uploads"),
+        lambda: report(skipped_uploads(cleaned.where(is_first_row())), out_dir, "skipped_uploads"),
     )
     return readable
 
 
-def read_cleaned_files(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The part files of the cleaned folders, parsed, with the ``reason`` for which one cannot be scored, if any."""
-    parts = read_files(spark, [f"{out_dir}/cleaned_files"], FILE_KEY).select(*FILE_KEY, "content")
+def read_cleaned_files(spark: SparkSession, cleaned_dir: str) -> DataFrame:
+    """The ``content`` of cleaned files, laid out as they are written here or as ``.csv`` files in feed folders."""
+    if {feed.name for feed in FEEDS} & {name.lower() for name in Folder(spark, cleaned_dir).names()}:
+        return read_feed_folders(spark, cleaned_dir).where(is_csv()).select(*FILE_KEY, "content")
+    return read_files(spark, [cleaned_dir], FILE_KEY).select(*FILE_KEY, "content")
+
+
+def scorable_file_rows(files: DataFrame, out_dir: str) -> DataFrame:
+    """The cells that scoring needs, aligned by name, of the cleaned files that have a pincode and a month column.
+
+    The other files are reported. A line with too many fields is skipped, but not its file.
+    """
     reason = (
         F.when(F.col("damage") != "surplus_fields", F.col("damage"))
         .when(F.col("pincode_at") == 0, "no_pincode")
         .when(F.col("Month_at") == 0, "no_month")
     )
-    return locate_columns(parse_files(parts, utf8(F.col("content")))).withColumn("reason", reason)
-
-
-def cleaned_file_rows(parts: DataFrame) -> DataFrame:
-    """The cells that scoring needs, aligned by name. A line with too many fields is skipped, but not its file."""
-    records = file_records(parts.where(F.col("damage").isNull() | (F.col("damage") == "surplus_fields")), FILE_KEY)
-    fitting = evaluate_once(records, fits=F.size("cells") <= F.size("header")).where("fits")
-    return with_cells(fitting, *SCORING_COLUMNS).select(*FILE_KEY, *SCORING_COLUMNS)
-
-
-def scorable_file_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rows of the cleaned files that have a pincode and a month column. The other files are reported."""
-    parts = read_cleaned_files(spark, out_dir)
+    parsed = locate_columns(parse_files(files, utf8(F.col("content"))))
+    parts = materialize(parsed.withColumns({"reason": reason, "part_no": F.monotonically_increasing_id()}))
     report(parts.where(F.col("reason").isNotNull()).select(*FILE_KEY, "reason").distinct(), out_dir, "unscored_files")
-    return cleaned_file_rows(parts.where(F.col("reason").isNull())).drop("file_name")
+    records = file_records(parts.where(F.col("reason").isNull()), ["part_no"])
+    fitting = evaluate_once(records, fits=F.size("cells") <= F.size("header")).where("fits")
+    return with_cells(fitting, *SCORING_COLUMNS).select("feed", *SCORING_COLUMNS)
 
 
-def labelled_records(cleaned: DataFrame) -> DataFrame:
+def labelled_records(cleaned: DataFrame, model: LoadModel = STANDARD_MODEL) -> DataFrame:
     """The cleaned rows that count, typed and scored, under their ``Month`` label exactly as it is written."""
     keyed = evaluate_once(cleaned, pincode=feed_pincode(F.col("pincode")))
-    return with_scores(keyed.dropna(subset=["pincode", "Month"]))
+    return with_scores(keyed.dropna(subset=["pincode", "Month"]), model)
 
 
 def clean_feed_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    raw_dir: str | None = None,
+    settings: str | None = None,
 ) -> DataFrame:
     """Write a cleaned CSV for each readable feed file, with month names for dates and standard place names."""
-    files = clean_uploads(read_uploads(spark, data_dir, raw_dir), output_folder(spark, out_dir), keep_others=True)
-    return clean_records(file_records(files, FILE_KEY)).select(*FILE_KEY, *CLEANED_COLUMNS)
+    uploads, aliases = read_uploads(spark, data_dir, raw_dir), load_settings(spark, settings).aliases
+    cleaned = clean_uploads(uploads, output_folder(spark, out_dir), keep_others=True, aliases=aliases)
+    return cleaned.dropna(subset="record_no").select(*FILE_KEY, *CLEANED_COLUMNS)
 
 
 def score_feed_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    raw_dir: str | None = None,
+    cleaned_dir: str | None = None,
+    settings: str | None = None,
 ) -> DataFrame:
-    """Clean the feed files, then score the pincodes in the cleaned folders and export the scores as JSON."""
-    out_dir = output_folder(spark, out_dir)
-    clean_uploads(read_uploads(spark, data_dir, raw_dir), out_dir)
-    scores = store_scores(labelled_records(scorable_file_rows(spark, out_dir)), out_dir)
+    """Score the pincodes in a folder of cleaned files, or clean the feed files first, and export the scores as JSON."""
+    out_dir, rules = output_folder(spark, out_dir), load_settings(spark, settings)
+    if cleaned_dir:
+        files = read_cleaned_files(spark, cleaned_dir)
+    else:
+        uploads = read_uploads(spark, data_dir, raw_dir)
+        cleaned = clean_uploads(uploads, out_dir, keep_others=True, aliases=rules.aliases)
+        # Files that only earlier runs had stay in the folder, but are not scored.
+        written = cleaned.where(is_first_row()).select(F.struct("feed", output_name().alias("file_name")).alias("file"))
+        stored = read_cleaned_files(spark, f"{out_dir}/cleaned_files").withColumn("file", F.struct(*FILE_KEY))
+        files = lookup_join(stored, written, "file", F.col("file")).drop("file")
+    scores = store_scores(labelled_records(scorable_file_rows(files, out_dir), rules.model), out_dir, rules.model)
     return scores.select("pincode", "records", "EMA_i", "z_score")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneload.config import AGE_BUCKETS, SERVICES
 from zoneload.functions.cells import feed_pincode, parse_day
 from zoneload.functions.combine import first_case
 from zoneload.functions.dates import month_name
-from zoneload.functions.names import clean_district, clean_state
+from zoneload.functions.names import ALIASES, Aliases, clean_district, clean_state
+from zoneload.operators.joins import broadcast_if_small
 from zoneload.operators.ranking import first_per_group
-from zoneload.operators.reuse import evaluate_once
+from zoneload.operators.reuse import evaluate_once, materialize
 from zoneload.sources.csv_files import cell_at, column_position, latin1, parse_files
 from zoneload.sources.feed_folders import read_feed_folders
 from zoneload.sources.tables import read_table
@@ -40,6 +41,14 @@ def latest_versions(uploads: DataFrame) -> DataFrame:
     return first_per_group(uploads, FILE_KEY, [F.desc("uploaded_at"), F.desc("upload_id")])
 
 
+def without_superseded(uploads: DataFrame) -> DataFrame:
+    """Like :func:`latest_versions`, but without shuffling any content. A log row that is repeated stays so."""
+    versions = uploads.select("upload_id", *FILE_KEY, "uploaded_at")
+    newest = F.max(F.struct("uploaded_at", "upload_id")).over(Window.partitionBy(*FILE_KEY))["upload_id"]
+    superseded = materialize(versions.withColumn("newest", newest).where("upload_id != newest").select("upload_id"))
+    return uploads.join(broadcast_if_small(superseded, 8 * superseded.count()), "upload_id", "anti")
+
+
 def standard_name(field: str) -> Column:
     """A field's column name in the file's feed; null for an age bucket that the feed does not report."""
     if field not in AGE_BUCKETS:
@@ -77,12 +86,12 @@ def with_cells(records: DataFrame, *columns: str) -> DataFrame:
     return evaluate_once(records, **{name: cell_at(F.col(f"{name}_at")) for name in columns})
 
 
-def clean_records(records: DataFrame) -> DataFrame:
+def clean_records(records: DataFrame, aliases: Aliases = ALIASES) -> DataFrame:
     """Add the :data:`CLEANED_COLUMNS` to file records. A file without a date keeps its own ``Month`` labels."""
     return with_cells(records, "date", *CLEANED_COLUMNS).withColumns({
         "Month": F.when(F.col("date_at") > 0, month_name(parse_day(F.col("date")))).otherwise(F.col("Month")),
-        "state": clean_state(F.col("state")),
-        "district": clean_district(F.col("district")),
+        "state": clean_state(F.col("state"), aliases),
+        "district": clean_district(F.col("district"), aliases),
     })
 
 

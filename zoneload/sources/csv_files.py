@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 
 from zoneload.functions.cells import text_or_null
 from zoneload.functions.csv_text import first_record, fits_width, has_open_quote, split_fields, split_records
+from zoneload.operators.ranking import first_per_group
 from zoneload.operators.reuse import evaluate_once
-from zoneload.session import session_setting
+from zoneload.sources.folders import few_listing_tasks
 
 RECORDS_PER_PIECE = 50_000
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], partitions: Sequence[str] = (), **options: str) -> DataFrame:
     """One row per file under ``paths``, with the values of any ``name=value`` folders named in ``partitions``."""
-    # Left alone, Spark starts one listing task per folder, which takes longer than reading small files.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
+    with few_listing_tasks(spark):
         files = spark.read.format("binaryFile").options(**options).load(list(paths))
     return files.withColumns({name: F.lit(None).cast("string") for name in partitions if name not in files.columns})
 
@@ -75,7 +74,8 @@ def file_records(
 ) -> DataFrame:
     """One row per record of parsed files: the file's columns, ``record_no`` from 1, ``line`` and ``cells``.
 
-    ``keys`` identify a file. With ``keep_empty``, a file without records gives one row of nulls.
+    ``keys`` identify a file, and one that is listed twice counts once. With ``keep_empty``, a file without records
+    gives one row of nulls.
     """
     skipped = F.sequence(F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(RECORDS_PER_PIECE))
     pieces = (
@@ -85,7 +85,8 @@ def file_records(
     pieces = pieces.repartition(tasks, *keys, "skipped") if tasks else pieces.repartition(*keys, "skipped")
     explode = F.posexplode_outer if keep_empty else F.posexplode
     return (
-        pieces.select("*", explode("lines").alias("index", "line"))
+        first_per_group(pieces, [*keys, "skipped"], ["skipped"])
+        .select("*", explode("lines").alias("index", "line"))
         .withColumns({
             "record_no": F.col("skipped").cast("long") + F.col("index") + 1,
             "cells": split_fields(F.col("line")),

@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from zoneload.errors import MissingColumnsError
-from zoneload.functions.csv_text import has_open_quote
+from zoneload.errors import DamagedFileError, MissingColumnsError
+from zoneload.functions.csv_text import fits_width, has_open_quote
+from zoneload.sources.csv_files import utf8
+from zoneload.sources.csv_lines import line_order, scan_records
+from zoneload.sources.folders import literal_path
 
-_DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_CELLS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# For one column of ready-made lines. No text holds these non-characters, so nothing is quoted a second time.
+CSV_LINES = CSV_CELLS | {"sep": "\ufdd0", "quote": "\ufdd1", "escape": "\ufdd1", "comment": "\ufdd2"}
+_DIALECT = CSV_CELLS | {"header": "true"}
 
 
 def write_csv(table: DataFrame, path: str) -> None:
@@ -30,31 +38,43 @@ def read_csv(
 ) -> DataFrame:
     """The named columns of a UTF-8 CSV file, or of a folder of part files, as text.
 
-    Header names are matched ignoring case and padding, and an absent column is an error. ``line_no`` is added,
-    a value that sorts in the order of the lines.
+    Header names are matched ignoring case and padding. ``line_no`` is added, a value that sorts in the order of the
+    lines. It is an error if a column is absent, a quote is never closed or a record has more fields than the header.
     """
-    first_line = spark.read.text(path).where(F.col("value") != "").first()
+    lines = spark.read.text(path)
+    first_line = lines.where(F.col("value") != "").first()
     header = parse_header(first_line.value if first_line else "")
     places = _find_columns(header, columns, aliases or {}, path)
-    line_no = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return scan_by_position(spark, [path], header).select(
-        line_no.alias("line_no"), *(F.col(f"cell_{place}").alias(name) for name, place in places.items())
-    )
-
-
-def scan_by_position(
-    spark: SparkSession, paths: list[str], header: Sequence[str], encoding: str = "UTF-8"
-) -> DataFrame:
-    """The cells under ``header`` as ``cell_0`` and so on, since its own names may be empty or repeated.
-
-    Spark cannot split a file whose records may span lines, so that mode is used only if some record does.
-    """
-    spans_lines = not spark.read.text(paths).where(has_open_quote(F.col("value"))).isEmpty()
+    unusual = lines.where(~fits_width(F.col("value"), F.lit(len(header)))).select("_metadata.file_path").distinct()
+    # Spark cannot split a file whose records may span lines, so only the files that need it are read that way.
+    if spanning := {urlsplit(row.file_path).path for row in unusual.collect()}:
+        paths = {mode: [] for mode in (False, True)}
+        for uri in lines.inputFiles():
+            paths[urlsplit(uri).path in spanning].append(literal_path(unquote(uri)))
+        _require_sound(spark, paths[True], len(header))
+    else:
+        paths = {False: [path]}
+    scan = reduce(DataFrame.union, (_scan_by_position(spark, own, header, mode) for mode, own in paths.items() if own))
+    return scan.select("line_no", *(F.col(f"cell_{place}").alias(name) for name, place in places.items()))
+
+
+def _require_sound(spark: SparkSession, paths: Sequence[str], width: int) -> None:
+    record = F.col("record")
+    damaged = scan_records(spark, paths, utf8).where(~fits_width(record, F.lit(width)))
+    described = damaged.orderBy("line_no").select("file_path", has_open_quote(record), F.left(record, F.lit(200)))
+    if first := described.first():
+        file_path, is_open, text = first
+        fault = "a quote that is never closed" if is_open else "more fields than its header"
+        raise DamagedFileError(f"{unquote(file_path)} has a record with {fault}: {text}")
+
+
+def _scan_by_position(spark: SparkSession, paths: list[str], header: Sequence[str], spans_lines: bool) -> DataFrame:
+    """``line_no`` and the cells as ``cell_0`` and so on, since the header's own names may be empty or repeated."""
     numbered = [f"cell_{place}" for place in range(len(header))]
     is_unambiguous = len({name.lower() for name in header if name}) == len(header)
     schema = StructType([StructField(name, StringType()) for name in (header if is_unambiguous else numbered)])
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=spans_lines, encoding=encoding)
-    return reader.csv(paths).toDF(*numbered)
+    scan = spark.read.schema(schema).options(**_DIALECT, multiLine=spans_lines).csv(paths)
+    return scan.toDF(*numbered).select(line_order().alias("line_no"), *numbered)
 
 
 def parse_header(line: str) -> list[str]:

@@ -1,107 +1,149 @@
-"""Raw Latin-1 CSV files in one folder per feed: ``Enrolment``, ``Biometric`` and ``Demographics``, in any case.
+"""Plain files in one folder per feed: ``Enrolment``, ``Biometric`` and ``Demographics``, in any case.
 
-Files from field offices are small and are judged one by one, so they are read whole, as *uploads*. Bulk
-*deliveries* may be of any size, so they are scanned in parallel splits and stored as the Parquet feed tables.
+Files from field offices are small, so they are read whole, as *uploads*. Bulk *deliveries* may be of any size, so
+they are scanned in parallel splits. Both are judged by the same rules.
 """
 
 from __future__ import annotations
 
-import logging
-from collections import defaultdict
-from functools import reduce
+import uuid
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zoneload.config import FEEDS, Feed
-from zoneload.sources.csv_files import latin1, read_files
-from zoneload.sources.csv_tables import parse_header, scan_by_position
+from zoneload.config import FEEDS
+from zoneload.functions.csv_text import has_open_quote, split_fields
+from zoneload.operators.joins import lookup_join
+from zoneload.operators.reuse import materialize
+from zoneload.session import shared_folder
+from zoneload.sources.csv_files import RECORDS_PER_PIECE, latin1, read_files
+from zoneload.sources.csv_lines import scan_records
 from zoneload.sources.folders import Folder, literal_path
-from zoneload.sources.tables import FEED_TABLES, SCHEMAS, empty_table, feed_schema, table_path
+from zoneload.sources.tables import SCHEMAS, empty_table
 
-log = logging.getLogger(__name__)
+_LISTING = pa.schema(dict.fromkeys(("feed", "file_name", "path"), pa.string()))
 
 
-def feed_folders(spark: SparkSession, raw_dir: str) -> list[tuple[Feed, str]]:
-    """The feed folders that exist under ``raw_dir``, each with its feed."""
+def list_feed_folders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ``feed``, ``file_name`` and a readable ``path`` of every file in the feed folders, whatever its name.
+
+    The names pass through this process, as they do in any listing that Spark makes.
+    """
     root = Folder(spark, raw_dir)
     if not root.exists():
         raise FileNotFoundError(raw_dir)
-    return [(feed, f"{raw_dir}/{name}") for name in root.names() for feed in FEEDS if name.lower() == feed.name]
+    files = [
+        {"feed": feed.name, "file_name": file_name, "path": path}
+        for name in root.names()
+        for feed in FEEDS
+        if name.lower() == feed.name
+        for file_name, path in _readable_paths(spark, root.child(name))
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(files, _LISTING))
 
 
-def read_feed_folders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The folders' files in the layout of the upload log, so that every upload job can run on them."""
-    folders = feed_folders(spark, raw_dir)
-    uploads = (_read_folder(spark, path).withColumn("feed", F.lit(feed.name)) for feed, path in folders)
-    return reduce(DataFrame.unionByName, uploads, empty_table(spark, SCHEMAS["feed_files"]))
+def _readable_paths(spark: SparkSession, folder: Folder) -> Iterator[tuple[str, str]]:
+    """Spark's readers pass over names that start with ``_`` or ``.``, so those are copied to the shared folder."""
 
+    def listed(place: Folder) -> dict[str, str]:
+        return {path.rpartition("/")[2]: path for path in map(unquote, read_files(spark, [place.path]).inputFiles())}
+
+    visible = listed(folder)
+    yield from visible.items()
+    if hidden := [name for name in folder.names() if name.startswith(("_", ".")) and name not in visible]:
+        copies = Folder(spark, f"{shared_folder(spark)}/hidden-files-{uuid.uuid4().hex}")
+        copies.create()
+        for number, name in enumerate(hidden):
+            if folder.child(name).is_file():
+                folder.child(name).copy_to(copies.child(str(number)))
+        yield from ((hidden[int(number)], path) for number, path in listed(copies).items())
+
+
+def _paths_of(files: DataFrame) -> Sequence[str]:
+    return [literal_path(path) for path in files.select("path").toArrow()["path"].to_pylist()]
 
-def _read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Spark lists files without a single byte but does not scan them, so they are added from the listing."""
-    files = read_files(spark, [path])
-    scanned = files.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("modificationTime").alias("uploaded_at"), "content"
-    )
-    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
-    unscanned = (
-        spark.createDataFrame(pa.table({"file_name": names}))
-        .join(scanned, "file_name", "left_anti")
-        .select("file_name", F.timestamp_seconds(F.lit(0)), F.lit(b""))
-    )
-    return scanned.union(unscanned).withColumn("upload_id", F.xxhash64(F.lit(path), "file_name", "uploaded_at"))
 
+def _plain_path(uri: str) -> Column:
+    """A scan's file URI without escapes, and a local one with as many slashes as a listing gives it."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"^(\w+):/(?!/)", "$1:///")
 
-def read_csv_deliveries(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """A folder's ``.csv`` files in the layout of the feed's table, with their columns aligned by name.
 
-    Spark binds CSV columns by position, so files are grouped by header and each group is scanned once.
+def read_feed_folders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The folders' files in the layout of the upload log, so that every upload job can run on them."""
+    files = with_file_columns(list_feed_folders(spark, raw_dir), content=F.lit(b""))
+    files = files.withColumn("upload_id", F.xxhash64("feed", "file_name", "uploaded_at"))
+    return files.select(empty_table(spark, SCHEMAS["feed_files"]).columns)
+
+
+def with_file_columns(files: DataFrame, **if_empty: Column) -> DataFrame:
+    """Add the time ``uploaded_at`` to listed files, and their ``length`` or ``content`` as asked.
+
+    Spark lists files without a single byte but does not scan them, so they get the values given here.
     """
-    scans = (_scan_deliveries(spark, paths, header, feed) for header, paths in _paths_by_header(spark, folder).items())
-    rows = reduce(DataFrame.union, scans, empty_table(spark, feed_schema(feed)).drop("row_id"))
-    return rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    defaults = {"uploaded_at": F.timestamp_seconds(F.lit(0)), **if_empty}
+    if not (paths := _paths_of(files)):
+        return files.withColumns(defaults)
+    scanned = read_files(files.sparkSession, paths).select(
+        _plain_path("_metadata.file_path").alias("path"), F.col("modificationTime").alias("uploaded_at"), *if_empty
+    )
+    unscanned = files.join(scanned, "path", "anti").withColumns(defaults)
+    return lookup_join(scanned, files, "path", F.col("path")).unionByName(unscanned)
 
 
-def _scan_deliveries(spark: SparkSession, paths: list[str], header: tuple[str, ...], feed: Feed) -> DataFrame:
-    """The date is the first column with ``date`` in its name, and absent columns are null.
+def scan_deliveries(files: DataFrame) -> DataFrame:
+    """Listed Latin-1 files of any size as one row per record, each file under its own ``header``.
 
-    The cells of a record with surplus fields may have shifted. It loses its pincode, so that it is quarantined
-    instead of being scored.
+    The rows are those that :func:`~zoneload.sources.csv_files.file_records` gives for whole files. A file with
+    ``damage``, or without records, has a single row without a ``record_no``.
     """
-    wanted = (next((name for name in header if "date" in name.lower()), "date"), *feed.standard_header[1:])
-    if absent := [name for name in wanted if name not in header]:
-        log.warning("%d files such as %s lack the columns %s", len(paths), paths[0], ", ".join(absent))
-    cells = {name: F.col(f"cell_{header.index(name)}") if name in header else F.lit(None) for name in wanted}
-    cells["pincode"] = F.when(F.col(f"cell_{len(header)}").isNull(), cells["pincode"])
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    scan = scan_by_position(spark, paths, (*header, "surplus_field"), "ISO-8859-1")
-    return scan.select(file_name, "_metadata.file_modification_time", *cells.values())
-
-
-def _paths_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    """Fetches one row per file, which is no more than the listing that any scan of the folder holds."""
-    first_lines = (
-        spark.read.text(folder, pathGlobFilter="*.csv")
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))
-        .groupBy("file_path")
-        .agg(latin1(F.min_by("value", "line_no").cast("binary")))
+    record = F.col("record")
+    scan = scan_records(files.sparkSession, _paths_of(files), latin1)
+    in_block = Window.partitionBy("block").orderBy("line_no")
+    records = materialize(
+        scan.withColumn("block", F.struct(_plain_path("file_path").alias("path"), "line_no.file_block_start"))
+        .select("block", F.row_number().over(in_block).alias("in_block"), record)
+    )
+    in_file = Window.partitionBy("block.path").orderBy("block")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    damage = (
+        F.when(F.bool_or("is_open").over(whole_file), "open_quote")
+        .when(F.max("widest").over(whole_file) > F.size("header"), "surplus_fields")
+    )
+    blocks = materialize(
+        records.groupBy("block")
+        .agg(
+            F.count("*").alias("records"),
+            F.max(F.when(F.col("in_block") == 1, record)).alias("first_record"),
+            F.bool_or(has_open_quote(record)).alias("is_open"),
+            F.max(F.size(split_fields(record))).alias("widest"),
+        )
+        .withColumn("header", split_fields(F.first("first_record").over(in_file)))
+        .select(
+            "block",
+            "block.path",
+            "header",
+            damage.alias("damage"),
+            (F.sum("records").over(in_file) - F.col("records")).alias("before"),
+            (F.sum("records").over(whole_file) > 1).alias("has_records"),
+        )
+        .join(files, "path")
+    )
+    record_no = F.col("before") + F.col("in_block") - 1
+    is_usable = F.col("damage").isNull() & F.col("has_records")
+    numbered = (
+        lookup_join(records, blocks, "block", F.col("in_block"))
+        .where(is_usable == (record_no > 0))
+        .select(
+            *files.columns,
+            "header",
+            "damage",
+            F.when(is_usable, record_no).alias("record_no"),
+            F.when(is_usable, split_fields(record)).alias("cells"),
+        )
     )
-    paths = defaultdict(list)
-    for uri, line in sorted(first_lines.toLocalIterator()):
-        paths[tuple(parse_header(line))].append(literal_path(unquote(uri)))
-    return paths
-
-
-def import_deliveries(spark: SparkSession, raw_dir: str, data_dir: str) -> None:
-    """Store folders of bulk CSV deliveries as the three feed tables of a data folder that has none yet."""
-    folders = {feed.name: path for feed, path in feed_folders(spark, raw_dir)}
-    for table, feed in FEED_TABLES.items():
-        if feed.name in folders:
-            rows = read_csv_deliveries(spark, folders[feed.name], feed)
-        else:
-            log.warning("%s has no %s folder", raw_dir, feed.name)
-            rows = empty_table(spark, SCHEMAS[table])
-        rows.write.parquet(table_path(data_dir, table))
+    without_header = files.join(blocks, "path", "anti").withColumn("damage", F.lit("empty"))
+    piece = F.floor((F.col("record_no") - 1) / RECORDS_PER_PIECE)
+    return numbered.unionByName(without_header, allowMissingColumns=True).repartition("path", piece).drop("path")
