@@ -37,7 +37,8 @@ def said(*texts: str) -> list[dict[str, str]]:
 
 
 def masked(example: dict) -> list[str]:
-    return [example["text"][span["content_start"] : span["content_end"]] for span in example["spans"] if span["in_loss"]]
+    trained = (span for span in example["spans"] if span["in_loss"])
+    return [example["text"][span["content_start"] : span["content_end"]] for span in trained]
 
 
 @given(TURNS)
@@ -48,7 +49,8 @@ def test_any_turns_come_back_and_their_spans_tile_the_text(turns):
     assert example["text"].count("<|") == 2 * len(turns)
     spanned = [example["text"][span["start"] : span["end"]] for span in example["spans"]]
     assert spanned == [chatml.render([turn]) for turn in turns]
-    assert list(map(chatml.unescape, masked(example))) == [turn["content"] for turn in turns if turn["role"] == "assistant"]
+    answers = [turn["content"] for turn in turns if turn["role"] == "assistant"]
+    assert list(map(chatml.unescape, masked(example))) == answers
 
 
 def test_an_unknown_template_that_trims_and_has_a_preamble():

@@ -22,7 +22,7 @@ def mentions_by_hand(text: str | None) -> list[tuple[int, str]]:
 def test_the_join_finds_what_comparing_all_pairs_finds(spark, threshold):
     draw = random.Random(1)
     notices = [(f"licence-{number}", prose(number, draw.randint(1, 14), 25)) for number in range(20)]
-    docs = [(doc_id, ". ".join(prose(draw.random(), draw.randint(0, 25), 30) for _ in range(5))) for doc_id in range(40)]
+    docs = [(n, ". ".join(prose(draw.random(), draw.randint(0, 25), 30) for _ in range(5))) for n in range(40)]
     expected = [
         (doc_id, block_no, notice_no, overlap)
         for doc_id, text in docs
@@ -39,7 +39,7 @@ def test_notices_phrases_and_odd_rows(spark):
     labelled = {
         "Licensed under the GNU General\nPublic License, version 3.": ["gpl-3"],
         "It is version 2 of the General Public License that applies.": ["gpl-2"],
-        "Under the GNU Lesser General Public License, version 3. All rights reserved.": ["all-rights-reserved", "lgpl-3"],
+        "GNU Lesser General Public License, version 3. All rights reserved.": ["all-rights-reserved", "lgpl-3"],
         "under the MIT or BSD license": ["bsd", "mit"],
         "UNDER. THE. MIT. LICENSE. cc by nc cc-by-nc": ["cc-by-nc", "mit"],
         "Thunder the MIT licensee. All were reserved. Rights too.": [],
@@ -64,7 +64,8 @@ def test_the_sample(spark, sample_dir):
     for doc in read_corpus_table(spark, sample_dir).collect():
         found = dict(mentions_by_hand(doc.text))
         ends = min(found, default=None), max(found, default=None)
-        expected.append((doc.doc_id, len(plain_words(doc.text)), len(found), *ends, ",".join(sorted({*found.values()}))))
+        labels = ",".join(sorted(set(found.values())))
+        expected.append((doc.doc_id, len(plain_words(doc.text)), len(found), *ends, labels))
     rows = license_findings(spark, sample_dir).collect()
     assert_same_rows([row[:6] for row in rows], expected)
     assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) for row in rows)

@@ -63,7 +63,8 @@ def test_blocks_are_full_and_every_stretch_has_the_right_shares(spark, mix):
         assert piece.offset == len(blocks[piece.slot, piece.source])
         blocks[piece.slot, piece.source] += spaced_words(piece.text)
         wanted = slice(piece.first_word, piece.first_word + piece.n_words)
-        assert spaced_words(piece.text) in [spaced_words(text)[wanted] for doc_id, text, _ in DOCS if doc_id == piece.doc_id]
+        texts = (text for doc_id, text, _ in DOCS if doc_id == piece.doc_id)
+        assert spaced_words(piece.text) in [spaced_words(text)[wanted] for text in texts]
     slots, owners = zip(*blocks)
     assert slots == tuple(range(len(slots)))
     for source, n_blocks in Counter(owners).items():

@@ -43,7 +43,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir, out_dir):
     assert sum(len(spaced_words(piece.text)) for piece in mix) == pytest.approx(1.5 * n_words, abs=2)
 
 
-@pytest.mark.parametrize(("name", "n_kept"), [("toxicity", 12), ("exact_dedup", 9), ("near_dedup", 8), ("decontamination", 12)])
+@pytest.mark.parametrize(
+    ("name", "n_kept"), [("toxicity", 12), ("exact_dedup", 9), ("near_dedup", 8), ("decontamination", 12)]
+)
 def test_a_filter_on_odd_rows_and_on_none(spark, data_dir, name, n_kept):
     stage, odd = dict(STAGES)[name], documents(ODD_DOCS)
     kept = stage(spark, with_clashes(frame(spark, odd, SCHEMA)), data_dir)

@@ -18,7 +18,8 @@ def by_every_window(docs, window_words: int) -> list[tuple]:
             if (window := tuple(words[start : start + window_words])) in seen:
                 removed.update(range(start, start + window_words))
             seen.add(window)
-        results[doc] = (doc[0], len(words), sorted(removed), [word for at, word in enumerate(words) if at not in removed])
+        kept = [word for at, word in enumerate(words) if at not in removed]
+        results[doc] = (doc[0], len(words), sorted(removed), kept)
     return [results[doc] for doc in docs]
 
 
@@ -45,7 +46,8 @@ def test_texts_stitched_from_each_other(spark, window_words):
         for _ in range(draw.randint(1, 8)):
             source = draw.choice(texts)
             start = draw.randrange(len(source))
-            words += source[start : start + draw.choice([8, 12, window_words - 1, window_words, 2 * window_words, 300])]
+            length = draw.choice([12, 17, window_words - 1, window_words, 2 * window_words, 300])
+            words += source[start : start + length]
             words += prose(draw.random(), draw.randrange(3), 4).split()
         texts.append(words)
     docs = [(doc_id, " ".join(words)) for doc_id, words in zip(draw.sample(range(80), 80), texts)]
@@ -54,7 +56,7 @@ def test_texts_stitched_from_each_other(spark, window_words):
 
 def test_a_passage_in_every_document_and_texts_that_repeat_themselves(spark, many_tasks):
     passage, long = prose(-1, 30), prose(-2, 40_000)
-    docs = [(number, f"{prose(number, number % 3, 3)}\n{passage}\t{prose(number + 0.5, 5, 2)}") for number in range(2000)]
+    docs = [(n, f"{prose(n, n % 3, 3)}\n{passage}\t{prose(n + 0.5, 5, 2)}") for n in range(2000)]
     docs += [(3000, "la " * 2000), (3001, "do re mi " * 9), (3002, long), (3003, f"x {long}"), (None, passage)]
     docs += [(3004, prose(-3, 25)), (3004, prose(-3, 25)), (3005, prose(-4, 25)), (3005, prose(-4, 26))]
     assert_as_by_every_window(spark, docs, 20)

@@ -29,8 +29,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window_words: i
     """Mark the words of each whole text that lie in a window of a benchmark item (``item_id``, ``text``).
 
     A window is ``window_words`` consecutive words, or all the words of a shorter item. Case and punctuation do not
-    matter. The new columns are ``n_words``, the marked ``spans`` (``start`` and ``length`` in words), the ``clean_text``
-    without their ``n_removed`` words, the ``item_ids`` found as sorted strings, and whether the text is
+    matter. The new columns are ``n_words``, the marked ``spans`` (``start`` and ``length`` in words), the
+    ``clean_text`` without their ``n_removed`` words, the ``item_ids`` found as sorted strings, and whether the text is
     ``contaminated``: some words are marked, and they are at least ``share`` of all.
 
     A null text has no words, in either table. An item without an id marks words but is not listed, and items that
@@ -114,7 +114,9 @@ def _hits(words: Words, hash_set: Mapping, lengths: Sequence[int]) -> Iterator[t
         low, high = (np.searchsorted(hash_set["hashes"], hashes[likely], side) for side in ("left", "right"))
         for first, *entries in np.column_stack([firsts[likely], low, high])[low < high].tolist():
             window = words.window(first, length)
-            yield from ((first, length, entry) for entry in range(*entries) if hash_set["windows"][entry].as_py() == window)
+            for entry in range(*entries):
+                if hash_set["windows"][entry].as_py() == window:
+                    yield first, length, entry
 
 
 def _search_by_join(docs: DataFrame, windows: DataFrame, lengths: Sequence[int]) -> DataFrame:

@@ -117,7 +117,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         sizes = byte_lengths(texts) + _N_FEATURES
         return pa.concat_arrays([model.predict(texts[rows]) for rows in chunks(sizes)])
 
-    return with_fields(docs, F.arrow_udf(predict, "lang_pred string, score double")(F.when(_has_letter(), whole_text())))
+    prediction = F.arrow_udf(predict, "lang_pred string, score double")(F.when(_has_letter(), whole_text()))
+    return with_fields(docs, prediction)
 
 
 def _has_letter() -> Column:

@@ -42,7 +42,7 @@ class Mix:
 
 def mix_sources(docs: DataFrame, weights: DataFrame, *, total_share: float = 1.0, max_repeats: float = 1.0,
                 block_words: int = 2048, seed: int = 0) -> Mix:
-    """Schedule ``total_share`` times the words of ``docs``, divided by the ``weight`` of each ``source`` in ``weights``.
+    """Schedule ``total_share`` times the words of ``docs``, divided by ``weights`` (``source``, ``weight``).
 
     No source gives more than ``max_repeats`` times its size. What that withholds goes to the others by weight, as far
     as they have it. A source gives its target rounded to a word, so only its last block is short, and it repeats no

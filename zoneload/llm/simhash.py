@@ -61,10 +61,10 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
 def group_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Group the documents that are connected by fingerprints which differ in at most ``max_distance`` bits.
 
-    There is one row for each row of ``docs``: ``doc_id`` and its key, the ``fingerprint``, the smallest id in its group as
-    ``component_id``, and whether it is the group's ``first`` document. A null text is empty and links like any other.
-    A null id comes after all others, so ``component_id`` is null only if the group has no id. Rows that share an id are
-    grouped each by its own text. Other columns are ignored, and no rows give no rows.
+    There is one row for each row of ``docs``: ``doc_id`` and its key, the ``fingerprint``, the smallest id in its group
+    as ``component_id``, and whether it is the group's ``first`` document. A null text is empty and links like any
+    other. A null id comes after all others, so ``component_id`` is null only if the group has no id. Rows that share an
+    id are grouped each by its own text. Other columns are ignored, and no rows give no rows.
     """
     prints = materialize(docs.select("doc_id", *doc_key(), simhash(whole_text(), shingle_words).alias("fingerprint")))
     # Copies become one node here, so their number does not matter to the search.
@@ -72,7 +72,8 @@ def group_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distan
     roots = connected_components(spanning_links(nodes.select("fingerprint"), max_distance)).toDF("fingerprint", "root")
     linked = materialize(nodes.join(roots, "fingerprint"))
     own_leaders = nodes.select(F.col("fingerprint").alias("root"), "leader")
-    leaders = linked.select("root", "leader").unionByName(own_leaders).groupBy("root").agg(F.min("leader").alias("leader"))
+    members = linked.select("root", "leader").unionByName(own_leaders)
+    leaders = members.groupBy("root").agg(F.min("leader").alias("leader"))
     of_roots = leaders.withColumnRenamed("root", "fingerprint").join(linked, "fingerprint", "anti")
     of_others = salted_join(linked.drop("leader"), leaders, ["root"], ["fingerprint"]).drop("root")
     return salted_join(prints, of_roots.unionByName(of_others), ["fingerprint"], DOC_KEY).select(
@@ -83,7 +84,7 @@ def group_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distan
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Exactly one row, with all its columns, of each group of :func:`group_near_duplicates`: that of its first document."""
+    """Exactly one row, with all its columns, of the first document of each group of :func:`group_near_duplicates`."""
     groups = group_near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance)
     rows = first_per_group(docs.select(*doc_key(), F.struct("*").alias("row")), DOC_KEY, ["row.doc_id"])
     return rows.join(groups.where("first").select(*DOC_KEY).distinct(), DOC_KEY, "semi").select("row.*")
