@@ -1,8 +1,8 @@
 """From raw documents to a training mix: drop toxic texts, copies, near copies and benchmark leaks, then mix the rest.
 
 A stage takes ``(spark, docs, data_dir)`` and works on all of ``docs``. The first four return the rows that they keep,
-unchanged. Columns beyond :data:`DOCUMENT_COLUMNS` are dropped whatever their names, a null text counts as empty, ids may
-be null or repeated, and no rows give no rows.
+unchanged. Columns beyond :data:`DOCUMENT_COLUMNS` are dropped whatever their names, a null text counts as empty, ids
+may be null or repeated, and no rows give no rows.
 """
 
 from __future__ import annotations
