@@ -13,7 +13,7 @@ from zoneload.errors import NoMatchError
 
 STATED_JOBS = sorted(set(JOBS) & set(plain_sql.names()))
 RANKING_PACKAGES = ("scoring", "reports", "maps", "models")
-JOBS_THAT_NEED_A_MATCH = ("priority_report", "full_run")
+JOBS_THAT_NEED_A_MATCH = ("priority_report", "full_run", "republish_from_exports")
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
@@ -26,6 +26,12 @@ def test_awkward_tables_spread_over_many_tasks(spark, awkward_dir, many_tasks, n
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)
 
 
+def test_appended_deliveries_hold_every_readable_record_once(spark, awkward_dir):
+    rows = JOBS["append_deliveries"](spark, awkward_dir)
+    assert_matches_sql(rows.drop("row_id"), awkward_dir, "appended_records")
+    assert rows.groupBy("row_id").count().where("count > 1 OR row_id IS NULL").isEmpty()
+
+
 @pytest.mark.parametrize(
     "name", [name for name, job in JOBS.items() if job.__module__.split(".")[-2] in RANKING_PACKAGES]
 )

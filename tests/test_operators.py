@@ -14,6 +14,7 @@ from zoneload.operators import fuzzy, joins
 from zoneload.operators.components import connected_components
 from zoneload.operators.fuzzy import close_pairs
 from zoneload.operators.ranking import exact_medians, running_totals, top_list, top_per_group
+from zoneload.operators.skew import salted_join, shared_rows
 from zoneload.operators.standardise import standardise, standardise_within
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -134,3 +135,17 @@ def test_names_with_a_long_common_start_are_not_all_compared(spark, monkeypatch)
     typed, known = frame(spark, [(name + "s",) for name in names], "a string"), frame(spark, zip(names), "b string")
     assert_same_rows(close_pairs(typed, "a", known, "b"), [(name + "s", name, 1) for name in names])
     assert compared[0].count() < 2 * len(names)
+
+
+def test_a_hot_key_is_spread_over_tasks_without_changing_the_result(spark, many_tasks):
+    """Key 0 has a third of the rows and key -1 one row many times. Of the others, only the multiples of 100 repeat."""
+    rows = [(0, place) for place in range(5, 4005)] + [(-1, 7)] * 2000 + [(key, key) for key in range(1, 6000)]
+    rows += [(key, -key) for key in range(100, 6000, 100)]
+    table = frame(spark, rows, "key long, place long").repartition(4)
+    expected = [(key, place, -key or 5) for key, place in rows if key % 100 == 0]
+    assert_same_rows(shared_rows(table, ["key"], ["place"]).withColumn("earliest", F.col("earliest.place")), expected)
+
+    lookup = frame(spark, [(0, "hot"), (100, "cold"), (-9, "unused")], "key long, name string")
+    joined = salted_join(table, lookup, ["key"], ["place"], "left").withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in joined], [(*row, {0: "hot", 100: "cold"}.get(row[0])) for row in rows])
+    assert len({row.task for row in joined if row.key == 0}) == 8

@@ -4,4 +4,4 @@
 writers, ``plans`` the batch jobs and ``streaming`` the jobs that follow deliveries as they arrive.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

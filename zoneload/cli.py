@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from zoneload.catalog import JOBS
@@ -17,7 +17,8 @@ from zoneload.session import build_session
 
 log = logging.getLogger(__name__)
 
-_COMMANDS = JOBS | {command.__name__: command for command in (run_stage, import_deliveries)}
+_WITHOUT_RESULT = (run_stage, import_deliveries)
+_COMMANDS = JOBS | {command.__name__: command for command in _WITHOUT_RESULT}
 
 
 def _period(text: str) -> Period:
@@ -56,22 +57,26 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
         parser.add_argument(name, default=argparse.SUPPRESS, **_PARAMETERS[parameter.name])
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("zoneload", description="Find pincodes with unusually high service demand.")
-    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for name, command in _COMMANDS.items():
+def _parser(commands: Mapping[str, Callable], description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("zoneload", description=description)
+    subparsers = parser.add_subparsers(dest="command", metavar="command", required=True)
+    for name, command in commands.items():
         summary = inspect.getdoc(command).splitlines()[0]
-        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser = subparsers.add_parser(name, help=summary, description=summary)
         _add_parameters(subparser, command)
-        if name in JOBS:
+        if command not in _WITHOUT_RESULT:
             subparser.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing it")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    commands: Mapping[str, Callable] = _COMMANDS,
+    description: str = "Find pincodes with unusually high service demand.",
+) -> int:
     """Run one command, and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
-    command, save_path = _COMMANDS[options.pop("command")], options.pop("save", None)
+    options = vars(_parser(commands, description).parse_args(arguments))
+    command, save_path = commands[options.pop("command")], options.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zoneload").setLevel(logging.INFO)
     try:

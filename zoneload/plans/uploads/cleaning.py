@@ -43,6 +43,8 @@ SCORING_COLUMNS = ("Month", "pincode", *AGE_BUCKETS)
 
 # File systems allow 255 bytes, of which "file_name=" takes ten.
 _LONGEST_FOLDER_NAME = 245
+# On a local disk a checksum file beside each part would double their number, and make a hand-edited part unreadable.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def write_cleaned_files(cleaned: DataFrame, out_dir: str, keep_others: bool) ->
     """Write materialised, readable files over their earlier output. Other files stay only with ``keep_others``.
 
     Files of every width share one write, as ready-made lines. Spark would quote a line that holds a line break, so
-    the rare files with one in a cell are written as cells, in one write per width.
+    a width at which some cell has one gets a write of its own, as cells.
     """
     path, cells = f"{out_dir}/cleaned_files", F.col("cells")
     is_broken = F.concat_ws("", "names", "fields").rlike(r"[\r\n]")
@@ -117,9 +119,9 @@ def write_cleaned_files(cleaned: DataFrame, out_dir: str, keep_others: bool) ->
             rows.where(chosen)
             .sortWithinPartitions(*FILE_KEY, "record_no", "kind")
             .select(*FILE_KEY, *columns)
-            .write.mode("overwrite")
-            .options(**dialect, maxRecordsPerFile=csv_files.RECORDS_PER_PIECE + 1)
-            .option("partitionOverwriteMode", "dynamic" if keep_others or number else "static")
+            .write.mode("append" if number and not keep_others else "overwrite")
+            .options(**dialect, **_NO_CHECKSUM_FILES, maxRecordsPerFile=csv_files.RECORDS_PER_PIECE + 1)
+            .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
             .partitionBy(*FILE_KEY)
             .csv(path)
         )
