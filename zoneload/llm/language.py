@@ -142,12 +142,13 @@ def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
     Rows are thinned at the scan to a few times what is needed, so a language's share of the corpus does not matter
     to the shuffle.
     """
-    usable = labelled.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset="lang").where(_has_letter())
+    usable = labelled.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset="lang")
     sizes = materialize(usable.groupBy("lang").count())
     size_bytes = sizes.agg(F.sum(F.octet_length("lang") + 16)).first()[0] or 0
     thinned = (
         usable.join(broadcast_if_small(sizes, size_bytes), "lang")
         .where(F.pmod(F.xxhash64("doc_id", "text"), F.col("count")) < 2 * per_language)
+        .where(_has_letter())
         .select("lang", "text")
         .distinct()
     )

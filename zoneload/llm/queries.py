@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneload.llm.chat import format_conversations
 from zoneload.llm.decontamination import find_contamination
 from zoneload.llm.exact_dedup import group_equal_texts
 from zoneload.llm.language import identify_languages, train_language_model
@@ -52,6 +53,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", F.col("rejected").alias("toxic"), "p_toxic", "p_low_quality")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation in ChatML, with the span of each turn and the assistant's words under the loss mask."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licences that each document names, and where its exact licence phrases stand."""
     return scan_licenses(read_corpus_table(spark, data_dir), threshold=0.8).select(
