@@ -1,6 +1,6 @@
 """From raw documents to a training mix: drop toxic texts, copies, near copies and benchmark leaks, then mix the rest.
 
-A stage takes ``(spark, docs, data_dir)`` and works on all of ``docs``. The first four return the rows that they keep,
+A stage takes a session, all of ``docs`` and the data folder ``sf_dir``. The first four return the rows that they keep,
 unchanged. Columns beyond :data:`DOCUMENT_COLUMNS` are dropped whatever their names, a null text counts as empty, ids
 may be null or repeated, and no rows give no rows.
 """
@@ -19,27 +19,27 @@ from zoneload.session import output_folder
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier chain rejects, having learnt from the folder's labels. A text without words stays."""
-    return queries.judge_toxicity(docs, data_dir).where(~F.col("rejected")).select(DOCUMENT_COLUMNS)
+    return queries.judge_toxicity(docs, sf_dir).where(~F.col("rejected")).select(DOCUMENT_COLUMNS)
 
 
-def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep exactly one row of each text, that with the largest id."""
     return group_equal_texts(docs.select(DOCUMENT_COLUMNS)).where("kept").select(DOCUMENT_COLUMNS)
 
 
-def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep exactly one row of each group of close SimHash fingerprints, that with the smallest id."""
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), **queries.SIMHASH_SETTINGS)
 
 
-def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the folder's benchmark contaminates. A text without words stays."""
-    return queries.judge_contamination(docs, data_dir).where(~F.col("contaminated")).select(DOCUMENT_COLUMNS)
+    return queries.judge_contamination(docs, sf_dir).where(~F.col("contaminated")).select(DOCUMENT_COLUMNS)
 
 
-def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: pieces of text with their ``doc_id``, to be read in order of ``slot`` and ``offset``.
 
     Every row is a document, a null source is a source, and a text without words gives no piece.
