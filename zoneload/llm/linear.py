@@ -31,13 +31,6 @@ class SparseRows:
         return SparseRows(self.columns, self.rows, self.values, self.shape[::-1])
 
 
-def stacked(blocks: Sequence[SparseRows]) -> SparseRows:
-    """The rows of several matrices, one below the other."""
-    firsts = np.cumsum([0, *(block.shape[0] for block in blocks)])
-    cells = zip(*((block.rows + first, block.columns, block.values) for block, first in zip(blocks, firsts)))
-    return SparseRows(*map(np.concatenate, cells), (firsts[-1], blocks[0].shape[1]))
-
-
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 

@@ -10,7 +10,7 @@ by class to find the telling ones, and the fits of all folds run side by side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneload.llm.linear import SparseRows, fit, logistic_loss, margins_of, sigmoid, stacked
+from zoneload.llm.linear import SparseRows, fit, logistic_loss, margins_of, sigmoid
 from zoneload.llm.text import PLAIN_WORD, whole_text, with_fields
 from zoneload.llm.tokens import Words, byte_lengths, chunks, lists_by_row, mix, struct_of
 from zoneload.operators.joins import broadcast_if_small
@@ -34,16 +34,28 @@ _PENALTY = 0.1
 _STRONG_EVIDENCE, _WEAK_EVIDENCE, _FEWEST_TERMS = 4.0, 1.0, 16
 
 
-class _Terms:
-    """Every occurrence of a term in some texts, as a row and a hashed term."""
-
-    def __init__(self, texts: pa.Array):
-        words = Words(pc.utf8_lower(texts), PLAIN_WORD)
+def _bags(texts: pa.Array, wanted: np.ndarray | None = None) -> pa.StructArray:
+    """Each text's ``n_words``, and its distinct hashed ``terms`` with their ``counts``: all, or only the ``wanted``."""
+    is_wanted, parts = np.zeros(_TERM_SPACE, np.bool_), []
+    is_wanted[slice(None) if wanted is None else wanted] = True
+    for chunk in chunks(byte_lengths(texts)):
+        words = Words(pc.utf8_lower(texts[chunk]), PLAIN_WORD)
         long_enough = [words.ends - words.starts >= n_bytes for n_bytes in _OPENING_BYTES]
         openings = (mix(~words.openings(n_bytes)[chosen]) for n_bytes, chosen in zip(_OPENING_BYTES, long_enough))
-        self.ids = np.concatenate([words.hashes(), *openings]).view(np.int64) & (_TERM_SPACE - 1)
-        self.rows = np.concatenate([words.rows, *(words.rows[chosen] for chosen in long_enough)])
-        self.n_words = words.counts
+        terms = np.concatenate([words.hashes(), *openings]).view(np.int64) & (_TERM_SPACE - 1)
+        rows = np.concatenate([words.rows, *(words.rows[chosen] for chosen in long_enough)])
+        cells, counts = np.unique((rows * _TERM_SPACE + terms)[is_wanted[terms]], return_counts=True)
+        rows, terms = np.divmod(cells, _TERM_SPACE)
+        terms, counts = (lists_by_row(rows, values.astype(np.int32), len(words.counts)) for values in (terms, counts))
+        parts.append(struct_of({"n_words": words.counts, "terms": terms, "counts": counts}))
+    return pa.concat_arrays(parts)
+
+
+def _bag_of_text(wanted: np.ndarray | None = None) -> Column:
+    def bags(texts: pa.Array) -> pa.Array:
+        return _bags(texts, wanted)
+
+    return F.arrow_udf(bags, "n_words long, terms array<int>, counts array<int>")("text")
 
 
 @dataclass(frozen=True)
@@ -55,24 +67,23 @@ class Link:
     log_ratios: np.ndarray
     weights: np.ndarray | None = None
 
-    def features(self, terms: _Terms, earlier: np.ndarray) -> SparseRows:
+    def features(self, bags: pa.StructArray, earlier: np.ndarray) -> SparseRows:
         """Damped term counts, scaled by their log count ratios (Wang and Manning, 2012), and then ``earlier``.
 
         A term weighs less in a long text, where it is more likely to occur by chance.
         """
-        is_known = np.zeros(_TERM_SPACE, np.bool_)
-        is_known[self.terms] = True
-        found, width = is_known[terms.ids], len(self.terms)
-        cells = terms.rows[found] * width + np.searchsorted(self.terms, terms.ids[found])
-        cells, counts = np.unique(cells, return_counts=True)
-        rows, columns = np.divmod(cells, width)
-        values = np.log1p(counts) * self.log_ratios[columns] / (1 + terms.n_words[rows] / 100) ** 0.25
+        n_words, terms, counts = bags.flatten()
+        own = np.isin(terms.flatten(), self.terms)
+        rows = np.repeat(np.arange(len(bags)), terms.value_lengths())[own]
+        columns = np.searchsorted(self.terms, terms.flatten().to_numpy()[own])
+        damping = (1 + n_words.to_numpy() / 100) ** 0.25
+        values = np.log1p(counts.flatten().to_numpy()[own]) * self.log_ratios[columns] / damping[rows]
         more_rows, more_columns = (index.ravel() for index in np.indices(earlier.shape))
         return SparseRows(
             np.append(rows, more_rows),
-            np.append(columns, width + more_columns),
+            np.append(columns, len(self.terms) + more_columns),
             np.append(values, earlier),
-            (len(earlier), width + earlier.shape[1]),
+            (len(earlier), len(self.terms) + earlier.shape[1]),
         )
 
 
@@ -104,8 +115,7 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link], thresholds: Mapping[s
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        parts = [_probabilities(chain, _Terms(texts[rows])) for rows in chunks(byte_lengths(texts))]
-        scores = dict(zip((link.category for link in chain), np.concatenate(parts).T))
+        scores = dict(zip((link.category for link in chain), _probabilities(chain, texts).T))
         rejected = np.zeros(len(texts), np.bool_)
         for category, threshold in thresholds.items():
             rejected |= scores[category] > threshold
@@ -117,11 +127,15 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link], thresholds: Mapping[s
     return with_fields(docs, F.arrow_udf(score, fields)(whole_text()))
 
 
-def _probabilities(chain: Sequence[Link], terms: _Terms) -> np.ndarray:
-    earlier = np.empty((len(terms.n_words), 0))
+def _terms_of(links: Sequence[Link]) -> np.ndarray:
+    return np.concatenate([link.terms for link in links])
+
+
+def _probabilities(chain: Sequence[Link], texts: pa.Array) -> np.ndarray:
+    bags, earlier = _bags(texts, _terms_of(chain)), np.empty((len(texts), 0))
     for link in chain:
-        earlier = np.column_stack([earlier, sigmoid(margins_of(link.features(terms, earlier), link.weights))])
-    return earlier * (terms.n_words > 0)[:, None]
+        earlier = np.column_stack([earlier, sigmoid(margins_of(link.features(bags, earlier), link.weights))])
+    return earlier * (bags.field("n_words").to_numpy() > 0)[:, None]
 
 
 def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit: int, folds: int) -> DataFrame:
@@ -150,15 +164,6 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], lim
     )
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    lists = []
-    for rows in chunks(byte_lengths(texts)):
-        terms = _Terms(texts[rows])
-        cells = np.sort(terms.rows * _TERM_SPACE + terms.ids)
-        lists.append(lists_by_row(*np.divmod(cells[np.diff(cells, prepend=-1) > 0], _TERM_SPACE), len(terms.n_words)))
-    return pa.concat_arrays(lists)
-
-
 def _telling_terms(examples: DataFrame, categories: Sequence[str], folds: int, limit: int) -> list[list[Link]]:
     """Untrained links by category and held-out fold, with the terms that the other folds tie to the category.
 
@@ -166,13 +171,17 @@ def _telling_terms(examples: DataFrame, categories: Sequence[str], folds: int, l
     """
     models = list(product(range(len(categories)), range(folds + 1)))
 
-    def by_class(amount: Column) -> list[Column]:
-        return [
-            F.sum(F.when((F.col("signs")[position] == sign) & (F.col("fold") != held_out), amount).otherwise(0))
-            .alias(f"{name}_{model}")
-            for model, (position, held_out) in enumerate(models)
-            for name, sign in (("positive", 1), ("negative", -1))
-        ]
+    texts_by_class = {
+        f"{name}_{model}": F.count_if((F.col("signs")[position] == sign) & (F.col("fold") != held_out))
+        for model, (position, held_out) in enumerate(models)
+        for name, sign in (("positive", 1), ("negative", -1))
+    }
+    counts = materialize(
+        examples.select("fold", "signs", F.explode(_bag_of_text()["terms"]).alias("term"))
+        .groupBy("term")
+        .agg(*(count.alias(name) for name, count in texts_by_class.items()))
+    )
+    totals = counts.agg(*(F.sum(name).alias(name) for name in texts_by_class)).first()
 
     def assessed(model: int) -> Column:
         positive, negative = F.col(f"positive_{model}"), F.col(f"negative_{model}")
@@ -182,16 +191,8 @@ def _telling_terms(examples: DataFrame, categories: Sequence[str], folds: int, l
         log_ratio = F.log((positive / chance + 2) / (negative / (1 - chance) + 2))
         return F.struct(F.lit(model).alias("model"), evidence.alias("evidence"), log_ratio.alias("log_ratio"))
 
-    terms = F.arrow_udf(_distinct_terms, "array<long>")("text")
-    bags = materialize(examples.select("fold", "signs", terms.cast("array<int>").alias("terms")))
-    totals = bags.agg(*by_class(F.size("terms"))).first()
-    candidates = (
-        bags.select("fold", "signs", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(*by_class(F.lit(1)))
-        .select("term", F.inline(F.array(*map(assessed, range(len(models))))))
-        .where(F.col("evidence") >= _WEAK_EVIDENCE)
-    )
+    assessments = F.inline(F.array(*map(assessed, range(len(models)))))
+    candidates = counts.select("term", assessments).where(F.col("evidence") >= _WEAK_EVIDENCE)
     best = (
         top_per_group(candidates, ["model"], [F.desc("evidence"), "term"], limit)
         .where((F.col("evidence") >= _STRONG_EVIDENCE) | (F.col("position") <= _FEWEST_TERMS))
@@ -209,29 +210,27 @@ def _fit_link(examples: DataFrame, position: int, by_fold: Sequence[Link],
               out_of_fold: Sequence[Mapping[int, float]]) -> tuple[Link, dict[int, float]]:
     """A category's link fitted on all examples, and each example's probability from the fit that held it out."""
 
-    def fit_fold(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_out, blocks, seen = key[0].as_py(), [], []
-        for batch in batches:
-            for rows in chunks(byte_lengths(batch["text"])):
-                seen.append([np.array(batch[name][rows]) for name in ("example", "fold", "sign")])
-                earlier = np.array([[known[example] for known in out_of_fold] for example in seen[-1][0].tolist()])
-                blocks.append(by_fold[held_out].features(_Terms(batch["text"][rows]), earlier))
-        (example, fold, sign), features = map(np.concatenate, zip(*seen)), stacked(blocks)
-        unseen = fold == held_out
-        weights = fit(features, np.where(unseen, 0, sign), logistic_loss, _PENALTY)
-        result = {"held_out": held_out, "weights": weights, "examples": example[unseen]}
-        result["probabilities"] = sigmoid(margins_of(features, weights))[unseen]
-        yield pa.RecordBatch.from_pylist([result])
-
+    def fit_fold(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("example")
+        held_out, example = rows["held_out"][0].as_py(), rows["example"].to_numpy()
+        earlier = np.array([[known[key] for known in out_of_fold] for key in example.tolist()])
+        features = by_fold[held_out].features(rows["bag"].combine_chunks(), earlier)
+        unseen = rows["fold"].to_numpy() == held_out
+        weights = fit(features, np.where(unseen, 0, rows["sign"].to_numpy()), logistic_loss, _PENALTY)
+        chances = sigmoid(margins_of(features, weights))[unseen]
+        result = {"held_out": held_out, "weights": weights, "examples": example[unseen], "chances": chances}
+        return pa.Table.from_pylist([result])
+
+    bag = _bag_of_text(_terms_of(by_fold))
     fits = (
-        examples.select("text", "example", "fold", F.col("signs")[position].alias("sign"))
+        examples.select("example", "fold", F.col("signs")[position].alias("sign"), bag.alias("bag"))
         .withColumn("held_out", F.explode(F.lit(list(range(len(by_fold))))))
         .repartitionById(len(by_fold), "held_out")
         .groupBy("held_out")
-        .applyInArrow(fit_fold, "held_out long, weights array<double>, examples array<long>, probabilities array<double>")
+        .applyInArrow(fit_fold, "held_out long, weights array<double>, examples array<long>, chances array<double>")
         .collect()
     )
     link = by_fold[-1]
     weights = max(fits).weights if fits else np.zeros(len(link.terms) + position + 1)
-    probabilities = {example: p for fold in fits for example, p in zip(fold.examples, fold.probabilities)}
+    probabilities = {example: p for fold in fits for example, p in zip(fold.examples, fold.chances)}
     return replace(link, weights=np.array(weights)), probabilities
