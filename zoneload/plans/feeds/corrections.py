@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneload.config import AGE_BUCKETS, LoadModel
-from zoneload.functions.cells import parse_day, text_or_null
+from zoneload.functions.cells import text_or_null
 from zoneload.functions.names import clean_district
 from zoneload.functions.scoring import damped_load, month_weight
 from zoneload.operators.joins import lookup_join
 from zoneload.operators.reuse import evaluate_once, materialize
 from zoneload.plans.directory.master import read_master
 from zoneload.plans.feeds.quality import district_alias_candidates
-from zoneload.plans.feeds.records import rejected_rows, to_records, with_clean_names
+from zoneload.plans.feeds.records import check_rows, rejection_reason, to_records, with_clean_names, with_scores
 from zoneload.plans.scoring.scores import with_month
 from zoneload.session import output_folder
 from zoneload.settings import Settings, load_settings, store_settings
@@ -111,14 +111,14 @@ def apply_name_fixes(
 def recover_rejected_pincodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Win back the records with a mistyped pincode to which just one pincode of their district fits."""
     rows = read_feed_rows(spark, data_dir)
-    mistyped = rejected_rows(rows).where(F.col("reason") == "bad_pincode")
+    is_mistyped = (rejection_reason() == "bad_pincode") & F.col("txn_day").isNotNull()
     digits = F.regexp_replace("pincode", r"\.0\z|\D", "")
     typed = F.struct(digits.alias("digits"), clean_district(F.col("district")).alias("district"))
-    dated = evaluate_once(mistyped, typed=typed, txn_day=parse_day(F.col("txn_date"))).dropna(subset="txn_day")
-    dated = materialize(dated)
+    dated = materialize(check_rows(rows).where(is_mistyped).withColumn("typed", typed))
     answers = fitting_pincodes(dated.select("typed.*").distinct(), read_master(spark, data_dir))
     answers = materialize(answers.withColumn("typed", F.struct("digits", "district")).drop("digits", "district"))
     judged = lookup_join(dated, answers, "typed", F.col("row_id"), "left").fillna({"candidates": 0})
     recovered = judged.dropna(subset="recovered_pincode").withColumn("pincode", F.col("recovered_pincode"))
     store(recovered.select(rows.columns), f"{output_folder(spark, out_dir)}/recovered_rows")
-    return judged.select("feed", "row_id", "typed.digits", "candidates", "recovered_pincode", "lost_score")
+    lost_score = F.col("score").alias("lost_score")
+    return with_scores(judged).select("feed", "row_id", "typed.digits", "candidates", "recovered_pincode", lost_score)
