@@ -121,8 +121,11 @@ class VersionedTable(_CommittedFolders):
 
     def upsert(self, mark: int, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert materialised ``rows`` into a partitioned table, replacing stored rows with the same keys."""
-        changed = self.partitions_of(rows)
-        self.update(mark, lambda stored: stored.join(rows, list(keys), "anti").unionByName(rows), changed)
+
+        def replace(stored: DataFrame) -> DataFrame:
+            return stored.join(rows, list(keys), "anti").unionByName(rows.select(stored.columns))
+
+        self.update(mark, replace, self.partitions_of(rows))
 
 
 class AppendTable(_CommittedFolders):
