@@ -2,7 +2,7 @@
 
 A difference cover is a set of remainders in which every difference occurs, modulo a period. Wherever two copies
 of a window start, some offset below the period therefore brings both onto the cover. It is enough to hash the
-short *anchors* that start there, 4 in 13 for windows of 20 words, and any repeated window shares one.
+short *anchors* that start there, 3 in 7 for windows of 20 words, and any repeated window shares one.
 
 Each later occurrence of an anchor is then extended: the words around it are compared with those around the
 earliest. Where a window differs from that source, it may still repeat another later occurrence. It does so exactly
@@ -13,6 +13,7 @@ word is removed without having been compared, and no pairs are formed among the
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import compress, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,8 @@ DIFFERENCE_COVERS = {
     91: (0, 1, 3, 9, 27, 49, 56, 61, 77, 81),
 }
 
-# Shorter anchors would often be equal by chance.
-_SHORTEST_ANCHOR = 8
+# Shorter anchors are often shared where no window is, as by one-line boilerplate, and each would have to be extended.
+_SHORTEST_ANCHOR = 12
 # Sources are fetched in tiles, so that however many copies a document has, it is asked for each tile only once.
 _TILE_WORDS = 256
 _PLACE = [*DOC_KEY, "start"]
@@ -63,6 +64,9 @@ def drop_repeated_passages(docs: DataFrame, *, window_words: int = 20) -> DataFr
         raise ValueError("window_words must be positive")
     period = max((p for p in DIFFERENCE_COVERS if window_words - p + 1 >= _SHORTEST_ANCHOR), default=1)
     texts = keyed_texts(docs)
+    # Every anchor carries its document's key. Where ids suffice, a constant hash compresses to nothing.
+    if texts.groupBy("doc_no").count().where("count > 1").isEmpty():
+        texts = texts.withColumn("text_hash", F.lit(0).cast("long"))
     seeds = materialize(_seeds(_later(_anchors(texts, window_words, period), ["anchor"])))
     extended = materialize(_extended(_with_excerpts(seeds, texts, window_words, period), window_words, period))
 
@@ -120,9 +124,11 @@ def _with_excerpts(seeds: DataFrame, texts: DataFrame, window_words: int, period
         return [first.alias("first"), (last_anchor + window_words - first).alias("length")]
 
     def answers(words: Column) -> Column:
-        return F.transform("requests", lambda asked: asked.withField(
-            "excerpt", F.struct(asked["first"].alias("first"), phrase(words, asked["first"], asked["length"]).alias("text"))
-        ))
+        def answered(asked: Column) -> Column:
+            text = phrase(words, asked["first"], asked["length"])
+            return asked.withField("excerpt", F.struct(asked["first"].alias("first"), text.alias("text")))
+
+        return F.transform("requests", answered)
 
     tile, is_seed = F.col("tile"), F.col("anchors").isNotNull()
     own = seeds.select("*", *request(F.array_min("anchors"), F.array_max("anchors")))
@@ -146,7 +152,8 @@ def _extended(seeds: DataFrame, window_words: int, period: int) -> DataFrame:
     result_type = DataType.fromDDL(_EXTENSION)
 
     def extend(batch: pa.Array) -> pa.Array:
-        return pa.array([_extend(window_words, period, **seed) for seed in batch.to_pylist()], to_arrow_type(result_type))
+        results = [_extend(window_words, period, **seed) for seed in batch.to_pylist()]
+        return pa.array(results, to_arrow_type(result_type))
 
     extension = F.arrow_udf(extend, result_type)(F.struct("anchors", "shift", "own", "theirs"))
     return seeds.select(*DOC_KEY, "source", "shift", F.inline(F.array(extension)))
@@ -158,15 +165,13 @@ def _extend(window_words: int, period: int, anchors: Sequence[int], shift: int,
     words = own["text"].split(" ")
     facing = [None] * -offset + theirs["text"].split(" ", offset + len(words))[max(offset, 0) :] + [None] * len(words)
     differing = ["" if word == other else word for word, other in zip(words, facing)]
-    equal, unequal, done = [], [], 0
-    for anchor in anchors:
+    breaks = [first - 1, *compress(count(first), differing), first + len(words)]
+    equal = [(before + 1, after - before - 1) for before, after in pairwise(breaks) if after - before > window_words]
+    unequal, done = [], 0
+    for anchor in anchors if any(differing) else ():
         end = min(anchor - first, len(words) - window_words) + 1
         for at in range(max(done, anchor - first - period + 1), end):
             if difference := " ".join(differing[at : at + window_words]).rstrip(" "):
                 unequal.append((first + at, difference))
-            elif equal and sum(equal[-1]) >= first + at:
-                equal[-1] = (equal[-1][0], first + at + window_words - equal[-1][0])
-            else:
-                equal.append((first + at, window_words))
         done = max(done, end)
     return equal, unequal
