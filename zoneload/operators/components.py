@@ -41,7 +41,8 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _link_higher_neighbours(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest neighbour. The centre of a large star is a hot key here."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return salted_join(links, lowest, ["low"], ["high"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    handed_on = salted_join(links, lowest, ["low"], ["high"], "left")
+    return handed_on.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _link_lower_neighbours(links: DataFrame) -> DataFrame:
