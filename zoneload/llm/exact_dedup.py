@@ -24,6 +24,7 @@ from zoneload.llm.text import whole_text
 from zoneload.llm.tokens import chunks, encoded
 from zoneload.operators.joins import broadcast_if_small
 from zoneload.operators.reuse import materialize
+from zoneload.session import shuffle_partitions
 
 _VERDICT = ("keep_id", "group_size", "kept")
 # However long or short the texts are, a table takes at least and at most so many records.
@@ -53,10 +54,10 @@ def _partition_and_group(records: DataFrame, table_bytes: int, level: int) -> Da
     load = F.greatest(least, F.least(F.octet_length(text), most))
     records = records.withColumns({"hash": F.xxhash64(F.lit(level), text), "load": load})
 
-    # Tables are planned to be half full, so that a bucket rarely overflows by chance.
-    loads = materialize(records.select("hash", "load"))
-    n_buckets = math.ceil(2 * (loads.agg(F.sum("load")).first()[0] or 1) / table_bytes)
-    bucket = F.pmod("hash", F.lit(n_buckets)).alias("bucket")
+    # Every task gets equally many buckets. They are planned to half fill a table, so few overflow by chance.
+    loads, tasks = materialize(records.select("hash", "load")), shuffle_partitions(records.sparkSession)
+    n_buckets = tasks * math.ceil(2 * (loads.agg(F.sum("load")).first()[0] or 1) / table_bytes / tasks)
+    bucket = F.pmod("hash", F.lit(n_buckets)).cast("int").alias("bucket")
     slices = F.ceil(2 * F.sum("load") / table_bytes).alias("slices")
     too_large = materialize(loads.groupBy(bucket).agg(slices).where(F.col("slices") > 2))
     n_too_large = too_large.count()
@@ -79,7 +80,8 @@ def _partition_and_group(records: DataFrame, table_bytes: int, level: int) -> Da
 
 
 def _group_buckets(records: DataFrame) -> DataFrame:
-    return records.groupBy("bucket").applyInArrow(_through_table, _table_schema(records)).drop("entry")
+    dealt = records.repartitionById(shuffle_partitions(records.sparkSession), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(_through_table, _table_schema(records)).drop("entry")
 
 
 def _group_tablefuls(records: DataFrame, table_bytes: int) -> DataFrame:
