@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 import zlib
 
+import pytest
+
 from tests.llm.support import ODD_DOCS, corpus
 from zoneload.llm.language import identify_languages, train_language_model
 from zoneload.llm.queries import language_predictions, read_corpus_table
@@ -47,6 +49,12 @@ def test_one_language_or_none(spark):
     assert identify_languages(corpus(spark, []), model).collect() == []
 
 
+def test_the_size_of_the_model_is_bounded(spark):
+    training = corpus(spark, [(number, "la mi", f"label {number}") for number in range(9)], ", lang string")
+    with pytest.raises(ValueError, match="max_machines"):
+        train_language_model(training, max_machines=3)
+
+
 def test_held_out_accuracy(spark, sample_dir):
     docs = {doc.doc_id: doc for doc in read_corpus_table(spark, sample_dir).collect()}
     rows = language_predictions(spark, sample_dir).collect()

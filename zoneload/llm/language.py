@@ -86,19 +86,25 @@ class LanguageModel:
 
 
 def train_language_model(labelled: DataFrame, families: Mapping[str, Sequence[str]] = FAMILIES, *,
-                         examples_per_side: int = 400) -> LanguageModel:
+                         examples_per_side: int = 400, max_machines: int = 1000) -> LanguageModel:
     """Learn the ``lang`` of a ``text``.
 
     Each machine is fitted on at most ``examples_per_side`` distinct whole texts of either side, which a family draws
     evenly from its languages. ``doc_id`` serves only to draw them. Rows without a language or a letter teach
     nothing. A language that ``families`` does not list is a family of its own.
+
+    The model goes to every task, at 64 kB a machine. It is an error if the languages need more than ``max_machines``;
+    grouping them into families lowers that number.
     """
     examples = materialize(_examples(labelled, examples_per_side))
-    languages = sorted(row.lang for row in examples.where(F.col("draw") == 1).select("lang").collect())
+    # Each language beyond the first takes at least one machine, so no more than this need be fetched to tell.
+    languages = sorted(row.lang for row in examples.where(F.col("draw") == 1).select("lang").take(max_machines + 2))
     relatives = {language: sorted(set(group) & set(languages)) for group in families.values() for language in group}
     members = {group[0]: group for group in (relatives.get(language, [language]) for language in languages)}
     lineups = [list(members.values()), *([[language] for language in group] for group in members.values())]
     contests = [list(combinations(sides, 2)) for sides in lineups]
+    if sum(map(len, contests)) > max_machines:
+        raise ValueError(f"these languages need more than max_machines = {max_machines} machines")
     weights = _fit_machines(examples, [pair for pairs in contests for pair in pairs], examples_per_side)
     between, *within = np.split(weights, np.cumsum([len(pairs) for pairs in contests])[:-1], axis=1)
     tournaments = map(Tournament, members.values(), within)
