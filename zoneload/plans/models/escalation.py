@@ -43,7 +43,7 @@ def fit_risk(training: DataFrame) -> Column:
     examples, escalations = training.agg(F.count("*"), F.count_if("escalated")).first()
     if not 0 < escalations < examples:
         return F.lit((escalations + 1) / (examples + 2))
-    regression = LogisticRegression(regParam=1 / examples, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(regParam=1 / examples, maxIter=1000, tol=1e-4)
     log_odds = fit_linear(regression, training.withColumn("label", F.col("escalated").cast("double")), _FEATURES)
     return 1 / (1 + F.exp(-log_odds))
 

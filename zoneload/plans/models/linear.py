@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator
@@ -11,8 +12,12 @@ from pyspark.sql import functions as F
 
 from zoneload.functions.combine import add_up
 
+log = logging.getLogger(__name__)
+
 
 def fit_linear(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Column:
     """Fit ``estimator`` on the feature columns, and return its intercept plus the weighted features."""
     model = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(examples))
+    if model.summary.totalIterations >= model.getMaxIter():
+        log.warning("the fit had not converged after %d iterations", model.getMaxIter())
     return add_up(F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)) + model.intercept

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneload.operators.reuse import materialize
+from zoneload.session import session_setting
 from zoneload.sources.folders import Folder, Journal, few_listing_tasks
 from zoneload.sources.tables import empty_table
 
@@ -57,7 +58,9 @@ class _CommittedFolders:
             rows.write.parquet(f"{self._folder.path}/commit={commit}")
         else:
             labelled = rows.withColumns({"part": self._partition, "commit": F.lit(commit)}).hint("rebalance", "part")
-            labelled.write.mode("append").partitionBy("part", "commit").parquet(self._folder.path)
+            # Opening a file costs more than filling it, so even a small batch is spread over all cores.
+            with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+                labelled.write.mode("append").partitionBy("part", "commit").parquet(self._folder.path)
         # A partition that is left without rows needs a new version too.
         for partition in replaced or ():
             self._folder.child(f"part={partition}/commit={commit}").create()
