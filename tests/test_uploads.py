@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, at, csv_rows, part_files, rows_of, w
 from zoneload.plans.directory.issues import read_directory_files
 from zoneload.plans.incremental.reuploads import reupload_upsert
 from zoneload.plans.uploads.audit import feed_file_audit
-from zoneload.plans.uploads.cleaning import clean_feed_files, read_cleaned_files, scorable_file_rows, score_feed_files
+from zoneload.plans.uploads.cleaning import clean_feed_files, score_feed_files
 from zoneload.plans.uploads.layouts import infer_feed_layouts, load_inferred_uploads
 from zoneload.plans.uploads.recovery import detect_pincode_columns, ingest_unmapped_files, salvage_feed_files
 from zoneload.sources import csv_files
@@ -124,8 +124,8 @@ def test_a_cleaned_line_with_too_many_fields_is_skipped_alone(spark, out_dir):
     folder = Path(out_dir, "cleaned_files/feed=biometric/file_name=edited.csv")
     folder.mkdir(parents=True)
     (folder / "part-0").write_text("pincode,Month,bio_age_17_\n110001,Dec\n110002,Dec,1,\n110003,Dec,2\n")
-    rows = scorable_file_rows(read_cleaned_files(spark, f"{out_dir}/cleaned_files"), out_dir)
-    assert_same_rows(rows.select("pincode", "adult"), [("110001", None), ("110003", "2")])
+    scores = score_feed_files(spark, "unused", out_dir, cleaned_dir=f"{out_dir}/cleaned_files")
+    assert_same_rows(scores.select("pincode", "records", "EMA_i"), [("110001", 1, 0.0), ("110003", 1, 1.08)])
 
 
 def test_salvage_stores_good_records_and_quarantines_bad_lines(spark, awkward_dir, out_dir):

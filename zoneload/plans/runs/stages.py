@@ -25,7 +25,14 @@ from zoneload.plans.maps.markers import publish_map_layers, read_boundary
 from zoneload.plans.reports.priority import load_exports, require_matches, with_flag
 from zoneload.plans.reports.summaries import publish_reports
 from zoneload.plans.scoring.scores import store_scores
-from zoneload.plans.uploads.cleaning import clean_uploads, labelled_records, read_cleaned_files, scorable_file_rows
+from zoneload.plans.uploads.cleaning import (
+    clean_uploads,
+    labelled_records,
+    parse_cleaned_files,
+    read_cleaned_files,
+    report_unscored,
+    scorable_file_rows,
+)
 from zoneload.plans.uploads.files import read_uploads
 from zoneload.session import output_folder, run_together
 from zoneload.settings import load_settings
@@ -128,17 +135,19 @@ def _build_master(run: Run) -> None:
     store_master(read_directory(run.spark, run.data_dir, run.directory_csv), run.out_dir)
 
 
-def _read_upload_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return scorable_file_rows(read_cleaned_files(spark, f"{out_dir}/cleaned_files"), out_dir)
-
-
 def _score(run: Run) -> None:
-    readers = {"deliveries": read_cleaned_rows, "uploads": _read_upload_rows}
-    sources = [read(run.spark, run.out_dir) for stage, read in readers.items() if run.had_input(stage)]
+    sources, steps = [], []
+    if run.had_input("deliveries"):
+        sources.append(read_cleaned_rows(run.spark, run.out_dir))
+    if run.had_input("uploads"):
+        parts = parse_cleaned_files(read_cleaned_files(run.spark, f"{run.out_dir}/cleaned_files"))
+        sources.append(scorable_file_rows(parts))
+        steps.append(partial(report_unscored, parts, run.out_dir))
     if not sources:
         raise ZoneloadError(f"there are neither feed tables nor uploads in {run.data_dir}")
     model = load_settings(run.spark, run.settings).model
-    store_scores(labelled_records(reduce(DataFrame.unionByName, sources), model), run.out_dir, model)
+    records = labelled_records(reduce(DataFrame.unionByName, sources), model)
+    run_together(run.spark, partial(store_scores, records, run.out_dir, model), *steps)
 
 
 def _exports(run: Run, with_positions: bool) -> tuple[DataFrame, DataFrame]:

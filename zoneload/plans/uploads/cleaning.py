@@ -161,19 +161,24 @@ def read_cleaned_files(spark: SparkSession, cleaned_dir: str) -> DataFrame:
     return read_files(spark, [cleaned_dir], FILE_KEY).select(*FILE_KEY, "content")
 
 
-def scorable_file_rows(files: DataFrame, out_dir: str) -> DataFrame:
-    """The cells that scoring needs, aligned by name, of the cleaned files that have a pincode and a month column.
-
-    The other files are reported. A line with too many fields is skipped, but not its file.
-    """
+def parse_cleaned_files(files: DataFrame) -> DataFrame:
+    """Cleaned files, parsed and materialised, with the ``reason`` for which one cannot be scored, if any."""
     reason = (
         F.when(F.col("damage") != "surplus_fields", F.col("damage"))
         .when(F.col("pincode_at") == 0, "no_pincode")
         .when(F.col("Month_at") == 0, "no_month")
     )
     parsed = locate_columns(parse_files(files, utf8(F.col("content"))))
-    parts = materialize(parsed.withColumns({"reason": reason, "part_no": F.monotonically_increasing_id()}))
+    return materialize(parsed.withColumns({"reason": reason, "part_no": F.monotonically_increasing_id()}))
+
+
+def report_unscored(parts: DataFrame, out_dir: str) -> None:
+    """Report the cleaned files that are unreadable, or lack a pincode or a month column."""
     report(parts.where(F.col("reason").isNotNull()).select(*FILE_KEY, "reason").distinct(), out_dir, "unscored_files")
+
+
+def scorable_file_rows(parts: DataFrame) -> DataFrame:
+    """The cells that scoring needs, aligned by name. A line with too many fields is skipped, but not its file."""
     records = file_records(parts.where(F.col("reason").isNull()), ["part_no"])
     fitting = evaluate_once(records, fits=F.size("cells") <= F.size("header")).where("fits")
     return with_cells(fitting, *SCORING_COLUMNS).select("feed", *SCORING_COLUMNS)
@@ -217,5 +222,10 @@ def score_feed_files(
         written = cleaned.where(is_first_row()).select(F.struct("feed", output_name().alias("file_name")).alias("file"))
         stored = read_cleaned_files(spark, f"{out_dir}/cleaned_files").withColumn("file", F.struct(*FILE_KEY))
         files = lookup_join(stored, written, "file", F.col("file")).drop("file")
-    scores = store_scores(labelled_records(scorable_file_rows(files, out_dir), rules.model), out_dir, rules.model)
+    parts = parse_cleaned_files(files)
+    scores, _ = run_together(
+        spark,
+        lambda: store_scores(labelled_records(scorable_file_rows(parts), rules.model), out_dir, rules.model),
+        lambda: report_unscored(parts, out_dir),
+    )
     return scores.select("pincode", "records", "EMA_i", "z_score")
