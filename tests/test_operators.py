@@ -137,8 +137,10 @@ def test_names_with_a_long_common_start_are_not_all_compared(spark, monkeypatch)
     assert compared[0].count() < 2 * len(names)
 
 
-def test_a_hot_key_is_spread_over_tasks_without_changing_the_result(spark, many_tasks):
+@pytest.mark.parametrize("broadcast_limit", [1 << 20, 0])
+def test_a_hot_key_is_spread_over_tasks_without_changing_the_result(spark, many_tasks, monkeypatch, broadcast_limit):
     """Key 0 has a third of the rows and key -1 one row many times. Of the others, only the multiples of 100 repeat."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     rows = [(0, place) for place in range(5, 4005)] + [(-1, 7)] * 2000 + [(key, key) for key in range(1, 6000)]
     rows += [(key, -key) for key in range(100, 6000, 100)]
     table = frame(spark, rows, "key long, place long").repartition(4)

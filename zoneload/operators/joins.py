@@ -16,14 +16,18 @@ def broadcast_if_small(table: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(table) if size_bytes <= BROADCAST_LIMIT_BYTES else table
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """The size of a materialised table's rows, written out as text."""
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
     """Inner or left join of ``facts``, in which one key may dominate, to a materialised ``lookup``.
 
     A small lookup is broadcast. Otherwise the rows of a hot key are dealt out over several tasks by a hash of
     ``spread_by``, and its lookup row is copied to each of them.
     """
-    size_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size_bytes <= BROADCAST_LIMIT_BYTES:
+    if measured_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
         return facts.join(F.broadcast(lookup), key, how)
     hot = F.broadcast(_salts_of_hot_keys(facts, key))
     facts, lookup = (

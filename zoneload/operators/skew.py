@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zoneload.operators import joins
 from zoneload.operators.reuse import materialize
 
 _SAMPLE_SHARE = 0.01
-_FEWEST_HITS = 4
+_FEWEST_HITS = 8
 _MOST_HOT_KEYS = 1_000_000
 
 
@@ -23,41 +24,40 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     """Inner or left join to a ``lookup`` that has one row per key and grows with the data, so is never broadcast.
 
     ``rows`` is read twice. The lookup row of a hot key is copied to each of the tasks that share its rows.
+    Keys must have the same types on both sides, since their hashes are compared.
     """
     hot = _hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
     rows = _with_salts(rows, hot, keys).withColumn("salt", _salt(spread_by))
-    lookup = _with_salts(lookup, hot, keys).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    return rows.drop("salts").join(lookup.drop("salts"), [*keys, "salt"], how).drop("salt")
+    return rows.drop("salts").join(_for_each_salt(_with_salts(lookup, hot, keys)), [*keys, "salt"], how).drop("salt")
 
 
 def shared_rows(rows: DataFrame, keys: Sequence[str], place: Sequence[str]) -> DataFrame:
     """The rows whose key also occurs at another ``place``, each with the ``earliest`` place of its key as a struct.
 
     ``rows`` is read twice but shuffled once, where an aggregate and a join back would shuffle it twice. Rows with a
-    key of their own end there. Only the slices of hot keys go on to be merged. Keys must not be null.
+    key of their own end there. Only those of hot keys go on to an aggregate. Keys must not be null.
     """
-    hot = _hot_keys(rows, keys)
+    hot, here = _hot_keys(rows, keys), F.struct(*place)
+    salted = rows.withColumn("salts", F.lit(1)) if hot is None else _with_salts(rows, hot, keys)
+    in_slice, is_hot = Window.partitionBy(*keys, "salt"), F.col("salts") > 1
+    if_shared = F.when(F.col("earliest") != F.col("latest"), F.col("earliest"))
+    sliced = materialize(
+        salted.withColumn("salt", _salt(place))
+        .withColumns({"earliest": F.min(here).over(in_slice), "latest": F.max(here).over(in_slice)})
+        .select(*salted.columns, "salt", if_shared.alias("earliest"))
+        .where(is_hot | F.col("earliest").isNotNull())
+    )
     if hot is None:
-        return materialize(_with_ends(rows, keys, *[F.struct(*place)] * 2).where(_ends_differ()).drop("latest"))
-    slice_key = [*keys, "salt"]
-    salted = _with_salts(rows, hot, keys).withColumn("salt", F.when(F.col("salts") > 1, _salt(place))).drop("salts")
-    is_hot = F.col("salt").isNotNull()
-    sliced = materialize(_with_ends(salted, slice_key, *[F.struct(*place)] * 2).where(is_hot | _ends_differ()))
-    slices = sliced.where(is_hot).select(*slice_key, "earliest", "latest").distinct()
-    merged = _with_ends(slices, keys, F.col("earliest"), F.col("latest")).where(_ends_differ())
-    hot_rows = sliced.where(is_hot).drop("earliest", "latest").join(merged, slice_key)
-    return sliced.where(~is_hot).unionByName(hot_rows).drop("salt", "latest")
-
-
-def _with_ends(rows: DataFrame, keys: Sequence[str], first: Column, last: Column) -> DataFrame:
-    group = Window.partitionBy(*keys)
-    return rows.withColumns({"earliest": F.min(first).over(group), "latest": F.max(last).over(group)})
-
-
-def _ends_differ() -> Column:
-    return F.col("earliest") != F.col("latest")
+        return sliced.drop("salts", "salt")
+    ends = sliced.where(is_hot).groupBy(*keys, "salts").agg(F.min(here).alias("earliest"), F.max(here).alias("latest"))
+    merged = materialize(ends.select(*keys, "salts", if_shared.alias("overall")))
+    if joins.measured_bytes(merged) <= joins.BROADCAST_LIMIT_BYTES:
+        sliced = sliced.join(F.broadcast(merged.drop("salts")), list(keys), "left")
+    else:
+        sliced = sliced.join(_for_each_salt(merged), [*keys, "salt"], "left")
+    return sliced.select(*rows.columns, F.coalesce("overall", "earliest").alias("earliest")).dropna(subset="earliest")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -80,6 +80,10 @@ def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFra
     return hashed.join(F.broadcast(hot), "key_hash", "left").drop("key_hash").fillna({"salts": 1})
 
 
+def _for_each_salt(lookup: DataFrame) -> DataFrame:
+    return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
+
+
 def _salt(spread_by: Sequence[str]) -> Column:
     """The partition number also spreads rows that are equal in every column, and is the same when a task is rerun."""
     return F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.col("salts"))
