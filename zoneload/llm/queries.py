@@ -17,7 +17,7 @@ from zoneload.llm.line_dedup import drop_repeated_lines
 from zoneload.llm.mixing import Mix, cyclic_weights, mix_sources
 from zoneload.llm.simhash import group_near_duplicates
 from zoneload.llm.substring_dedup import drop_repeated_passages
-from zoneload.llm.text import whole_text
+from zoneload.llm.text import single_spaced, whole_text
 from zoneload.llm.toxicity import score_toxicity, train_chain
 from zoneload.sources.tables import table_path
 
@@ -117,7 +117,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of every document that lie in twenty-word passages seen before, and digest the others."""
     cleaned = drop_repeated_passages(read_corpus_table(spark, data_dir), window_words=20)
-    kept_words = F.trim(F.regexp_replace("clean_text", r"\s{2,}|[\t-\r]", " "))
+    kept_words = single_spaced(F.col("clean_text"))
     return cleaned.select("doc_id", "n_words", "n_removed", _digest(kept_words).alias("kept_sha256"))
 
 

@@ -13,17 +13,15 @@ word is removed without having been compared, and no pairs are formed among the
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import compress, count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from zoneload.llm.text import DOC_KEY, SPACED_WORD, bind, keyed_texts, phrase, words_of
-from zoneload.llm.tokens import Words, byte_lengths, chunks, cut_words, window_hashes
+from zoneload.llm.tokens import Words, byte_lengths, chunks, cut_words, lists_by_row, runs, struct_of, window_hashes
 from zoneload.operators.ranking import first_per_group
 from zoneload.operators.reuse import materialize
 from zoneload.operators.skew import salted_join, shared_rows
@@ -44,7 +42,8 @@ DIFFERENCE_COVERS = {
 # Shorter anchors are often shared where no window is, as by one-line boilerplate, and each would have to be extended.
 _SHORTEST_ANCHOR = 12
 # Sources are fetched in tiles, so that however many copies a document has, it is asked for each tile only once.
-_TILE_WORDS = 256
+# A tile has a word for each bit of a number.
+_TILE_WORDS = 64
 _PLACE = [*DOC_KEY, "start"]
 _EXTENSION = "equal array<struct<start: int, length: int>>, unequal array<struct<start: int, difference: string>>"
 
@@ -106,14 +105,15 @@ def _anchors(texts: DataFrame, window_words: int, period: int) -> DataFrame:
 
 
 def _seeds(later: DataFrame) -> DataFrame:
-    """The ``anchors`` that a document shares with one ``tile`` of a ``source``, all at the same ``shift``."""
+    """The ``anchors`` that a document shares with a ``source`` at one ``shift``, as bits of a ``tile`` there."""
     source_start = F.col("earliest.start")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), source_start % _TILE_WORDS)
     return later.groupBy(
         *DOC_KEY,
         F.col("earliest").dropFields("start").alias("source"),
         (source_start - source_start % _TILE_WORDS).alias("tile"),
         (F.col("start") - source_start).alias("shift"),
-    ).agg(F.sort_array(F.collect_set("start")).alias("anchors"))
+    ).agg(F.bit_or(bit).alias("anchors"), F.min("start").alias("first_anchor"), F.max("start").alias("last_anchor"))
 
 
 def _with_excerpts(seeds: DataFrame, texts: DataFrame, window_words: int, period: int) -> DataFrame:
@@ -131,7 +131,7 @@ def _with_excerpts(seeds: DataFrame, texts: DataFrame, window_words: int, period
         return F.transform("requests", answered)
 
     tile, is_seed = F.col("tile"), F.col("anchors").isNotNull()
-    own = seeds.select("*", *request(F.array_min("anchors"), F.array_max("anchors")))
+    own = seeds.select("*", *request(F.col("first_anchor"), F.col("last_anchor"))).drop("first_anchor", "last_anchor")
     tiles = seeds.select("source", tile).distinct().select("source.*", "*", *request(tile, tile + _TILE_WORDS - 1))
     requests = (
         own.unionByName(tiles, allowMissingColumns=True)
@@ -149,29 +149,50 @@ def _with_excerpts(seeds: DataFrame, texts: DataFrame, window_words: int, period
 
 
 def _extended(seeds: DataFrame, window_words: int, period: int) -> DataFrame:
-    result_type = DataType.fromDDL(_EXTENSION)
+    """Of the windows around each seed's anchors: the spans that are ``equal`` in the source, and the ``unequal``."""
 
     def extend(batch: pa.Array) -> pa.Array:
-        results = [_extend(window_words, period, **seed) for seed in batch.to_pylist()]
-        return pa.array(results, to_arrow_type(result_type))
+        sizes = byte_lengths(pc.struct_field(batch, ["own", "text"]))
+        return pa.concat_arrays([_extend(batch[rows], window_words, period) for rows in chunks(sizes)])
 
-    extension = F.arrow_udf(extend, result_type)(F.struct("anchors", "shift", "own", "theirs"))
+    extension = F.arrow_udf(extend, _EXTENSION)(F.struct("anchors", "tile", "shift", "own", "theirs"))
     return seeds.select(*DOC_KEY, "source", "shift", F.inline(F.array(extension)))
 
 
-def _extend(window_words: int, period: int, anchors: Sequence[int], shift: int, own: dict, theirs: dict) -> tuple:
-    """Of the windows around a seed's anchors: the spans that equal the source, and how the others differ from it."""
-    first, offset = own["first"], own["first"] - shift - theirs["first"]
-    words = own["text"].split(" ")
-    facing = [None] * -offset + theirs["text"].split(" ", offset + len(words))[max(offset, 0) :] + [None] * len(words)
-    differing = ["" if word == other else word for word, other in zip(words, facing)]
-    breaks = [first - 1, *compress(count(first), differing), first + len(words)]
-    equal = [(before + 1, after - before - 1) for before, after in pairwise(breaks) if after - before > window_words]
-    unequal, done = [], 0
-    for anchor in anchors if any(differing) else ():
-        end = min(anchor - first, len(words) - window_words) + 1
-        for at in range(max(done, anchor - first - period + 1), end):
-            if difference := " ".join(differing[at : at + window_words]).rstrip(" "):
-                unequal.append((first + at, difference))
-        done = max(done, end)
-    return equal, unequal
+def _extend(seeds: pa.StructArray, window_words: int, period: int) -> pa.StructArray:
+    """The arrays here have an entry for each word of the seeds' own excerpts."""
+    own, theirs = (pc.split_pattern(pc.struct_field(seeds, [side, "text"]), " ") for side in ("own", "theirs"))
+    rows = pc.list_parent_indices(own).to_numpy()
+
+    def of_seed(*field: str) -> np.ndarray:
+        return pc.struct_field(seeds, list(field)).to_numpy()[rows]
+
+    places = (of_seed("own", "first") + np.arange(len(rows)) - own.offsets.to_numpy()[rows]).astype(np.int32)
+    source_places = places - of_seed("shift")
+    at = source_places - of_seed("theirs", "first")
+    is_beyond = (at < 0) | (at >= theirs.value_lengths().to_numpy()[rows])
+    facing = theirs.values.take(pa.array(theirs.offsets.to_numpy()[rows] + at, mask=is_beyond))
+    differs = pc.not_equal(own.values, facing).fill_null(True)
+
+    def within(flags: np.ndarray, firsts: np.ndarray, n_words: int) -> np.ndarray:
+        so_far = np.append(0, np.cumsum(flags))
+        return so_far[firsts + n_words] > so_far[firsts]
+
+    bit = source_places - of_seed("tile")
+    is_anchor = (bit >= 0) & (bit < _TILE_WORDS) & (of_seed("anchors") >> bit % _TILE_WORDS & 1 == 1)
+    windows = np.flatnonzero(np.arange(len(rows)) + window_words <= own.offsets.to_numpy()[rows + 1])
+    windows = windows[within(is_anchor, windows, period)]
+    is_unequal = within(np.array(differs), windows, window_words)
+
+    equal, n_windows = runs(windows[~is_unequal], rows)
+    spans = struct_of({"start": places[equal], "length": (n_windows + window_words - 1).astype(np.int32)})
+    # A difference is the window with the words that it shares with the source left blank.
+    unequal = windows[is_unequal]
+    words = pc.if_else(differs, own.values, "").take((unequal[:, None] + np.arange(window_words)).ravel())
+    by_window = pa.ListArray.from_arrays(np.arange(0, len(words) + 1, window_words, np.int32), words)
+    texts = pc.ascii_rtrim(pc.binary_join(by_window, " "), " ")
+    differences = struct_of({"start": places[unequal], "difference": texts})
+    return struct_of({
+        "equal": lists_by_row(rows[equal], spans, len(seeds)),
+        "unequal": lists_by_row(rows[unequal], differences, len(seeds)),
+    })

@@ -32,6 +32,13 @@ def words_of(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def single_spaced(text: Column) -> Column:
+    """The :data:`SPACED_WORD` words joined by one space. Most texts need only plain replacements, which are fast."""
+    for character in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return bind(F.trim(text), lambda own: F.when(own.contains("  "), F.regexp_replace(own, "  +", " ")).otherwise(own))
+
+
 def phrase(words: Column, first: Column, length: Column | int, between: str = " ") -> Column:
     """Up to ``length`` words from word ``first`` on, counting from 0.
 

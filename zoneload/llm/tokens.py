@@ -43,6 +43,12 @@ def struct_of(fields: Mapping[str, pa.Array | np.ndarray]) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def runs(indices: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first index and the length of each run of consecutive ``indices`` that have the same entry in ``rows``."""
+    breaks = np.flatnonzero((np.diff(indices, prepend=-2) > 1) | (np.diff(rows[indices], prepend=-1) > 0))
+    return indices[breaks], np.diff(breaks, append=len(indices))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of unsigned 64-bit numbers, in which every bit comes to depend on all others."""
     for shift in (32, 29):
@@ -104,8 +110,7 @@ class Words:
         """
         opened, closed = (np.bincount(edge, minlength=len(self.starts) + 1) for edge in (firsts, firsts + lengths))
         gone = np.flatnonzero(np.cumsum(opened - closed))
-        breaks = np.flatnonzero((np.diff(gone, prepend=-2) > 1) | (self.places[gone] == 0))
-        first, length = gone[breaks], np.diff(breaks, append=len(gone))
+        first, length = runs(gone, self.rows)
         rows, last, n_rows = self.rows[first], first + length - 1, len(self.counts)
         is_final = last + 1 == self.firsts[rows + 1]
         starts, ends = self.starts[first], np.where(is_final, self.ends[last], self.starts[last + ~is_final])
