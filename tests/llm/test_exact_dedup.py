@@ -19,7 +19,7 @@ DOCS = [
 ]
 
 
-@pytest.mark.parametrize(("table_bytes", "fewest_levels"), [(1 << 24, 1), (256, 3)])
+@pytest.mark.parametrize(("table_bytes", "fewest_levels"), [(1 << 24, 1), (64, 3)])
 def test_groups_are_those_of_a_dictionary(spark, monkeypatch, table_bytes, fewest_levels):
     levels, partition = [], exact_dedup._partition_and_group
 
