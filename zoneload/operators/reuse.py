@@ -6,19 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneload.session import session_setting, shared_folder
+from zoneload.sources.folders import Folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAST_TASK_BYTES = 2 << 20
 
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table now and keep it in the shared folder, where it outlives any executor.
 
     Nothing needs the shuffles that led to it afterwards, so Spark is told to release their disk space at once.
+    A checkpoint has a part for each task that wrote it, however little was left, so small parts are read together.
     """
-    shared_folder(table.sparkSession)
-    with session_setting(table.sparkSession, _RELEASE_SHUFFLES, "true"):
+    spark = table.sparkSession
+    shared_folder(spark)
+    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
         table = table.select("*")
-    return table.checkpoint()
+    stored = table.checkpoint()
+    parts, cores = stored._jdf.logicalPlan().rdd(), spark.sparkContext.defaultParallelism
+    if parts.getNumPartitions() <= cores:
+        return stored
+    return stored.coalesce(max(cores, Folder(spark, parts.getCheckpointFile().get()).size_bytes() // _LEAST_TASK_BYTES))
 
 
 def evaluate_once(table: DataFrame, **columns: Column) -> DataFrame:
