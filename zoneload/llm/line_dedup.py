@@ -24,7 +24,7 @@ from zoneload.operators.reuse import evaluate_once, materialize
 from zoneload.operators.skew import salted_join, shared_rows
 
 _PLACE = [*DOC_KEY, "line_no"]
-_PARTS_PER_STEP = 16
+_MOST_PARTS = 256
 
 
 def drop_repeated_lines(docs: DataFrame, *, max_edits: int = 1) -> DataFrame:
@@ -76,8 +76,10 @@ def _near_repeats(lines: DataFrame, n_gaps: int) -> DataFrame:
     # With one part more than there are gaps, some part is always left to hash.
     steps = [_shared_variants(_open_gaps(lines, n_gaps), n_gaps, parts=n_gaps + 1)]
     related = materialize(lines.join(steps[0], _PLACE, "semi"))
+    # Two more steps then reach single characters, unless a line is very long.
+    parts = F.least(F.ceil(F.sqrt(F.col("size") / (n_gaps + 1) + 1)), F.lit(_MOST_PARTS))
     while not (unfinished := steps[-1].where(~is_exact).drop("variant", "earliest")).isEmpty():
-        steps.append(_shared_variants(unfinished.join(related, _PLACE), n_gaps, _PARTS_PER_STEP))
+        steps.append(_shared_variants(materialize(unfinished.join(related, _PLACE)), n_gaps, parts))
 
     # Before the first gap and after the last, the two lines are claimed to be equal.
     claims = (
@@ -105,7 +107,7 @@ def _open_gaps(lines: DataFrame, n_gaps: int) -> DataFrame:
     return rows.where(F.col("size") >= 0)
 
 
-def _shared_variants(rows: DataFrame, n_gaps: int, parts: int) -> DataFrame:
+def _shared_variants(rows: DataFrame, n_gaps: int, parts: Column | int) -> DataFrame:
     """Divide the range of each gap into ``parts``, and keep the rows whose hashed ``variant`` another line has too."""
     fixed, start, deleted = [], F.lit(0), F.lit(0)
     for gap in range(n_gaps):
