@@ -15,8 +15,10 @@ from zoneload.errors import DamagedFileError, MissingColumnsError
 from zoneload.plans.directory.master import build_geo_master, load_master, store_master
 from zoneload.plans.maps.boundary import boundary_edges
 from zoneload.session import session_setting
+from zoneload.sources import folders
 from zoneload.sources.csv_tables import read_csv, select_required, write_csv
 from zoneload.sources.exports import read_scores, write_scores
+from zoneload.sources.folders import Folder, Journal
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 DIRECTORY_SCHEMA = "line_no long, pincode string, district string, statename string, latitude string, longitude string"
@@ -112,3 +114,17 @@ def test_only_the_file_with_a_line_break_in_a_cell_is_read_unsplit(spark, tmp_pa
         rows = read_csv(spark, str(tmp_path / "parts"), ["a"]).collect()
     assert [row.a for row in sorted(rows)] == ["1"] * 5000 + ["x\ny"]
     assert len({row.line_no.file_block_start for row in rows}) >= 4
+
+
+def test_a_journal_keeps_its_order_across_pages_and_lists_full_ones_once(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(folders, "NOTES_PER_PAGE", 2)
+    writer, reader, newcomer = (Journal(spark, f"{out_dir}/_commits") for _ in range(3))
+    notes = [f"note-{number}" for number in range(25, 0, -1)]
+    for written, note in enumerate(notes):
+        assert reader.notes() == notes[:written]
+        writer.append(note)
+    assert newcomer.notes() == notes
+
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.path) or names(folder))
+    assert (reader.notes(), listed) == (notes, [f"{out_dir}/_commits_12"])

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
+from itertools import count
 
 from pyspark.sql import SparkSession
 
 from zoneload.session import session_setting
 
+NOTES_PER_PAGE = 100
+
 
 def literal_path(path: str) -> str:
     """A path with its wildcard characters escaped, since Spark reads every input path as a pattern."""
@@ -71,14 +75,33 @@ class Folder:
 
 
 class Journal:
-    """An append-only list of short notes, kept as the names of marker files. It expects one writer at a time."""
+    """An append-only list of short notes, kept as the names of marker files. It expects one writer at a time.
+
+    The markers fill a row of folders, its *pages*. A full page never changes and is listed only once, so a stream's
+    millionth commit asks no more of the file system than its hundredth.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
+        parent, _, self._name = path.rpartition("/")
+        self._parent = Folder(spark, parent)
+        self._full_pages: dict[int, list[str]] = {}
 
     def notes(self) -> list[str]:
         """All notes, oldest first."""
-        return [name.partition("-")[2] for name in self._folder.names()]
+        return [name.partition("-")[2] for page in self._pages() for name in page]
 
     def append(self, note: str) -> None:
-        self._folder.add_marker(f"{len(self._folder.names()):09d}-{note}")
+        *full, last = self._pages()
+        self._page(len(full)).add_marker(f"{len(last):09d}-{note}")
+
+    def _page(self, number: int) -> Folder:
+        return self._parent.child(f"{self._name}_{number}" if number else self._name)
+
+    def _pages(self) -> Iterator[list[str]]:
+        """The markers of each page, up to the first that has room."""
+        for number in count():
+            markers = self._full_pages.get(number) or self._page(number).names()
+            yield markers
+            if len(markers) < NOTES_PER_PAGE:
+                return
+            self._full_pages[number] = markers
