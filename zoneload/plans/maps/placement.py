@@ -3,7 +3,8 @@
 The result is that of taking the best site, removing the demand it covers, and repeating. Doing so literally
 would take one pass over the map per site. But gains only fall, and a choice affects only candidates within
 twice the radius. So a candidate that leads everything that near it will be chosen with exactly its present
-gain, whatever is chosen elsewhere first, and one pass can settle many sites.
+gain, whatever is chosen elsewhere first, and one pass can settle many sites. For the same reason, only the
+first pass measures the whole map. Later ones measure just the surroundings of the sites last settled.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from zoneload.plans.maps.markers import read_map_points
 
 # Offers further down are not lost: they wait for a later pass.
 _LEADERS_PER_PASS = 500
+# Widens the surroundings of a site, so that rounding leaves out nothing at their rim.
+_MARGIN_KM = 1e-6
 
 
 def choose_sites(points: DataFrame, sites: int = 15, radius_km: float = 20.0) -> DataFrame:
@@ -37,19 +40,21 @@ def choose_sites(points: DataFrame, sites: int = 15, radius_km: float = 20.0) ->
     gains_only_fall = demand.where(F.col("EMA_i") < 0).isEmpty()
 
     chosen: list[Row] = []
-    while gains_only_fall or len(chosen) < sites:
-        uncovered = demand.where(~is_within([(site.latitude, site.longitude) for site in chosen], radius_km))
-        offers = _offers(candidates, uncovered, radius_km)
-        if len(chosen) >= sites:
-            offers = offers.where(_ranks_before(chosen[sites - 1]))
-        offers = materialize(offers)
-        settled = _unrivalled(offers, radius_km)[: sites if gains_only_fall else 1]
-        if not settled:
-            break
+    offers = materialize(_offers(candidates, demand, radius_km))
+    while settled := _unrivalled(offers, radius_km)[: sites if gains_only_fall else 1]:
         chosen += settled
+        can_still_win = F.lit(True)
         if gains_only_fall:
             chosen.sort(key=lambda site: (-site.rounded_gain, site.pincode))
-            candidates = offers.select(*POSITION, "pincode")
+            if len(chosen) >= sites:
+                can_still_win = _ranks_before(chosen[sites - 1])
+            candidates = offers.where(can_still_win).select(*POSITION, "pincode")
+        elif len(chosen) == sites:
+            break
+        is_affected, is_in_their_reach = (_is_near(settled, steps * (radius_km + _MARGIN_KM)) for steps in (2, 3))
+        uncovered = demand.where(is_in_their_reach & ~_is_near(chosen, radius_km))
+        renewed = _offers(candidates.where(is_affected), uncovered, radius_km)
+        offers = materialize(offers.where(~is_affected).unionByName(renewed).where(can_still_win))
     return _as_table(points.sparkSession, chosen[:sites])
 
 
@@ -59,6 +64,10 @@ def _offers(candidates: DataFrame, demand: DataFrame, radius_km: float) -> DataF
     return candidates.join(covered.where(F.col("gain") > 0), POSITION).withColumn("rounded_gain", F.round("gain", 4))
 
 
+def _is_near(sites: Sequence[Row], distance_km: float) -> Column:
+    return is_within([(site.latitude, site.longitude) for site in sites], distance_km)
+
+
 def _ranks_before(site: Row) -> Column:
     gain = F.col("rounded_gain")
     return (gain > site.rounded_gain) | (gain == site.rounded_gain) & (F.col("pincode") < site.pincode)
