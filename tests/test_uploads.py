@@ -70,6 +70,26 @@ def test_a_rerun_replaces_only_the_files_it_has(spark, tmp_path, out_dir):
     assert cleaned_parts(out_dir, "a.csv") + cleaned_parts(out_dir, "b.csv") == ["pincode\n4\n", "pincode\n3\n"]
 
 
+def test_a_rerun_rewrites_only_output_that_differs(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_PIECE", 2)
+    long = "pincode\n1\n2\n1\n2\n3\n"
+    same = {"a.csv": HEADER + "1-3-2025,,a,1\n", "bare.csv": HEADER, "lines.csv": 'a,b\n"1\n2",\n', "long.csv": long}
+    files = same | {"edited.csv": "pincode\n1\n", "cut.csv": long, "reordered.csv": "pincode\n1\n2\n"}
+
+    def parts() -> dict[str, list[Path]]:
+        return {name: part_files(f"{out_dir}/cleaned_files/feed=biometric/file_name={name}") for name in files}
+
+    clean_feed_files(spark, upload_log(tmp_path / "1", files), out_dir)
+    before = parts()
+    before["edited.csv"][0].write_text("pincode\n9\n")
+    before["cut.csv"][0].write_text("")
+    clean_feed_files(spark, upload_log(tmp_path / "2", files | {"reordered.csv": "pincode\n2\n1\n"}), out_dir)
+    assert {name for name, after in parts().items() if after == before[name]} == set(same)
+    assert cleaned_parts(out_dir, "edited.csv") == ["pincode\n1\n"]
+    assert cleaned_parts(out_dir, "reordered.csv") == ["pincode\n2\n1\n"]
+    assert sorted(cleaned_parts(out_dir, "cut.csv")) == ["pincode\n1\n2\n"] * 2 + ["pincode\n3\n"]
+
+
 def test_any_file_name_and_any_byte_survive_the_cleaned_folders(spark, tmp_path):
     names = [".csv", "_a.csv", "A.csv", "a.csv", "é:[1]{2}*?\\'\"+%20.csv", " a/..\n.csv"]
     names += [f"{stem}.csv" for stem in ("x" * 246, "x" * 245 + "y", "#" * 90, "é" * 123)]

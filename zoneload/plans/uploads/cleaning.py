@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from zoneload.config import AGE_BUCKETS, FEEDS, STANDARD_MODEL, LoadModel
 from zoneload.functions.cells import feed_pincode
-from zoneload.functions.csv_text import join_fields
+from zoneload.functions.csv_text import join_fields, split_fields, split_records
 from zoneload.functions.names import ALIASES, Aliases, folder_name
 from zoneload.operators.joins import lookup_join
 from zoneload.operators.reuse import evaluate_once, materialize
@@ -107,9 +107,7 @@ def write_cleaned_files(cleaned: DataFrame, out_dir: str, keep_others: bool) ->
     is_broken = F.concat_ws("", "names", "fields").rlike(r"[\r\n]")
     width = F.size(F.coalesce("names", "fields"))
     widths = cleaned.where(is_broken).agg(F.collect_set(width)).first()[0]
-    header_and_record = F.posexplode(F.array("names", "fields")).alias("kind", "cells")
-    rows = cleaned.select("feed", output_name().alias("file_name"), "record_no", header_and_record)
-    rows = rows.where(cells.isNotNull())
+    rows = _output_rows(cleaned)
     layouts = [(~F.size(cells).isin(widths), [join_fields(cells).alias("line")], CSV_LINES)]
     layouts += [(F.size(cells) == n_cells, _as_columns(cells, n_cells), CSV_CELLS) for n_cells in widths]
     # Replacing single folders has them renamed one by one, so it is done only where there is something to keep.
@@ -127,6 +125,40 @@ def write_cleaned_files(cleaned: DataFrame, out_dir: str, keep_others: bool) ->
         )
 
 
+def _output_rows(cleaned: DataFrame) -> DataFrame:
+    """The ``cells`` of every line to be written, under the output's name. ``kind`` is 0 for a header, else 1."""
+    header_and_record = F.posexplode(F.array("names", "fields")).alias("kind", "cells")
+    rows = cleaned.select("feed", output_name().alias("file_name"), "record_no", header_and_record)
+    return rows.dropna(subset="cells")
+
+
+def _output_key() -> Column:
+    return F.struct("feed", output_name().alias("file_name")).alias("file")
+
+
+def without_unchanged(cleaned: DataFrame, out_dir: str) -> DataFrame:
+    """The rows of those materialised, readable files whose stored output is absent or holds other cells.
+
+    The stored text itself is compared, so output that was edited, cut short or cleaned by other rules is written anew.
+    """
+    spark, path = cleaned.sparkSession, f"{out_dir}/cleaned_files"
+    if not Folder(spark, path).exists():
+        return cleaned
+    lines = F.posexplode(split_records(utf8(F.col("content")))).alias("line_no", "line")
+    stored = read_files(spark, [path], FILE_KEY).select(*FILE_KEY, lines)
+    line_no = F.when(F.col("kind") == 0, 0).otherwise((F.col("record_no") - 1) % csv_files.RECORDS_PER_PIECE + 1)
+    wanted = _digests(_output_rows(cleaned), line_no, F.transform("cells", lambda cell: F.coalesce(cell, F.lit(""))))
+    found = _digests(stored, F.col("line_no"), split_fields(F.col("line")))
+    changed = materialize(wanted.join(found, ["file", "digest"], "anti").select("file"))
+    return lookup_join(cleaned.select("*", _output_key()), changed, "file", F.col("record_no")).drop("file")
+
+
+def _digests(lines: DataFrame, line_no: Column, cells: Column) -> DataFrame:
+    """For each ``file`` a ``digest`` of its cells and their places. It is a sum, so no text has to be shuffled."""
+    line_hash = F.xxhash64(line_no.cast("long"), cells).cast("decimal(20, 0)")
+    return lines.groupBy(F.struct(*FILE_KEY).alias("file")).agg(F.sum(line_hash).alias("digest"))
+
+
 def _as_columns(cells: Column, n_cells: int) -> list[Column]:
     """A lone missing cell is written as an empty text, since an empty line would be no record."""
     missing = F.lit("" if n_cells == 1 else None)
@@ -143,12 +175,13 @@ def skipped_uploads(files: DataFrame) -> DataFrame:
 
 
 def clean_uploads(uploads: DataFrame, out_dir: str, keep_others: bool, aliases: Aliases = ALIASES) -> DataFrame:
-    """Write the cleaned folders, report what was skipped, and return the rows of the readable files."""
+    """Bring the cleaned folders up to date, report what was skipped, and return the rows of the readable files."""
     cleaned = clean_files(without_superseded(uploads.where(is_csv())), aliases)
     readable = cleaned.where(is_readable())
+    to_write = without_unchanged(readable, out_dir) if keep_others else readable
     run_together(
         uploads.sparkSession,
-        lambda: write_cleaned_files(readable, out_dir, keep_others),
+        lambda: write_cleaned_files(to_write, out_dir, keep_others),
         lambda: report(skipped_uploads(cleaned.where(is_first_row())), out_dir, "skipped_uploads"),
     )
     return readable
@@ -179,7 +212,9 @@ def report_unscored(parts: DataFrame, out_dir: str) -> None:
 
 def scorable_file_rows(parts: DataFrame) -> DataFrame:
     """The cells that scoring needs, aligned by name. A line with too many fields is skipped, but not its file."""
-    records = file_records(parts.where(F.col("reason").isNull()), ["part_no"])
+    # Spark sizes tasks by bytes, but a record is few bytes and much parsing.
+    tasks = shuffle_partitions(parts.sparkSession)
+    records = file_records(parts.where(F.col("reason").isNull()), ["part_no"], tasks=tasks)
     fitting = evaluate_once(records, fits=F.size("cells") <= F.size("header")).where("fits")
     return with_cells(fitting, *SCORING_COLUMNS).select("feed", *SCORING_COLUMNS)
 
@@ -219,7 +254,7 @@ def score_feed_files(
         uploads = read_uploads(spark, data_dir, raw_dir)
         cleaned = clean_uploads(uploads, out_dir, keep_others=True, aliases=rules.aliases)
         # Files that only earlier runs had stay in the folder, but are not scored.
-        written = cleaned.where(is_first_row()).select(F.struct("feed", output_name().alias("file_name")).alias("file"))
+        written = cleaned.where(is_first_row()).select(_output_key())
         stored = read_cleaned_files(spark, f"{out_dir}/cleaned_files").withColumn("file", F.struct(*FILE_KEY))
         files = lookup_join(stored, written, "file", F.col("file")).drop("file")
     parts = parse_cleaned_files(files)
