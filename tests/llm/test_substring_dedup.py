@@ -8,6 +8,7 @@ from tests.llm.support import ODD_DOCS, assert_matches_corpus_sql, corpus, prose
 from tests.support import assert_same_rows
 from zoneload.llm.queries import repeated_passage_counts
 from zoneload.llm.substring_dedup import DIFFERENCE_COVERS, drop_repeated_passages
+from zoneload.session import session_setting
 
 
 def by_every_window(docs, window_words: int) -> list[tuple]:
@@ -62,6 +63,38 @@ def test_a_passage_in_every_document_and_texts_that_repeat_themselves(spark, man
     assert_as_by_every_window(spark, docs, 20)
 
 
+def shuffled_rows(plan) -> int:
+    """The rows that the exchanges of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def test_anchors_are_not_shuffled_one_to_a_row(spark, monkeypatch):
+    kind, counts = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def counting(table):
+        stored = checkpoint(table)
+        counts.append(shuffled_rows(table._jdf.queryExecution().executedPlan()))
+        return stored
+
+    monkeypatch.setattr(kind, "checkpoint", counting)
+    assert_as_by_every_window(spark, [(n, f"{prose(n, 5000)} {prose(-1, 30)}") for n in range(20)], 20)
+    assert 0 < sum(counts) < 2000
+
+
+def test_repeats_between_the_blocks_of_one_task(spark):
+    padding, passage = " " * (3 << 20), prose(-1, 64)
+    docs = [(n, f"{prose(n, n, 3)} {passage}{padding}{prose(n % 2, 30)}") for n in range(6)]
+    docs += [(6, " ".join("a" * 32)), (7, " ".join("a" * 19)), (8, "a"), (9, ""), (-(2**63), passage[:200])]
+    with session_setting(spark, "spark.sql.shuffle.partitions", "1"):
+        assert_as_by_every_window(spark, docs, 20)
+
+
 def test_no_rows(spark):
     assert drop_repeated_passages(corpus(spark, [])).collect() == []
 

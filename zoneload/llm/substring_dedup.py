@@ -8,23 +8,30 @@ Each later occurrence of an anchor is then extended: the words around it are com
 earliest. Where a window differs from that source, it may still repeat another later occurrence. It does so exactly
 if both differ from the source in the same words, so those differences are grouped. Hashes only propose matches; no
 word is removed without having been compared, and no pairs are formed among the occurrences.
+
+There is an anchor for almost every second word, too many to give each a row. So every word gets a *place*, one number
+that sorts in reading order and whose upper half names a *block* of a few megabytes of text. Places are shuffled in
+*parcels*, rows of arrays that go ``to`` one block or hash bucket. Both grow in number with the corpus, not in size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from zoneload.llm.text import DOC_KEY, SPACED_WORD, bind, keyed_texts, phrase, words_of
-from zoneload.llm.tokens import Words, byte_lengths, chunks, cut_words, lists_by_row, runs, struct_of, window_hashes
+from zoneload.llm.text import DOC_KEY, SPACED_WORD, keyed_texts
+from zoneload.llm.tokens import CUT_FIELDS, Words, byte_lengths, chunks, runs, window_hashes
 from zoneload.operators.ranking import first_per_group
 from zoneload.operators.reuse import materialize
-from zoneload.operators.skew import salted_join, shared_rows
+from zoneload.operators.skew import salted_join
+from zoneload.session import shuffle_partitions
 
 # Perfect difference sets, the smallest covers there are, by period.
 DIFFERENCE_COVERS = {
@@ -42,10 +49,16 @@ DIFFERENCE_COVERS = {
 # Shorter anchors are often shared where no window is, as by one-line boilerplate, and each would have to be extended.
 _SHORTEST_ANCHOR = 12
 # Sources are fetched in tiles, so that however many copies a document has, it is asked for each tile only once.
-# A tile has a word for each bit of a number.
-_TILE_WORDS = 64
-_PLACE = [*DOC_KEY, "start"]
-_EXTENSION = "equal array<struct<start: int, length: int>>, unequal array<struct<start: int, difference: string>>"
+_TILE_WORDS = 32
+_BLOCK_BITS = 32
+# A text is given a place for every second byte, so a block has about 4 MB.
+_BLOCK_PLACES = 1 << 21
+# Unused places at the start of a block, more than any period, so that no window reaches into the block before.
+_MARGIN = 4 * _TILE_WORDS
+# Bytes of text for each hash bucket, and for each task that sorts texts.
+_BUCKET_BYTES = 16 << 20
+_TASK_BYTES = 64 << 20
+_WORDS_AT_ONCE = 1 << 16
 
 
 def drop_repeated_passages(docs: DataFrame, *, window_words: int = 20) -> DataFrame:
@@ -63,136 +76,274 @@ def drop_repeated_passages(docs: DataFrame, *, window_words: int = 20) -> DataFr
         raise ValueError("window_words must be positive")
     period = max((p for p in DIFFERENCE_COVERS if window_words - p + 1 >= _SHORTEST_ANCHOR), default=1)
     texts = keyed_texts(docs)
-    # Every anchor carries its document's key. Where ids suffice, a constant hash compresses to nothing.
-    if texts.groupBy("doc_no").count().where("count > 1").isEmpty():
-        texts = texts.withColumn("text_hash", F.lit(0).cast("long"))
-    seeds = materialize(_seeds(_later(_anchors(texts, window_words, period), ["anchor"])))
-    extended = materialize(_extended(_with_excerpts(seeds, texts, window_words, period), window_words, period))
-
-    unequal = extended.select(*DOC_KEY, "source", "shift", F.inline("unequal"))
-    unequal = unequal.select(*_PLACE, "source", (F.col("start") - F.col("shift")).alias("source_start"), "difference")
-    among_copies = _later(unequal, ["source_start", "source", "difference"])
-    repeats = (
-        extended.select(*DOC_KEY, F.inline("equal"))
-        .unionByName(among_copies.select(*_PLACE, F.lit(window_words).alias("length")))
-        .groupBy(*DOC_KEY)
-        .agg(F.collect_list(F.struct("start", "length")).alias("repeats"))
-    )
-    cut = cut_words(F.col("text"), F.col("repeats"), SPACED_WORD)
-    return texts.join(materialize(repeats), DOC_KEY, "left").select("doc_id", F.inline(F.array(cut)))
+    by_id = texts.groupBy("doc_no").agg(F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("size"))
+    shared_ids, n_bytes = by_id.agg(F.count_if(F.col("copies") > 1), F.coalesce(F.sum("size"), F.lit(0))).first()
+    tasks = max(shuffle_partitions(docs.sparkSession), n_bytes // _TASK_BYTES)
+    buckets = max(2 * tasks, n_bytes // _BUCKET_BYTES)
+    distinct = first_per_group(texts, DOC_KEY, ["doc_id"]) if shared_ids else texts.withColumn("text_hash", F.lit(0))
+
+    placed = materialize(_placed(distinct, tasks))
+    seeds = materialize(_seeds(_links(placed, window_words, period, buckets), window_words, period))
+    extended = materialize(_extended(_with_tiles(placed, seeds), seeds, window_words, buckets))
+    is_equal = F.col("differences").isNull()
+    among_copies = _later_copies(extended.where(~is_equal), window_words)
+    cut = _cut(placed, extended.where(is_equal).drop("differences").unionByName(among_copies))
+    if shared_ids:
+        cut = texts.drop("text").join(cut.drop("doc_id"), DOC_KEY)
+    return cut.drop(*DOC_KEY)
+
+
+def _placed(texts: DataFrame, tasks: int) -> DataFrame:
+    """Add the place of each text's ``first`` word, which begins a tile, and its ``block``. Texts never touch."""
+    blocks_per_task = (1 << 63 - _BLOCK_BITS) // tasks
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = 0
+        for batch in batches:
+            room = ((byte_lengths(batch["text"]) + 1) // 2 // _TILE_WORDS + 1) * _TILE_WORDS
+            blocks, offsets = np.divmod(used + np.cumsum(room) - room, _BLOCK_PLACES)
+            blocks += batch["block"].to_numpy()
+            used += room.sum()
+            added = {"block": blocks, "first": (blocks << _BLOCK_BITS) + _MARGIN + offsets}
+            yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added)
 
+    ordered = texts.repartitionByRange(tasks, *DOC_KEY).sortWithinPartitions(*DOC_KEY)
+    ordered = ordered.withColumn("block", F.spark_partition_id().cast("long") * blocks_per_task)
+    return ordered.mapInArrow(place, StructType(list(ordered.schema)).add("first", "long"))
 
-def _later(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return shared_rows(rows, keys, _PLACE).where(F.struct(*_PLACE) != F.col("earliest"))
 
+def _links(placed: DataFrame, window_words: int, period: int, buckets: int) -> DataFrame:
+    """Parcels to the blocks: the ``places`` of anchors that also occur earlier, at their ``sources``.
 
-def _anchors(texts: DataFrame, window_words: int, period: int) -> DataFrame:
-    """The hash of the words from each ``start`` on the cover, as many as fit into a window at any offset."""
+    An anchor has as many words as fit into a window at any offset. Of its occurrences in a block only the first
+    goes to its bucket, so that a passage which is everywhere does not fill one. The others are linked to that first.
+    """
     length = window_words - period + 1
     on_cover = np.isin(np.arange(period), DIFFERENCE_COVERS[period])
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchors(docs: pa.RecordBatch) -> np.ndarray:
+        words = Words(docs["text"], SPACED_WORD)
+        firsts = np.flatnonzero(on_cover[words.places % period] & words.fits(length))
+        places = docs["first"].to_numpy()[words.rows[firsts]] + words.places[firsts]
+        return np.stack([window_hashes(words.hashes(), firsts, length).view(np.int64), places])
+
+    def within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(byte_lengths(batch["text"])):
-                words = Words(batch["text"][rows], SPACED_WORD)
-                firsts = np.flatnonzero(on_cover[words.places % period] & words.fits(length))
-                columns = {name: batch[name][rows].take(words.rows[firsts]) for name in DOC_KEY}
-                columns["start"] = words.places[firsts].astype(np.int32)
-                columns["anchor"] = window_hashes(words.hashes(), firsts, length).view(np.int64)
-                yield pa.record_batch(columns)
-
-    return texts.select(*DOC_KEY, "text").mapInArrow(anchors, "doc_no long, text_hash long, start int, anchor long")
-
-
-def _seeds(later: DataFrame) -> DataFrame:
-    """The ``anchors`` that a document shares with a ``source`` at one ``shift``, as bits of a ``tile`` there."""
-    source_start = F.col("earliest.start")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), source_start % _TILE_WORDS)
-    return later.groupBy(
-        *DOC_KEY,
-        F.col("earliest").dropFields("start").alias("source"),
-        (source_start - source_start % _TILE_WORDS).alias("tile"),
-        (F.col("start") - source_start).alias("shift"),
-    ).agg(F.bit_or(bit).alias("anchors"), F.min("start").alias("first_anchor"), F.max("start").alias("last_anchor"))
-
-
-def _with_excerpts(seeds: DataFrame, texts: DataFrame, window_words: int, period: int) -> DataFrame:
-    """Give each seed the ``own`` words that its windows span, and ``theirs`` from the source."""
-
-    def request(first_anchor: Column, last_anchor: Column) -> list[Column]:
-        first = F.greatest(first_anchor - period + 1, F.lit(0))
-        return [first.alias("first"), (last_anchor + window_words - first).alias("length")]
-
-    def answers(words: Column) -> Column:
-        def answered(asked: Column) -> Column:
-            text = phrase(words, asked["first"], asked["length"])
-            return asked.withField("excerpt", F.struct(asked["first"].alias("first"), text.alias("text")))
-
-        return F.transform("requests", answered)
-
-    tile, is_seed = F.col("tile"), F.col("anchors").isNotNull()
-    own = seeds.select("*", *request(F.col("first_anchor"), F.col("last_anchor"))).drop("first_anchor", "last_anchor")
-    tiles = seeds.select("source", tile).distinct().select("source.*", "*", *request(tile, tile + _TILE_WORDS - 1))
-    requests = (
-        own.unionByName(tiles, allowMissingColumns=True)
-        .groupBy(*DOC_KEY)
-        .agg(F.collect_list(F.struct(*own.drop(*DOC_KEY).columns)).alias("requests"))
-    )
-    excerpts = materialize(
-        first_per_group(texts, DOC_KEY, ["doc_id"])
-        .join(requests, DOC_KEY)
-        .select(*DOC_KEY, F.inline(bind(words_of(F.col("text"), SPACED_WORD), answers)))
-        .drop("first", "length")
+            bounds = _bounds(batch["first"].to_numpy() >> _BLOCK_BITS)
+            for docs in (batch[start:end] for start, end in zip(bounds, bounds[1:])):
+                keys, places = np.hstack([anchors(docs[rows]) for rows in chunks(byte_lengths(docs["text"]))])
+                earliest, later, sources = _earliest_and_later(keys, places)
+                yield _parcels(_bucket_of(keys[earliest], buckets), keys=keys[earliest], places=places[earliest])
+                # Finished links pass through a bucket of their own, which has a negative number.
+                yield _parcels(~(later >> _BLOCK_BITS), keys=sources, places=later)
+
+    def across_blocks(parcels: pa.Table) -> pa.Table:
+        keys, places = _numbers(parcels, "keys", "places")
+        later, sources = (places, keys) if parcels["to"][0].as_py() < 0 else _earliest_and_later(keys, places)[1:]
+        return pa.table(_parcels(later >> _BLOCK_BITS, places=later, sources=sources))
+
+    return (
+        placed.select("first", "text")
+        .mapInArrow(within_blocks, "to long, keys array<long>, places array<long>")
+        .groupBy("to")
+        .applyInArrow(across_blocks, "to long, places array<long>, sources array<long>")
     )
-    theirs = excerpts.where(~is_seed).select("source", tile, F.col("excerpt").alias("theirs"))
-    return salted_join(excerpts.where(is_seed).withColumnRenamed("excerpt", "own"), theirs, ["source", "tile"], DOC_KEY)
-
-
-def _extended(seeds: DataFrame, window_words: int, period: int) -> DataFrame:
-    """Of the windows around each seed's anchors: the spans that are ``equal`` in the source, and the ``unequal``."""
-
-    def extend(batch: pa.Array) -> pa.Array:
-        sizes = byte_lengths(pc.struct_field(batch, ["own", "text"]))
-        return pa.concat_arrays([_extend(batch[rows], window_words, period) for rows in chunks(sizes)])
-
-    extension = F.arrow_udf(extend, _EXTENSION)(F.struct("anchors", "tile", "shift", "own", "theirs"))
-    return seeds.select(*DOC_KEY, "source", "shift", F.inline(F.array(extension)))
-
-
-def _extend(seeds: pa.StructArray, window_words: int, period: int) -> pa.StructArray:
-    """The arrays here have an entry for each word of the seeds' own excerpts."""
-    own, theirs = (pc.split_pattern(pc.struct_field(seeds, [side, "text"]), " ") for side in ("own", "theirs"))
-    rows = pc.list_parent_indices(own).to_numpy()
-
-    def of_seed(*field: str) -> np.ndarray:
-        return pc.struct_field(seeds, list(field)).to_numpy()[rows]
-
-    places = (of_seed("own", "first") + np.arange(len(rows)) - own.offsets.to_numpy()[rows]).astype(np.int32)
-    source_places = places - of_seed("shift")
-    at = source_places - of_seed("theirs", "first")
-    is_beyond = (at < 0) | (at >= theirs.value_lengths().to_numpy()[rows])
-    facing = theirs.values.take(pa.array(theirs.offsets.to_numpy()[rows] + at, mask=is_beyond))
-    differs = pc.not_equal(own.values, facing).fill_null(True)
-
-    def within(flags: np.ndarray, firsts: np.ndarray, n_words: int) -> np.ndarray:
-        so_far = np.append(0, np.cumsum(flags))
-        return so_far[firsts + n_words] > so_far[firsts]
-
-    bit = source_places - of_seed("tile")
-    is_anchor = (bit >= 0) & (bit < _TILE_WORDS) & (of_seed("anchors") >> bit % _TILE_WORDS & 1 == 1)
-    windows = np.flatnonzero(np.arange(len(rows)) + window_words <= own.offsets.to_numpy()[rows + 1])
-    windows = windows[within(is_anchor, windows, period)]
-    is_unequal = within(np.array(differs), windows, window_words)
-
-    equal, n_windows = runs(windows[~is_unequal], rows)
-    spans = struct_of({"start": places[equal], "length": (n_windows + window_words - 1).astype(np.int32)})
-    # A difference is the window with the words that it shares with the source left blank.
-    unequal = windows[is_unequal]
-    words = pc.if_else(differs, own.values, "").take((unequal[:, None] + np.arange(window_words)).ravel())
-    by_window = pa.ListArray.from_arrays(np.arange(0, len(words) + 1, window_words, np.int32), words)
-    texts = pc.ascii_rtrim(pc.binary_join(by_window, " "), " ")
-    differences = struct_of({"start": places[unequal], "difference": texts})
-    return struct_of({
-        "equal": lists_by_row(rows[equal], spans, len(seeds)),
-        "unequal": lists_by_row(rows[unequal], differences, len(seeds)),
-    })
+
+
+def _seeds(links: DataFrame, window_words: int, period: int) -> DataFrame:
+    """For each ``block`` its seeds, and the ``tiles`` of other blocks that they face.
+
+    A seed is a stretch of words, all of whose windows have an anchor with its earliest occurrence one shift back.
+    """
+
+    def seeds(parcels: pa.Table) -> pa.Table:
+        block, (places, sources) = parcels["to"][0].as_py(), _numbers(parcels, "places", "sources")
+        places, sources = _sorted_by(places, sources)
+        onward = np.searchsorted(places, sources)
+        sources = np.where(places[onward] == sources, sources[onward], sources)
+
+        shifts, places = _sorted_by(places - sources, places)
+        opens = np.flatnonzero((np.diff(shifts, prepend=0) > 0) | (np.diff(places, prepend=0) > period))
+        ends = np.maximum.reduceat(places, opens) + window_words
+        firsts, ends, shifts = _sorted_by(places[opens] - period + 1, ends, shifts[opens])
+
+        lowest, highest = (firsts - shifts) // _TILE_WORDS, (ends - 1 - shifts) // _TILE_WORDS
+        tiles = np.unique(_ranges(lowest, highest - lowest + 1)) * _TILE_WORDS
+        tiles = tiles[tiles >> _BLOCK_BITS != block]
+        arrays = {"places": firsts, "lengths": ends - firsts, "shifts": shifts, "tiles": tiles}
+        return pa.table({"block": [block]} | {name: _lists(values, [len(values)]) for name, values in arrays.items()})
+
+    schema = "block long, places array<long>, lengths array<long>, shifts array<long>, tiles array<long>"
+    return links.groupBy("to").applyInArrow(seeds, schema)
+
+
+def _with_tiles(placed: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each ``text`` that a ``block`` compares, with the place of its ``first`` word: its own, and tiles of others."""
+
+    def tiles(docs: pa.Table, wanted: pa.Table) -> pa.Table:
+        return pa.table({"first": wanted["first"], "text": _WordsByPlace(docs).tiles(wanted["first"].to_numpy())})
+
+    own, asked = placed.select("block", "first", "text"), seeds.select("block", F.explode("tiles").alias("first"))
+    wanted = asked.select("first").distinct().withColumn("block", F.shiftright("first", _BLOCK_BITS))
+    found = own.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(tiles, "first long, text string")
+    return own.unionByName(salted_join(asked, materialize(found), ["first"], ["block"]))
+
+
+def _extended(texts: DataFrame, seeds: DataFrame, window_words: int, buckets: int) -> DataFrame:
+    """Parcels to the blocks with the ``lengths`` of repeats, and to the buckets with other windows' ``differences``."""
+
+    def extend(compared: pa.Table, own_seeds: pa.Table) -> pa.Table:
+        words, (places, lengths, shifts) = _WordsByPlace(compared), _numbers(own_seeds, "places", "lengths", "shifts")
+        results = [
+            _compare(words, places[rows], lengths[rows], shifts[rows], window_words)
+            for rows in chunks(lengths, _WORDS_AT_ONCE)
+        ]
+        *numbers, differences = zip(*results)
+        (equal, lengths, unequal), differences = map(np.concatenate, numbers), pa.concat_arrays(differences)
+        earliest, later, _ = _earliest_and_later(differences.dictionary_encode().indices.to_numpy(), unequal)
+
+        repeats, lengths = np.append(equal, later), np.append(lengths, np.full_like(later, window_words))
+        differences = differences.take(earliest)
+        hashes = np.fromiter(map(zlib.crc32, differences.to_numpy(zero_copy_only=False)), np.int64)
+        settled = _parcels(repeats >> _BLOCK_BITS, places=repeats, lengths=lengths)
+        unsettled = _parcels(hashes % buckets, places=unequal[earliest], differences=differences)
+        return pa.concat_tables([pa.table(settled), pa.table(unsettled)], promote_options="default")
+
+    schema = "to long, places array<long>, lengths array<long>, differences array<binary>"
+    return texts.groupBy("block").cogroup(seeds.drop("tiles").groupBy("block")).applyInArrow(extend, schema)
+
+
+def _compare(
+    words: _WordsByPlace, firsts: np.ndarray, lengths: np.ndarray, shifts: np.ndarray, window_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Of the windows in some seeds: places and lengths of the equal spans, places and differences of the others."""
+    seeds, places = np.repeat(np.arange(len(firsts)), lengths), _ranges(firsts, lengths)
+    sources = places - shifts[seeds]
+    own = words.at(places)
+    differs = pc.not_equal(own, words.at(sources)).fill_null(True)
+
+    def any_in(flags: pa.Array, starts: np.ndarray) -> np.ndarray:
+        so_far = np.append(0, np.cumsum(flags.to_numpy(zero_copy_only=False)))
+        return so_far[starts + window_words] > so_far[starts]
+
+    windows = np.flatnonzero(places + window_words <= (firsts + lengths)[seeds])
+    windows = windows[~any_in(own.is_null(), windows)]
+    is_unequal = any_in(differs, windows)
+    equal, unequal = windows[~is_unequal], windows[is_unequal]
+    # A window that equals one source is settled, and is not the earliest of its copies either.
+    unequal = unequal[~np.isin(places[unequal], places[equal])]
+
+    # A difference is the source's place and the window, with the words that it shares with the source left blank.
+    blanked = pc.if_else(differs, own, "").take((unequal[:, None] + np.arange(window_words)).ravel())
+    texts = pc.ascii_rtrim(pc.binary_join(_lists(blanked, np.full_like(unequal, window_words)), " "), " ")
+    differences = pc.binary_join_element_wise(pa.array(sources[unequal]).cast(pa.string()), texts, " ")
+    spans, n_windows = runs(equal, seeds)
+    return places[spans], n_windows + window_words - 1, places[unequal], differences.cast(pa.binary())
+
+
+def _later_copies(unequal: DataFrame, window_words: int) -> DataFrame:
+    """Parcels to the blocks, with the windows that differ from a source just as an earlier window does."""
+
+    def later_copies(parcels: pa.Table) -> pa.Table:
+        keys = _contents(parcels, "differences").dictionary_encode().indices.to_numpy()
+        _, later, _ = _earliest_and_later(keys, *_numbers(parcels, "places"))
+        return pa.table(_parcels(later >> _BLOCK_BITS, places=later, lengths=np.full_like(later, window_words)))
+
+    return unequal.groupBy("to").applyInArrow(later_copies, "to long, places array<long>, lengths array<long>")
+
+
+def _cut(placed: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Each document's id and key, and its :data:`CUT_FIELDS` once the ``repeats`` are removed."""
+    kept = ["doc_id", *DOC_KEY]
+
+    def cut(docs: pa.Table, parcels: pa.Table) -> pa.Table:
+        docs, results = docs.sort_by("first"), []
+        texts, firsts = docs["text"].combine_chunks(), docs["first"].to_numpy()
+        places, lengths = _sorted_by(*_numbers(parcels, "places", "lengths"))
+        owners = np.searchsorted(firsts, places, "right") - 1
+        starts = places - firsts[owners]
+        for rows in chunks(byte_lengths(texts)):
+            words, own = Words(texts[rows], SPACED_WORD), slice(*np.searchsorted(owners, [rows.start, rows.stop]))
+            fields = words.without(words.firsts[owners[own] - rows.start] + starts[own], lengths[own])
+            results.append(pa.table({name: docs[name][rows] for name in kept} | fields))
+        return pa.concat_tables(results)
+
+    schema = StructType([*placed.select(*kept).schema, *StructType.fromDDL(CUT_FIELDS)])
+    return placed.groupBy("block").cogroup(repeats.groupBy("to")).applyInArrow(cut, schema)
+
+
+class _WordsByPlace:
+    """The words of a table in which each ``text`` has the place of its ``first`` word."""
+
+    def __init__(self, texts: pa.Table):
+        texts = texts.sort_by("first")
+        trimmed = pc.ascii_trim_whitespace(texts["text"].combine_chunks())
+        lists = pc.ascii_split_whitespace(trimmed)
+        self._firsts, self._words, self._offsets = texts["first"].to_numpy(), lists.values, lists.offsets.to_numpy()
+        self._counts = np.diff(self._offsets) * (byte_lengths(trimmed) > 0)
+
+    def at(self, places: np.ndarray) -> pa.Array:
+        """The word at each place, or null if there is none."""
+        indices, left = self._locate(places)
+        return self._words.take(pa.array(indices, mask=left <= 0))
+
+    def tiles(self, places: np.ndarray) -> pa.Array:
+        """The words of the tile that begins at each place, joined by spaces."""
+        indices, left = self._locate(places)
+        lengths = np.clip(left, 0, _TILE_WORDS)
+        return pc.binary_join(_lists(self._words.take(_ranges(indices, lengths)), lengths), " ")
+
+    def _locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The index of each place's word, and how many words its text has from there on."""
+        rows = np.searchsorted(self._firsts, places, "right") - 1
+        in_text = places - self._firsts[rows]
+        return self._offsets[rows] + in_text, np.where(rows < 0, 0, self._counts[rows] - in_text)
+
+
+def _earliest_and_later(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The index of each key's earliest place, in order of the keys; the other places; and their keys' earliest."""
+    order = np.argsort(keys)
+    bounds, places = _bounds(keys[order]), places[order]
+    earliest = np.repeat(np.minimum.reduceat(places, bounds[:-1]), np.diff(bounds))
+    is_later = places > earliest
+    return order[~is_later], places[is_later], earliest[is_later]
+
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are ranges of hashes, so sorted hashes are already in the order of their parcels."""
+    return ((hashes >> 32) + (1 << 31)) * buckets >> 32
+
+
+def _parcels(to: np.ndarray, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """One row for each value of ``to``, with its entries of the ``columns`` as arrays."""
+    to, *contents = _sorted_by(to, *columns.values())
+    bounds = _bounds(to)
+    arrays = {name: _lists(values, np.diff(bounds)) for name, values in zip(columns, contents)}
+    return pa.record_batch({"to": to[bounds[:-1]]} | arrays)
+
+
+def _contents(parcels: pa.Table, name: str) -> pa.Array:
+    return parcels[name].combine_chunks().flatten()
+
+
+def _numbers(parcels: pa.Table, *names: str) -> list[np.ndarray]:
+    return [_contents(parcels, name).to_numpy() for name in names]
+
+
+def _sorted_by(keys: np.ndarray, *others: pa.Array | np.ndarray) -> list[pa.Array | np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    return [values.take(order) for values in (keys, *others)]
+
+
+def _bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    return np.append(np.flatnonzero(np.diff(values, prepend=~values[:1])), len(values))
+
+
+def _ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each of the ``firsts`` on, as many as its entry in ``lengths``."""
+    return np.repeat(firsts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def _lists(values: pa.Array | np.ndarray, lengths: np.ndarray | list[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
