@@ -212,6 +212,20 @@ def test_the_stream_quarantines_the_rows_that_the_batch_job_rejects(spark, awkwa
     assert_same_rows(intake.read_intake(spark, out_dir, intake.QUARANTINE).select(rejected.column_names), rejected)
 
 
+def test_the_stream_writes_compact_files_without_sorting_its_rows(spark, awkward_dir, out_dir, monkeypatch):
+    setting, limits, finish = "spark.sql.maxConcurrentOutputFileWriters", [], intake.finish
+
+    def noting_the_limit(query) -> None:
+        finish(query)
+        limits.append(int(spark.conf.get(setting)))
+
+    monkeypatch.setattr(intake, "finish", noting_the_limit)
+    intake.stream_clean_feeds(spark, awkward_dir, out_dir)
+    parts = list(Path(out_dir).glob("intake/destination=*/*.parquet"))
+    assert limits[0] > len({part.parent for part in parts}) == 2 and spark.conf.get(setting) == "0"
+    assert {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"ZSTD"}
+
+
 def test_district_windows_with_a_master_too_large_to_broadcast(spark, awkward_dir, out_dir, many_tasks):
     windows = JOBS["stream_district_windows"](spark, awkward_dir, out_dir)
     assert_matches_sql(windows, awkward_dir, "stream_district_windows")

@@ -13,6 +13,8 @@ from zoneload.session import session_setting
 
 NOTES_PER_PAGE = 100
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def literal_path(path: str) -> str:
     """A path with its wildcard characters escaped, since Spark reads every input path as a pattern."""
@@ -25,6 +27,14 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
 
 
+def unsorted_writes(spark: SparkSession, subfolders: int) -> AbstractContextManager:
+    """Let a task keep a file open in each of a few ``subfolders``. Left alone, it sorts and spills all its rows first.
+
+    Spark falls back on sorting as soon as the limit is reached, so that is one more than is needed.
+    """
+    return session_setting(spark, _OPEN_FILES, str(subfolders + 1))
+
+
 class Folder:
     """A path on any file system that the session can reach."""
 

@@ -15,6 +15,7 @@ from zoneload.operators.reuse import materialize
 from zoneload.plans.feeds.records import check_rows, is_valid, rejection_reason, to_records
 from zoneload.plans.scoring.sensitivity import RECORD_IDENTITY
 from zoneload.session import output_folder
+from zoneload.sources.folders import unsorted_writes
 from zoneload.sources.versioned import AppendTable
 from zoneload.streaming.arrivals import stream_feed_rows
 from zoneload.streaming.queries import finish, start
@@ -34,7 +35,8 @@ _IDENTITY_BYTES = 80
 def start_cleaning(rows: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append each arriving row, cleaned, to the cleaned table or with its ``reason`` to the quarantine.
 
-    The two are subfolders of one file sink, so the feeds are read once and both commit together.
+    The two are subfolders of one file sink, so the feeds are read once and both commit together. The sink reads its
+    settings at every batch, so let the query run within :func:`~zoneload.sources.folders.unsorted_writes`.
     """
     routed = check_rows(rows).withColumns({
         "Month": month_name(F.col("txn_day")),
@@ -44,7 +46,7 @@ def start_cleaning(rows: DataFrame, out_dir: str, interval: str | None = None) -
         "destination": F.when(is_valid(), CLEANED).otherwise(QUARANTINE),
     })
     writer = routed.drop("valid_pincode", "txn_day").writeStream.format("parquet").partitionBy("destination")
-    return start(writer.option("path", f"{out_dir}/intake"), out_dir, "intake", interval)
+    return start(writer.options(path=f"{out_dir}/intake", compression="zstd"), out_dir, "intake", interval)
 
 
 def read_intake(spark: SparkSession, out_dir: str, *destinations: str) -> DataFrame:
@@ -87,7 +89,8 @@ def start_deduplication(rows: DataFrame, out_dir: str, interval: str | None = No
 def stream_clean_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 1) -> DataFrame:
     """Clean new deliveries into a cleaned table and a quarantine, and count what both hold by month and outcome."""
     out_dir = output_folder(spark, out_dir)
-    finish(start_cleaning(stream_feed_rows(spark, data_dir, batches), out_dir))
+    with unsorted_writes(spark, subfolders=2):
+        finish(start_cleaning(stream_feed_rows(spark, data_dir, batches), out_dir))
     return (
         read_intake(spark, out_dir, CLEANED, QUARANTINE)
         .fillna({"Month": "", "reason": "accepted"})
