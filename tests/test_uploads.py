@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, at, csv_rows, part_files, rows_of, w
 from zoneload.plans.directory.issues import read_directory_files
 from zoneload.plans.incremental.reuploads import reupload_upsert
 from zoneload.plans.uploads.audit import feed_file_audit
-from zoneload.plans.uploads.cleaning import clean_feed_files, score_feed_files
+from zoneload.plans.uploads.cleaning import clean_feed_files, clean_uploads, score_feed_files
+from zoneload.plans.uploads.files import read_uploads
 from zoneload.plans.uploads.layouts import infer_feed_layouts, load_inferred_uploads
 from zoneload.plans.uploads.recovery import detect_pincode_columns, ingest_unmapped_files, salvage_feed_files
 from zoneload.sources import csv_files
@@ -116,6 +117,17 @@ def test_a_long_file_is_written_in_parts_that_each_have_the_header(spark, tmp_pa
     assert sorted(line for part in parts for line in part[1:]) == [f"January,{110000 + n}" for n in range(records)]
 
 
+def test_new_local_output_is_written_in_one_pass_with_its_parts_in_order(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_PIECE", 1)
+    files = {"long.csv": "pincode\n" + "".join(f"{n}\n" for n in range(12)), "lines.csv": 'a,b\n"1\n2",\n'}
+    data_dir, used_dir = upload_log(tmp_path / "data", files), tmp_path / "used"
+    (used_dir / "cleaned_files").mkdir(parents=True)
+    for folder in (out_dir, str(used_dir)):
+        clean_uploads(read_uploads(spark, data_dir), folder, keep_others=False)
+    assert cleaned_parts(out_dir, "long.csv") == [f"pincode\n{n}\n" for n in range(12)]
+    assert all(sorted(cleaned_parts(out_dir, name)) == sorted(cleaned_parts(str(used_dir), name)) for name in files)
+
+
 def test_feed_folders_on_disk(spark, tmp_path, out_dir):
     raw = tmp_path / "raw"
     for folder in ("Biometric", "Enrolment", "other"):

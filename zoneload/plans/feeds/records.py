@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneload.config import AGE_BUCKETS, SERVICES, STANDARD_MODEL, LoadModel
+from zoneload.config import AGE_BUCKETS, FEEDS, SERVICES, STANDARD_MODEL, LoadModel
 from zoneload.functions.cells import feed_pincode, is_missing, parse_count, parse_day
 from zoneload.functions.combine import add_up
 from zoneload.functions.dates import month_name
@@ -15,6 +15,7 @@ from zoneload.operators.reuse import evaluate_once
 from zoneload.session import output_folder
 from zoneload.settings import load_settings
 from zoneload.sources.exports import store
+from zoneload.sources.folders import unsorted_writes
 from zoneload.sources.tables import read_feed_rows
 
 
@@ -96,7 +97,8 @@ def rejected_rows(rows: DataFrame, model: LoadModel = STANDARD_MODEL) -> DataFra
 
 def store_cleaned_rows(rows: DataFrame, out_dir: str, aliases: Aliases = ALIASES) -> DataFrame:
     """Write the cleaned rows with their counts to ``cleaned_rows``, one subfolder per feed."""
-    return store(clean_rows(rows, aliases), f"{out_dir}/cleaned_rows", "feed")
+    with unsorted_writes(rows.sparkSession, subfolders=len(FEEDS)):
+        return store(clean_rows(rows, aliases), f"{out_dir}/cleaned_rows", "feed")
 
 
 def read_cleaned_rows(spark: SparkSession, out_dir: str) -> DataFrame:

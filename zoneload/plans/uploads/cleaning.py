@@ -30,14 +30,15 @@ from zoneload.plans.uploads.files import (
     with_cells,
     without_superseded,
 )
-from zoneload.session import output_folder, run_together, shuffle_partitions
+from zoneload.session import output_folder, run_together, session_setting, shuffle_partitions
 from zoneload.settings import load_settings
 from zoneload.sources import csv_files
 from zoneload.sources.csv_files import cell_at, file_records, parse_files, read_files, utf8
 from zoneload.sources.csv_tables import CSV_CELLS, CSV_LINES
 from zoneload.sources.exports import report
 from zoneload.sources.feed_folders import read_feed_folders
-from zoneload.sources.folders import Folder
+from zoneload.sources.folders import Folder, sorted_writes
+from zoneload.sources.local_parts import ESCAPED_IN_PATHS, write_local_parts
 
 SCORING_COLUMNS = ("Month", "pincode", *AGE_BUCKETS)
 
@@ -45,6 +46,8 @@ SCORING_COLUMNS = ("Month", "pincode", *AGE_BUCKETS)
 _LONGEST_FOLDER_NAME = 245
 # On a local disk a checksum file beside each part would double their number, and make a hand-edited part unreadable.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# Spark counts 4 MB for opening a file, which would start a task for every 32 small ones.
+_OPENING_BYTES = 256 << 10
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
@@ -93,25 +96,44 @@ def is_first_row() -> Column:
 def output_name() -> Column:
     """The name under which a file's output is stored. In a path, an escaped character takes three bytes."""
     name = F.col("file_name")
-    path_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""))
+    path_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(ESCAPED_IN_PATHS))
     return F.when(path_bytes <= _LONGEST_FOLDER_NAME, name).otherwise(folder_name(name))
 
 
 def write_cleaned_files(cleaned: DataFrame, out_dir: str, keep_others: bool) -> None:
-    """Write materialised, readable files over their earlier output. Other files stay only with ``keep_others``.
+    """Write materialised, readable files over their earlier output. Other files stay only with ``keep_others``."""
+    folder = Folder(cleaned.sparkSession, f"{out_dir}/cleaned_files")
+    exists, mounted_path = folder.exists(), folder.mounted_path()
+    if mounted_path and not exists:
+        folder.create()
+        write_local_parts(_output_lines(cleaned), mounted_path, FILE_KEY)
+        folder.add_marker("_SUCCESS")
+        return
+    with sorted_writes(cleaned.sparkSession):
+        # Replacing single folders has them renamed one by one, so it is done only where there is something to keep.
+        _overwrite(cleaned, folder.path, keep_others and exists)
+
+
+def _output_lines(cleaned: DataFrame) -> DataFrame:
+    """Every ``line`` to be written and the ``piece`` of its file, in order within each task."""
+    piece = F.floor((F.coalesce("record_no", F.lit(1)) - 1) / csv_files.RECORDS_PER_PIECE)
+    rows = _output_rows(cleaned).sortWithinPartitions(*FILE_KEY, "record_no", "kind")
+    return rows.select(*FILE_KEY, piece.alias("piece"), join_fields(F.col("cells")).alias("line"))
+
+
+def _overwrite(cleaned: DataFrame, path: str, keep_others: bool) -> None:
+    """Write with Spark's CSV writer, which reaches any store and replaces what is there.
 
     Files of every width share one write, as ready-made lines. Spark would quote a line that holds a line break, so
     a width at which some cell has one gets a write of its own, as cells.
     """
-    path, cells = f"{out_dir}/cleaned_files", F.col("cells")
+    cells = F.col("cells")
     is_broken = F.concat_ws("", "names", "fields").rlike(r"[\r\n]")
     width = F.size(F.coalesce("names", "fields"))
     widths = cleaned.where(is_broken).agg(F.collect_set(width)).first()[0]
     rows = _output_rows(cleaned)
     layouts = [(~F.size(cells).isin(widths), [join_fields(cells).alias("line")], CSV_LINES)]
     layouts += [(F.size(cells) == n_cells, _as_columns(cells, n_cells), CSV_CELLS) for n_cells in widths]
-    # Replacing single folders has them renamed one by one, so it is done only where there is something to keep.
-    keep_others = keep_others and Folder(cleaned.sparkSession, path).exists()
     for number, (chosen, columns, dialect) in enumerate(layouts):
         (
             rows.where(chosen)
@@ -202,7 +224,8 @@ def parse_cleaned_files(files: DataFrame) -> DataFrame:
         .when(F.col("Month_at") == 0, "no_month")
     )
     parsed = locate_columns(parse_files(files, utf8(F.col("content"))))
-    return materialize(parsed.withColumns({"reason": reason, "part_no": F.monotonically_increasing_id()}))
+    with session_setting(files.sparkSession, "spark.sql.files.openCostInBytes", str(_OPENING_BYTES)):
+        return materialize(parsed.withColumns({"reason": reason, "part_no": F.monotonically_increasing_id()}))
 
 
 def report_unscored(parts: DataFrame, out_dir: str) -> None:

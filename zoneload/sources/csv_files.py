@@ -15,14 +15,18 @@ from zoneload.functions.cells import text_or_null
 from zoneload.functions.csv_text import first_record, fits_width, has_open_quote, split_fields, split_records
 from zoneload.operators.ranking import first_per_group
 from zoneload.operators.reuse import evaluate_once
+from zoneload.session import session_setting
 from zoneload.sources.folders import few_listing_tasks
 
 RECORDS_PER_PIECE = 50_000
 
+# Spark would try to read every folder's name as a number, a date and a time.
+_GUESS_FOLDER_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
+
 
 def read_files(spark: SparkSession, paths: Sequence[str], partitions: Sequence[str] = (), **options: str) -> DataFrame:
     """One row per file under ``paths``, with the values of any ``name=value`` folders named in ``partitions``."""
-    with few_listing_tasks(spark):
+    with few_listing_tasks(spark), session_setting(spark, _GUESS_FOLDER_TYPES, "false"):
         files = spark.read.format("binaryFile").options(**options).load(list(paths))
     return files.withColumns({name: F.lit(None).cast("string") for name in partitions if name not in files.columns})
 

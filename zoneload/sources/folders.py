@@ -35,6 +35,11 @@ def unsorted_writes(spark: SparkSession, subfolders: int) -> AbstractContextMana
     return session_setting(spark, _OPEN_FILES, str(subfolders + 1))
 
 
+def sorted_writes(spark: SparkSession) -> AbstractContextManager:
+    """For a write to very many subfolders, which must not overlap with another thread's :func:`unsorted_writes`."""
+    return session_setting(spark, _OPEN_FILES, "0")
+
+
 class Folder:
     """A path on any file system that the session can reach."""
 
@@ -55,6 +60,11 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.getFileStatus(self._location).isFile()
 
+    def mounted_path(self) -> str | None:
+        """The absolute path for the operating system, or None in a store that only Spark can reach."""
+        uri = self._file_system.makeQualified(self._location).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def size_bytes(self) -> int:
         return self._file_system.getContentSummary(self._location).getLength()
 
