@@ -9,12 +9,15 @@ import pytest
 
 from tests.support import assert_same_rows, at, csv_rows, part_files, rows_of, write_tables
 from zoneload.plans.directory.issues import read_directory_files
+from zoneload.plans.incremental.deliveries import append_deliveries
 from zoneload.plans.incremental.reuploads import reupload_upsert
+from zoneload.plans.uploads import cleaning
 from zoneload.plans.uploads.audit import feed_file_audit
 from zoneload.plans.uploads.cleaning import clean_feed_files, clean_uploads, score_feed_files
 from zoneload.plans.uploads.files import read_uploads
 from zoneload.plans.uploads.layouts import infer_feed_layouts, load_inferred_uploads
 from zoneload.plans.uploads.recovery import detect_pincode_columns, ingest_unmapped_files, salvage_feed_files
+from zoneload.session import session_setting
 from zoneload.sources import csv_files
 
 HEADER = "date,state,district,pincode,bio_age_5_17,bio_age_17_\n"
@@ -128,6 +131,54 @@ def test_new_local_output_is_written_in_one_pass_with_its_parts_in_order(spark,
     assert all(sorted(cleaned_parts(out_dir, name)) == sorted(cleaned_parts(str(used_dir), name)) for name in files)
 
 
+@pytest.fixture
+def overwritten(monkeypatch) -> list[set[str]]:
+    """For each use of Spark's writer, the names of the cleaned files that it was given."""
+    names, overwrite = [], cleaning._overwrite
+
+    def noting_the_names(cleaned, *arguments) -> None:
+        names.append({row.file_name for row in cleaned.select("file_name").collect()})
+        overwrite(cleaned, *arguments)
+
+    monkeypatch.setattr(cleaning, "_overwrite", noting_the_names)
+    return names
+
+
+def test_later_deliveries_are_added_without_overwriting_folders(spark, tmp_path, out_dir, overwritten):
+    log = [(n, "biometric", f"{n}.csv", at(f"2025-01-0{n}"), f"pincode\n{n}\n".encode()) for n in (1, 2)]
+    append_deliveries(spark, write_tables(tmp_path / "data", feed_files=log), out_dir)
+    assert [cleaned_parts(f"{out_dir}/imports", f"{n}.csv") for n in (1, 2)] == [["pincode\n1\n"], ["pincode\n2\n"]]
+    assert not overwritten
+
+
+def test_only_files_with_earlier_output_are_overwritten(spark, tmp_path, out_dir, monkeypatch, overwritten):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_PIECE", 2)
+    long, long_name = "pincode\n1\n2\n3\n4\n5\n", "x" * 250 + ".csv"
+
+    def clean(run: str, *files: tuple) -> None:
+        log = [(n, feed, name, at("2025-01-01"), text.encode()) for n, (feed, name, text) in enumerate(files)]
+        uploads = read_uploads(spark, write_tables(tmp_path / run, feed_files=log * 2))
+        with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+            cleaning.write_cleaned_files(cleaning.clean_files(uploads), out_dir, keep_others=True)
+
+    corrected = [("biometric", "a.csv"), (None, "no feed.csv"), ("enrolment", long_name)]
+    clean("1", ("biometric", "kept.csv", "pincode\n7\n"), *((*file, long) for file in corrected))
+    new = {"long.csv": long, "bare.csv": "pincode\n", "odd.csv": 'a,b\n"1\n2",NA\n,\n'}
+    clean("2", *((*file, "pincode\n9\n") for file in corrected), *(("biometric", *file) for file in new.items()))
+
+    for feed in ("enrolment", "__HIVE_DEFAULT_PARTITION__"):
+        parts = Path(out_dir).glob(f"cleaned_files/feed={feed}/*/*")
+        assert [part.read_text() for part in parts] == ["pincode\n9\n"]
+    assert {name: cleaned_parts(out_dir, name) for name in ("a.csv", "kept.csv", *new)} == {
+        "a.csv": ["pincode\n9\n"],
+        "kept.csv": ["pincode\n7\n"],
+        "long.csv": ["pincode\n1\n2\n", "pincode\n3\n4\n", "pincode\n5\n"],
+        "bare.csv": ["pincode\n"],
+        "odd.csv": ['a,b\n"1\n2",\n,\n'],
+    }
+    assert overwritten == [{name for _, name in corrected}]
+
+
 def test_feed_folders_on_disk(spark, tmp_path, out_dir):
     raw = tmp_path / "raw"
     for folder in ("Biometric", "Enrolment", "other"):

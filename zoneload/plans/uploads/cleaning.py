append_deliveries: add new cleaned files without overwriting folders

Symptom: append_deliveries took 3510 CPU seconds a GB, and each round after the first cost far more than the first.
Evidence: once cleaned_files existed, new files went through Spark's folder overwrite: one scan to find the widths with line breaks, then a scan and write for each layout. That was 22 of 70 JVM CPU seconds in the event log for 10,000 uploads.
Fix: on a mounted file system the tasks write every file that has no output yet, a stretch of lines at a time. They leave occupied folders alone and return their names, and only those files go to Spark's overwrite.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1516 -> 848 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 5461 -> 2380 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.83 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 153 -> 153 MB; with hot keys, at 1 GB of input CPU 1184 -> 636 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -101,7 +101,10 @@ def output_name() -> Column:
 
 
 def write_cleaned_files(cleaned: DataFrame, out_dir: str, keep_others: bool) -> None:
-    """Write materialised, readable files over their earlier output. Other files stay only with ``keep_others``."""
+    """Write materialised, readable files over their earlier output. Other files stay only with ``keep_others``.
+
+    On a mounted file system the tasks write new output themselves, and Spark's writer gets only what must be replaced.
+    """
     folder = Folder(cleaned.sparkSession, f"{out_dir}/cleaned_files")
     exists, mounted_path = folder.exists(), folder.mounted_path()
     if mounted_path and not exists:
@@ -109,16 +112,26 @@ def write_cleaned_files(cleaned: DataFrame, out_dir: str, keep_others: bool) ->
         write_local_parts(_output_lines(cleaned), mounted_path, FILE_KEY)
         folder.add_marker("_SUCCESS")
         return
+    if mounted_path and keep_others:
+        occupied = write_local_parts(_output_lines(cleaned), mounted_path, FILE_KEY)
+        if occupied.isEmpty():
+            return
+        to_replace = materialize(occupied.select(F.struct(*FILE_KEY).alias("file")).distinct())
+        keyed = cleaned.select(*FILE_KEY, "record_no", "names", "fields", _output_key())
+        cleaned = materialize(lookup_join(keyed, to_replace, "file", _piece()).drop("file"))
     with sorted_writes(cleaned.sparkSession):
         # Replacing single folders has them renamed one by one, so it is done only where there is something to keep.
         _overwrite(cleaned, folder.path, keep_others and exists)
 
 
+def _piece() -> Column:
+    return F.floor((F.coalesce("record_no", F.lit(1)) - 1) / csv_files.RECORDS_PER_PIECE)
+
+
 def _output_lines(cleaned: DataFrame) -> DataFrame:
     """Every ``line`` to be written and the ``piece`` of its file, in order within each task."""
-    piece = F.floor((F.coalesce("record_no", F.lit(1)) - 1) / csv_files.RECORDS_PER_PIECE)
     rows = _output_rows(cleaned).sortWithinPartitions(*FILE_KEY, "record_no", "kind")
-    return rows.select(*FILE_KEY, piece.alias("piece"), join_fields(F.col("cells")).alias("line"))
+    return rows.select(*FILE_KEY, _piece().alias("piece"), join_fields(F.col("cells")).alias("line"))
 
 
 def _overwrite(cleaned: DataFrame, path: str, keep_others: bool) -> None:

@@ -6,42 +6,67 @@ then moves the folders into place one by one. For files of a few kilobytes that
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import groupby
-from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from zoneload.operators.reuse import materialize
+
 # The characters that Spark writes as ``%XX`` in the name of a partition's folder.
 ESCAPED_IN_PATHS = r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_local_parts(lines: DataFrame, folder: str, partitions: Sequence[str]) -> None:
+def write_local_parts(lines: DataFrame, folder: str, partitions: Sequence[str]) -> DataFrame:
     """Write each ``piece`` of rows as one ``.csv`` file of their ``line``, under ``name=value`` folders as Spark does.
 
     Within a task the rows of a piece must be adjacent and in order. A file appears only once it is whole, and a task
-    that is run again gives its files the same names.
+    that is run again gives its files the same names. Folders that hold anything from before this write are left as
+    they are, and their ``partitions`` values are returned, once for each piece.
     """
-    columns = [*partitions, "piece", "line"]
+    write_id, schema = uuid.uuid4().hex, pa.schema(dict.fromkeys(partitions, pa.string()))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        rows = (row for batch in batches for row in zip(*(cells.to_numpy(False) for cells in batch.columns)))
-        for (*values, piece), own in groupby(rows, lambda row: row[:-1]):
-            parent = Path(folder, *map(_folder_name, partitions, values))
-            parent.mkdir(parents=True, exist_ok=True)
-            unfinished = parent / f".{uuid.uuid4().hex}"
-            with unfinished.open("w", encoding="utf-8", newline="") as file:
-                file.writelines(f"{row[-1]}\n" for row in own)
-            unfinished.replace(parent / f"part-{piece:06d}-{task:05d}.csv")
-        return iter(())
-
-    lines.select(*columns).mapInArrow(write, "line string").write.format("noop").mode("overwrite").save()
+        task, attempt = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId()
+        stretches = (stretch for batch in batches for stretch in _stretches(batch))
+        for (*values, piece), own in groupby(stretches, lambda stretch: stretch[0]):
+            parent = os.path.join(folder, *map(_folder_name, partitions, values))
+            if not _claim(parent, write_id):
+                yield pa.record_batch([[value] for value in values], schema=schema)
+                continue
+            unfinished = f"{parent}/.{attempt}-{write_id}"
+            with open(unfinished, "wb") as file:
+                file.writelines(text for _, text in own)
+            os.replace(unfinished, f"{parent}/part-{piece:06d}-{task:05d}-{write_id}.csv")
+
+    passed_over = ", ".join(f"{name} string" for name in partitions)
+    return materialize(lines.select(*partitions, "piece", "line").mapInArrow(write, passed_over))
+
+
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[tuple, bytes]]:
+    """For each stretch of rows that differ only in their line, which comes last: the other values, and the text."""
+    *keys, lines = batch.columns
+    codes = [key.dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys]
+    starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+    values = zip(*(key.take(starts).to_pylist() for key in keys))
+    stretches = np.split(lines.cast(pa.large_binary()).to_numpy(False), starts[1:])
+    return zip(values, (b"\n".join(stretch) + b"\n" for stretch in stretches))
+
+
+def _claim(folder: str, write_id: str) -> bool:
+    """Make a folder if need be, and tell whether it holds only files of this write, which several tasks may share."""
+    try:
+        os.makedirs(folder)
+    except FileExistsError:
+        return all(write_id in name for name in os.listdir(folder))
+    return True
 
 
 def _folder_name(column: str, value: str | None) -> str:
