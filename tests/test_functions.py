@@ -116,6 +116,22 @@ def test_joined_fields_split_back(spark, records):
     assert round_trip == [[fields] for fields in records]
 
 
+def test_plain_records_are_joined_without_visiting_each_field(spark, monkeypatch):
+    monkeypatch.setattr(csv_text, "_quote", lambda field: F.raise_error(field).cast("string"))
+    expected = {("a", " é"): "a, é", (None, "b", ""): ",b,", (None, None): ",", (None,): '""', (): '""', None: None}
+    check(spark, csv_text.join_fields, expected, "array<string>")
+
+
+def test_only_fields_that_need_it_are_quoted(spark):
+    expected = {("a", f"b{mark}", None): f'a,"b{mark}",' for mark in ",\r\n"} | {('"',): '"' * 4}
+    check(spark, csv_text.join_fields, expected, "array<string>")
+
+
+def test_a_lone_carriage_return_does_not_end_a_record(spark):
+    expected = {"a\rb\nc": ["a\rb", "c"], "a\r\r\n\r\nb\r": ["a\r", "b\r"], 'a\n"b\nc"\nd': ["a", '"b\nc"', "d"]}
+    check(spark, csv_text.split_records, expected | {"": [], None: None})
+
+
 def test_month_weights(spark):
     check(spark, scoring.month_weight, {"Nov": 0.75, "November": 0.75, "May": 0.13, "november": 1.0, "Sept": 1.0})
 

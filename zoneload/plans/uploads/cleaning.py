@@ -97,7 +97,8 @@ def output_name() -> Column:
     """The name under which a file's output is stored. In a path, an escaped character takes three bytes."""
     name = F.col("file_name")
     path_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(ESCAPED_IN_PATHS))
-    return F.when(path_bytes <= _LONGEST_FOLDER_NAME, name).otherwise(folder_name(name))
+    surely_fits = 3 * F.octet_length(name) <= _LONGEST_FOLDER_NAME
+    return F.when(surely_fits | (path_bytes <= _LONGEST_FOLDER_NAME), name).otherwise(folder_name(name))
 
 
 def write_cleaned_files(cleaned: DataFrame, out_dir: str, keep_others: bool) -> None:
