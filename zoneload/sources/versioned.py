stream_surge_alerts: shuffle the sums of quiet pincodes only once

Symptom: stream_surge_alerts wrote and read 399 MB of shuffle for 0.06 GB of input.
Evidence: all 4.1 million sums per instant crossed five exchanges: summed (67 MB), summed again (67), cut into ranges (83), dealt by slice (100) and rebalanced for storing (73), to raise 7,233 alerts.
Fix: after the first exchange only keys that could reach the limit in some order go on to the running totals. They are picked by a broadcast of at most a million hashes at any data size. All sums are still stored, straight from the tasks that hold them, at the price of a file per task and month.
Effect: at 1 GB of input CPU 1153 -> 920 s, shuffle 4.83 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 5600 -> 4675 s, shuffle 29.07 -> 14.63 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 604 -> 445 MB; with hot keys, at 1 GB of input CPU 1182 -> 844 s, shuffle 4.20 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -51,13 +51,15 @@ class _CommittedFolders:
         """The partitions into which rows fall. The calendar bounds their number, however many rows there are."""
         return rows.agg(F.collect_set(self._partition)).first()[0]
 
-    def _commit(self, rows: DataFrame, mark: int | None, replaced: Partitions = None) -> None:
+    def _commit(self, rows: DataFrame, mark: int | None, replaced: Partitions = None, rebalance: bool = True) -> None:
         commit = uuid.uuid4().hex if mark is None else f"{uuid.uuid4().hex}_{mark}"
         rows = rows.to(self._read([]).schema)
         if self._partition is None:
             rows.write.parquet(f"{self._folder.path}/commit={commit}")
         else:
-            labelled = rows.withColumns({"part": self._partition, "commit": F.lit(commit)}).hint("rebalance", "part")
+            labelled = rows.withColumns({"part": self._partition, "commit": F.lit(commit)})
+            if rebalance:
+                labelled = labelled.hint("rebalance", "part")
             # Opening a file costs more than filling it, so even a small batch is spread over all cores.
             with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
                 labelled.write.mode("append").partitionBy("part", "commit").parquet(self._folder.path)
@@ -138,7 +140,11 @@ class AppendTable(_CommittedFolders):
         """The rows of all complete batches in the given partitions, or in all."""
         return self._read([(part, commit) for part, commits in self._commits(partitions).items() for commit in commits])
 
-    def append(self, mark: int | None, rows: DataFrame) -> None:
-        """Add ``rows``, unless a batch of this mark has been applied."""
+    def append(self, mark: int | None, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add ``rows``, unless a batch of this mark has been applied.
+
+        Rows that are evenly spread already need no ``rebalance``. That saves a shuffle, but each task then writes a
+        file to every partition for which it has rows.
+        """
         if not self.has_applied(mark):
-            self._commit(rows, mark)
+            self._commit(rows, mark, rebalance=rebalance)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zoneload.config import STANDARD_MODEL
 from zoneload.functions.dates import month_start
 from zoneload.functions.scoring import damped_load
 from zoneload.operators.ranking import first_per_group, running_totals
@@ -21,6 +22,10 @@ SURGE_LOAD = 300.0
 _KEY = ["pincode", "month_start"]
 _ALERT_SCHEMA = "pincode string, month_start date, alerted_at timestamp, records bigint, running_load double"
 _SUMS_SCHEMA = "pincode string, month_start date, received_at timestamp, demand double, records bigint"
+# Keys are broadcast as hashes below this number, which bounds the table however many keys there are.
+_KEY_HASHES = 1_000_000
+# More than rounding to six decimals, or another order of summing, can add to a load of 1.
+_ROUNDING_MARGIN = 1e-6
 
 
 def alerts_table(spark: SparkSession, out_dir: str) -> VersionedTable:
@@ -34,6 +39,29 @@ def _per_instant(rows: DataFrame) -> DataFrame:
     return materialize(rows.groupBy(*_KEY, "received_at").agg(*sums))
 
 
+def _within_reach(stored: DataFrame, new: DataFrame, limit: float) -> list[DataFrame]:
+    """The stored and the new sums, less keys whose load cannot reach the limit in any order of arrival.
+
+    A sum brings a load nearer to the limit only if its demand outweighs the damping that its records add. A key that
+    falls short on such sums alone falls short at every instant. Keys are kept or dropped whole, so one that merely
+    shares a hash with another is judged needlessly, but not wrongly.
+    """
+    needed = limit - _ROUNDING_MARGIN * max(limit, 1.0)
+    if needed <= 0:
+        return [stored, new]
+    key_hash = F.pmod(F.hash(*_KEY), F.lit(_KEY_HASHES))
+    in_reach = (
+        stored.unionByName(new)
+        .where(F.col("demand") > F.col("records") * (needed / STANDARD_MODEL.damping_records))
+        .groupBy(*_KEY)
+        .agg(damped_load(F.sum("demand"), F.sum("records")).alias("load"))
+        .where(F.col("load") >= needed)
+        .select(key_hash.alias("key_hash"))
+        .distinct()
+    )
+    return [sums.join(F.broadcast(in_reach), key_hash == F.col("key_hash"), "semi") for sums in (stored, new)]
+
+
 def first_surges(instants: DataFrame, limit: float) -> DataFrame:
     """For each pincode and month, the first instant in order of ``received_at`` at which its load reaches the limit.
 
@@ -66,9 +94,12 @@ def start_surge_alerts(
             return
         new = _per_instant(records)
         months, touched = sums.partitions_of(new), new.select(*_KEY).distinct()
-        raised = first_surges(_per_instant(sums.read(months).join(touched, _KEY, "semi").unionByName(new)), limit)
+        earlier, latest = _within_reach(sums.read(months), new, limit)
+        history = earlier.join(touched, _KEY, "semi").unionByName(latest)
+        # Only an earlier batch can hold a second sum for an instant.
+        raised = first_surges(_per_instant(history) if sums.exists() else materialize(history), limit)
         alerts.update(batch_id, lambda stored: stored.join(touched, _KEY, "anti").unionByName(raised), months)
-        sums.append(batch_id, new)
+        sums.append(batch_id, new, rebalance=False)
 
     dated = to_records(rows).withColumn("month_start", month_start(F.col("txn_day")))
     records = dated.select(*_KEY, "received_at", "demand", F.lit(1).alias("records"))
